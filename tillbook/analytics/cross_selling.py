@@ -8,27 +8,25 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.baskets import frequent_pairs, frequent_sets
 from tillbook.operators.centrality import item_centrality
-from tillbook.operators.keys import per_key
+from tillbook.operators.keys import join_on
 from tillbook.sources.scratch import materialize
 
 
 def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
     members = _members(lines)
-    sold = per_key(members, ["item"], F.count("*").alias("orders"))
+    sold = members.groupBy("item").agg(F.count("*").alias("orders"))
     together, with_a, with_b = F.col("baskets"), F.col("with_a"), F.col("with_b")
-    return (
-        frequent_pairs(members, min_orders)
-        .join(sold.toDF("a", "with_a"), "a")
-        .join(sold.toDF("b", "with_b"), "b")
-        .select(
-            F.col("a").alias("product_a"),
-            F.col("b").alias("product_b"),
-            together.alias("pair_orders"),
-            (together / with_a).alias("confidence_a_to_b"),
-            (together / with_b).alias("confidence_b_to_a"),
-            (together / with_a * _basket_count(members) / with_b).alias("lift"),
-        )
+    pairs = frequent_pairs(members, min_orders)
+    for side in ("a", "b"):
+        pairs = join_on(pairs, sold.toDF(side, f"with_{side}"), side)
+    return pairs.select(
+        F.col("a").alias("product_a"),
+        F.col("b").alias("product_b"),
+        together.alias("pair_orders"),
+        (together / with_a).alias("confidence_a_to_b"),
+        (together / with_b).alias("confidence_b_to_a"),
+        (together / with_a * _basket_count(members) / with_b).alias("lift"),
     )
 
 

@@ -11,7 +11,7 @@ from tillbook.entities import VALID_EMAIL
 from tillbook.functions.dates import month_of
 from tillbook.operators.components import connected_components
 from tillbook.operators.days import with_span
-from tillbook.operators.keys import per_key
+from tillbook.operators.keys import join_on, per_key
 from tillbook.operators.ordered import quantile_scores
 from tillbook.plans.gold import order_count, revenue
 
@@ -100,7 +100,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     holders = known.select(F.col("customer_id").alias("a"), F.explode(traits).alias("trait"))
     holders = holders.where(F.col("trait").isNotNull())
     shared = per_key(holders, ["trait"], F.min("a").alias("b"), F.count("*").alias("holders"))
-    clusters = connected_components(holders.join(shared.where("holders > 1"), "trait"))
+    clusters = connected_components(join_on(holders, shared.where("holders > 1"), "trait"))
     ids = known.select("customer_id").distinct()
     return ids.join(clusters, F.col("customer_id") == F.col("node"), "left").select(
         "customer_id",

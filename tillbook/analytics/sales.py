@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.dates import month_of
 from tillbook.operators.days import fill_days, with_span
-from tillbook.operators.keys import with_subtotals
+from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group
+from tillbook.operators.shaping import with_subtotals
 from tillbook.plans.gold import order_count, revenue, units_sold
 from tillbook.sources.scratch import materialize
 
@@ -97,4 +98,5 @@ def audit_sample(lines: DataFrame, orders_per_stratum: int = 20) -> DataFrame:
     orders = by_month.select(*stratum, "order_id").distinct()
     sizes = orders.groupBy(*stratum).agg(F.count("*").alias("stratum_orders"))
     drawn = first_per_group(orders, stratum, [F.sha2("order_id", 256)], orders_per_stratum, "draw")
-    return lines.join(drawn.join(sizes, stratum).select("order_id", "stratum_orders"), "order_id")
+    sample = drawn.join(sizes, stratum).select("order_id", "stratum_orders")
+    return join_on(lines, sample, "order_id")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from tillbook.functions import parsing
 from tillbook.operators.rules import (
     Rule,
     absent,
+    breaks_any,
     not_empty,
     one_of,
     positive,
@@ -63,13 +65,19 @@ class Entity:
     def silver_columns(self) -> list[str]:
         return [*self.fields, RESCUED]
 
-    def cleaned(self, column: str) -> Column:
-        """The cleaned value of one source column, under the same name."""
-        return self.fields[column](F.col(column)).alias(column)
+    @cached_property
+    def cleaned(self) -> dict[str, Column]:
+        """The cleaned value of each source column, under the same name."""
+        return {name: clean(F.col(name)).alias(name) for name, clean in self.fields.items()}
+
+    @cached_property
+    def breaks_a_rule(self) -> Column:
+        """Whether a cleaned record breaks at least one rule."""
+        return breaks_any(self.rules)
 
     def clean(self, raw: DataFrame, *carried: Column | str) -> DataFrame:
         """Every raw record in its Silver form, repeats kept, followed by the carried columns."""
-        return raw.select(*map(self.cleaned, self.fields), RESCUED, *carried)
+        return raw.select(*self.cleaned.values(), RESCUED, *carried)
 
 
 def _required_text(*columns: str) -> list[Rule]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import CUSTOMERS
 from tillbook.operators.keys import matched, per_key
-from tillbook.operators.rules import breaks_any
+from tillbook.operators.shaping import where_parsed
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import DELETED, AppendTable, KeyedTable
 
@@ -27,7 +27,8 @@ class CustomerHistory:
     def apply(self, load: DataFrame) -> None:
         """Merge a load of raw records: close the periods that it ends and open those it begins."""
         records = CUSTOMERS.clean(load, "source_file", "ingested_at")
-        self.sightings.commit(self.sightings.lacking(records.where(~breaks_any(CUSTOMERS.rules))))
+        valid = where_parsed(records, ~CUSTOMERS.breaks_a_rule)
+        self.sightings.commit(self.sightings.lacking(valid))
         if covered := self.periods.last_note():
             touched = self.sightings.read_after(covered["sightings"])
             changes = _differences(

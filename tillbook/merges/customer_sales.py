@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillbook.entities import ENTITIES, Entity, SalesTables
-from tillbook.operators.keys import matched, stack
+from tillbook.operators.keys import matched
+from tillbook.operators.shaping import stack
 from tillbook.plans import gold
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import ORDERS
 from tillbook.operators.keys import per_key
-from tillbook.operators.rules import breaks_any, names_where
+from tillbook.operators.rules import names_where
+from tillbook.operators.shaping import where_parsed
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import AppendTable, KeyedTable
 
@@ -37,17 +38,15 @@ class LatestOrders:
     def apply(self, load: DataFrame) -> None:
         """Insert the new orders of a load of raw records, and update those that it supersedes."""
         records = ORDERS.clean(load, "source_file", "ingested_at")
-        is_bad = breaks_any(ORDERS.rules)
         reasons = names_where({rule.name: rule.broken for rule in ORDERS.rules})
-        bad = records.where(is_bad).withColumn("reasons", reasons)
+        bad = where_parsed(records, ORDERS.breaks_a_rule).withColumn("reasons", reasons)
         self.rejected.commit(self.rejected.lacking(bad))
 
-        record, stored = F.col("record"), F.col("stored")
-        winners = per_key(
-            records.where(~is_bad), ORDERS.key, F.max(F.struct(*_PRECEDENCE)).alias("record")
-        )
+        valid = where_parsed(records, ~ORDERS.breaks_a_rule)
+        winners = per_key(valid, ORDERS.key, F.max(F.struct(*_PRECEDENCE)).alias("record"))
         if self.current.commits():
             known = self.current.read().select("order_id", F.struct(*_PRECEDENCE).alias("stored"))
-            winners = winners.join(known, "order_id", "left").where(stored.isNull() | (record > stored))
+            supersedes = F.isnull("stored") | (F.col("record") > F.col("stored"))
+            winners = winners.join(known, "order_id", "left").where(supersedes)
         changes = winners.select("order_id", "record.*")
         self.current.upsert(changes.select(*ORDERS.fields, "source_file", "ingested_at"))

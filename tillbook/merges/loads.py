@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import stack
+from tillbook.operators.shaping import stack
 
 
 def load_windows(tables: Iterable[DataFrame], count: int) -> list[Column]:

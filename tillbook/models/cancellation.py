@@ -7,7 +7,7 @@ from tillbook.entities import CANCELLED, CHANNELS, PENDING
 from tillbook.functions.dates import utc_date, utc_hour
 from tillbook.models.logistic import fit_probability
 from tillbook.operators.days import with_span
-from tillbook.operators.keys import per_key
+from tillbook.operators.keys import join_on
 
 # A customer's own record counts for as much as the overall rate once it has this many orders.
 _PRIOR_ORDERS = 20
@@ -32,7 +32,7 @@ def cancellation_scores(totals: DataFrame, recent_days: int = 60) -> DataFrame:
     others = F.col("settled") - is_example.cast("int")
     others_cancelled = F.col("cancelled") - is_cancelled.cast("int")
     habit = (others_cancelled - usual_rate * others) / (others + _PRIOR_ORDERS)
-    known = orders.join(per_key(orders, ["customer_id"], *outcomes), "customer_id")
+    known = join_on(orders, orders.groupBy("customer_id").agg(*outcomes), "customer_id")
 
     features = [habit, *_order_features()]
     probability = fit_probability(known.where(is_example), is_cancelled, features, F.lit(usual_rate))

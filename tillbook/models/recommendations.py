@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.days import with_span
-from tillbook.operators.keys import per_key
+from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group, running_totals
 from tillbook.sources.scratch import materialize
 
@@ -44,7 +44,7 @@ def recommend_products(lines: DataFrame, count: int = 10, held_out_days: int = 6
     # Skipping what a customer owns cannot take their list further down a shelf than this.
     visits = _down_to_place(_shelf_weights(tastes), F.col("owned") + count)
     candidates = (
-        visits.join(ranked, ["shelf", "place"])
+        join_on(visits, ranked, ["shelf", "place"])
         .groupBy("customer_id", "product_id")
         .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
         .join(bought, ["customer_id", "product_id"], "left_anti")
@@ -60,9 +60,9 @@ def _shelf_weights(tastes: DataFrame) -> DataFrame:
     On the whole catalog it is the weight of a category from which they have bought nothing.
     """
     owned, is_whole = F.col("owned"), F.col("shelf") == _WHOLE_CATALOG
-    shelves = per_key(tastes, ["shelf"], F.sum(owned).alias("shelf_sales"))
+    shelves = tastes.groupBy("shelf").agg(F.sum(owned).alias("shelf_sales"))
     customers = tastes.where(is_whole).select("customer_id", owned.alias("all_owned"))
-    described = tastes.join(shelves, "shelf").join(customers, "customer_id")
+    described = join_on(join_on(tastes, shelves, "shelf"), customers, "customer_id")
 
     # Two purchases of one customer share a category more often than two of anyone's do. The excess,
     # as a share of what is possible, is the moment estimate of the correlation within customers.

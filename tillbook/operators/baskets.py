@@ -8,8 +8,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import per_key, stack
+from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group
+from tillbook.operators.shaping import stack
 from tillbook.sources.scratch import materialize, materialize_measuring
 
 # A member meets about this many partners at most under one join key.
@@ -25,17 +26,17 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     large_baskets = materialize(sizes.where("tiles > 1"))
-    small = members.join(large_baskets, "basket", "left_anti").withColumn("tiles", F.lit(1))
-    large = materialize(members.join(large_baskets, "basket"))
+    small = join_on(members, large_baskets, "basket", "left_anti").withColumn("tiles", F.lit(1))
+    large = materialize(join_on(members, large_baskets, "basket"))
     largest_first = [F.desc("tiles"), F.col("basket")]
     aside = first_per_group(large, ["item"], largest_first, min_baskets - 1, "place")
     paired = stack([small, large.join(aside, ["basket", "item"], "left_anti")])
     counted = materialize(_pairs(paired).groupBy("a", "b").agg(F.count("*").alias("baskets")))
 
     def missed(owner: str, partner: str) -> DataFrame:
-        candidates = counted.join(aside.select(F.col("item").alias(owner), "basket"), owner)
+        candidates = join_on(counted, aside.select(F.col("item").alias(owner), "basket"), owner)
         partners = large.select(F.col("item").alias(partner), "basket")
-        return candidates.join(partners, [partner, "basket"], "left_semi").select("a", "b", "basket")
+        return join_on(candidates, partners, [partner, "basket"], "left_semi").drop("baskets")
 
     looked_up = stack([missed("a", "b"), missed("b", "a")]).distinct()
     return (
@@ -52,10 +53,10 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     Uses parallel FP-growth. Rare items are removed before a basket becomes an array, so none is
     longer than the number of frequent items, which is at most ``members / min_baskets``.
     """
-    item_counts = per_key(members, ["item"], F.count("*").alias("baskets"))
+    item_counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
     frequent = item_counts.where(F.col("baskets") >= min_baskets)
     arrays, measured = materialize_measuring(
-        members.join(frequent, "item", "left_semi")
+        join_on(members, frequent, "item", "left_semi")
         .groupBy("basket")
         .agg(F.collect_list("item").alias("items"))
         .where(F.size("items") > 1)

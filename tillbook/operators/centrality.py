@@ -7,7 +7,7 @@ That graph has n² edges per basket of n items. Everything here works on the n m
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import per_key
+from tillbook.operators.keys import join_on
 from tillbook.sources.scratch import materialize, materialize_measuring
 
 _WORD_BITS = 64
@@ -22,7 +22,7 @@ def item_centrality(members: DataFrame, damping: float, tolerance: float) -> Dat
     # Numbers stand in for ids from here on. They are stored, so a lost task cannot change them.
     number = F.monotonically_increasing_id()
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = members.join(materialize(sizes.withColumn("basket_no", number)), "basket")
+    shared = join_on(members, materialize(sizes.withColumn("basket_no", number)), "basket")
     items, totals = materialize_measuring(
         shared.groupBy("item")
         .agg(
@@ -35,7 +35,7 @@ def item_centrality(members: DataFrame, damping: float, tolerance: float) -> Dat
         items=F.count("*"),
         weight=F.sum("weight"),
     )
-    links = materialize(shared.join(items, "item").select("basket_no", "item_no"))
+    links = materialize(join_on(shared, items, "item").select("basket_no", "item_no"))
     ranked = _pagerank(links, items, totals["items"], totals["weight"], damping, tolerance)
     return (
         _with_neighbours(links, items)
@@ -60,9 +60,10 @@ def _pagerank(
     start = base + damping * F.col("weight") / weight
     ranked = items.select("item_no", "baskets", "weight", start.alias("score"))
     while True:
-        offers = links.join(ranked.select("item_no", offer.alias("offer")), "item_no")
-        pooled = per_key(offers, ["basket_no"], F.sum("offer").alias("pool"))
-        pools = links.join(pooled, "basket_no").groupBy("item_no").agg(F.sum("pool").alias("pools"))
+        offers = join_on(links, ranked.select("item_no", offer.alias("offer")), "item_no")
+        pooled = offers.groupBy("basket_no").agg(F.sum("offer").alias("pool"))
+        received = join_on(links, pooled, "basket_no")
+        pools = received.groupBy("item_no").agg(F.sum("pool").alias("pools"))
         score = base + damping * (F.col("pools") - F.col("baskets") * offer)
         ranked, step = materialize_measuring(
             ranked.join(pools, "item_no").select(
@@ -89,13 +90,14 @@ def _with_neighbours(links: DataFrame, items: DataFrame) -> DataFrame:
     masks = links.groupBy("basket_no", word).agg(F.bit_or(bit).alias("mask"))
     in_largest = masks.withColumnsRenamed({"basket_no": "largest_no", "mask": "in_largest"})
     beyond_largest = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("in_largest", F.lit(0))))
-    others = (
-        links.join(items.select("item_no", "largest_no"), "item_no")
-        .where(F.col("basket_no") != F.col("largest_no"))
-        .join(masks, "basket_no")
+    placed = join_on(links, items.select("item_no", "largest_no"), "item_no")
+    united = (
+        join_on(placed.where(F.col("basket_no") != F.col("largest_no")), masks, "basket_no")
         .groupBy("item_no", "largest_no", "word")
         .agg(F.bit_or("mask").alias("mask"))
-        .join(in_largest, ["largest_no", "word"], "left")
+    )
+    others = (
+        join_on(united, in_largest, ["largest_no", "word"], "left")
         .groupBy("item_no")
         .agg(F.sum(F.bit_count(beyond_largest)).alias("others"))
     )

@@ -9,7 +9,7 @@ long chain takes a logarithmic number of passes, each cheaper than the last.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import per_key
+from tillbook.operators.keys import join_on, per_key
 from tillbook.sources.scratch import materialize, materialize_measuring
 
 
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = _follow(merges.pop(), "target", roots)
     roots = materialize(roots)
     names = per_key(roots, ["target"], F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(names, "target").drop("target")
+    return join_on(roots, names, "target").drop("target")
 
 
 def _between_different_nodes(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -55,5 +55,5 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace each node in a column by its target, if it has one."""
     targets = merge.select(F.col("node").alias(column), F.col("target").alias("_next"))
-    followed = rows.join(targets, column, "left").withColumn(column, F.coalesce("_next", column))
-    return followed.select(*rows.columns)
+    followed = join_on(rows, targets, column, "left")
+    return followed.withColumn(column, F.coalesce("_next", column)).drop("_next")

@@ -1,98 +1,96 @@
-"""Operators on keys and versions of records, safe when one key holds much of a table.
+"""Joins and version counts on keys, safe when one key holds much of a table.
 
 Nothing here uses a window over a key. Rows are aggregated before they are shuffled, and joins are
 shaped so that adaptive execution can split a hot partition.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, repeats kept, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+def join_on(
+    left: DataFrame,
+    right: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join on equally named columns, in which a key may be hot.
 
+    Spark splits a hot partition of a join only if the join shares its partitioning with no
+    aggregate before or after it. Matching on the key's hash as well changes no result, but gives
+    the join a partitioning of its own.
+    """
+    names = [key] if isinstance(key, str) else key
+    others = {name: f"_right_{name}" for name in names}
+    equal = [
+        F.col(name).eqNullSafe(F.col(other)) if nulls_match else F.col(name) == F.col(other)
+        for name, other in others.items()
+    ]
+    same_hash = F.xxhash64(*others) == F.xxhash64(*others.values())
+    joined = left.join(right.withColumnsRenamed(others), [same_hash, *equal], how)
+    return joined.drop(*others.values())
 
-def stack_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack frames behind a first column that names the frame each row came from."""
-    return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
+
+def matched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose id is on some row of ``others``. A null id matches nothing."""
+    return join_on(rows, others.select(column).distinct(), column, "left_semi")
 
 
-def with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
-    """Repeat each row with every subset of the dimensions set to null, which stands for all."""
-    for name in dimensions:
-        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    return rows
+def unmatched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose id is on no row of ``others``. A null id matches nothing."""
+    return join_on(rows, others.select(column).distinct(), column, "left_anti")
 
 
-def per_key(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
-    """``groupBy(key).agg(measures)`` for a result that will be joined to skewed rows.
+def unseen(arrivals: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct arrivals that ``history`` does not hold yet. Null equals null.
 
-    Spark splits a hot join partition only if both sides come straight from a shuffle, and a plain
-    aggregate would hand its own partitioning to the join instead. Leading with the key's hash
-    prevents that. It also gives sort-based aggregates a sort prefix that tells keys apart, which
-    ids with a common beginning do not.
+    History is first narrowed to the arrivals. As long as those are small enough for Spark to
+    broadcast, it is scanned but never shuffled.
     """
-    key_hash = F.xxhash64(*key).alias("_key_hash")
-    if not measures:
-        return rows.select(key_hash, *key).distinct().drop("_key_hash")
-    return rows.groupBy(key_hash, *key).agg(*measures).drop("_key_hash")
+    distinct = arrivals.distinct()
+    known = join_on(history, distinct, arrivals.columns, "left_semi", nulls_match=True)
+    return join_on(distinct, known, arrivals.columns, "left_anti", nulls_match=True)
 
 
 def shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys on more than one row, with their ``version_count``. Null equals null."""
-    return per_key(rows, key, F.count("*").alias("version_count")).where("version_count > 1")
+    return rows.groupBy(*key).agg(F.count("*").alias("version_count")).where("version_count > 1")
+
+
+def per_key(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """``groupBy(key).agg(measures)`` for measures over text, which Spark computes by sorting.
+
+    Sorts compare eight bytes at first, and ids tend to share those. Their hashes do not.
+    """
+    return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*measures).drop("_hash")
+
+
+@cache
+def varies(column: str) -> Column:
+    """An aggregate: whether a column has several values in a group, null being one of them."""
+    partly_null = F.bool_or(F.isnull(column)) & F.min(column).isNotNull()
+    return partly_null | ~F.min(column).eqNullSafe(F.max(column))
 
 
 def sole_versions(
-    records: DataFrame, key: Sequence[str], values: Sequence[str], valid: Column, *measures: Column
+    records: DataFrame, key: Sequence[str], values: Sequence[str], faulty: Column, *measures: Column
 ) -> DataFrame:
-    """One row for each key whose records are all ``valid`` and agree in all ``values``.
+    """One row for each key whose records agree in all ``values`` and are none of them ``faulty``.
 
-    This drops repeats and conflicts in one shuffle: a column has a single value exactly if its
-    smallest and largest are equal and it is null either everywhere or nowhere.
+    This drops repeats and conflicts in a single shuffle.
     """
-    uniform = [
-        (F.count(name) == 0) | ((F.count(name) == F.count("*")) & (F.min(name) == F.max(name)))
-        for name in values
-    ]
+    unusable = reduce(or_, map(varies, values), F.bool_or("_faulty"))
     versions = per_key(
-        records,
+        records.withColumn("_faulty", faulty),
         key,
         *(F.min(name).alias(name) for name in values),
         *measures,
-        reduce(and_, uniform, F.bool_and(valid)).alias("_is_sole"),
+        unusable.alias("_unusable"),
     )
-    return versions.where("_is_sole").drop("_is_sole")
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """An inner, left, semi or anti join on equally named columns in which null equals null."""
-    renamed = {name: f"_right_{name}" for name in key}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def matched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose id is on some row of ``others``. A null id matches nothing."""
-    return rows.join(per_key(others, [column]), column, "left_semi").select(*rows.columns)
-
-
-def unmatched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose id is on no row of ``others``. A null id matches nothing."""
-    return rows.join(per_key(others, [column]), column, "left_anti").select(*rows.columns)
-
-
-def unseen(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct arrivals that a repeat-free ``history`` does not hold yet.
-
-    History is first narrowed to the arrivals. As long as those are small enough for Spark to
-    broadcast, it is scanned but never shuffled.
-    """
-    distinct = arrivals.distinct()
-    known = join_null_safe(history, distinct, arrivals.columns, "left_semi")
-    return join_null_safe(distinct, known, arrivals.columns, "left_anti")
+    return versions.where("NOT _unusable").drop("_unusable")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ class Rule:
     column: str
     test: Callable[[Column], Column]
 
-    @property
+    @cached_property
     def broken(self) -> Column:
         """True unless the test gives true: an unknown outcome is a violation."""
         return ~self.test(F.col(self.column)).eqNullSafe(True)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tillbook.entities import COMPLETED, ORDER_ITEMS, SalesTables
 from tillbook.functions import money
 from tillbook.functions.dates import utc_date
-from tillbook.operators.keys import stack
+from tillbook.operators.keys import join_on
+from tillbook.operators.shaping import stack
 from tillbook.plans.silver import trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
@@ -52,7 +53,7 @@ def line_amount() -> Column:
 
 def with_product_and_amount(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add each line's product and net amount. Lines of unknown products drop out."""
-    priced = lines.join(products.drop("currency"), "product_id")
+    priced = join_on(lines, products.drop("currency"), "product_id")
     return priced.withColumn("net_sales_amount", line_amount())
 
 
@@ -62,8 +63,9 @@ def joined_lines(tables: SalesTables) -> DataFrame:
     Customers are joined to orders before these fan out into lines. Nothing is broadcast by force,
     since all four tables grow with the business.
     """
-    headers = completed_orders(tables.orders).join(tables.customers, "customer_id")
-    return with_product_and_amount(tables.order_items.join(headers, "order_id"), tables.products)
+    headers = join_on(completed_orders(tables.orders), tables.customers, "customer_id")
+    lines = join_on(tables.order_items, headers, "order_id")
+    return with_product_and_amount(lines, tables.products)
 
 
 def sales_lines(tables: SalesTables) -> DataFrame:

@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity, SalesTables
-from tillbook.operators.keys import shared_keys, stack
+from tillbook.entities import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, RESCUED, Entity, SalesTables
+from tillbook.operators.keys import join_on, shared_keys
 from tillbook.operators.rules import Rule, Verdict, one_of
+from tillbook.operators.shaping import stack, where_parsed
 from tillbook.session import literal_rows
 from tillbook.sources.tables import SnapshotTable
 
@@ -76,8 +77,8 @@ def check_and_store(
 
 def premature_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each pair of an order and a row of its customer that was created strictly after it."""
-    paired = orders.join(customers, "customer_id")
-    return paired.where(F.col("order_timestamp") < F.col("created_at"))
+    paired = join_on(orders.drop(RESCUED), customers, "customer_id")
+    return where_parsed(paired, F.col("order_timestamp") < F.col("created_at"))
 
 
 def _checks_along(link: ForeignKey, silver: SalesTables) -> DataFrame:

@@ -7,10 +7,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SalesTables
+from tillbook.entities import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, SalesTables
 from tillbook.plans import gold, integrity, silver, validation
 from tillbook.plans.validation import Expected
-from tillbook.session import literal_rows
+from tillbook.session import job, literal_rows
 from tillbook.sources.raw import read_raw, read_raw_tables
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import SnapshotTable
@@ -23,31 +23,37 @@ _GATE_SCHEMA = (
 )
 
 
+@job
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, cleaned and typed, without repeats."""
     return silver.silver_rows(CUSTOMERS, read_raw(spark, data_dir, CUSTOMERS))
 
 
+@job
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog, cleaned and typed, without repeats."""
     return silver.silver_rows(PRODUCTS, read_raw(spark, data_dir, PRODUCTS))
 
 
+@job
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers of every status, cleaned and typed, without repeats."""
     return silver.silver_rows(ORDERS, read_raw(spark, data_dir, ORDERS))
 
 
+@job
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines with exact decimal prices, without repeats."""
     return silver.silver_rows(ORDER_ITEMS, read_raw(spark, data_dir, ORDER_ITEMS))
 
 
+@job
 def rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Silver rows break each of the 26 row rules."""
     return silver.rule_report(read_raw_tables(spark, data_dir))
 
 
+@job
 def silver_publish_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each Silver table that keeps all its rules, and tell why the others were refused."""
     raw = read_raw_tables(spark, data_dir)
@@ -59,6 +65,7 @@ def silver_publish_gate(spark: SparkSession, data_dir: str, output: str | None =
     return literal_rows(spark, rows, _GATE_SCHEMA)
 
 
+@job
 def silver_integrity_checks(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -71,32 +78,38 @@ def silver_integrity_checks(
     return validation.integrity_listing(report)
 
 
+@job
 def gold_sales_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sales fact: completed order lines with customer, product and net amount."""
     return _store(_fact(spark, data_dir), output, gold.FACT_DATASET)
 
 
+@job
 def gold_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store completed sales per day, channel and currency."""
     return _store(gold.daily_sales(_fact(spark, data_dir)), output, "gold_daily_sales")
 
 
+@job
 def gold_product_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store completed sales per product and currency."""
     return _store(gold.product_sales(_fact(spark, data_dir)), output, "gold_product_sales")
 
 
+@job
 def gold_customer_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store completed sales per customer and currency."""
     return _store(gold.customer_sales(_fact(spark, data_dir)), output, "gold_customer_sales")
 
 
+@job
 def trusted_sales_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sales fact that is safe to analyse while the sources still hold bad records."""
     lines = gold.trusted_sales_lines(read_raw_tables(spark, data_dir))
     return _store(lines, output, "trusted_sales_lines")
 
 
+@job
 def row_count_audit(
     spark: SparkSession, data_dir: str, expected: Expected = Expected()
 ) -> DataFrame:
@@ -105,11 +118,13 @@ def row_count_audit(
     return validation.row_counts(raw, raw.map(silver.silver_rows), expected)
 
 
+@job
 def control_totals(spark: SparkSession, data_dir: str, expected: Expected = Expected()) -> DataFrame:
     """Completed orders and net sales beside the figures that finance expects."""
     return validation.control_totals(_fact(spark, data_dir), expected)
 
 
+@job
 def revenue_reconciliation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import Entity, SalesTables
-from tillbook.operators.keys import sole_versions, stack_labelled
-from tillbook.operators.rules import Verdict, breaks_any, count_violations
+from tillbook.operators.keys import per_key, sole_versions
+from tillbook.operators.rules import Verdict, count_violations
+from tillbook.operators.shaping import stack_labelled, where_parsed
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import SnapshotTable
@@ -29,12 +30,8 @@ def arrivals(entity: Entity, raw: DataFrame) -> DataFrame:
 def origins(entity: Entity, raw: DataFrame) -> DataFrame:
     """The Silver rows, each with the lineage of its earliest record; ties go to the first path."""
     earliest = F.min(F.struct("ingested_at", "source_file")).alias("origin")
-    return (
-        entity.clean(raw, "source_file", "ingested_at")
-        .groupBy(F.xxhash64(*entity.key), *entity.silver_columns)
-        .agg(earliest)
-        .select(*entity.silver_columns, "origin.source_file", "origin.ingested_at")
-    )
+    rows = per_key(entity.clean(raw, "source_file", "ingested_at"), entity.silver_columns, earliest)
+    return rows.select(*entity.silver_columns, "origin.source_file", "origin.ingested_at")
 
 
 def trusted_rows(entity: Entity, raw: DataFrame, *lineage: Column) -> DataFrame:
@@ -45,7 +42,7 @@ def trusted_rows(entity: Entity, raw: DataFrame, *lineage: Column) -> DataFrame:
     """
     records = entity.clean(raw, "source_file", "ingested_at")
     values = [name for name in entity.fields if name not in entity.key]
-    return sole_versions(records, entity.key, values, ~breaks_any(entity.rules), *lineage)
+    return sole_versions(records, entity.key, values, entity.breaks_a_rule, *lineage)
 
 
 def rule_report(raw: SalesTables) -> DataFrame:
@@ -53,7 +50,7 @@ def rule_report(raw: SalesTables) -> DataFrame:
 
     def report(entity: Entity, records: DataFrame) -> DataFrame:
         # Only rule breakers are counted, so only they are shuffled to drop repeats.
-        breakers = entity.clean(records).where(breaks_any(entity.rules)).distinct()
+        breakers = where_parsed(entity.clean(records), entity.breaks_a_rule).distinct()
         return count_violations(breakers, entity.rules)
 
     reports = {entity.silver_name: report(entity, records) for entity, records in raw.items()}

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, RESCUED, Entity
-from tillbook.operators.keys import per_key, stack
-from tillbook.operators.rules import breaks_any, names_where
+from tillbook.operators.keys import join_on
+from tillbook.operators.rules import names_where
+from tillbook.operators.shaping import stack
 from tillbook.plans.silver import origins
 from tillbook.sources.csv_files import file_headers, read_lines
 from tillbook.sources.folders import Folder
@@ -19,7 +20,7 @@ def file_quality(entity: Entity, raw: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(
             F.count("*").alias("record_count"),
-            F.count_if(breaks_any(entity.rules)).alias("failing_records"),
+            F.count_if(entity.breaks_a_rule).alias("failing_records"),
             F.count(RESCUED).alias("rescued_records"),
             names_where(broken_anywhere).alias("failed_rules"),
             F.min("ingested_at").alias("first_ingested_at"),
@@ -72,16 +73,15 @@ def overwritten_files(upload_lines: DataFrame) -> DataFrame:
     """
     delivery = F.col("delivery_no")
     first, last = F.col("first_delivery_no"), F.col("last_delivery_no")
-    overwritten = per_key(
-        upload_lines.select("file_path", delivery).distinct(),
-        ["file_path"],
+    paths = upload_lines.groupBy("file_path").agg(
         F.min(delivery).alias("first_delivery_no"),
         F.max(delivery).alias("last_delivery_no"),
-        F.count("*").alias("upload_count"),
-    ).where("upload_count > 1")
+        F.count_distinct(delivery).alias("upload_count"),
+    )
+    overwritten = paths.where("upload_count > 1")
     surplus = F.count_if(delivery == last) - F.count_if(delivery == first)
     return (
-        upload_lines.join(overwritten, "file_path")
+        join_on(upload_lines, overwritten, "file_path")
         .groupBy(*overwritten.columns, "line_text")
         .agg(surplus.alias("surplus"))
         .groupBy(*overwritten.columns)

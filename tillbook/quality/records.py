@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ORDER_ITEMS, ORDERS, Entity, SalesTables
-from tillbook.operators.keys import join_null_safe, per_key, shared_keys, stack_labelled, unmatched
+from tillbook.entities import ORDERS, ORDER_ITEMS, Entity, SalesTables
+from tillbook.operators.keys import join_on, per_key, shared_keys, unmatched, varies
 from tillbook.operators.rules import names_where
+from tillbook.operators.shaping import stack_labelled
 from tillbook.plans.integrity import FOREIGN_KEYS, ForeignKey
 from tillbook.plans.silver import arrivals, origins
 from tillbook.session import in_parallel
@@ -18,7 +19,7 @@ def with_reasons(entity: Entity, raw: DataFrame) -> DataFrame:
     rows = origins(entity, raw)
     reasons = {rule.name: rule.broken for rule in entity.rules}
     reasons["conflicting_key"] = F.col("version_count").isNotNull()
-    judged = join_null_safe(rows, shared_keys(rows, entity.key), entity.key, "left")
+    judged = join_on(rows, shared_keys(rows, entity.key), entity.key, "left", nulls_match=True)
     return judged.select(*rows.columns, names_where(reasons).alias("reasons"))
 
 
@@ -42,12 +43,7 @@ def quarantine(raw: SalesTables, output: Folder) -> DataFrame:
 
 def conflicts(entity: Entity, silver: DataFrame) -> DataFrame:
     """The keys with several rows, and the columns in which those disagree."""
-
-    def differs(name: str) -> Column:
-        partly_null = F.count(name).between(1, F.count("*") - 1)
-        return partly_null | (F.min(name) != F.max(name))
-
-    others = {name: differs(name) for name in entity.silver_columns if name not in entity.key}
+    others = {name: varies(name) for name in entity.silver_columns if name not in entity.key}
     versions = per_key(
         silver,
         entity.key,

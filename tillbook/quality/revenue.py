@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.entities import COMPLETED, Entity, SalesTables
 from tillbook.functions import money
 from tillbook.functions.dates import utc_date
-from tillbook.operators.keys import per_key
+from tillbook.operators.keys import join_on
 from tillbook.plans import gold
 from tillbook.plans.silver import trusted_rows
 
@@ -19,12 +19,11 @@ def revenue_bridge(silver: SalesTables) -> DataFrame:
     Each line falls into the first bucket that applies. ``multiplied`` holds the extra copies that
     conflicting parents cause; they are counted by multiplication and never produced.
     """
-    customers = per_key(silver.customers, ["customer_id"], F.count("*").alias("customer_rows"))
-    products = per_key(silver.products, ["product_id"], F.count("*").alias("product_rows"))
+    customers = silver.customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"))
+    products = silver.products.groupBy("product_id").agg(F.count("*").alias("product_rows"))
     is_completed = F.col("order_status").eqNullSafe(COMPLETED)
-    orders = per_key(
-        silver.orders.join(customers, "customer_id", "left"),
-        ["order_id"],
+    headers = join_on(silver.orders, customers, "customer_id", "left")
+    orders = headers.groupBy("order_id").agg(
         F.bool_or(is_completed).alias("is_completed"),
         F.sum(F.when(is_completed, F.col("customer_rows"))).alias("header_rows"),
     )
@@ -36,9 +35,9 @@ def revenue_bridge(silver: SalesTables) -> DataFrame:
         .otherwise("sold")
     )
     extra_copies = F.col("header_rows") * F.col("product_rows") - 1
+    lines = join_on(silver.order_items, orders, "order_id", "left")
     groups = (
-        silver.order_items.join(orders, "order_id", "left")
-        .join(products, "product_id", "left")
+        join_on(lines, products, "product_id", "left")
         .groupBy(bucket.alias("bucket"), extra_copies.alias("extra_copies"))
         .agg(F.count("*").alias("lines"), F.sum(gold.line_amount()).alias("amount"))
     )
@@ -71,7 +70,7 @@ def restatements(raw: SalesTables) -> DataFrame:
         gold.joined_lines(tables)
         .where(F.col("net_sales_amount").isNotNull())
         .groupBy("order_date", utc_date(known_at).alias("known_date"))
-        .agg(F.count("*").alias("added_lines"), money.total("net_sales_amount").alias("added_amount"))
+        .agg(F.count("*").alias("added_lines"), gold.revenue().alias("added_amount"))
     )
     loads_of_day = Window.partitionBy("order_date").orderBy("known_date")
     return added.select(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import Entity, SalesTables
 from tillbook.functions.dates import utc_date
-from tillbook.operators.keys import per_key, stack, stack_labelled
+from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group
+from tillbook.operators.shaping import stack, stack_labelled
 from tillbook.plans.integrity import (
     CHRONOLOGY_CHECK,
     COMPLETENESS,
@@ -43,9 +44,9 @@ def integrity_by_load_day(raw: SalesTables) -> DataFrame:
         **{link.check_name: _waits(link, rows) for link in (*FOREIGN_KEYS, COMPLETENESS)},
         CHRONOLOGY_CHECK: _premature(rows),
     }
-    load_days = stack(table.select(utc_date("ingested_at").alias("day")) for table in raw).distinct()
+    load_days = stack(table.select(utc_date("ingested_at").alias("day")) for table in raw)
     every_check = F.explode(F.array(*map(F.lit, changes))).alias("check_name")
-    unchanged = load_days.select(every_check, *_change(F.col("day"), F.lit(0)))
+    unchanged = load_days.distinct().select(every_check, *_change(F.col("day"), F.lit(0)))
     so_far = Window.partitionBy("check_name").orderBy("load_date")
     return (
         stack([stack_labelled("check_name", changes), unchanged])
@@ -69,12 +70,11 @@ def _conflicts(entity: Entity, rows: DataFrame) -> DataFrame:
 
 def _waits(link: ForeignKey, rows: SalesTables) -> DataFrame:
     """A row counts from its own arrival until that of its first partner."""
-    partners = per_key(rows.of(link.parent), [link.column], F.min("day").alias("partner_day"))
+    partners = rows.of(link.parent).groupBy(link.column).agg(F.min("day").alias("partner_day"))
     day, partner_day = F.col("day"), F.col("partner_day")
     begins, ends = F.struct(_change(day, F.lit(1))), F.struct(_change(partner_day, F.lit(-1)))
     return (
-        rows.of(link.child)
-        .join(partners, link.column, "left")
+        join_on(rows.of(link.child), partners, link.column, "left")
         .where(partner_day.isNull() | (partner_day > day))
         .select(F.inline(F.array(begins, ends)))
         .where(day.isNotNull())

@@ -43,7 +43,7 @@ def profile_columns(entity: Entity, raw: DataFrame) -> DataFrame:
 def unreadable_values(entity: Entity, raw: DataFrame) -> DataFrame:
     """The raw values that typing turns into null, with how many records and files hold each."""
     typed = [name for name, data_type in entity.clean(raw).dtypes if data_type != "string"]
-    lost = [F.when(entity.cleaned(name).isNull(), F.col(name)).alias(name) for name in typed]
+    lost = [F.when(entity.cleaned[name].isNull(), F.col(name)).alias(name) for name in typed]
     return (
         raw.unpivot("source_file", lost, "column_name", "raw_value")
         .where(F.col("raw_value").isNotNull())

@@ -1,7 +1,8 @@
-"""Starting a Spark session, and two small conveniences for working with one."""
+"""Starting and tuning a Spark session, and two small conveniences for working with one."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 from typing import TypeVar
 
 import pyarrow
@@ -13,13 +14,18 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings. They only make the jobs faster and their output easier to
-# read, so the library works as well in a session that was started elsewhere.
-RECOMMENDED_SETTINGS = {
+# These settings make the jobs faster. No result depends on any of them.
+TUNING = {
+    # Hash instead of sorting when every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Sales data compresses very well, so file sizes alone make large tables look broadcastable.
+    "spark.sql.sources.fileCompressionFactor": "8",
+    # Keep a sketch per month and category in memory rather than sort the lines.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
+
+_START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -29,11 +35,30 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Without ``master``, spark-submit decides."""
+    """A quiet session that shows times in UTC. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("tillbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has left open, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+def job(function: Callable[..., Result]) -> Callable[..., Result]:
+    """Mark an entry point that takes the session first. It fills in ``TUNING`` before it runs."""
+
+    @wraps(function)
+    def tuned(spark: SparkSession, *arguments, **options) -> Result:
+        fill_in(spark, TUNING)
+        return function(spark, *arguments, **options)
+
+    return tuned
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -45,13 +70,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 
 def in_parallel(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit ``job`` for a handful of items at once, and return the results in their order.
+    """Submit the Spark jobs of a handful of items at once, and return the results in order.
 
-    The jobs inherit the caller's job group and tags, so cancelling the caller cancels them.
+    They inherit the caller's job group and tags, so cancelling the caller cancels them.
     All of them have ended before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]

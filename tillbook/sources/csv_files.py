@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import RESCUED, Entity
 from tillbook.functions.csv_text import bare_line, is_blank, split_fields
+from tillbook.operators.keys import join_on
 from tillbook.sources.folders import Folder
 from tillbook.sources.raw import file_stream_options
 
@@ -54,8 +55,7 @@ def bind_records(lines: DataFrame, headers: DataFrame, entity: Entity) -> DataFr
     places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in declared))
     layouts = headers.withColumn("places", places)
     records = (
-        _numbered(lines)
-        .join(layouts, "file_uri")
+        join_on(_numbered(lines), layouts, "file_uri")
         .where((F.col("line_id") != F.col("header_line_id")) & ~is_blank(F.col("line")))
         .withColumn("fields", split_fields(F.col("line")))
     )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from tillbook.operators.keys import join_null_safe, stack, unseen
+from tillbook.operators.keys import join_on, unseen
 from tillbook.operators.rules import Rule, Verdict
+from tillbook.operators.shaping import stack
 from tillbook.sources.folders import Draft, Folder
 
 NO_COMMIT = -1
@@ -173,9 +174,9 @@ class KeyedTable(Table):
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         rows, *changes = layers
         if changes:
-            numbered = stack(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(changes))
+            newer = stack(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(changes))
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
-            latest = numbered.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            untouched = join_null_safe(rows, numbered.select(*self.key), self.key, "left_anti")
+            latest = newer.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            untouched = join_on(rows, newer, self.key, "left_anti", nulls_match=True)
             rows = untouched.unionByName(latest.drop("_layer", "_age"))
         return rows.where(~F.col(DELETED))

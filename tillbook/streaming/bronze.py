@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillbook.entities import ENTITIES, Entity
-from tillbook.operators.keys import stack
+from tillbook.operators.shaping import stack
 from tillbook.session import in_parallel
 from tillbook.sources.csv_files import bind_records, file_headers, stream_lines
 from tillbook.sources.folders import Folder

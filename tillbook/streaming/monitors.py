@@ -7,11 +7,12 @@ depends on the order in which records arrive.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import CANCELLED, ORDER_ITEMS, ORDERS, Entity
+from tillbook.entities import CANCELLED, ORDERS, ORDER_ITEMS, Entity
 from tillbook.functions.dates import seconds_between, utc_date
-from tillbook.operators.keys import join_null_safe, per_key, shared_keys, stack
+from tillbook.operators.keys import join_on, shared_keys
 from tillbook.operators.ordered import first_per_group
-from tillbook.operators.rules import breaks_any, violation_counts
+from tillbook.operators.rules import violation_counts
+from tillbook.operators.shaping import stack, where_parsed
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import DELETED, AppendTable, KeyedTable
 from tillbook.streaming.runner import run_available, stored_batch
@@ -46,8 +47,9 @@ def monitor_conflicts(entity: Entity, raw_stream: DataFrame, output: Folder) ->
 
     def upsert(batch: DataFrame, number: int) -> None:
         log.commit(_versions(batch), number)
-        touched = per_key(log.read_commits(number), key)
-        alerts.upsert(_conflicts(join_null_safe(log.read(), touched, key, "left_semi"), key), number)
+        touched = log.read_commits(number).select(*key).distinct()
+        history = join_on(log.read(), touched, key, "left_semi", nulls_match=True)
+        alerts.upsert(_conflicts(history, key), number)
 
     run_available(sightings, alerts, upsert)
     return alerts
@@ -62,7 +64,7 @@ def monitor_completeness(
     """
 
     def arrivals(entity: Entity, stream: DataFrame, name: str) -> DataFrame:
-        return stream.select(entity.cleaned("order_id"), F.col("ingested_at").alias(name))
+        return stream.select(entity.cleaned["order_id"], F.col("ingested_at").alias(name))
 
     headers = arrivals(ORDERS, order_stream, "header_at")
     lines = arrivals(ORDER_ITEMS, line_stream, "first_line_at")
@@ -96,7 +98,7 @@ def monitor_order_rates(
 ) -> KeyedTable:
     """Distinct valid order records, and cancelled ones, per channel and sliding window."""
     key = ["window_start", "sales_channel"]
-    valid = ORDERS.clean(order_stream).where(~breaks_any(ORDERS.rules))
+    valid = where_parsed(ORDERS.clean(order_stream), ~ORDERS.breaks_a_rule)
 
     def count(orders: DataFrame) -> DataFrame:
         return (
@@ -128,7 +130,7 @@ def _versions(sightings: DataFrame) -> DataFrame:
 
 def _conflicts(sightings: DataFrame, key: list[str]) -> DataFrame:
     versions = _versions(sightings)
-    disputed = join_null_safe(versions, shared_keys(versions, key), key, "inner")
+    disputed = join_on(versions, shared_keys(versions, key), key, nulls_match=True)
     return (
         first_per_group(disputed, key, [F.col("ingested_at")], 2, "place")
         .groupBy(*key, "version_count")

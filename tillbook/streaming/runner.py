@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import fill_in
 from tillbook.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -81,11 +82,9 @@ def stored_batch(batch: DataFrame, target: Table) -> Iterator[DataFrame]:
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a starting query copies it."""
     with _starting:
-        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_SETTINGS[name])
+        filled = fill_in(spark, _STATE_SETTINGS)
         try:
             yield
         finally:
-            for name in unset:
+            for name in filled:
                 spark.conf.unset(name)
