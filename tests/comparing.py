@@ -8,6 +8,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillbook.definitions import sql_for
+
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB in which each Parquet table of the folder is a view."""
@@ -28,6 +30,18 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(map(_plain, row)) for row in rows), key=_sort_key)
 
 
+def defined_rows(name: str, data_dir: str | Path) -> list[dict]:
+    """The rows of a defined result over the tables of a folder."""
+    with connect(data_dir) as database:
+        result = database.sql(sql_for(name))
+        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+
+
+def assert_as_defined(frame: DataFrame, name: str, data_dir: str | Path) -> None:
+    with connect(data_dir) as database:
+        assert_matches(frame, database.sql(sql_for(name)))
+
+
 def assert_matches(frame: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
     """The same columns and the same bag of rows. Only floating-point values get any tolerance."""
     assert frame.columns == expected.columns

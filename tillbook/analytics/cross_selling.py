@@ -40,7 +40,7 @@ def bundles(
         F.col("items").alias("product_ids"),
         F.size("items").alias("set_size"),
         F.col("baskets").alias("order_count"),
-        (F.col("baskets") / baskets).alias("support"),
+        F.try_divide("baskets", F.lit(baskets)).alias("support"),
     )
 
 

@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
-from tillbook.functions.dates import month_of, period_number, seconds_between, utc_date
+from tillbook.functions.dates import month_of, seconds_between, utc_date
+from tillbook.operators.keys import join_on, shared_keys
+from tillbook.operators.ordered import with_predecessor
+from tillbook.sources.scratch import materialize
 
 
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -49,31 +52,27 @@ def double_orders(orders: DataFrame, lines: DataFrame, within_seconds: int = 600
     """Orders that repeat the same customer's basket shortly after it, under another id.
 
     A basket is the bag of an order's products and quantities. It is compared by four independent
-    sums of 32-bit hashes, which ignore line order and need no list of lines. A customer's orders
-    are cut into periods of ``within_seconds``, so a busy shared account is spread over many tasks.
+    sums of 32-bit hashes, which ignore line order and need no list of lines. Orders that are alike
+    are sorted across tasks, so even a burst of copies within one second is spread out.
     """
     hashes = [F.shiftright(F.xxhash64(F.lit(n), "product_id", "quantity"), 32) for n in range(4)]
     basket = F.array(*map(F.sum, hashes)).alias("basket")
-    placed = orders.join(lines.groupBy("order_id").agg(basket, _net_amount()), "order_id")
+    shown = ["order_id", "customer_id", "order_timestamp", "order_status", "net_amount"]
+    baskets = lines.groupBy("order_id").agg(basket, _net_amount())
+    placed = materialize(orders.join(baskets, "order_id").select(*shown, "basket"))
 
-    # A predecessor close enough lies in the same period or the one before, so it visits both.
-    own_period = period_number("order_timestamp", within_seconds)
-    visits = placed.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-    alike = Window.partitionBy("period", "customer_id", "basket")
-    in_sequence = alike.orderBy("order_timestamp", "order_id")
+    alike = ["basket", "customer_id"]
+    repeated = join_on(placed, shared_keys(placed, alike), alike, "left_semi")
+    previous = F.col("previous")
     return (
-        visits.withColumn("previous_order_id", F.lag("order_id").over(in_sequence))
-        .withColumn("previous_timestamp", F.lag("order_timestamp").over(in_sequence))
-        .where(F.col("period") == own_period)
-        .where(seconds_between("previous_timestamp", "order_timestamp") <= within_seconds)
+        with_predecessor(repeated, [*alike, "order_timestamp", "order_id"], "previous")
+        .where(previous.basket == F.col("basket"))
+        .where(previous.customer_id == F.col("customer_id"))
+        .where(seconds_between(previous.order_timestamp, "order_timestamp") <= within_seconds)
         .select(
-            "order_id",
-            "customer_id",
-            "order_timestamp",
-            "order_status",
-            "net_amount",
-            "previous_order_id",
-            "previous_timestamp",
+            *shown,
+            previous.order_id.alias("previous_order_id"),
+            previous.order_timestamp.alias("previous_timestamp"),
         )
     )
 

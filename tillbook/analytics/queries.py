@@ -7,7 +7,7 @@ lines once and pass that table to the functions that these call.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import cross_selling, customers, estimates, orders, products, sales
-from tillbook.entities import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, Entity
+from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from tillbook.plans.gold import trusted_sales_lines
 from tillbook.plans.silver import arrivals, trusted_rows
 from tillbook.session import job
@@ -136,7 +136,7 @@ def approx_distinct_buyers(
 ) -> DataFrame:
     """Store sketches per month and category, and estimate customers and orders at every level."""
     table = SnapshotTable(output_folder(spark, output) / "buyer_sketches")
-    stored = table.replace(estimates.buyer_sketches(_lines(spark, data_dir)))
+    stored = table.commit(estimates.buyer_sketches(_lines(spark, data_dir)))
     return estimates.distinct_buyers(stored)
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import fields
 from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from tillbook.analytics import queries as analytics
@@ -25,6 +26,7 @@ REPORTS = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+_PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -32,9 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
-        return options.command(build_session(options.master), options)
+        return options.command(build_session(options.master, dict(options.conf)), options)
     except FileNotFoundError as error:
         parser.error(str(error))
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_ERRORS:
+            raise
+        parser.error(str(error))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -76,6 +82,9 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting, as name=value"
+    )
     commands = parser.add_subparsers(required=True)
 
     update = commands.add_parser("refresh", help="ingest new files and update all 13 datasets")
@@ -115,6 +124,13 @@ def _add_options(parser: argparse.ArgumentParser, settings: type, title: str) ->
         group.add_argument(flag, type=parse, default=field.default, help="default %(default)s")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form name=value")
+    return name, value
+
+
 def _amount(text: str) -> Decimal:
     try:
         return Decimal(text)

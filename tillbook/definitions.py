@@ -9,6 +9,11 @@ from functools import cache
 from pathlib import Path
 
 
+def defined_names() -> set[str]:
+    """The results that have a statement."""
+    return set(_statements())
+
+
 def sql_for(name: str) -> str:
     """A self-contained statement for the named result, with those it builds on as CTEs."""
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]})" for step in _with_inputs(name))

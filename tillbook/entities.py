@@ -23,6 +23,7 @@ from tillbook.operators.rules import (
 )
 
 RESCUED = "_rescued_data"
+LINEAGE = ("source_file", "ingested_at")
 
 # The values that the business accepts in coded columns, and the least an email must look like.
 COUNTRIES = ("NL", "DE", "BE", "FR")

@@ -8,21 +8,14 @@ _SECONDS_PER_HOUR = 3_600
 _SECONDS_PER_DAY = 86_400
 
 
-def period_number(timestamp: Column | str, seconds: int) -> Column:
-    """Which period of that many seconds an instant lies in, counted from the epoch."""
-    micros = F.unix_micros(timestamp)
-    width = F.lit(seconds * _MICROS_PER_SECOND)
-    return F.call_function("div", micros - F.pmod(micros, width), width)
-
-
 def utc_date(timestamp: Column | str) -> Column:
     """The UTC date of an instant."""
-    return F.date_from_unix_date(period_number(timestamp, _SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(_period_number(timestamp, _SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour(timestamp: Column | str) -> Column:
     """The UTC hour of the day, 0 to 23."""
-    return F.pmod(period_number(timestamp, _SECONDS_PER_HOUR), F.lit(24)).cast("int")
+    return F.pmod(_period_number(timestamp, _SECONDS_PER_HOUR), F.lit(24)).cast("int")
 
 
 def month_of(date: Column | str) -> Column:
@@ -33,3 +26,10 @@ def month_of(date: Column | str) -> Column:
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Elapsed seconds, with their fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / _MICROS_PER_SECOND
+
+
+def _period_number(timestamp: Column | str, seconds: int) -> Column:
+    """Which period of that many seconds an instant lies in, counted from the epoch."""
+    micros = F.unix_micros(timestamp)
+    width = F.lit(seconds * _MICROS_PER_SECOND)
+    return F.call_function("div", micros - F.pmod(micros, width), width)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.entities import CUSTOMERS
+from tillbook.entities import CUSTOMERS, LINEAGE
 from tillbook.operators.keys import matched, per_key
 from tillbook.operators.shaping import where_parsed
 from tillbook.sources.folders import Folder
@@ -26,9 +26,9 @@ class CustomerHistory:
 
     def apply(self, load: DataFrame) -> None:
         """Merge a load of raw records: close the periods that it ends and open those it begins."""
-        records = CUSTOMERS.clean(load, "source_file", "ingested_at")
+        records = CUSTOMERS.clean(load, *LINEAGE)
         valid = where_parsed(records, ~CUSTOMERS.breaks_a_rule)
-        self.sightings.commit(self.sightings.lacking(valid))
+        self.sightings.add_unseen(valid)
         if covered := self.periods.last_note():
             touched = self.sightings.read_after(covered["sightings"])
             changes = _differences(

@@ -6,9 +6,10 @@ from tillbook.entities import ENTITIES, Entity, SalesTables
 from tillbook.operators.keys import matched
 from tillbook.operators.shaping import stack
 from tillbook.plans import gold
+from tillbook.plans.silver import SilverTables
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
-from tillbook.sources.tables import AppendTable, KeyedTable
+from tillbook.sources.tables import KeyedTable
 
 
 class CustomerSales:
@@ -20,25 +21,22 @@ class CustomerSales:
 
     def __init__(self, folder: Folder):
         self.spark = folder.spark
-        self.silver = {entity: AppendTable(folder / entity.silver_name) for entity in ENTITIES}
+        self.silver = SilverTables(folder)
         self.summary = KeyedTable(folder / "gold_customer_sales", gold.CUSTOMER_KEY)
 
     def apply(self, load: SalesTables) -> None:
         """Merge one load of raw records. Records that were applied before change nothing."""
 
         def absorb(entity: Entity) -> None:
-            table = self.silver[entity]
-            table.commit(table.lacking(entity.clean(load.of(entity))))
+            self.silver[entity].add_unseen(entity.clean(load.of(entity)))
 
         in_parallel(self.spark, absorb, ENTITIES)
-        tables = SalesTables.build(lambda entity: self.silver[entity].read())
+        tables = self.silver.read()
         if covered := self.summary.last_note():
-            added = SalesTables.build(lambda e: self.silver[e].read_after(covered[e.name]))
-            affected = affected_customers(tables, added)
-            tables = tables._replace(orders=matched(tables.orders, affected, "customer_id"))
-        state = {entity.name: table.last_commit() for entity, table in self.silver.items()}
+            affected = affected_customers(tables, self.silver.read_after(covered))
+            tables = tables._replace(customers=matched(tables.customers, affected, "customer_id"))
         # Silver only grows, so a summary row may change but never disappears.
-        self.summary.upsert(gold.customer_sales(gold.sales_lines(tables)), note=state)
+        self.summary.upsert(gold.customer_sales(gold.sales_lines(tables)), note=self.silver.state())
 
 
 def affected_customers(silver: SalesTables, added: SalesTables) -> DataFrame:

@@ -6,7 +6,7 @@ This is the opt-in alternative to treating a second version as a conflict.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ORDERS
+from tillbook.entities import LINEAGE, ORDERS
 from tillbook.operators.keys import per_key
 from tillbook.operators.rules import names_where
 from tillbook.operators.shaping import where_parsed
@@ -37,10 +37,10 @@ class LatestOrders:
 
     def apply(self, load: DataFrame) -> None:
         """Insert the new orders of a load of raw records, and update those that it supersedes."""
-        records = ORDERS.clean(load, "source_file", "ingested_at")
+        records = ORDERS.clean(load, *LINEAGE)
         reasons = names_where({rule.name: rule.broken for rule in ORDERS.rules})
         bad = where_parsed(records, ORDERS.breaks_a_rule).withColumn("reasons", reasons)
-        self.rejected.commit(self.rejected.lacking(bad))
+        self.rejected.add_unseen(bad)
 
         valid = where_parsed(records, ~ORDERS.breaks_a_rule)
         winners = per_key(valid, ORDERS.key, F.max(F.struct(*_PRECEDENCE)).alias("record"))
@@ -49,4 +49,4 @@ class LatestOrders:
             supersedes = F.isnull("stored") | (F.col("record") > F.col("stored"))
             winners = winners.join(known, "order_id", "left").where(supersedes)
         changes = winners.select("order_id", "record.*")
-        self.current.upsert(changes.select(*ORDERS.fields, "source_file", "ingested_at"))
+        self.current.upsert(changes.select(*ORDERS.fields, *LINEAGE))

@@ -20,7 +20,17 @@ def cancellation_scores(totals: DataFrame, recent_days: int = 60) -> DataFrame:
     The model learns from the settled orders before the last ``recent_days`` only, so the recent
     orders that have settled can be used to judge it.
     """
-    orders, _, latest = with_span(totals.withColumn("day", utc_date("order_timestamp")), "day")
+    described = totals.select(
+        "order_id",
+        "customer_id",
+        "order_status",
+        "sales_channel",
+        utc_date("order_timestamp").alias("day"),
+        F.floor(utc_hour("order_timestamp") / _HOURS_PER_BAND).alias("hour_band"),
+        _in_steps(F.log1p("line_count"), 0.25).alias("basket_size"),
+        _in_steps(F.log1p("net_amount"), 1).alias("basket_value"),
+    )
+    orders, _, latest = with_span(described, "day")
     status = F.col("order_status")
     is_example = (F.col("day") <= F.date_sub(latest, recent_days)) & (status != PENDING)
     is_cancelled = is_example & (status == CANCELLED)
@@ -34,18 +44,19 @@ def cancellation_scores(totals: DataFrame, recent_days: int = 60) -> DataFrame:
     habit = (others_cancelled - usual_rate * others) / (others + _PRIOR_ORDERS)
     known = join_on(orders, orders.groupBy("customer_id").agg(*outcomes), "customer_id")
 
-    features = [habit, *_order_features()]
-    probability = fit_probability(known.where(is_example), is_cancelled, features, F.lit(usual_rate))
+    features = [
+        _in_steps(habit, 0.01),
+        *(F.col("sales_channel") == channel for channel in CHANNELS),
+        *(F.col("hour_band") == band for band in range(24 // _HOURS_PER_BAND)),
+        F.col("basket_size"),
+        F.col("basket_value"),
+    ]
+    chance = fit_probability(known.where(is_example), is_cancelled, features, F.lit(usual_rate))
     return known.where(~is_example).select(
-        "order_id", status, "sales_channel", probability.alias("cancel_probability")
+        "order_id", status, "sales_channel", chance.alias("cancel_probability")
     )
 
 
-def _order_features() -> list[Column]:
-    band = F.floor(utc_hour("order_timestamp") / _HOURS_PER_BAND)
-    return [
-        *(F.col("sales_channel") == channel for channel in CHANNELS),
-        *(band == number for number in range(24 // _HOURS_PER_BAND)),
-        F.log1p("line_count"),
-        F.log1p("net_amount"),
-    ]
+def _in_steps(value: Column, step: float) -> Column:
+    """The nearest whole number of steps, so that similar orders merge into one example."""
+    return F.rint(value / step)

@@ -18,17 +18,24 @@ def fit_probability(
 ) -> Column:
     """The probability of the outcome, as an expression over the same features.
 
+    Equal examples are merged into one with a weight. So if every feature takes few values, the
+    table that the fit passes over again and again stays small however many examples there are.
     Examples that do not show both outcomes teach nothing, and then ``fallback`` is returned.
     """
     values = [feature.cast("double") for feature in features]
+    named = {f"feature_{place}": value for place, value in enumerate(values)}
     training, seen = materialize_measuring(
-        examples.select(outcome.cast("double").alias("label"), F.array(*values).alias("features")),
-        examples=F.count("*"),
-        positives=F.count_if(F.col("label") == 1),
+        examples.withColumns({"label": outcome.cast("int"), **named})
+        .groupBy("label", *named)
+        .count()
+        .select("label", "count", F.array(*named).alias("features")),
+        examples=F.sum("count"),
+        positives=F.sum(F.col("count") * F.col("label")),
     )
-    if not 0 < seen["positives"] < seen["examples"]:
+    if seen["positives"] in (0, seen["examples"]):
         return fallback
-    regression = LogisticRegression(regParam=_PRIOR_EXAMPLES / seen["examples"], tol=1e-4)
+    penalty = _PRIOR_EXAMPLES / seen["examples"]
+    regression = LogisticRegression(weightCol="count", regParam=penalty, tol=1e-4)
     model = regression.fit(training.withColumn("features", array_to_vector("features")))
     terms = (value * float(weight) for value, weight in zip(values, model.coefficients.toArray()))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

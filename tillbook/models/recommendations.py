@@ -87,8 +87,9 @@ def _shelf_weights(tastes: DataFrame) -> DataFrame:
 
 
 def _down_to_place(rows: DataFrame, depth: Column) -> DataFrame:
-    """Repeat each row for every ``place`` from 1 to ``depth``, without one long array."""
+    """Repeat each row for every ``place`` from 1 to ``depth``, a deep one in several tasks."""
     start = F.col("first_place")
-    blocks = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
+    starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
     places = F.sequence(start, F.least(start + _PLACES_PER_ROW - 1, depth))
-    return rows.withColumn("first_place", F.explode(blocks)).withColumn("place", F.explode(places))
+    blocks = rows.withColumn("first_place", F.explode(starts)).repartition("customer_id", start)
+    return blocks.withColumn("place", F.explode(places))

@@ -48,14 +48,15 @@ def unmatched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
 
 
 def unseen(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct arrivals that ``history`` does not hold yet. Null equals null.
+    """The distinct arrivals that the distinct rows of ``history`` lack. Null equals null.
 
-    History is first narrowed to the arrivals. As long as those are small enough for Spark to
-    broadcast, it is scanned but never shuffled.
+    History is first narrowed by the arrivals' hashes. As long as those are few enough for Spark to
+    broadcast, it is scanned but never shuffled. The rows that remain are compared in full.
     """
-    distinct = arrivals.distinct()
-    known = join_on(history, distinct, arrivals.columns, "left_semi", nulls_match=True)
-    return join_on(distinct, known, arrivals.columns, "left_anti", nulls_match=True)
+    distinct, record_hash = arrivals.distinct(), F.xxhash64(*arrivals.columns)
+    hashes = distinct.select(record_hash.alias("_hash"))
+    alike = history.join(hashes, record_hash == F.col("_hash"), "left_semi")
+    return join_on(distinct, alike, arrivals.columns, "left_anti", nulls_match=True)
 
 
 def shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

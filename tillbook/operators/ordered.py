@@ -1,4 +1,4 @@
-"""Ranks and running totals that never send a whole table, or a whole group, through one task."""
+"""Ranks, predecessors and running totals that never send a whole group through one task."""
 
 from collections.abc import Sequence
 
@@ -29,10 +29,7 @@ def running_totals(
     then raised by the totals of the slices before it. ``order`` must have no ties within a group,
     and the group columns no nulls.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    piece = [*group, "_slice"]
+    sliced, piece = _slices(rows, [*group, *order]), [*group, "_slice"]
     in_piece = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # This window sees one row per slice.
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -41,10 +38,26 @@ def running_totals(
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .select(*piece, *(F.sum(name).over(before).alias(f"_before_{name}") for name in amounts))
     )
-    local = sliced.withColumns({name: F.sum(value).over(in_piece) for name, value in amounts.items()})
-    return local.join(carried, piece).select(
-        *rows.columns,
-        *((F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in amounts),
+    so_far = {name: F.sum(amount).over(in_piece) for name, amount in amounts.items()}
+    raised = [(F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in so_far]
+    return sliced.withColumns(so_far).join(carried, piece).select(*rows.columns, *raised)
+
+
+def with_predecessor(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a struct of the ``order`` columns of the row that sorts just before; null for the first.
+
+    The rows are cut into sorted slices of even size, and the first row of each looks back to the
+    last row of the slice before. ``order`` must have no ties.
+    """
+    sliced, place = _slices(rows, order), F.struct(*order)
+    within = F.lag(place).over(Window.partitionBy("_slice").orderBy(*order))
+    # This window sees one row per slice.
+    across = F.lag(F.max(place)).over(Window.orderBy("_slice"))
+    carried = sliced.groupBy("_slice").agg(across.alias("_across"))
+    return (
+        sliced.withColumn("_within", within)
+        .join(carried, "_slice")
+        .select(*rows.columns, F.coalesce("_within", "_across").alias(name))
     )
 
 
@@ -68,3 +81,8 @@ def quantile_scores(rows: DataFrame, levels: int, **measures: Column) -> DataFra
         return column
 
     return rows.withColumns({name: scored(name) for name in measures})
+
+
+def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    # The bounds come from a sample, so the slices are stored for every reader to see the same ones.
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))

@@ -57,14 +57,18 @@ def with_product_and_amount(lines: DataFrame, products: DataFrame) -> DataFrame:
     return priced.withColumn("net_sales_amount", line_amount())
 
 
+def sale_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The completed orders with their customer. Orders of unknown customers drop out."""
+    return join_on(completed_orders(orders), customers, "customer_id")
+
+
 def joined_lines(tables: SalesTables) -> DataFrame:
     """The lines of completed orders, with every column of their order, customer and product.
 
     Customers are joined to orders before these fan out into lines. Nothing is broadcast by force,
     since all four tables grow with the business.
     """
-    headers = join_on(completed_orders(tables.orders), tables.customers, "customer_id")
-    lines = join_on(tables.order_items, headers, "order_id")
+    lines = join_on(tables.order_items, sale_headers(tables.orders, tables.customers), "order_id")
     return with_product_and_amount(lines, tables.products)
 
 
@@ -131,10 +135,10 @@ GOLD_DATASETS = (FACT_DATASET, *SUMMARIES)
 
 def store_gold(silver: SalesTables, output: Folder) -> dict[str, DataFrame]:
     """Replace the four stored Gold tables and return them. The joins run once."""
-    fact = SnapshotTable(output / FACT_DATASET).replace(sales_lines(silver))
+    fact = SnapshotTable(output / FACT_DATASET).commit(sales_lines(silver))
 
     def store(name: str) -> DataFrame:
-        return SnapshotTable(output / name).replace(SUMMARIES[name](fact))
+        return SnapshotTable(output / name).commit(SUMMARIES[name](fact))
 
     return dict(zip(GOLD_DATASETS, [fact, *in_parallel(output.spark, store, SUMMARIES)]))
 

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, RESCUED, Entity, SalesTables
+from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RESCUED, Entity, SalesTables
 from tillbook.operators.keys import join_on, shared_keys
 from tillbook.operators.rules import Rule, Verdict, one_of
 from tillbook.operators.shaping import stack, where_parsed

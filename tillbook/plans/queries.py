@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.entities import CUSTOMERS, ORDERS, ORDER_ITEMS, PRODUCTS, SalesTables
+from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SalesTables
 from tillbook.plans import gold, integrity, silver, validation
 from tillbook.plans.validation import Expected
 from tillbook.session import job, literal_rows
@@ -142,4 +142,4 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    return SnapshotTable(output_folder(rows.sparkSession, output) / name).replace(rows)
+    return SnapshotTable(output_folder(rows.sparkSession, output) / name).commit(rows)

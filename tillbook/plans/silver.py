@@ -4,16 +4,48 @@ Records are cleaned before they are compared, so two spellings of one record are
 records with one key are a conflict. Silver keeps them all and never picks a winner.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import Entity, SalesTables
+from tillbook.entities import ENTITIES, LINEAGE, Entity, SalesTables
 from tillbook.operators.keys import per_key, sole_versions
 from tillbook.operators.rules import Verdict, count_violations
 from tillbook.operators.shaping import stack_labelled, where_parsed
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
-from tillbook.sources.tables import SnapshotTable
+from tillbook.sources.tables import NO_COMMIT, AppendTable, SnapshotTable
+
+State = Mapping[str, int]
+
+
+class SilverTables:
+    """The four Silver tables, stored so that loads can be added to them.
+
+    They only grow. So a *state*, the latest commit of each by entity name, says exactly what they
+    held at one moment. An empty state stands for the time before the first load.
+    """
+
+    def __init__(self, folder: Folder):
+        self._tables = {entity: AppendTable(folder / entity.silver_name) for entity in ENTITIES}
+
+    def __getitem__(self, entity: Entity) -> AppendTable:
+        return self._tables[entity]
+
+    def state(self) -> dict[str, int]:
+        return {entity.name: self[entity].last_commit() for entity in ENTITIES}
+
+    def read(self) -> SalesTables:
+        return SalesTables.build(lambda entity: self[entity].read())
+
+    def read_through(self, state: State) -> SalesTables:
+        """The tables as they stood in that state."""
+        return SalesTables.build(lambda e: self[e].read_through(state.get(e.name, NO_COMMIT)))
+
+    def read_after(self, state: State) -> SalesTables:
+        """The rows added since that state."""
+        return SalesTables.build(lambda e: self[e].read_after(state.get(e.name, NO_COMMIT)))
 
 
 def silver_rows(entity: Entity, raw: DataFrame) -> DataFrame:
@@ -27,10 +59,10 @@ def arrivals(entity: Entity, raw: DataFrame) -> DataFrame:
     return cleaned.groupBy(*entity.silver_columns).agg(F.min("ingested_at").alias("arrived_at"))
 
 
-def origins(entity: Entity, raw: DataFrame) -> DataFrame:
-    """The Silver rows, each with the lineage of its earliest record; ties go to the first path."""
+def origins(entity: Entity, cleaned: DataFrame) -> DataFrame:
+    """Each distinct cleaned record with its earliest lineage; ties go to the first path."""
     earliest = F.min(F.struct("ingested_at", "source_file")).alias("origin")
-    rows = per_key(entity.clean(raw, "source_file", "ingested_at"), entity.silver_columns, earliest)
+    rows = per_key(cleaned, entity.silver_columns, earliest)
     return rows.select(*entity.silver_columns, "origin.source_file", "origin.ingested_at")
 
 
@@ -40,7 +72,7 @@ def trusted_rows(entity: Entity, raw: DataFrame, *lineage: Column) -> DataFrame:
     They have no rescued data, so that column is left out. ``lineage`` are aggregates to add,
     taken over each row's raw records.
     """
-    records = entity.clean(raw, "source_file", "ingested_at")
+    records = entity.clean(raw, *LINEAGE)
     values = [name for name in entity.fields if name not in entity.key]
     return sole_versions(records, entity.key, values, entity.breaks_a_rule, *lineage)
 

@@ -6,9 +6,10 @@ read progress in a single step while the old Silver and Gold stay readable until
 
 from pyspark.sql import SparkSession
 
-from tillbook.entities import ENTITIES, SalesTables
+from tillbook.entities import ENTITIES
 from tillbook.plans.gold import FACT_DATASET, SUMMARIES
 from tillbook.plans.integrity import INTEGRITY_DATASET
+from tillbook.plans.silver import SilverTables
 from tillbook.sources.catalog import Namespace, layer_of
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import AppendTable, SnapshotTable
@@ -34,13 +35,13 @@ class Warehouse:
     def __init__(self, folder: Folder, namespace: Namespace):
         self.namespace = namespace
         self.bronze = {entity: BronzeTable(folder, entity) for entity in ENTITIES}
-        self.silver = {entity: AppendTable(folder / entity.silver_name) for entity in ENTITIES}
+        self.silver = SilverTables(folder)
         self.integrity = SnapshotTable(folder / INTEGRITY_DATASET)
         self.fact = AppendTable(folder / FACT_DATASET)
         self.summaries = {name: SnapshotTable(folder / name) for name in SUMMARIES}
         self.tables = {
-            **{entity.bronze_name: table for entity, table in self.bronze.items()},
-            **{entity.silver_name: table for entity, table in self.silver.items()},
+            **{entity.bronze_name: self.bronze[entity] for entity in ENTITIES},
+            **{entity.silver_name: self.silver[entity] for entity in ENTITIES},
             INTEGRITY_DATASET: self.integrity,
             FACT_DATASET: self.fact,
             **self.summaries,
@@ -62,16 +63,6 @@ class Warehouse:
     def publish(self, dataset: str) -> None:
         self.namespace.publish(dataset, self.tables[dataset], DATASETS[dataset])
 
-    def read_bronze(self) -> SalesTables:
-        return SalesTables.build(lambda entity: self.bronze[entity].read())
-
-    def read_silver(self) -> SalesTables:
-        return SalesTables.build(lambda entity: self.silver[entity].read())
-
-    def silver_state(self) -> dict[str, int]:
-        """The latest commit of each Silver table, by entity name."""
-        return {entity.name: table.last_commit() for entity, table in self.silver.items()}
-
 
 def attach(spark: SparkSession, storage: str, namespace: Namespace = Namespace()) -> None:
     """Give the last good content of each stored dataset its name, where the catalog lacks it.

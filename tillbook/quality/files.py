@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ENTITIES, RESCUED, Entity
+from tillbook.entities import ENTITIES, LINEAGE, RESCUED, Entity
 from tillbook.operators.keys import join_on
 from tillbook.operators.rules import names_where
 from tillbook.operators.shaping import stack
@@ -31,7 +31,8 @@ def file_quality(entity: Entity, raw: DataFrame) -> DataFrame:
 def repeated_records(entity: Entity, raw: DataFrame) -> DataFrame:
     """How many of a file's records were new to Silver. A file with none is a mere replay."""
     records = raw.select("source_file", F.lit(False).alias("is_credit"))
-    credits = origins(entity, raw).select("source_file", F.lit(True).alias("is_credit"))
+    firsts = origins(entity, entity.clean(raw, *LINEAGE))
+    credits = firsts.select("source_file", F.lit(True).alias("is_credit"))
     total, new = F.count_if(~F.col("is_credit")), F.count_if("is_credit")
     return (
         stack([records, credits])

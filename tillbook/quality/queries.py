@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.entities import CUSTOMERS, ORDERS, ORDER_ITEMS, Entity, SalesTables
+from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity, SalesTables
 from tillbook.operators.shaping import stack_labelled
 from tillbook.plans.integrity import premature_orders
 from tillbook.plans.silver import silver_rows
@@ -23,7 +23,7 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, output: str | None =
 @job
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that have several different records, and the columns in which they disagree."""
-    return _per_entity(records.conflicts, read_raw_tables(spark, data_dir).map(silver_rows))
+    return _per_entity(records.conflicts, read_raw_tables(spark, data_dir))
 
 
 @job

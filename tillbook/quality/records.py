@@ -3,49 +3,53 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ORDERS, ORDER_ITEMS, Entity, SalesTables
+from tillbook.entities import ENTITIES, LINEAGE, ORDER_ITEMS, ORDERS, Entity, SalesTables
 from tillbook.operators.keys import join_on, per_key, shared_keys, unmatched, varies
 from tillbook.operators.rules import names_where
 from tillbook.operators.shaping import stack_labelled
 from tillbook.plans.integrity import FOREIGN_KEYS, ForeignKey
-from tillbook.plans.silver import arrivals, origins
+from tillbook.plans.silver import arrivals, origins, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import SnapshotTable
 
 
-def with_reasons(entity: Entity, raw: DataFrame) -> DataFrame:
-    """Each Silver row with its lineage and its ``reasons`` for distrust, empty if it has none."""
-    rows = origins(entity, raw)
-    reasons = {rule.name: rule.broken for rule in entity.rules}
-    reasons["conflicting_key"] = F.col("version_count").isNotNull()
-    judged = join_on(rows, shared_keys(rows, entity.key), entity.key, "left", nulls_match=True)
-    return judged.select(*rows.columns, names_where(reasons).alias("reasons"))
-
-
 def quarantine(raw: SalesTables, output: Folder) -> DataFrame:
-    """Split each entity into a trusted and a quarantined table, and list the quarantined rows.
+    """Store ``trusted_<entity>`` and ``quarantined_<entity>``, and list the quarantined rows.
 
-    The two are the partitions ``verdict=trusted`` and ``verdict=quarantined`` of the table
-    ``judged_<entity>``. One write produces both, so every row is in exactly one of them.
+    The second table is what the stored first one lacks, so every Silver row is in exactly one.
     """
 
-    def split(table: tuple[Entity, DataFrame]) -> tuple[str, DataFrame]:
-        entity, records = table
-        verdict = F.when(F.col("reasons") == "", "trusted").otherwise("quarantined")
-        judged = SnapshotTable(output / f"judged_{entity.name}", partition_by=["verdict"])
-        stored = judged.replace(with_reasons(entity, records).withColumn("verdict", verdict))
-        listed = stored.where("verdict = 'quarantined'")
-        return entity.name, listed.select(*_key(entity), "reasons", "source_file", "ingested_at")
+    def split(entity: Entity) -> tuple[str, DataFrame]:
+        records = raw.of(entity)
+        trusted_table = SnapshotTable(output / f"trusted_{entity.name}")
+        trusted = trusted_table.commit(trusted_rows(entity, records))
+        quarantine_table = SnapshotTable(output / f"quarantined_{entity.name}")
+        rows = quarantine_table.commit(distrusted_rows(entity, records, trusted))
+        return entity.name, rows.select(*_key(entity), "reasons", *LINEAGE)
 
-    return stack_labelled("entity", dict(in_parallel(output.spark, split, raw.items())))
+    return stack_labelled("entity", dict(in_parallel(output.spark, split, ENTITIES)))
+
+
+def distrusted_rows(entity: Entity, raw: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The Silver rows whose key is not ``trusted``, with their lineage and the ``reasons`` why."""
+    records = join_on(entity.clean(raw, *LINEAGE), trusted, entity.key, "left_anti")
+    rows = origins(entity, records)
+    reasons = {rule.name: rule.broken for rule in entity.rules}
+    reasons["conflicting_key"] = F.col("version_count").isNotNull()
+    judged = join_on(rows, shared_keys(rows, entity.key), entity.key, "left", nulls_match=True)
+    return judged.select(*rows.columns, names_where(reasons).alias("reasons"))
 
 
-def conflicts(entity: Entity, silver: DataFrame) -> DataFrame:
-    """The keys with several rows, and the columns in which those disagree."""
+def conflicts(entity: Entity, raw: DataFrame) -> DataFrame:
+    """The keys with several Silver rows, and the columns in which those disagree."""
+    records = entity.clean(raw)
+    # The key columns alone rule out most keys, before any whole record is compared.
+    repeated = shared_keys(records, entity.key)
+    rows = join_on(records, repeated, entity.key, "left_semi", nulls_match=True).distinct()
     others = {name: varies(name) for name in entity.silver_columns if name not in entity.key}
     versions = per_key(
-        silver,
+        rows,
         entity.key,
         F.count("*").alias("version_count"),
         names_where(others, alphabetical=False).alias("differing_columns"),

@@ -20,6 +20,8 @@ TUNING = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sales data compresses very well, so file sizes alone make large tables look broadcastable.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # For the same reason a file of a few megabytes is worth reading with several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Keep a sketch per month and category in memory rather than sort the lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }
@@ -27,6 +29,8 @@ TUNING = {
 _START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share their cleaning steps, so their compiled code is worth keeping between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

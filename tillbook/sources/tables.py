@@ -22,14 +22,14 @@ DELETED = "_deleted"
 
 
 class Table:
-    """Numbered commits. Subclasses say how they add up to the table's content."""
+    """Numbered commits. Subclasses say how they add up to the table's content.
 
-    def __init__(
-        self, folder: Folder, schema: StructType | None = None, partition_by: Sequence[str] = ()
-    ):
+    Only a table that is read before its first commit needs to be told its ``schema``.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | None = None):
         self.folder = folder
         self.schema = schema
-        self.partition_by = partition_by
 
     def commits(self) -> list[int]:
         return [int(name) for name in self.folder.names()]
@@ -44,52 +44,54 @@ class Table:
         """What the latest commit recorded about itself; empty if there is none."""
         return self._commit_folder(self.last_commit()).read_note()
 
-    def commit(self, rows: DataFrame, number: int | None = None, note: dict | None = None) -> None:
+    def commit(
+        self, rows: DataFrame, number: int | None = None, note: dict | None = None
+    ) -> DataFrame:
         """Store rows as the next commit, or under a number such as a stream's batch id.
 
         A number that is already taken is left as it is, so repeating a batch is harmless.
+        Returns the rows that the commit holds.
         """
-        if number is None or not self.has_commit(number):
-            self.accept(self.stage(rows), number, note)
+        if number is None:
+            number = self.last_commit() + 1
+        elif self.has_commit(number):
+            return self.read_commits(number)
+        self.accept(self.stage(rows), number, note)
+        return self.read_commits(number)
 
     def commit_if_valid(
         self, rows: DataFrame, rules: Sequence[Rule], note: dict | None = None
     ) -> Verdict:
         """Commit rows only if every one of them keeps every rule. They are computed once."""
-        audit = Observation()
+        number, audit = self.last_commit() + 1, Observation()
         draft = self.stage(rows.observe(audit, *Verdict.measures(rules)))
         verdict = Verdict.from_measures(audit.get)
         if verdict.passed:
-            self.accept(draft, note=note)
+            self.accept(draft, number, note)
         else:
             draft.discard()
         return verdict
 
+    def read_commits(self, *numbers: int) -> DataFrame:
+        spark = self.folder.spark
+        if self.schema is None:
+            self.schema = spark.read.parquet(self._commit_folder(self.last_commit()).path).schema
+        paths = [self._commit_folder(number).path for number in numbers]
+        return spark.read.schema(self.schema).parquet(*paths)
+
     def stage(self, rows: DataFrame) -> Draft:
         """Write rows where no reader of the table looks."""
-        draft = self.folder.draft("_draft")
-        rows.write.partitionBy(*self.partition_by).parquet(draft.path)
+        draft = (self.folder / "_drafts").draft("rows")
+        rows.write.parquet(draft.path)
         self.schema = rows.schema
         return draft
 
-    def accept(self, draft: Draft, number: int | None = None, note: dict | None = None) -> None:
-        """Turn a draft into a commit, unless that number is already taken."""
-        if number is None:
-            number = self.last_commit() + 1
-        elif self.has_commit(number):
-            draft.discard()
-            return
+    def accept(self, draft: Draft, number: int, note: dict | None = None) -> None:
+        """Turn a draft into the commit with that number, which must be free."""
         if note:
             draft.write_note(note)
         draft.rename_to(self._commit_folder(number))
 
-    def read_commits(self, *numbers: int) -> DataFrame:
-        spark = self.folder.spark
-        if self.schema is None:
-            self.schema = spark.read.parquet(self._commit_folder(self.last_commit()).path).schema
-        paths = [self._commit_folder(number).path for number in numbers]
-        return spark.read.schema(self.schema).parquet(*paths)
-
     def _commit_folder(self, number: int) -> Folder:
         return self.folder / f"{number:08d}"
 
@@ -104,11 +106,6 @@ class SnapshotTable(Table):
     def read(self) -> DataFrame:
         return self.read_commits(self.last_commit())
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make rows the table's content and return them as stored."""
-        self.commit(rows)
-        return self.read()
-
 
 class AppendTable(Table):
     """Each commit adds rows."""
@@ -120,10 +117,6 @@ class AppendTable(Table):
     def read(self) -> DataFrame:
         return self.read_commits(*self.commits())
 
-    def lacking(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows that the table does not hold yet."""
-        return unseen(rows, self.read()) if self.commits() else rows.distinct()
-
     def read_through(self, last: int) -> DataFrame:
         """The table as it stood after that commit."""
         return self.read_commits(*(number for number in self.commits() if number <= last))
@@ -132,6 +125,14 @@ class AppendTable(Table):
         """The rows added since that commit."""
         return self.read_commits(*(number for number in self.commits() if number > last))
 
+    def lacking(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows that the table does not hold yet."""
+        return unseen(rows, self.read()) if self.commits() else rows.distinct()
+
+    def add_unseen(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Commit the distinct rows that the table does not hold yet, and return them."""
+        return self.commit(self.lacking(rows), number)
+
 
 class KeyedTable(Table):
     """One row per key, null equal to null. Each commit inserts, updates or deletes some keys.
@@ -175,6 +176,7 @@ class KeyedTable(Table):
         rows, *changes = layers
         if changes:
             newer = stack(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(changes))
+            # A key has one row per layer at most, so no window is longer than ``compact_every``.
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
             latest = newer.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
             untouched = join_on(rows, newer, self.key, "left_anti", nulls_match=True)

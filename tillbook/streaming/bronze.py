@@ -51,17 +51,19 @@ class BronzeTable(AppendTable):
             return
 
         def append(lines: DataFrame, number: int) -> None:
+            # A repeated batch may be split differently, so its headers are always located anew.
             found = file_headers(lines, source)
             ledger_entry = self.files.stage(found)
-            # Reading the headers back lets Spark judge by their size whether to broadcast them.
             headers = lines.sparkSession.read.schema(found.schema).parquet(ledger_entry.path)
             records = self.stage(bind_records(lines, headers, self.entity))
-            self.files.accept(ledger_entry, number)
+            if self.files.has_commit(number):
+                ledger_entry.discard()
+            else:
+                self.files.accept(ledger_entry, number)
             self.accept(records, number)
             after_batch()
 
-        lines = stream_lines(landing, files_per_batch)
-        run_available(lines, self, append)
+        run_available(stream_lines(landing, files_per_batch), self, append)
 
     def receipt(self, after_commit: int) -> DataFrame:
         """``(source_file, rows_appended)`` for each file read since a commit, from what is stored."""

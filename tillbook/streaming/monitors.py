@@ -7,49 +7,48 @@ depends on the order in which records arrive.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import CANCELLED, ORDERS, ORDER_ITEMS, Entity
+from tillbook.entities import CANCELLED, ORDER_ITEMS, ORDERS, Entity
 from tillbook.functions.dates import seconds_between, utc_date
-from tillbook.operators.keys import join_on, shared_keys
+from tillbook.operators.keys import join_on, matched, shared_keys
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.rules import violation_counts
 from tillbook.operators.shaping import stack, where_parsed
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import DELETED, AppendTable, KeyedTable
-from tillbook.streaming.runner import run_available, stored_batch
-from tillbook.streaming.silver import first_sightings
+from tillbook.streaming.runner import run_available
 
 
 def monitor_rules(entity: Entity, raw_stream: DataFrame, output: Folder) -> KeyedTable:
     """Per UTC load day and rule: the records checked, repeats included, and those that failed."""
+    key = ["load_date", "rule"]
     failed, checked = F.col("failed_records"), F.col("checked_records")
     metrics = (
         entity.clean(raw_stream, utc_date("ingested_at").alias("load_date"))
         .groupBy("load_date")
         .agg(F.count("*").alias("checked_records"), *violation_counts(entity.rules))
         .unpivot(["load_date", "checked_records"], None, "rule", "failed_records")
-        .select("load_date", "rule", checked, failed, (failed / checked).alias("failure_rate"))
+        .select(*key, checked, failed, (failed / checked).alias("failure_rate"))
     )
-    table = KeyedTable(output / f"{entity.name}_rule_metrics", ["load_date", "rule"], metrics.schema)
+    table = KeyedTable(output / f"{entity.name}_rule_metrics", key, metrics.schema)
     run_available(metrics, table, table.upsert, "update")
     return table
 
 
 def monitor_conflicts(entity: Entity, raw_stream: DataFrame, output: Folder) -> KeyedTable:
-    """An alert for each key with several versions, raised in the batch that brings the second.
-
-    The versions seen are kept in a table and not as a list per key in stream state, where
-    one key with very many versions would have to fit into one task's memory.
-    """
+    """An alert for each key with several versions, raised in the batch that brings the second."""
     key = list(entity.key)
     sightings = entity.clean(raw_stream, "ingested_at")
-    log = AppendTable(output / f"{entity.name}_versions", sightings.schema)
-    alerts = KeyedTable(output / f"{entity.name}_conflicts", key, _conflicts(log.read(), key).schema)
+    folder = output / f"{entity.name}_conflicts"
+    log = AppendTable(folder / "_versions", sightings.schema)
+    alerts = KeyedTable(folder, key, _conflicts(log.read(), key).schema)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        log.commit(_versions(batch), number)
-        touched = log.read_commits(number).select(*key).distinct()
-        history = join_on(log.read(), touched, key, "left_semi", nulls_match=True)
-        alerts.upsert(_conflicts(history, key), number)
+        def logged(keys: DataFrame) -> DataFrame:
+            return join_on(log.read(), keys, key, "left_semi", nulls_match=True)
+
+        touched = log.commit(_versions(batch), number).select(*key).distinct()
+        # The key columns alone rule out most keys, before any whole record is compared.
+        alerts.upsert(_conflicts(logged(shared_keys(logged(touched), key)), key), number)
 
     run_available(sightings, alerts, upsert)
     return alerts
@@ -68,28 +67,23 @@ def monitor_completeness(
 
     headers = arrivals(ORDERS, order_stream, "header_at")
     lines = arrivals(ORDER_ITEMS, line_stream, "first_line_at")
-    header_lag, patience = seconds_between("first_line_at", "header_at"), patience_hours * 3600
-    problem = (
-        F.when(F.isnull("header_at"), "no_header")
-        .when(F.isnull("first_line_at"), "no_lines")
-        .when(header_lag > patience, "late_header")
-        .when(header_lag < -patience, "late_lines")
-    )
-    orders = (
-        headers.unionByName(lines, allowMissingColumns=True)
-        .where(F.col("order_id") != "")
-        .groupBy("order_id")
-        .agg(*(F.min(name).alias(name) for name in ("header_at", "first_line_at")))
-        .select("order_id", problem.alias("problem"), "header_at", "first_line_at")
-    )
-    exceptions = KeyedTable(output / "incomplete_orders", ["order_id"], orders.schema)
+    halves = headers.unionByName(lines, allowMissingColumns=True).where(F.col("order_id") != "")
+    folder = output / "incomplete_orders"
+    log = AppendTable(folder / "_arrivals", halves.schema)
+    exceptions = KeyedTable(folder, ["order_id"], _problems(log.read(), patience_hours).schema)
 
     def revise(batch: DataFrame, number: int) -> None:
+        touched = log.commit(_first_arrivals(batch), number)
         listed = exceptions.read().select("order_id", F.lit(True).alias("is_listed"))
-        judged = batch.withColumn(DELETED, F.isnull("problem")).join(listed, "order_id", "left")
-        exceptions.upsert(judged.where(~F.col(DELETED) | F.col("is_listed")).drop("is_listed"), number)
+        changes = (
+            _problems(matched(log.read(), touched, "order_id"), patience_hours)
+            .withColumn(DELETED, F.isnull("problem"))
+            .join(listed, "order_id", "left")
+            .where(~F.col(DELETED) | F.col("is_listed"))
+        )
+        exceptions.upsert(changes.drop("is_listed"), number)
 
-    run_available(orders, exceptions, revise, "update")
+    run_available(halves, exceptions, revise)
     return exceptions
 
 
@@ -111,14 +105,15 @@ def monitor_order_rates(
         )
 
     rates = KeyedTable(output / "order_rates", key, count(valid).schema)
+    seen = AppendTable(rates.folder / "_orders")
 
     def add(batch: DataFrame, number: int) -> None:
-        with stored_batch(count(batch), rates) as added:
-            before = rates.read().join(added, key, "left_semi")
-            totals = (F.sum(name).alias(name) for name in ("order_rows", "cancelled_rows"))
-            rates.upsert(stack([before, added]).groupBy(*key).agg(*totals), number)
+        added = count(seen.add_unseen(batch, number))
+        before = rates.read().join(added, key, "left_semi")
+        totals = (F.sum(name).alias(name) for name in ("order_rows", "cancelled_rows"))
+        rates.upsert(stack([before, added]).groupBy(*key).agg(*totals), number)
 
-    run_available(first_sightings(valid), rates, add, "update")
+    run_available(valid, rates, add)
     return rates
 
 
@@ -129,6 +124,7 @@ def _versions(sightings: DataFrame) -> DataFrame:
 
 
 def _conflicts(sightings: DataFrame, key: list[str]) -> DataFrame:
+    """The keys with several versions, and when their first and their second version arrived."""
     versions = _versions(sightings)
     disputed = join_on(versions, shared_keys(versions, key), key, nulls_match=True)
     return (
@@ -136,3 +132,21 @@ def _conflicts(sightings: DataFrame, key: list[str]) -> DataFrame:
         .groupBy(*key, "version_count")
         .agg(F.min("ingested_at").alias("first_seen_at"), F.max("ingested_at").alias("conflict_at"))
     )
+
+
+def _first_arrivals(halves: DataFrame) -> DataFrame:
+    earliest = (F.min(name).alias(name) for name in ("header_at", "first_line_at"))
+    return halves.groupBy("order_id").agg(*earliest)
+
+
+def _problems(halves: DataFrame, patience_hours: int) -> DataFrame:
+    """Each order's ``problem``; null if both halves came within that time of each other."""
+    header_lag, patience = seconds_between("first_line_at", "header_at"), patience_hours * 3600
+    problem = (
+        F.when(F.isnull("header_at"), "no_header")
+        .when(F.isnull("first_line_at"), "no_lines")
+        .when(header_lag > patience, "late_header")
+        .when(header_lag < -patience, "late_lines")
+    )
+    orders = _first_arrivals(halves)
+    return orders.select("order_id", problem.alias("problem"), "header_at", "first_line_at")

@@ -1,26 +1,13 @@
 """Running a stream over the input that is there now."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillbook.session import fill_in
 from tillbook.sources.tables import Table
 
-BatchHandler = Callable[[DataFrame, int], None]
-
-# No record is ever too late, so state grows with history and belongs on disk, not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_starting = Lock()
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 def run_available(
@@ -28,31 +15,31 @@ def run_available(
 ) -> None:
     """Hand each new batch to ``handle`` and return when the present input is done.
 
-    The last thing that ``handle`` does must be to commit to ``target`` under the batch's number.
+    The last thing that ``handle`` stores must be a commit to ``target`` under the batch's number.
     After a stop Spark offers its latest batch again, and that commit tells whether it was done.
     The stream's progress is kept inside the target's folder, so the two cannot drift apart.
+    An error in ``handle`` is raised as it is.
     """
     failures: list[Exception] = []
 
     def handle_once(batch: DataFrame, number: int) -> None:
         try:
-            if target.has_commit(number):
-                # The rows are stored, but Spark saves a batch's state only when it is computed.
-                batch.write.format("noop").mode("append").save()
-            else:
+            if not target.has_commit(number):
                 handle(batch, number)
+            elif output_mode == "update":
+                # The rows are stored, but Spark saves an aggregate's state only by computing it.
+                batch.write.format("noop").mode("append").save()
         except Exception as failure:
             failures.append(failure)
             raise
 
-    writer = (
+    query = (
         stream.writeStream.foreachBatch(handle_once)
         .outputMode(output_mode)
         .option("checkpointLocation", (target.folder / "_progress").path)
         .trigger(availableNow=True)
+        .start()
     )
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     except StreamingQueryException:
@@ -61,30 +48,3 @@ def run_available(
         raise
     finally:
         query.stop()
-
-
-@contextmanager
-def stored_batch(batch: DataFrame, target: Table) -> Iterator[DataFrame]:
-    """The output of a stateful batch as an ordinary table, for as long as the block lasts.
-
-    It can then be read twice without updating the state twice, and it is planned adaptively, which
-    Spark turns off for the stream itself.
-    """
-    draft = target.folder.draft("_batch")
-    try:
-        batch.write.parquet(draft.path)
-        yield draft.spark.read.schema(batch.schema).parquet(draft.path)
-    finally:
-        draft.discard()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a starting query copies it."""
-    with _starting:
-        filled = fill_in(spark, _STATE_SETTINGS)
-        try:
-            yield
-        finally:
-            for name in filled:
-                spark.conf.unset(name)

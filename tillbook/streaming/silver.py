@@ -1,7 +1,6 @@
 """Silver as a stream: each distinct cleaned record once, however long after it is repeated."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.entities import Entity
 from tillbook.sources.folders import Folder
@@ -9,22 +8,9 @@ from tillbook.sources.tables import AppendTable
 from tillbook.streaming.runner import run_available
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it. Needs update mode.
-
-    ``dropDuplicates`` would send every copy of a record to one task. An aggregate merges copies
-    before the shuffle. A row is new if it was seen under one batch time only, and Spark keeps a
-    batch's time when it repeats the batch after a stop.
-    """
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    seen = stamped.groupBy(*rows.columns).agg(is_new.alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
 def maintain_silver(entity: Entity, raw_stream: DataFrame, output: Folder) -> AppendTable:
     """Append the records that an entity's stored Silver table does not hold yet."""
-    new_rows = first_sightings(entity.clean(raw_stream))
-    table = AppendTable(output / entity.silver_name, new_rows.schema)
-    run_available(new_rows, table, table.commit, "update")
+    cleaned = entity.clean(raw_stream)
+    table = AppendTable(output / entity.silver_name, cleaned.schema)
+    run_available(cleaned, table, table.add_unseen)
     return table
