@@ -143,7 +143,7 @@ def awkward_shop() -> Shop:
 
 
 def _busy_shop(random: Random) -> Shop:
-    """``C0`` places a third of the orders, ``P0`` is on a third of the lines, and ``O0`` is long."""
+    """``C0`` has a third of the orders and ``P0`` a third of the lines. Five orders are long."""
 
     def skewed(prefix: str, count: int) -> str:
         return f"{prefix}{0 if random.random() < 1 / 3 else random.randrange(count)}"
@@ -182,9 +182,10 @@ def _busy_shop(random: Random) -> Shop:
 
 _BAD_VALUES = [
     *(None, None, "", "  ", "two", "2.0", "-1", "0", "3000000000", "12,95", "0.004", "1e2"),
-    *("31/01/2026 10:00", "2026-02-30T10:00:00Z", "2026-03-01", "c1", "P1\t", "O1\N{NO-BREAK SPACE}", "🙂"),
+    *("31/01/2026 10:00", "2026-02-30T10:00:00Z", "2026-03-01"),
+    *("c1", "P1\t", "O1\N{NO-BREAK SPACE}", "🙂"),
 ]
-_RESCUED_VALUES = ["{}", '{"a": 1, "a": 2}', '{"\\u0061": null, "b": {"c": 1}}', '{"a": "cut', "[1]"]
+_PAYLOADS = ["{}", '{"a": 1, "a": 2}', '{"\\u0061": null, "b": {"c": 1}}', '{"a": "cut', "[1]"]
 
 
 def _spoil(records: list[dict], entity: Entity, random: Random) -> None:
@@ -200,14 +201,14 @@ def _spoil(records: list[dict], entity: Entity, random: Random) -> None:
             case 2:
                 records.append({**later, column: random.choice(_BAD_VALUES)})
             case 3:
-                record["_rescued_data"] = random.choice(_RESCUED_VALUES)
+                record["_rescued_data"] = random.choice(_PAYLOADS)
             case 4:
                 record[column] = random.choice(_BAD_VALUES)
     records += [loaded(0), loaded(20)]
 
 
 def _edge_cases() -> Shop:
-    times = ["10:00:00", "10:00:00", "10:10:00", "10:20:00.001"]
+    times = [f"2026-02-01 10:{minute}" for minute in ("00", "00", "10", "20:00.001")]
     return Shop(
         customers=[
             customer(None),
@@ -226,7 +227,7 @@ def _edge_cases() -> Shop:
             order("OEMPTY", "C0"),
             order("OMIDNIGHT", "C0", order_timestamp="2026-03-01T00:30:00+02:00"),
             *(order("OTHRICE", sales_channel=c, **loaded(n // 2)) for n, c in enumerate(CHANNELS)),
-            *(order(f"OD{n}", "C0", order_timestamp=f"2026-02-01 {t}") for n, t in enumerate(times)),
+            *(order(f"OD{n}", "C0", order_timestamp=time) for n, time in enumerate(times)),
         ],
         order_items=[
             line(None),

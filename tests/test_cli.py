@@ -25,6 +25,18 @@ def test_exit_codes_tell_a_scheduler_how_refresh_and_validation_went(spark, tmp_
     assert "lines_without_orders=1" in capsys.readouterr().out
 
 
+def test_reports_and_streaming_jobs_read_the_bronze_of_a_failed_refresh(spark, tmp_path, capsys):
+    source, storage = tmp_path / "source", str(tmp_path / "storage")
+    schemas = [word.replace("cli_", "followed_") for word in SCHEMAS]
+    for order_id in ("FIRST", "SECOND"):
+        Shop(order_items=[line(order_id, quantity="several")]).export(source, f"{order_id}.csv")
+        assert main(["refresh", str(source), storage, *schemas]) == 1
+        assert main(["follow", "incomplete_orders", storage]) == 0
+        assert f"{order_id}|no_header" in capsys.readouterr().out
+    assert main(["report", "unreadable_value_report", storage]) == 0
+    assert "|several|2|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_report_can_be_saved(spark, small_dir, tmp_path):
     assert main(["report", "rule_report", small_dir, "--save", str(tmp_path / "rules")]) == 0
     assert spark.read.parquet(str(tmp_path / "rules")).count() == 26

@@ -63,9 +63,9 @@ def test_prices(spark):
         "1e-400": "0.00",
         "99999999.994": "99999999.99",
     }
-    unreadable = ["12,95", "99999999.995", "1e8", "1e999999999", "1.2.3", ".", "NaN", "€5", "", None]
+    unreadable = ["12,95", "99999999.995", "1e8", "1e999999999", "1.2.3", ".", "NaN", "€5", ""]
     cases = {text: Decimal(amount) for text, amount in readable.items()}
-    assert_reads(spark, parsing.price, cases | dict.fromkeys(unreadable))
+    assert_reads(spark, parsing.price, cases | dict.fromkeys([*unreadable, None]))
 
 
 @few_jobs

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.made_up import Shop, customer, line, one_sale, order, product
@@ -69,3 +70,15 @@ def test_an_amount_too_large_to_store_is_null_and_untrusted(spark):
     shop.order_items.append(line("O1", 2, quantity="2000000000", unit_price="99999999"))
     assert amounts(fact(spark, shop)) == [None, "10.00"]
     assert amounts(gold.trusted_sales_lines(shop.raw(spark))) == ["10.00"]
+
+
+def test_the_audit_catches_amounts_that_were_rounded_to_even(spark):
+    shop = one_sale()
+    shop.order_items += [
+        line("O1", number, quantity=quantity, unit_price="0.05", discount_pct="50")
+        for number, quantity in enumerate(["1", "-1", "3"], 2)
+    ]
+    lines = fact(spark, shop)
+    to_even = F.expr("bround(quantity * unit_price * (100 - discount_pct) / 100, 2)")
+    audits = map(validation.audit_amounts, [lines, lines.withColumn("net_sales_amount", to_even)])
+    assert [audit.first().wrong_lines for audit in audits] == [0, 2]

@@ -191,5 +191,5 @@ def test_recent_statuses_do_not_move_a_cancellation_score(spark, awkward_dir):
     totals = order_totals(spark, awkward_dir)
     is_recent = F.col("order_timestamp") > "2026-07-15"
     status = F.when(is_recent, "CANCELLED").otherwise(F.col("order_status"))
-    scores = map(cancellation.cancellation_scores, [totals, totals.withColumn("order_status", status)])
-    assert_same_scores(*scores, "order_id")
+    changed = totals.withColumn("order_status", status)
+    assert_same_scores(*map(cancellation.cancellation_scores, [totals, changed]), "order_id")

@@ -44,7 +44,8 @@ def test_join_on_gives_the_rows_of_a_plain_join(spark, how, nulls_match):
     right = literal_rows(spark, [(*key, "!") for key in ids], "id2 string, n2 int, tag string")
     equal = "<=>" if nulls_match else "="
     plain = left.join(right, F.expr(f"id {equal} id2 AND n {equal} n2"), how).drop("id2", "n2")
-    joined = keys.join_on(left, right.toDF("id", "n", "tag"), ["id", "n"], how, nulls_match=nulls_match)
+    renamed = right.toDF("id", "n", "tag")
+    joined = keys.join_on(left, renamed, ["id", "n"], how, nulls_match=nulls_match)
     assert rows_of(joined) == rows_of(plain)
 
 

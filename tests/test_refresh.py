@@ -61,12 +61,20 @@ def with_status(report: RefreshReport, status: str) -> list[str]:
     return [name for name, outcome in report.outcomes.items() if outcome.status == status]
 
 
+def assert_gold_equals_a_rebuild(site: Deployment) -> None:
+    rebuilt = gold.sales_lines(SalesTables.build(lambda entity: site.read(entity.silver_name)))
+    assert rows_of(site.read(gold.FACT_DATASET)) == rows_of(rebuilt)
+    for name, summarise in gold.SUMMARIES.items():
+        assert rows_of(site.read(name)) == rows_of(summarise(rebuilt))
+
+
 def test_all_datasets_are_published_with_comment_and_quality(spark, updated):
     assert len(DATASETS) == 13
     for dataset, comment in DATASETS.items():
         name = updated.namespace.name_of(dataset)
         assert spark.catalog.getTable(name).description == comment
-        assert dataset.startswith(dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())["quality"])
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        assert properties["quality"] == dataset.split("_")[0]
     assert updated.revenue() == 15
 
 
@@ -144,10 +152,28 @@ def test_gold_follows_silver_through_orphans_and_conflicts(site):
         report = site.update(delivery)
         assert report.failed_checks == failed_checks
         assert report.succeeded == (not failed_checks)
-        rebuilt = gold.sales_lines(SalesTables.build(lambda entity: site.read(entity.silver_name)))
-        assert rows_of(site.read(gold.FACT_DATASET)) == rows_of(rebuilt)
-        for name, summarise in gold.SUMMARIES.items():
-            assert rows_of(site.read(name)) == rows_of(summarise(rebuilt))
+        assert_gold_equals_a_rebuild(site)
+
+
+def test_an_order_counts_once_when_its_lines_come_in_several_deliveries(site):
+    site.update(one_sale())
+    more = Shop(
+        products=[product("P2")],
+        orders=[order("OLD", order_timestamp="2025-06-01"), order("SAMEDAY")],
+        order_items=[line("O1", 2), line("O1", 3, "P2"), line("OLD"), line("SAMEDAY")],
+    )
+    assert site.update(more).succeeded
+    assert_gold_equals_a_rebuild(site)
+
+
+def test_a_failing_load_is_reported_with_the_old_rows_that_it_spoils(site):
+    site.update(one_sale() + SECOND_SALE)
+    conflicting = Shop([customer(created_at="2026-06-01")], order_items=[line(quantity="2")])
+    assert site.update(conflicting).failed_checks == {
+        "duplicate_customer_keys": 1,
+        "duplicate_order_line_keys": 1,
+        "orders_before_customer_creation": 2,
+    }
 
 
 def test_gold_can_be_held_back_until_integrity_is_restored(site):

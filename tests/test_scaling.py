@@ -48,8 +48,8 @@ def test_a_hot_customer_order_and_product_are_each_split(raw, configure, capsys,
         return F.when(lot == where, sale[column]).otherwise(F.col(column))
 
     renumbered = (1 + F.pmod(F.hash("order_id", "line_number"), F.lit(10**9))).cast("string")
-    lines = raw.order_items.withColumns(
-        {"order_id": hot("order_id", 1), "product_id": hot("product_id", 2), "line_number": renumbered}
+    lines = raw.order_items.withColumn("line_number", renumbered).withColumns(
+        {"order_id": hot("order_id", 1), "product_id": hot("product_id", 2)}
     )
     orders = raw.orders.withColumn("customer_id", hot("customer_id", 0))
     skewed = raw._replace(orders=materialize(orders), order_items=materialize(lines))
@@ -68,7 +68,8 @@ def test_the_core_jobs_stay_in_the_jvm_and_force_no_broadcast(spark, small_dir,
     raw = read_raw_tables(spark, small_dir)
     tables = raw.map(silver.silver_rows)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for job in (silver.rule_report(raw), integrity.integrity_checks(tables), gold.sales_lines(tables)):
+    jobs = silver.rule_report(raw), integrity.integrity_checks(tables), gold.sales_lines(tables)
+    for job in jobs:
         assert not re.search("Python|Broadcast|Cartesian|Window", executed_plan(job, capsys))
 
 

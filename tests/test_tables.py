@@ -56,8 +56,8 @@ def test_only_unseen_rows_are_added(spark, folder):
     table, schema = AppendTable(folder), "a string, b string"
     table.add_unseen(literal_rows(spark, [("x", None), (None, None)] * 2, schema))
     # Hashing skips nulls, so the first of these hashes like a stored row without being one.
-    added = table.add_unseen(literal_rows(spark, [(None, "x"), (None, None), ("x", "")] * 2, schema))
-    assert rows_of(added) == [(None, "x"), ("x", "")]
+    arrivals = literal_rows(spark, [(None, "x"), (None, None), ("x", "")] * 2, schema)
+    assert rows_of(table.add_unseen(arrivals)) == [(None, "x"), ("x", "")]
     assert table.read().count() == 4
 
 

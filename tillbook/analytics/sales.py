@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.functions.dates import month_of
-from tillbook.operators.days import fill_days, with_span
+from tillbook.operators.days import fill_days, with_span, with_weekday_median
 from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.shaping import with_subtotals
@@ -47,11 +47,11 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     sold = lines.groupBy("order_date", "sales_channel").agg(order_count(), revenue())
     daily, first, last = with_span(sold, "order_date")
     days = Window.partitionBy("sales_channel").orderBy("order_date")
-    days_of_month = Window.partitionBy("sales_channel", month_of("order_date")).orderBy("order_date")
+    in_month = Window.partitionBy("sales_channel", month_of("order_date")).orderBy("order_date")
     amount = F.col("net_sales_amount")
     figures = {
         "sales_7d": F.sum(amount).over(days.rowsBetween(-6, 0)),
-        "month_to_date": F.sum(amount).over(days_of_month),
+        "month_to_date": F.sum(amount).over(in_month),
         "week_change": amount - F.lag(amount, 7).over(days),
     }
     return fill_days(daily, ["sales_channel"], "order_date", first, last).withColumns(
@@ -66,20 +66,16 @@ def daily_anomalies(lines: DataFrame, weeks: int = 8, factor: int = 2) -> DataFr
     as 0, so a lost file shows as a drop.
     """
     series = ["country_code", "sales_channel"]
-    daily, first, last = with_span(lines.groupBy("order_date", *series).agg(revenue()), "order_date")
-    weekdays = Window.partitionBy(*series, F.weekday("order_date")).orderBy("order_date")
-    amount, earlier, baseline = F.col("net_sales_amount"), F.col("earlier"), F.col("baseline")
-    median = (F.get(earlier, (weeks - 1) // 2) + F.get(earlier, weeks // 2)) / 2
+    sold = lines.groupBy("order_date", *series).agg(revenue())
+    daily, first, last = with_span(sold, "order_date")
+    days = fill_days(daily, series, "order_date", first, last)
+    amount, baseline = F.col("net_sales_amount"), F.col("baseline")
     direction = F.when(amount > baseline * factor, "spike").when(amount * factor < baseline, "drop")
     return (
-        fill_days(daily, series, "order_date", first, last)
-        .withColumn("earlier", F.collect_list(amount).over(weekdays.rowsBetween(-weeks, -1)))
-        .where(F.size(earlier) == weeks)
-        .withColumn("earlier", F.sort_array(earlier))
-        .withColumn("baseline", median.cast("decimal(29,3)"))
+        with_weekday_median(days, series, "order_date", "net_sales_amount", weeks, "baseline")
+        .withColumn("baseline", baseline.cast("decimal(29,3)"))
         .withColumn("direction", direction)
         .where((baseline > 0) & F.col("direction").isNotNull())
-        .drop("earlier")
     )
 
 

@@ -1,13 +1,13 @@
-"""The command line: ``python -m tillbook refresh | validate | report``."""
+"""The command line: ``python -m tillbook refresh | validate | report | follow``."""
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields
 from decimal import Decimal, InvalidOperation
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import queries as analytics
 from tillbook.merges import queries as merges
@@ -19,6 +19,7 @@ from tillbook.plans.warehouse import DATASETS, attach
 from tillbook.quality import queries as quality
 from tillbook.session import build_session
 from tillbook.sources.catalog import Namespace
+from tillbook.streaming.jobs import STREAM_JOBS, follow
 
 REPORTS = {
     name: function
@@ -71,7 +72,14 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = REPORTS[options.name](spark, options.data_dir)
+    return _deliver(REPORTS[options.name](spark, options.data_dir), options)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    return _deliver(follow(spark, options.storage, options.name), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -101,21 +109,27 @@ def _parser() -> argparse.ArgumentParser:
     _add_options(check, Expected, "expected figures")
     check.set_defaults(command=_validate)
 
-    purposes = (f"  {name}\n      {inspect.getdoc(report)}" for name, report in REPORTS.items())
-    report = commands.add_parser(
-        "report",
-        help="run one report over raw tables",
-        epilog="reports:\n" + "\n".join(purposes),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    report.add_argument("name", choices=REPORTS, metavar="name")
-    report.add_argument("data_dir", help="folder with the raw tables")
-    report.add_argument("--save", help="write the whole result as Parquet to this new folder")
-    report.add_argument("--rows", type=int, default=30, help="rows to show if it is not saved")
+    report = commands.add_parser("report", help="run one report over the raw records")
+    _add_choice(report, {name: inspect.getdoc(function) for name, function in REPORTS.items()})
+    report.add_argument("data_dir", help="a refresh's storage folder, or one with raw_* tables")
     report.set_defaults(command=_report)
+
+    stream = commands.add_parser("follow", help="feed a streaming job what Bronze has gained")
+    _add_choice(stream, {name: stream_job.purpose for name, stream_job in STREAM_JOBS.items()})
+    stream.add_argument("storage", help="a refresh's storage folder")
+    stream.set_defaults(command=_follow)
     return parser
 
 
+def _add_choice(parser: argparse.ArgumentParser, purposes: Mapping[str, str]) -> None:
+    """Let a command take the name of a result, and either show or save that result."""
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "names:\n" + "\n".join(f"  {name}\n      {purposes[name]}" for name in purposes)
+    parser.add_argument("name", choices=purposes, metavar="name", help="one of the names below")
+    parser.add_argument("--save", help="write the whole result as Parquet to this new folder")
+    parser.add_argument("--rows", type=int, default=30, help="rows to show if it is not saved")
+
+
 def _add_options(parser: argparse.ArgumentParser, settings: type, title: str) -> None:
     group = parser.add_argument_group(title)
     for field in fields(settings):

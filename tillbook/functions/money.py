@@ -11,13 +11,18 @@ TOTAL_AMOUNT = "decimal(28,2)"
 _ONE_PERCENT = Decimal("0.01")
 
 
-def net_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Column:
-    """What a line costs after its discount, in cents, halves rounded away from zero.
+def unrounded_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Column:
+    """What a line costs after its discount, with all six decimals.
 
-    The intermediate type is wide enough for any quantity and price, so this never overflows.
+    The type is wide enough for any quantity and price, so this never overflows.
     """
     percent_charged = 100 - discount_pct
-    return F.round(quantity * unit_price * percent_charged * F.lit(_ONE_PERCENT), 2)
+    return quantity * unit_price * percent_charged * F.lit(_ONE_PERCENT)
+
+
+def net_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Column:
+    """What a line costs after its discount, in cents, halves rounded away from zero."""
+    return F.round(unrounded_amount(quantity, unit_price, discount_pct), 2)
 
 
 def total(amount: Column | str) -> Column:

@@ -7,7 +7,9 @@ from tillbook.functions import money
 from tillbook.operators.days import fill_days, with_span
 
 
-def forecast_revenue(lines: DataFrame, horizon_days: int = 28, history_weeks: int = 12) -> DataFrame:
+def forecast_revenue(
+    lines: DataFrame, horizon_days: int = 28, history_weeks: int = 12
+) -> DataFrame:
     """Forecast each category's daily revenue over the last ``horizon_days``, beside the actuals.
 
     The forecast is the category's recent level times a weekday pattern. All categories share the

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import materialize_measuring
@@ -39,3 +39,16 @@ def fill_days(
     measures = [name for name in daily.columns if name not in calendar.columns]
     filled = calendar.join(daily, [date, *series], "left")
     return filled.withColumns({name: F.coalesce(name, F.lit(0)) for name in measures})
+
+
+def with_weekday_median(
+    days: DataFrame, series: Sequence[str], date: str, measure: str, weeks: int, name: str
+) -> DataFrame:
+    """Add the exact median of a measure on the same weekday in the ``weeks`` before.
+
+    It is null until a series has that many weeks behind it. ``days`` must have no gaps.
+    """
+    weekdays = Window.partitionBy(*series, F.weekday(date)).orderBy(date).rowsBetween(-weeks, -1)
+    earlier = F.sort_array(F.collect_list(measure).over(weekdays))
+    median = (F.get(name, (weeks - 1) // 2) + F.get(name, weeks // 2)) / 2
+    return days.withColumn(name, earlier).withColumn(name, F.when(F.size(name) == weeks, median))

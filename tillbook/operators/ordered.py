@@ -39,8 +39,9 @@ def running_totals(
         .select(*piece, *(F.sum(name).over(before).alias(f"_before_{name}") for name in amounts))
     )
     so_far = {name: F.sum(amount).over(in_piece) for name, amount in amounts.items()}
-    raised = [(F.col(name) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name) for name in so_far]
-    return sliced.withColumns(so_far).join(carried, piece).select(*rows.columns, *raised)
+    raised = {name: F.col(name) + F.coalesce(f"_before_{name}", F.lit(0)) for name in amounts}
+    totals = sliced.withColumns(so_far).join(carried, piece).withColumns(raised)
+    return totals.select(*rows.columns, *amounts)
 
 
 def with_predecessor(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

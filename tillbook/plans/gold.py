@@ -39,6 +39,15 @@ DAILY_KEY = ("order_date", "sales_channel", "currency")
 PRODUCT_KEY = (*_PRODUCT, "currency")
 CUSTOMER_KEY = (*_CUSTOMER, "currency")
 
+# How each measure of a summary is put together from partial summaries.
+_COMBINED_BY = {
+    "order_count": F.sum,
+    "units_sold": F.sum,
+    "first_order_date": F.min,
+    "last_order_date": F.max,
+    "net_sales_amount": money.total,
+}
+
 
 def completed_orders(orders: DataFrame) -> DataFrame:
     """The orders that count as sales, with their UTC ``order_date``."""
@@ -81,16 +90,16 @@ def sales_lines(tables: SalesTables) -> DataFrame:
     return joined_lines(tables).select(*FACT_COLUMNS)
 
 
-def sales_from_new_parents(before: SalesTables, added: SalesTables) -> DataFrame:
-    """The fact rows that lines which were there ``before`` gain from ``added`` parents.
+def added_sales(before: SalesTables, added: SalesTables) -> DataFrame:
+    """The rows that the fact gains from ``added`` Silver rows, late and conflicting parents too.
 
-    Each such row is found once: under the first of its order, customer and product that is new.
+    Each is found once: under the first of its line, order, customer and product that is new.
     """
-    customers = before.customers.unionByName(added.customers)
-    products = before.products.unionByName(added.products)
+    now = SalesTables(*map(DataFrame.unionByName, before, added))
     cases = [
-        before._replace(orders=added.orders, customers=customers, products=products),
-        before._replace(customers=added.customers, products=products),
+        now._replace(order_items=added.order_items),
+        now._replace(order_items=before.order_items, orders=added.orders),
+        before._replace(customers=added.customers, products=now.products),
         before._replace(products=added.products),
     ]
     return stack(map(sales_lines, cases))
@@ -133,6 +142,21 @@ SUMMARIES: dict[str, Callable[[DataFrame], DataFrame]] = {
 GOLD_DATASETS = (FACT_DATASET, *SUMMARIES)
 
 
+def extend_summary(name: str, stored: DataFrame, added: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What a ``stored`` summary becomes when rows are ``added`` to the fact.
+
+    ``earlier`` must hold the older fact rows of the added rows' orders. Where a group has counted
+    an order before, that order's id is blanked, so its new lines add to everything but the count.
+    """
+    key = [column for column in stored.columns if column not in _COMBINED_BY]
+    counted = earlier.select(*key, "order_id", F.lit(True).alias("is_counted")).distinct()
+    fresh = join_on(added, counted, [*key, "order_id"], "left", nulls_match=True).withColumn(
+        "order_id", F.when(F.isnull("is_counted"), F.col("order_id"))
+    )
+    measures = [_COMBINED_BY[column](column).alias(column) for column in stored.drop(*key).columns]
+    return stack([stored, SUMMARIES[name](fresh)]).groupBy(*key).agg(*measures)
+
+
 def store_gold(silver: SalesTables, output: Folder) -> dict[str, DataFrame]:
     """Replace the four stored Gold tables and return them. The joins run once."""
     fact = SnapshotTable(output / FACT_DATASET).commit(sales_lines(silver))

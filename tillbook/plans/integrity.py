@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RESCUED, Entity, SalesTables
-from tillbook.operators.keys import join_on, shared_keys
+from tillbook.operators.keys import join_on, matched, shared_keys
 from tillbook.operators.rules import Rule, Verdict, one_of
 from tillbook.operators.shaping import stack, where_parsed
-from tillbook.session import literal_rows
+from tillbook.session import in_parallel, literal_rows
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SnapshotTable
 
 
@@ -64,23 +65,52 @@ def integrity_checks(silver: SalesTables) -> DataFrame:
 
 
 def check_and_store(
-    silver: SalesTables, table: SnapshotTable, note: dict | None = None
+    silver: SalesTables,
+    table: SnapshotTable,
+    note: dict | None = None,
+    suspects: SalesTables | None = None,
 ) -> tuple[dict[str, int], Verdict]:
     """Run the checks, and replace the stored report only if all are zero.
 
     The nine counts are returned either way, since they matter most when the report is refused.
+    If ``suspects`` from :func:`rows_around` pass, the whole tables need not be checked.
     """
-    counts = dict(sorted(integrity_checks(silver).collect()))
+    counts = _counts(suspects or silver)
+    if suspects and any(counts.values()):
+        counts = _counts(silver)
     report = literal_rows(table.folder.spark, counts.items(), INTEGRITY_SCHEMA)
     return counts, table.commit_if_valid(report, INTEGRITY_RULES, note)
 
 
+def rows_around(silver: SalesTables, added: SalesTables) -> SalesTables:
+    """The ``added`` rows, the whole orders that they touch, and every version of their parents.
+
+    If Silver has no null ids and passed the checks before those rows came, it passes now exactly
+    when this part does. Finding the part scans each table once.
+    """
+
+    def fetch(wanted: tuple[Entity, list[DataFrame]]) -> DataFrame:
+        """Store an entity's rows whose id is mentioned in any of some tables."""
+        entity, tables = wanted
+        ids = stack(table.select(entity.key[0]) for table in tables)
+        return materialize(matched(silver.of(entity), ids, entity.key[0]))
+
+    spark, touched = silver.orders.sparkSession, [added.orders, added.order_items]
+    orders, lines = in_parallel(spark, fetch, [(ORDERS, touched), (ORDER_ITEMS, touched)])
+    parents = [(CUSTOMERS, [added.customers, orders]), (PRODUCTS, [added.products, lines])]
+    return SalesTables(*in_parallel(spark, fetch, parents), orders, lines)
+
+
 def premature_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each pair of an order and a row of its customer that was created strictly after it."""
     paired = join_on(orders.drop(RESCUED), customers, "customer_id")
     return where_parsed(paired, F.col("order_timestamp") < F.col("created_at"))
 
 
+def _counts(silver: SalesTables) -> dict[str, int]:
+    return dict(sorted(integrity_checks(silver).collect()))
+
+
 def _checks_along(link: ForeignKey, silver: SalesTables) -> DataFrame:
     """The checks that the rows per id on both sides of one foreign key can answer."""
     sides = stack(

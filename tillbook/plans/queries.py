@@ -119,7 +119,9 @@ def row_count_audit(
 
 
 @job
-def control_totals(spark: SparkSession, data_dir: str, expected: Expected = Expected()) -> DataFrame:
+def control_totals(
+    spark: SparkSession, data_dir: str, expected: Expected = Expected()
+) -> DataFrame:
     """Completed orders and net sales beside the figures that finance expects."""
     return validation.control_totals(_fact(spark, data_dir), expected)
 
@@ -133,6 +135,12 @@ def revenue_reconciliation(
     return validation.revenue_totals(stored)
 
 
+@job
+def line_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount of the sales fact tested against its factors, and the net effect of rounding."""
+    return validation.audit_amounts(_fact(spark, data_dir))
+
+
 def _silver(spark: SparkSession, data_dir: str) -> SalesTables:
     return read_raw_tables(spark, data_dir).map(silver.silver_rows)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import Entity, SalesTables
 from tillbook.functions import money
+from tillbook.functions.dates import month_of
 from tillbook.operators.shaping import stack_labelled
 from tillbook.plans import gold
 from tillbook.plans.integrity import INTEGRITY_DATASET
@@ -74,6 +75,25 @@ def revenue_totals(gold_tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled("dataset", totals)
 
 
+def audit_amounts(lines: DataFrame) -> DataFrame:
+    """Per month and currency: the fact rows with a wrong amount, and what rounding gains or loses.
+
+    Totals that agree may still all be wrong. So each amount is tested without rounding anything: it
+    must lie within half a cent of the exact product, and further from zero on a tie.
+    """
+    amount, half_cent = F.col("net_sales_amount"), Decimal("0.005")
+    exact = money.unrounded_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
+    outward = F.when(exact < 0, exact - amount).otherwise(amount - exact)
+    is_right = (outward > -half_cent) & (outward <= half_cent)
+    return lines.groupBy(month_of("order_date").alias("order_month"), "currency").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(amount.isNull()).alias("unpriced_lines"),
+        F.count_if(amount.isNotNull() & ~is_right.eqNullSafe(True)).alias("wrong_lines"),
+        gold.revenue(),
+        F.sum(amount - exact).alias("rounding_gain"),
+    )
+
+
 def inventory(spark: SparkSession, namespace: Namespace = Namespace()) -> DataFrame:
     """``(dataset, row_count, net_sales_amount)`` of what is published; amounts for Gold only."""
 

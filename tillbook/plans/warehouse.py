@@ -1,8 +1,4 @@
-"""Where the 13 datasets are stored, and under which names readers find them.
-
-Storage is divided into generations. A full refresh starts a new one, which resets Bronze and its
-read progress in a single step while the old Silver and Gold stay readable until they are replaced.
-"""
+"""Where the 13 datasets are stored, and under which names readers find them."""
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +8,7 @@ from tillbook.plans.integrity import INTEGRITY_DATASET
 from tillbook.plans.silver import SilverTables
 from tillbook.sources.catalog import Namespace, layer_of
 from tillbook.sources.folders import Folder
+from tillbook.sources.generations import generations, start_generation
 from tillbook.sources.tables import AppendTable, SnapshotTable
 from tillbook.streaming.bronze import BronzeTable
 
@@ -26,8 +23,6 @@ DATASETS = {
     "gold_customer_sales": "Orders, first and last order date, and revenue per customer",
 }
 
-_GENERATION = "generation-"
-
 
 class Warehouse:
     """One generation of the stored datasets."""
@@ -53,12 +48,8 @@ class Warehouse:
     ) -> "Warehouse":
         """The latest generation below ``storage``, or a new and empty one."""
         root = Folder(spark, storage).absolute()
-        numbers = _generations(root)
-        number = max(numbers, default=0) + (afresh or not numbers)
-        folder = _generation_folder(root, number)
-        folder.create()
-        namespace.create_schemas(spark)
-        return cls(folder, namespace)
+        existing = generations(root)
+        return cls(existing[0] if existing and not afresh else start_generation(root), namespace)
 
     def publish(self, dataset: str) -> None:
         self.namespace.publish(dataset, self.tables[dataset], DATASETS[dataset])
@@ -70,22 +61,12 @@ def attach(spark: SparkSession, storage: str, namespace: Namespace = Namespace()
     A session without a metastore starts with an empty catalog, and needs this to read the
     datasets that an earlier session published.
     """
-    root = Folder(spark, storage).absolute()
     namespace.create_schemas(spark)
     missing = [name for name in DATASETS if not namespace.is_published(spark, name)]
-    for number in reversed(_generations(root)):
-        warehouse = Warehouse(_generation_folder(root, number), namespace)
+    for generation in generations(Folder(spark, storage).absolute()):
+        warehouse = Warehouse(generation, namespace)
         for name in list(missing):
             table = warehouse.tables[name]
             if table.folder.exists() if layer_of(name) == "bronze" else table.commits():
                 warehouse.publish(name)
                 missing.remove(name)
-
-
-def _generations(root: Folder) -> list[int]:
-    names = (name for name in root.names() if name.startswith(_GENERATION))
-    return sorted(int(name.removeprefix(_GENERATION)) for name in names)
-
-
-def _generation_folder(root: Folder, number: int) -> Folder:
-    return root / f"{_GENERATION}{number:04d}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, Entity, SalesTables
 from tillbook.operators.shaping import stack_labelled
 from tillbook.plans.integrity import premature_orders
-from tillbook.plans.silver import silver_rows
+from tillbook.plans.silver import silver_rows, trusted_rows
 from tillbook.quality import files, records, revenue, timeline, values
 from tillbook.session import job
 from tillbook.sources.raw import read_raw, read_raw_tables, read_uploads
@@ -32,6 +32,18 @@ def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.missing_parents(read_raw_tables(spark, data_dir))
 
 
+@job
+def near_miss_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing parents that were delivered after all, under an id that only looks the same."""
+    return records.near_misses(read_raw_tables(spark, data_dir))
+
+
+@job
+def order_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that have lost some of their lines, as gaps in the line numbers show."""
+    return records.line_gaps(read_raw(spark, data_dir, ORDER_ITEMS))
+
+
 @job
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers for which no line was delivered."""
@@ -53,6 +65,12 @@ def integrity_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.integrity_by_load_day(read_raw_tables(spark, data_dir))
 
 
+@job
+def nightly_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each night's load brought beside what is usual, to notice a lost or cut-off export."""
+    return timeline.load_volumes(read_raw_tables(spark, data_dir))
+
+
 @job
 def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations by the file that brought them, to know which files to withdraw."""
@@ -95,6 +113,12 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_bridge(read_raw_tables(spark, data_dir).map(silver_rows))
 
 
+@job
+def withheld_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that each bad or missing customer or product keeps out of the trusted fact."""
+    return revenue.withheld_revenue(read_raw_tables(spark, data_dir).map(trusted_rows))
+
+
 @job
 def daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late records kept changing each past day's revenue."""

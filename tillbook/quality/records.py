@@ -1,18 +1,23 @@
 """The rows behind the rule and integrity counts, so that each can be put right at its source."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, LINEAGE, ORDER_ITEMS, ORDERS, Entity, SalesTables
 from tillbook.operators.keys import join_on, per_key, shared_keys, unmatched, varies
 from tillbook.operators.rules import names_where
-from tillbook.operators.shaping import stack_labelled
+from tillbook.operators.shaping import stack_labelled, where_parsed
 from tillbook.plans.integrity import FOREIGN_KEYS, ForeignKey
 from tillbook.plans.silver import arrivals, origins, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import SnapshotTable
 
+# White space of any script, and control and formatting characters.
+_INVISIBLE = r"[\p{Z}\p{Cc}\p{Cf}]"
+
 
 def quarantine(raw: SalesTables, output: Folder) -> DataFrame:
     """Store ``trusted_<entity>`` and ``quarantined_<entity>``, and list the quarantined rows.
@@ -70,7 +75,27 @@ def missing_parents(raw: SalesTables) -> DataFrame:
         )
         return unmatched(awaited, parents, link.column).withColumnRenamed(link.column, "missing_id")
 
-    return stack_labelled("check_name", {link.check_name: missing(link) for link in FOREIGN_KEYS})
+    return _per_reference(missing)
+
+
+def near_misses(raw: SalesTables) -> DataFrame:
+    """The missing parent ids that differ from a delivered one only in case or invisible padding.
+
+    ``likely_id`` is the first such id in byte order, out of ``candidate_ids``.
+    """
+
+    def loosely(column: str) -> Column:
+        return F.nullif(F.upper(F.regexp_replace(column, _INVISIBLE, "")), F.lit("")).alias("loose")
+
+    def delivered(link: ForeignKey) -> DataFrame:
+        ids = link.parent.clean(raw.of(link.parent)).select(link.column).distinct()
+        return ids.select(loosely(link.column), F.col(link.column).alias("parent_id"))
+
+    missing = missing_parents(raw).drop("waiting_since")
+    look = ["check_name", "loose"]
+    measures = F.min("parent_id").alias("likely_id"), F.count("*").alias("candidate_ids")
+    candidates = per_key(_per_reference(delivered), look, *measures)
+    return join_on(missing.select("*", loosely("missing_id")), candidates, look).drop("loose")
 
 
 def orders_without_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
@@ -85,6 +110,25 @@ def orders_without_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFra
     )
 
 
+def line_gaps(raw_lines: DataFrame) -> DataFrame:
+    """The orders whose valid line numbers do not run from 1 without a gap.
+
+    The integrity checks are content with one line per order, so they miss a partly lost order.
+    """
+    number = F.col("line_number")
+    return (
+        where_parsed(ORDER_ITEMS.clean(raw_lines), (F.col("order_id") != "") & (number > 0))
+        .groupBy("order_id")
+        .agg(F.count_distinct(number).alias("delivered_lines"), F.max(number).alias("last_line"))
+        .withColumn("missing_lines", F.col("last_line") - F.col("delivered_lines"))
+        .where("missing_lines > 0")
+    )
+
+
+def _per_reference(rows_of: Callable[[ForeignKey], DataFrame]) -> DataFrame:
+    return stack_labelled("check_name", {link.check_name: rows_of(link) for link in FOREIGN_KEYS})
+
+
 def _key(entity: Entity) -> list[Column]:
     """The key in a shape that all entities share: an id, and for order lines a line number."""
     line_number = F.col("line_number") if entity is ORDER_ITEMS else F.lit(None).cast("int")

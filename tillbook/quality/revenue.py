@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.entities import COMPLETED, Entity, SalesTables
+from tillbook.entities import COMPLETED, CUSTOMERS, PRODUCTS, Entity, SalesTables
 from tillbook.functions import money
 from tillbook.functions.dates import utc_date
 from tillbook.operators.keys import join_on
@@ -54,6 +54,33 @@ def revenue_bridge(silver: SalesTables) -> DataFrame:
     return groups.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
 
 
+def withheld_revenue(trusted: SalesTables) -> DataFrame:
+    """The sound sales that each missing or distrusted customer or product keeps out of the fact.
+
+    A line that waits for both counts under both. ``released_amount`` is what correcting this one
+    record alone would bring back, which tells what to correct first.
+    """
+    parents = CUSTOMERS, PRODUCTS
+    lines = join_on(trusted.order_items, gold.completed_orders(trusted.orders), "order_id")
+    for parent in parents:
+        known = trusted.of(parent).select(*parent.key, F.lit(True).alias(f"in_{parent.name}"))
+        lines = join_on(lines, known, parent.key, "left")
+    awaited = [F.when(F.isnull(f"in_{p.name}"), F.col(p.key[0])).alias(p.name) for p in parents]
+    has_other_parent = F.col("in_customers") | F.col("in_products")
+    return (
+        lines.withColumn("amount", gold.line_amount())
+        .withColumn("released", F.when(has_other_parent, F.col("amount")))
+        .unpivot(["amount", "released"], awaited, "entity", "key_id")
+        .where(F.col("key_id").isNotNull())
+        .groupBy("entity", "key_id")
+        .agg(
+            F.count("*").alias("withheld_lines"),
+            money.or_zero(F.sum("amount")).alias("withheld_amount"),
+            money.or_zero(F.sum("released")).alias("released_amount"),
+        )
+    )
+
+
 def restatements(raw: SalesTables) -> DataFrame:
     """How each day's trusted revenue grew, load by load.
 

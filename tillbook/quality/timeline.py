@@ -1,15 +1,11 @@
-"""How the integrity checks stood after every load, without running them once per load.
-
-A violation begins on the day its last ingredient arrives and, if it is a missing partner, ends on
-the day the partner does. So one pass turns the history into changes per day, and a running sum
-over the calendar gives each day's count.
-"""
+"""The history of the nightly loads: how much each brought, and how the checks stood after it."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.entities import Entity, SalesTables
+from tillbook.entities import LINEAGE, Entity, SalesTables
 from tillbook.functions.dates import utc_date
+from tillbook.operators.days import fill_days, with_span, with_weekday_median
 from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.shaping import stack, stack_labelled
@@ -35,8 +31,30 @@ _CHECKED_COLUMNS = {
 }
 
 
+def load_volumes(raw: SalesTables, weeks: int = 4) -> DataFrame:
+    """The files and records of each entity on every UTC day from the first load to the last.
+
+    A day ``is_short`` if it brought less than half of what that weekday usually has. No rule or
+    check can notice an export that never came.
+    """
+    lineage = stack_labelled("entity", {e.name: rows.select(*LINEAGE) for e, rows in raw.items()})
+    loaded = lineage.groupBy(utc_date("ingested_at").alias("load_date"), "entity").agg(
+        F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count")
+    )
+    loads, first, last = with_span(loaded, "load_date")
+    days = fill_days(loads, ["entity"], "load_date", first, last)
+    days = with_weekday_median(days, ["entity"], "load_date", "record_count", weeks, "usual_count")
+    is_short = (2 * F.col("record_count") < F.col("usual_count")).eqNullSafe(True)
+    return days.withColumn("is_short", is_short)
+
+
 def integrity_by_load_day(raw: SalesTables) -> DataFrame:
-    """Each check's count on each UTC day with a load, and its change since the load before."""
+    """Each check's count on each UTC day with a load, and its change since the load before.
+
+    A violation begins on the day its last ingredient arrives and, if it is a missing partner, ends
+    on the day the partner does. So one pass turns the history into changes per day, and a running
+    sum over the calendar gives each day's count without running the checks once per load.
+    """
     spark = raw.orders.sparkSession
     rows = SalesTables(*in_parallel(spark, materialize, raw.map(_first_days)))
     changes = {

@@ -1,6 +1,6 @@
 """Reports on raw values, for telling an exporter what to correct."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import RESCUED, Entity
@@ -48,7 +48,7 @@ def unreadable_values(entity: Entity, raw: DataFrame) -> DataFrame:
         raw.unpivot("source_file", lost, "column_name", "raw_value")
         .where(F.col("raw_value").isNotNull())
         .groupBy("column_name", "raw_value")
-        .agg(F.count("*").alias("record_count"), F.count_distinct("source_file").alias("file_count"))
+        .agg(*_records_and_files())
     )
 
 
@@ -63,9 +63,12 @@ def rescued_fields(entity: Entity, raw: DataFrame) -> DataFrame:
         .withColumn("field_name", F.explode_outer(member_names(text)))
         .groupBy("field_name")
         .agg(
-            F.count("*").alias("record_count"),
-            F.count_distinct("source_file").alias("file_count"),
+            *_records_and_files(),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
     )
+
+
+def _records_and_files() -> list[Column]:
+    return [F.count("*").alias("record_count"), F.count_distinct("source_file").alias("file_count")]

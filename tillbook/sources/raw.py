@@ -1,8 +1,14 @@
-"""Raw records that are already ingested: one Parquet table ``raw_<entity>.parquet`` per entity."""
+"""Raw records that are already ingested.
+
+A ``data_dir`` is either the storage folder of a refresh, whose Bronze tables are then read, or a
+folder with one Parquet table ``raw_<entity>.parquet`` per entity, in the same schema.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.entities import Entity, SalesTables
+from tillbook.sources.folders import Folder
+from tillbook.sources.generations import generations
 
 FILES_PER_BATCH = 10_000
 UPLOAD_SCHEMA = (
@@ -12,7 +18,11 @@ UPLOAD_SCHEMA = (
 
 def read_raw(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """One entity's raw records, with the declared Bronze schema."""
-    return spark.read.schema(entity.bronze_schema).parquet(f"{data_dir}/raw_{entity.name}.parquet")
+    root, reader = Folder(spark, data_dir), spark.read.schema(entity.bronze_schema)
+    table = root / f"raw_{entity.name}.parquet"
+    if not table.exists() and (stored := generations(root)):
+        return reader.parquet((stored[0] / entity.bronze_name).path, recursiveFileLookup=True)
+    return reader.parquet(table.path)
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> SalesTables:

@@ -66,7 +66,7 @@ class BronzeTable(AppendTable):
         run_available(stream_lines(landing, files_per_batch), self, append)
 
     def receipt(self, after_commit: int) -> DataFrame:
-        """``(source_file, rows_appended)`` for each file read since a commit, from what is stored."""
+        """``(source_file, rows_appended)`` for each file read since a commit, as stored."""
         files = self.files.read_after(after_commit).select("source_file", F.lit(0).alias("rows"))
         records = self.read_after(after_commit).select("source_file", F.lit(1).alias("rows"))
         return stack([files, records]).groupBy("source_file").agg(
