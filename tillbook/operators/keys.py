@@ -5,8 +5,6 @@ shaped so that adaptive execution can split a hot partition.
 """
 
 from collections.abc import Sequence
-from functools import cache, reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,26 +70,18 @@ def per_key(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame
     return rows.groupBy(F.xxhash64(*key).alias("_hash"), *key).agg(*measures).drop("_hash")
 
 
-@cache
 def varies(column: str) -> Column:
     """An aggregate: whether a column has several values in a group, null being one of them."""
-    partly_null = F.bool_or(F.isnull(column)) & F.min(column).isNotNull()
-    return partly_null | ~F.min(column).eqNullSafe(F.max(column))
+    return F.min(F.struct(column)) != F.max(F.struct(column))
 
 
 def sole_versions(
-    records: DataFrame, key: Sequence[str], values: Sequence[str], faulty: Column, *measures: Column
+    records: DataFrame, key: Sequence[str], values: Sequence[str], *measures: Column
 ) -> DataFrame:
-    """One row for each key whose records agree in all ``values`` and are none of them ``faulty``.
+    """One row for each key whose records agree in all ``values``, null being equal to null.
 
-    This drops repeats and conflicts in a single shuffle.
+    This drops repeats and conflicts in a single shuffle, by comparing the least with the greatest.
     """
-    unusable = reduce(or_, map(varies, values), F.bool_or("_faulty"))
-    versions = per_key(
-        records.withColumn("_faulty", faulty),
-        key,
-        *(F.min(name).alias(name) for name in values),
-        *measures,
-        unusable.alias("_unusable"),
-    )
-    return versions.where("NOT _unusable").drop("_unusable")
+    ends = F.min("_version").alias("_least"), F.max("_version").alias("_greatest")
+    keys = per_key(records.withColumn("_version", F.struct(*values)), key, *ends, *measures)
+    return keys.where("_least = _greatest").select("*", "_least.*").drop("_least", "_greatest")

@@ -110,8 +110,9 @@ def trusted_sales_lines(raw: SalesTables, *extra_columns: str) -> DataFrame:
 
     ``extra_columns`` names further columns of the order, customer or product to keep.
     """
-    lines = joined_lines(raw.map(trusted_rows)).where(F.col("net_sales_amount").isNotNull())
-    return lines.select(*FACT_COLUMNS, *extra_columns)
+    # No valid price overflows with fewer units than this, which spares the filter the arithmetic.
+    fits = "quantity < 100000000 OR net_sales_amount IS NOT NULL"
+    return joined_lines(raw.map(trusted_rows)).where(fits).select(*FACT_COLUMNS, *extra_columns)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:

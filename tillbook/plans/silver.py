@@ -6,10 +6,10 @@ records with one key are a conflict. Silver keeps them all and never picks a win
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ENTITIES, LINEAGE, Entity, SalesTables
+from tillbook.entities import ENTITIES, RESCUED, Entity, SalesTables
 from tillbook.operators.keys import per_key, sole_versions
 from tillbook.operators.rules import Verdict, count_violations
 from tillbook.operators.shaping import stack_labelled, where_parsed
@@ -66,15 +66,16 @@ def origins(entity: Entity, cleaned: DataFrame) -> DataFrame:
     return rows.select(*entity.silver_columns, "origin.source_file", "origin.ingested_at")
 
 
-def trusted_rows(entity: Entity, raw: DataFrame, *lineage: Column) -> DataFrame:
+def trusted_rows(entity: Entity, raw: DataFrame, arrival: str | None = None) -> DataFrame:
     """The Silver rows that break no rule and share their key with no other row.
 
-    They have no rescued data, so that column is left out. ``lineage`` are aggregates to add,
-    taken over each row's raw records.
+    They have no rescued data, so that column is left out. ``arrival`` names a column to add, with
+    the time at which each row was first ingested.
     """
-    records = entity.clean(raw, *LINEAGE)
-    values = [name for name in entity.fields if name not in entity.key]
-    return sole_versions(records, entity.key, values, entity.breaks_a_rule, *lineage)
+    measures = [F.min("ingested_at").alias(arrival)] if arrival else []
+    values = [name for name in entity.silver_columns if name not in entity.key]
+    rows = sole_versions(entity.clean(raw, "ingested_at"), entity.key, values, *measures)
+    return rows.where(~entity.breaks_a_rule).drop(RESCUED)
 
 
 def rule_report(raw: SalesTables) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.entities import COMPLETED, CUSTOMERS, PRODUCTS, Entity, SalesTables
+from tillbook.entities import COMPLETED, CUSTOMERS, PRODUCTS, SalesTables
 from tillbook.functions import money
 from tillbook.functions.dates import utc_date
 from tillbook.operators.keys import join_on
@@ -87,11 +87,7 @@ def restatements(raw: SalesTables) -> DataFrame:
     A sale becomes known on the day on which the last of its line, order, customer and product
     first arrived.
     """
-
-    def trusted(entity: Entity, records: DataFrame) -> DataFrame:
-        return trusted_rows(entity, records, F.min("ingested_at").alias(f"{entity.name}_at"))
-
-    tables = raw.map(trusted)
+    tables = raw.map(lambda entity, records: trusted_rows(entity, records, f"{entity.name}_at"))
     known_at = F.greatest(*(f"{entity.name}_at" for entity, _ in tables.items()))
     added = (
         gold.joined_lines(tables)

@@ -5,6 +5,8 @@ values unnoticed. Here files are read as lines of text, which keeps large files
 finds each file's header; a second binds every record to the declared columns by name.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,17 +31,17 @@ def read_lines(folder: Folder) -> DataFrame:
 
 def file_headers(lines: DataFrame, source: Folder) -> DataFrame:
     """One row per file: its path below ``source`` and the names on its first non-blank line."""
-    line = F.col("line")
-    first = F.min(F.when(~is_blank(line), F.struct("split_start", "line_id", line)))
+    first = F.min(F.when(_is_filled(), F.struct("split_start", "line_id", "line")))
     return (
         _numbered(lines)
         .groupBy("file_uri")
         .agg(first.alias("first"))
+        .select("file_uri", "first.*")
         .select(
             "file_uri",
             _path_below(source, F.col("file_uri")).alias("source_file"),
-            F.coalesce(split_fields(F.col("first.line")), F.array()).alias("header"),
-            F.col("first.line_id").alias("header_line_id"),
+            F.coalesce(_fields(), F.array()).alias("header"),
+            F.col("line_id").alias("header_line_id"),
         )
     )
 
@@ -50,22 +52,41 @@ def bind_records(lines: DataFrame, headers: DataFrame, entity: Entity) -> DataFr
     ``headers`` must have been taken from this very batch, because a header is told from a record
     with the same text by its place in the batch.
     """
-    declared = list(entity.fields)
-    header, fields = F.col("header"), F.col("fields")
-    places = F.array(*(F.array_position(header, name).cast("int") - 1 for name in declared))
-    layouts = headers.withColumn("places", places)
-    records = (
-        join_on(_numbered(lines), layouts, "file_uri")
-        .where((F.col("line_id") != F.col("header_line_id")) & ~is_blank(F.col("line")))
-        .withColumn("fields", split_fields(F.col("line")))
+    return (
+        join_on(_numbered(lines), headers.withColumn("places", _places(entity)), "file_uri")
+        .where(F.expr("line_id != header_line_id") & _is_filled())
+        .withColumn("fields", _fields())
+        .select(*_bronze_columns(entity))
     )
-    return records.select(
+
+
+# Every batch needs the next four expressions, and building them takes many calls into the JVM.
+@cache
+def _is_filled() -> Column:
+    return ~is_blank(F.col("line"))
+
+
+@cache
+def _fields() -> Column:
+    return split_fields(F.col("line"))
+
+
+@cache
+def _places(entity: Entity) -> Column:
+    """Where each declared column stands in the header, counted from 0; -1 if it is absent."""
+    return F.array(*(F.array_position("header", name).cast("int") - 1 for name in entity.fields))
+
+
+@cache
+def _bronze_columns(entity: Entity) -> tuple[Column, ...]:
+    line, fields, header, places = map(F.col, ("line", "fields", "header", "places"))
+    return (
         *(
-            F.nullif(F.get(fields, F.col("places")[index]), F.lit("")).alias(name)
-            for index, name in enumerate(declared)
+            F.nullif(F.get(fields, places[index]), F.lit("")).alias(name)
+            for index, name in enumerate(entity.fields)
         ),
-        _rescued(F.col("line"), fields, header, F.col("places")).alias(RESCUED),
-        "source_file",
+        _rescued(line, fields, header, places).alias(RESCUED),
+        F.col("source_file"),
         F.current_timestamp().alias("ingested_at"),
     )
 
