@@ -15,6 +15,8 @@ from tillbook.operators.centrality import item_centrality
 from tillbook.operators.components import connected_components
 from tillbook.session import literal_rows
 
+TILE = 32
+
 
 @pytest.fixture
 def many_slices(configure):
@@ -27,7 +29,7 @@ def random_baskets(seed: int, large: int) -> list[list[str]]:
     random, items = Random(seed), [f"i{n:03d}" for n in range(150)]
     weights = [1 / (n + 1) for n in range(len(items))]
     small = [set(random.choices(items, weights, k=random.randint(1, 6))) for _ in range(200)]
-    big = [random.sample(items, random.randint(baskets.TILE, 140)) for _ in range(large)]
+    big = [random.sample(items, random.randint(TILE, 140)) for _ in range(large)]
     return [sorted(basket) for basket in [*small, *big, ["alone"]]]
 
 
@@ -82,12 +84,12 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert rows_of(found) == sorted(wanted)
 
 
-@pytest.mark.parametrize(("large", "least"), [(0, 2), (2, 3), (7, 3), (3, 1)])
+@pytest.mark.parametrize(("large", "least"), [(0, 2), (2, 3), (7, 3), (3, 1), (30, 20)])
 def test_frequent_pairs_are_exact_whatever_the_basket_sizes(spark, large, least):
     contents = random_baskets(seed=large, large=large)
     counts = Counter(pair for basket in contents for pair in combinations(basket, 2))
     wanted = [(*pair, count) for pair, count in counts.items() if count >= least]
-    assert rows_of(baskets.frequent_pairs(members(spark, contents), least)) == sorted(wanted)
+    assert rows_of(baskets.frequent_pairs(members(spark, contents), least, TILE)) == sorted(wanted)
 
 
 def test_frequent_sets_include_those_exactly_on_the_threshold(spark):

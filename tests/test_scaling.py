@@ -97,6 +97,12 @@ def test_enormous_baskets_are_never_spelled_out_as_pairs(spark):
     assert baskets.frequent_pairs(enormous_baskets(spark, 2), 3).collect() == [(0, 1, 3)]
 
 
+def test_sets_are_mined_from_a_basket_of_very_many_frequent_items(spark):
+    ring = spark.range(100_000).selectExpr("id + 2", "explode(array(id, (id + 1) % 100000))")
+    members = materialize(enormous_baskets(spark, 1).union(ring))
+    assert baskets.frequent_sets(members, 3).collect() == [([0, 1], 3)]
+
+
 def test_the_neighbours_in_an_enormous_basket_are_counted_without_being_listed(spark):
     ranked = item_centrality(enormous_baskets(spark, 1), damping=0.85, tolerance=0.001)
     assert ranked.groupBy("neighbours").count().collect() == [(99_999, 100_000)]

@@ -6,20 +6,16 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.baskets import frequent_pairs, frequent_sets
+from tillbook.operators.baskets import frequent_pairs, frequent_sets, item_counts, with_item_counts
 from tillbook.operators.centrality import item_centrality
-from tillbook.operators.keys import join_on
 from tillbook.sources.scratch import materialize
 
 
 def pair_affinity(lines: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, with confidence and lift."""
     members = _members(lines)
-    sold = members.groupBy("item").agg(F.count("*").alias("orders"))
+    pairs = with_item_counts(frequent_pairs(members, min_orders), item_counts(members))
     together, with_a, with_b = F.col("baskets"), F.col("with_a"), F.col("with_b")
-    pairs = frequent_pairs(members, min_orders)
-    for side in ("a", "b"):
-        pairs = join_on(pairs, sold.toDF(side, f"with_{side}"), side)
     return pairs.select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),

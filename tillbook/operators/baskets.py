@@ -1,46 +1,63 @@
 """Exact statistics of items that occur together in baskets, whatever the size of a basket.
 
 The operators take ``members``: a stored table with one row per ``basket`` and ``item``.
-A basket of n items holds n² pairs, so each of them avoids spelling out a large basket's pairs.
+A basket of n items holds n² pairs, so they avoid spelling out the pairs of the largest baskets, and
+never gather a basket into one row.
 """
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.shaping import stack
-from tillbook.sources.scratch import materialize, materialize_measuring
+from tillbook.sources.scratch import materialize, materialize_counting
 
-# A member meets about this many partners at most under one join key.
-TILE = 32
+# More baskets set aside per item would cost more lookups than they save pairs.
+_MOST_SET_ASIDE = 8
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
+def item_counts(members: DataFrame) -> DataFrame:
+    """``(item, baskets)`` for every item."""
+    return members.groupBy("item").agg(F.count("*").alias("baskets"))
+
+
+def with_item_counts(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``with_a`` and ``with_b``, the numbers of baskets that hold each item of a pair."""
+    for side in ("a", "b"):
+        pairs = join_on(pairs, counts.toDF(side, f"with_{side}"), side)
+    return pairs
+
+
+def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 512) -> DataFrame:
     """``(a, b, baskets)`` with ``a < b`` for every pair that shares at least ``min_baskets``.
 
-    This is prefix filtering. If each item sets aside its ``min_baskets - 1`` largest baskets, such
-    a pair still meets in a basket that neither has set aside. So the largest baskets produce no
-    pairs; they are only looked up, to complete the counts of the pairs found elsewhere.
+    This is prefix filtering. If each item sets aside fewer than ``min_baskets`` of its largest
+    baskets, such a pair still meets in a basket that neither has set aside. So the largest baskets
+    produce no pairs; they are only looked up, to complete the counts of the pairs found elsewhere.
+    A basket is large if it has more than ``tile`` items, and no join key has many more partners.
     """
-    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
-    large_baskets = materialize(sizes.where("tiles > 1"))
-    small = join_on(members, large_baskets, "basket", "left_anti").withColumn("tiles", F.lit(1))
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("tiles"))
+    large_baskets, any_large = materialize_counting(sizes.where("tiles > 1"))
+    untiled = members.withColumn("tiles", F.lit(1))
+    if not any_large:
+        return _count_pairs(untiled, min_baskets)
+
+    spared = min(min_baskets - 1, _MOST_SET_ASIDE)
+    small = join_on(untiled, large_baskets, "basket", "left_anti")
     large = materialize(join_on(members, large_baskets, "basket"))
-    largest_first = [F.desc("tiles"), F.col("basket")]
-    aside = first_per_group(large, ["item"], largest_first, min_baskets - 1, "place")
+    aside = first_per_group(large, ["item"], [F.desc("tiles"), F.col("basket")], spared, "place")
     paired = stack([small, large.join(aside, ["basket", "item"], "left_anti")])
-    counted = materialize(_pairs(paired).groupBy("a", "b").agg(F.count("*").alias("baskets")))
+    hopeful = materialize(_count_pairs(paired, min_baskets - 2 * spared))
 
     def missed(owner: str, partner: str) -> DataFrame:
-        candidates = join_on(counted, aside.select(F.col("item").alias(owner), "basket"), owner)
+        candidates = join_on(hopeful, aside.select(F.col("item").alias(owner), "basket"), owner)
         partners = large.select(F.col("item").alias(partner), "basket")
         return join_on(candidates, partners, [partner, "basket"], "left_semi").drop("baskets")
 
     looked_up = stack([missed("a", "b"), missed("b", "a")]).distinct()
     return (
-        stack([counted, looked_up.select("a", "b", F.lit(1).alias("baskets"))])
+        stack([hopeful, looked_up.select("a", "b", F.lit(1).alias("baskets"))])
         .groupBy("a", "b")
         .agg(F.sum("baskets").alias("baskets"))
         .where(F.col("baskets") >= min_baskets)
@@ -50,32 +67,38 @@ def frequent_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """``(items, baskets)`` for every set of two or more items in at least ``min_baskets`` baskets.
 
-    Uses parallel FP-growth. Rare items are removed before a basket becomes an array, so none is
-    longer than the number of frequent items, which is at most ``members / min_baskets``.
+    Sets grow by one item per pass, from their rarest item towards commoner ones. Only an item that
+    forms a frequent pair with a set's last is tried, and only in the baskets that hold the set.
     """
-    item_counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
-    frequent = item_counts.where(F.col("baskets") >= min_baskets)
-    arrays, measured = materialize_measuring(
-        join_on(members, frequent, "item", "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .where(F.size("items") > 1)
-        .select("items"),
-        baskets=F.count("*"),
-    )
-    if measured["baskets"] < min_baskets:
-        return arrays.withColumn("baskets", F.lit(0).cast("bigint")).where(F.lit(False))
-    # FP-growth rounds its share up to a count; aiming half a basket low makes that count exact.
-    miner = FPGrowth(
-        minSupport=(min_baskets - 0.5) / measured["baskets"],
-        numPartitions=members.sparkSession.sparkContext.defaultParallelism,
-    )
-    sets = miner.fit(arrays).freqItemsets.where(F.size("items") > 1)
-    return sets.select(F.sort_array("items").alias("items"), F.col("freq").alias("baskets"))
+    counts = materialize(item_counts(members).where(F.col("baskets") >= min_baskets))
+    common = materialize(join_on(members, counts, "item", "left_semi"))
+    rarer_first = F.expr("if(with_a <= with_b, array(a, b), array(b, a)) AS items")
+    counted_pairs = with_item_counts(frequent_pairs(common, min_baskets), counts)
+    pairs = materialize(counted_pairs.select(rarer_first, "baskets"))
+    steps = pairs.selectExpr("items[0] AS last", "items[1] AS next")
+
+    levels = [pairs]
+    holders = _holding(pairs, common.select("basket", F.array("item").alias("items")), common)
+    while True:
+        tried = join_on(levels[-1].withColumn("last", F.element_at("items", -1)), steps, "last")
+        candidates = tried.select(F.concat("items", F.array("next")).alias("items"))
+        holders, found = materialize_counting(_holding(candidates, holders, common))
+        if found < min_baskets:
+            return stack(levels).withColumn("items", F.sort_array("items"))
+        sets = holders.groupBy("items").agg(F.count("*").alias("baskets"))
+        levels.append(sets.where(F.col("baskets") >= min_baskets))
+
+
+def _holding(sets: DataFrame, prefix_holders: DataFrame, members: DataFrame) -> DataFrame:
+    """``(basket, items)`` wherever a basket holds a set, given those that hold all but its last."""
+    prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
+    wanted = sets.select("items", prefix, F.element_at("items", -1).alias("item"))
+    possible = join_on(prefix_holders.withColumnRenamed("items", "prefix"), wanted, "prefix")
+    return join_on(possible, members, ["basket", "item"], "left_semi").select("basket", "items")
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """The pairs within each basket. A larger basket is cut into tiles that spread over tasks."""
+def _count_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs in that many baskets. A large basket is cut into tiles that spread over tasks."""
     tiles = F.col("tiles")
     left = members.select(
         "basket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.col("item").alias("a")
@@ -83,4 +106,5 @@ def _pairs(members: DataFrame) -> DataFrame:
     right = members.select(
         "basket", F.pmod(F.xxhash64("item"), tiles).alias("tile"), F.col("item").alias("b")
     )
-    return left.join(right, ["basket", "tile"]).where(F.col("a") < F.col("b"))
+    pairs = left.join(right, ["basket", "tile"]).where("a < b").groupBy("a", "b")
+    return pairs.agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import join_on, per_key
-from tillbook.sources.scratch import materialize, materialize_measuring
+from tillbook.sources.scratch import materialize, materialize_counting
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,9 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _between_different_nodes(edges: DataFrame) -> tuple[DataFrame, int]:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    distinct = edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
-    stored, measured = materialize_measuring(distinct, edges=F.count("*"))
-    return stored, measured["edges"]
+    return materialize_counting(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

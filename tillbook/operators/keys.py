@@ -62,6 +62,11 @@ def shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("version_count")).where("version_count > 1")
 
 
+def rows_sharing_a_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is on another row too. Most are ruled out by their key columns alone."""
+    return join_on(rows, shared_keys(rows, key), key, "left_semi", nulls_match=True)
+
+
 def per_key(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
     """``groupBy(key).agg(measures)`` for measures over text, which Spark computes by sorting.
 

@@ -6,13 +6,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, LINEAGE, ORDER_ITEMS, ORDERS, Entity, SalesTables
-from tillbook.operators.keys import join_on, per_key, shared_keys, unmatched, varies
+from tillbook.operators.keys import (
+    join_on,
+    per_key,
+    rows_sharing_a_key,
+    shared_keys,
+    unmatched,
+    varies,
+)
 from tillbook.operators.rules import names_where
 from tillbook.operators.shaping import stack_labelled, where_parsed
 from tillbook.plans.integrity import FOREIGN_KEYS, ForeignKey
 from tillbook.plans.silver import arrivals, origins, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SnapshotTable
 
 # White space of any script, and control and formatting characters.
@@ -39,7 +47,7 @@ def quarantine(raw: SalesTables, output: Folder) -> DataFrame:
 def distrusted_rows(entity: Entity, raw: DataFrame, trusted: DataFrame) -> DataFrame:
     """The Silver rows whose key is not ``trusted``, with their lineage and the ``reasons`` why."""
     records = join_on(entity.clean(raw, *LINEAGE), trusted, entity.key, "left_anti")
-    rows = origins(entity, records)
+    rows = materialize(origins(entity, records))
     reasons = {rule.name: rule.broken for rule in entity.rules}
     reasons["conflicting_key"] = F.col("version_count").isNotNull()
     judged = join_on(rows, shared_keys(rows, entity.key), entity.key, "left", nulls_match=True)
@@ -48,10 +56,7 @@ def distrusted_rows(entity: Entity, raw: DataFrame, trusted: DataFrame) -> DataF
 
 def conflicts(entity: Entity, raw: DataFrame) -> DataFrame:
     """The keys with several Silver rows, and the columns in which those disagree."""
-    records = entity.clean(raw)
-    # The key columns alone rule out most keys, before any whole record is compared.
-    repeated = shared_keys(records, entity.key)
-    rows = join_on(records, repeated, entity.key, "left_semi", nulls_match=True).distinct()
+    rows = rows_sharing_a_key(entity.clean(raw), entity.key).distinct()
     others = {name: varies(name) for name in entity.silver_columns if name not in entity.key}
     versions = per_key(
         rows,

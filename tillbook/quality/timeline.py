@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillbook.entities import LINEAGE, Entity, SalesTables
 from tillbook.functions.dates import utc_date
 from tillbook.operators.days import fill_days, with_span, with_weekday_median
-from tillbook.operators.keys import join_on
+from tillbook.operators.keys import rows_sharing_a_key
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.shaping import stack, stack_labelled
 from tillbook.plans.integrity import (
@@ -82,17 +82,20 @@ def _first_days(entity: Entity, raw: DataFrame) -> DataFrame:
 
 def _conflicts(entity: Entity, rows: DataFrame) -> DataFrame:
     """A key is in conflict from the day of its second version on."""
-    first_two = first_per_group(rows, entity.key, [F.col("day")], 2, "version")
+    versions = rows_sharing_a_key(rows, entity.key)
+    first_two = first_per_group(versions, entity.key, [F.col("day")], 2, "version")
     return first_two.where("version = 2").select(_change(F.col("day"), F.lit(1)))
 
 
 def _waits(link: ForeignKey, rows: SalesTables) -> DataFrame:
     """A row counts from its own arrival until that of its first partner."""
     partners = rows.of(link.parent).groupBy(link.column).agg(F.min("day").alias("partner_day"))
-    day, partner_day = F.col("day"), F.col("partner_day")
-    begins, ends = F.struct(_change(day, F.lit(1))), F.struct(_change(partner_day, F.lit(-1)))
+    # An id is left with one row per day at most, so none is hot in the join.
+    children = rows.of(link.child).groupBy(link.column, "day").count()
+    day, partner_day, count = F.col("day"), F.col("partner_day"), F.col("count")
+    begins, ends = F.struct(_change(day, count)), F.struct(_change(partner_day, -count))
     return (
-        join_on(rows.of(link.child), partners, link.column, "left")
+        children.join(partners, link.column, "left")
         .where(partner_day.isNull() | (partner_day > day))
         .select(F.inline(F.array(begins, ends)))
         .where(day.isNotNull())

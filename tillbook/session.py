@@ -22,6 +22,10 @@ TUNING = {
     "spark.sql.sources.fileCompressionFactor": "8",
     # For the same reason a file of a few megabytes is worth reading with several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # And a shuffle partition of 16 MB is half a million rows: split a hot one from that size on.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Keep a sketch per month and category in memory rather than sort the lines.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }

@@ -3,6 +3,7 @@
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources.folders import Draft, Folder
 
@@ -41,6 +42,12 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Materialize rows, and count them in the same pass."""
+    stored, measured = materialize_measuring(rows, count=F.count("*"))
+    return stored, measured["count"]
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(_SETTING, None) or context.getCheckpointDir()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import CANCELLED, ORDER_ITEMS, ORDERS, Entity
 from tillbook.functions.dates import seconds_between, utc_date
-from tillbook.operators.keys import join_on, matched, shared_keys
+from tillbook.operators.keys import join_on, matched, rows_sharing_a_key, shared_keys
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.rules import violation_counts
 from tillbook.operators.shaping import stack, where_parsed
@@ -43,12 +43,9 @@ def monitor_conflicts(entity: Entity, raw_stream: DataFrame, output: Folder) ->
     alerts = KeyedTable(folder, key, _conflicts(log.read(), key).schema)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        def logged(keys: DataFrame) -> DataFrame:
-            return join_on(log.read(), keys, key, "left_semi", nulls_match=True)
-
         touched = log.commit(_versions(batch), number).select(*key).distinct()
-        # The key columns alone rule out most keys, before any whole record is compared.
-        alerts.upsert(_conflicts(logged(shared_keys(logged(touched), key)), key), number)
+        history = join_on(log.read(), touched, key, "left_semi", nulls_match=True)
+        alerts.upsert(_conflicts(rows_sharing_a_key(history, key), key), number)
 
     run_available(sightings, alerts, upsert)
     return alerts
