@@ -37,6 +37,14 @@ def test_reports_and_streaming_jobs_read_the_bronze_of_a_failed_refresh(spark, t
     assert "|several|2|2|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_a_drifted_header_is_named(spark, tmp_path, capsys):
+    one_sale().export(tmp_path, "1.csv")
+    assert main(["headers", str(tmp_path)]) == 0
+    (tmp_path / "orders" / "2.csv").write_text("order_id,coupon\n")
+    assert main(["headers", str(tmp_path)]) == 1
+    assert "orders/2.csv" in capsys.readouterr().out
+
+
 def test_a_report_can_be_saved(spark, small_dir, tmp_path):
     assert main(["report", "rule_report", small_dir, "--save", str(tmp_path / "rules")]) == 0
     assert spark.read.parquet(str(tmp_path / "rules")).count() == 26

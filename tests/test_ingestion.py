@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import rows_of
-from tests.stopping import stopped_before_commit
+from tests.stopping import Stopped, stopped_before_commit
 from tillbook.entities import PRODUCTS
 from tillbook.quality.files import header_drift
 from tillbook.streaming.bronze import BronzeTable, ingest_all
@@ -103,6 +103,17 @@ def test_a_batch_repeated_with_other_splits_adds_each_record_once(land, ingest,
     assert rows_of(ingest().select("product_id")) == wanted
 
 
+def test_a_batch_that_was_stored_just_before_a_stop_is_not_added_again(land, ingest):
+    def stop() -> None:
+        raise Stopped
+
+    for name in "ab":
+        land(f"products/{name}.csv", HEADER, f"{name},,,,")
+    with pytest.raises(Stopped):
+        ingest(files_per_batch=1, after_batch=stop)
+    assert rows_of(ingest().select("product_id")) == [("a",), ("b",)]
+
+
 def test_a_receipt_lists_what_one_run_added(land, folder):
     land("products/earlier.csv", HEADER, "P1,,,,")
     ingest_all(folder / "source", folder / "storage")

@@ -1,4 +1,4 @@
-"""The command line: ``python -m tillbook refresh | validate | report | follow``."""
+"""The command line: ``python -m tillbook headers | refresh | validate | report | follow``."""
 
 import argparse
 import inspect
@@ -17,8 +17,11 @@ from tillbook.plans.refresh import refresh
 from tillbook.plans.validation import Expected, validate
 from tillbook.plans.warehouse import DATASETS, attach
 from tillbook.quality import queries as quality
+from tillbook.quality.files import header_drift
 from tillbook.session import build_session
 from tillbook.sources.catalog import Namespace
+from tillbook.sources.csv_files import landing_folder
+from tillbook.sources.scratch import materialize_counting
 from tillbook.streaming.jobs import STREAM_JOBS, follow
 
 REPORTS = {
@@ -31,7 +34,7 @@ _PATH_ERRORS = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if an update fails or a validated figure is off."""
+    """Run one command. The exit code is 1 if a header, an update or a figure is not as expected."""
     parser = _parser()
     options = parser.parse_args(arguments)
     try:
@@ -44,6 +47,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(str(error))
 
 
+def _headers(spark: SparkSession, options: argparse.Namespace) -> int:
+    drift = header_drift(landing_folder(spark, options.source))
+    drifted, count = materialize_counting(drift.where("NOT conforms").drop("conforms"))
+    print(f"files with an unexpected header: {count}")
+    if count:
+        drifted.orderBy("file_path").show(options.rows, truncate=False)
+    return 1 if count else 0
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     report = refresh(
         spark,
@@ -95,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True)
 
+    headers = commands.add_parser("headers", help="list landed files whose header has drifted")
+    headers.add_argument("source", help="folder with one subfolder of CSV files per entity")
+    headers.add_argument("--rows", type=int, default=30, help="files to show")
+    headers.set_defaults(command=_headers)
+
     update = commands.add_parser("refresh", help="ingest new files and update all 13 datasets")
     update.add_argument("source", help="folder with one subfolder of CSV files per entity")
     update.add_argument("storage", help="folder for the tables and their progress")

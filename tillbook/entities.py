@@ -71,6 +71,12 @@ class Entity:
         """The cleaned value of each source column, under the same name."""
         return {name: clean(F.col(name)).alias(name) for name, clean in self.fields.items()}
 
+    @cached_property
+    def uniform_key(self) -> tuple[Column, Column]:
+        """The key in a shape that all entities share: an id, and a line number or null."""
+        line_number = F.col(self.key[1]) if len(self.key) > 1 else F.lit(None).cast("int")
+        return F.col(self.key[0]).alias("key_id"), line_number.alias("line_number")
+
     @cached_property
     def breaks_a_rule(self) -> Column:
         """Whether a cleaned record breaks at least one rule."""

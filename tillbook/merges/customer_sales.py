@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.entities import ENTITIES, Entity, SalesTables
+from tillbook.entities import SalesTables
 from tillbook.operators.keys import matched
 from tillbook.operators.shaping import stack
 from tillbook.plans import gold
 from tillbook.plans.silver import SilverTables
-from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import KeyedTable
 
@@ -20,17 +19,12 @@ class CustomerSales:
     """
 
     def __init__(self, folder: Folder):
-        self.spark = folder.spark
         self.silver = SilverTables(folder)
         self.summary = KeyedTable(folder / "gold_customer_sales", gold.CUSTOMER_KEY)
 
     def apply(self, load: SalesTables) -> None:
         """Merge one load of raw records. Records that were applied before change nothing."""
-
-        def absorb(entity: Entity) -> None:
-            self.silver[entity].add_unseen(entity.clean(load.of(entity)))
-
-        in_parallel(self.spark, absorb, ENTITIES)
+        self.silver.absorb(dict(load.items()))
         tables = self.silver.read()
         if covered := self.summary.last_note():
             affected = affected_customers(tables, self.silver.read_after(covered))

@@ -14,7 +14,7 @@ from tillbook.functions import money
 from tillbook.functions.dates import utc_date
 from tillbook.operators.keys import join_on
 from tillbook.operators.shaping import stack
-from tillbook.plans.silver import trusted_rows
+from tillbook.plans.silver import SilverTables, State, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import SnapshotTable
@@ -60,25 +60,16 @@ def line_amount() -> Column:
     return money.net_amount(*map(F.col, _PRICING)).try_cast(money.LINE_AMOUNT)
 
 
-def with_product_and_amount(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Add each line's product and net amount. Lines of unknown products drop out."""
-    priced = join_on(lines, products.drop("currency"), "product_id")
-    return priced.withColumn("net_sales_amount", line_amount())
-
-
-def sale_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The completed orders with their customer. Orders of unknown customers drop out."""
-    return join_on(completed_orders(orders), customers, "customer_id")
-
-
 def joined_lines(tables: SalesTables) -> DataFrame:
     """The lines of completed orders, with every column of their order, customer and product.
 
     Customers are joined to orders before these fan out into lines. Nothing is broadcast by force,
     since all four tables grow with the business.
     """
-    lines = join_on(tables.order_items, sale_headers(tables.orders, tables.customers), "order_id")
-    return with_product_and_amount(lines, tables.products)
+    headers = join_on(completed_orders(tables.orders), tables.customers, "customer_id")
+    lines = join_on(tables.order_items, headers, "order_id")
+    described = join_on(lines, tables.products.drop("currency"), "product_id")
+    return described.withColumn("net_sales_amount", line_amount())
 
 
 def sales_lines(tables: SalesTables) -> DataFrame:
@@ -90,18 +81,22 @@ def sales_lines(tables: SalesTables) -> DataFrame:
     return joined_lines(tables).select(*FACT_COLUMNS)
 
 
-def added_sales(before: SalesTables, added: SalesTables) -> DataFrame:
-    """The rows that the fact gains from ``added`` Silver rows, late and conflicting parents too.
+def sales_since(silver: SilverTables, state: State) -> DataFrame:
+    """The rows that the fact has gained since a state, from late and conflicting parents too.
 
     Each is found once: under the first of its line, order, customer and product that is new.
     """
-    now = SalesTables(*map(DataFrame.unionByName, before, added))
-    cases = [
-        now._replace(order_items=added.order_items),
-        now._replace(order_items=before.order_items, orders=added.orders),
-        before._replace(customers=added.customers, products=now.products),
-        before._replace(products=added.products),
-    ]
+    now = silver.read()
+    if not state:
+        return sales_lines(now)
+    before, added = silver.read_through(state), silver.read_after(state)
+    cases = [now._replace(order_items=added.order_items)]
+    if not added.orders.isEmpty():
+        cases.append(now._replace(order_items=before.order_items, orders=added.orders))
+    if not added.customers.isEmpty():
+        cases.append(before._replace(customers=added.customers, products=now.products))
+    if not added.products.isEmpty():
+        cases.append(before._replace(products=added.products))
     return stack(map(sales_lines, cases))
 
 

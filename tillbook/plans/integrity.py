@@ -1,7 +1,7 @@
 """The nine checks across Silver tables: unique keys, known parents, complete orders, chronology.
 
-Seven of them come from counting, per id, the rows on both sides of a foreign key. That is a plain
-aggregate and not a join, so a hot id shrinks to one row per task before it is shuffled.
+Eight of them come from counting, per key, the rows that own it and the rows that refer to it. That
+is one aggregate and no join, so a hot id shrinks to one row per task before it is shuffled.
 """
 
 from collections.abc import Mapping
@@ -10,8 +10,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RESCUED, Entity, SalesTables
-from tillbook.operators.keys import join_on, matched, shared_keys
+from tillbook.entities import (
+    CUSTOMERS,
+    ENTITIES,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    RESCUED,
+    Entity,
+    SalesTables,
+)
+from tillbook.operators.keys import join_on, matched
 from tillbook.operators.rules import Rule, Verdict, one_of
 from tillbook.operators.shaping import stack, where_parsed
 from tillbook.session import in_parallel, literal_rows
@@ -53,15 +62,25 @@ def integrity_checks(silver: SalesTables) -> DataFrame:
     A duplicate check counts keys, with null equal to null. A foreign key counts the rows that lack
     a partner, which a null id always does. Chronology counts pairs of an order and a customer row.
     """
-    shared_lines = shared_keys(silver.order_items, ORDER_ITEMS.key)
-    premature = premature_orders(silver.orders, silver.customers)
-    return stack(
-        [
-            *(_checks_along(link, silver) for link in FOREIGN_KEYS),
-            _report(shared_lines, {DUPLICATE_CHECKS[ORDER_ITEMS]: F.count("*")}),
-            _report(premature, {CHRONOLOGY_CHECK: F.count("*")}),
-        ]
+    mentions = stack(_mentions(entity, rows) for entity, rows in silver.items())
+    keys = mentions.groupBy("kind", "key_id", "line_number").agg(
+        F.count_if("is_own").alias("owners"), F.count_if(~F.col("is_own")).alias("referrers")
     )
+    owners, referrers, no_id = F.col("owners"), F.col("referrers"), F.isnull("key_id")
+    orphans = F.when((owners == 0) | no_id, referrers)
+    childless = F.when((referrers == 0) | no_id, owners)
+    conflict = F.when(owners > 1, 1)
+
+    def total(entity: Entity, violations: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == ENTITIES.index(entity), violations))
+
+    counts = {
+        **{name: total(entity, conflict) for entity, name in DUPLICATE_CHECKS.items()},
+        **{link.check_name: total(link.parent, orphans) for link in FOREIGN_KEYS},
+        COMPLETENESS.check_name: total(ORDERS, childless),
+    }
+    premature = premature_orders(silver.orders, silver.customers)
+    return stack([_report(keys, counts), _report(premature, {CHRONOLOGY_CHECK: F.count("*")})])
 
 
 def check_and_store(
@@ -111,23 +130,15 @@ def _counts(silver: SalesTables) -> dict[str, int]:
     return dict(sorted(integrity_checks(silver).collect()))
 
 
-def _checks_along(link: ForeignKey, silver: SalesTables) -> DataFrame:
-    """The checks that the rows per id on both sides of one foreign key can answer."""
-    sides = stack(
-        silver.of(entity).select(link.column, F.lit(entity is link.parent).alias("is_parent"))
-        for entity in (link.parent, link.child)
-    )
-    rows_per_id = sides.groupBy(link.column).agg(
-        F.count_if("is_parent").alias("parents"), F.count_if(~F.col("is_parent")).alias("children")
-    )
-    parents, children, no_id = F.col("parents"), F.col("children"), F.col(link.column).isNull()
-    counts = {
-        DUPLICATE_CHECKS[link.parent]: F.count_if(parents > 1),
-        link.check_name: F.sum(F.when((parents == 0) | no_id, children)),
-    }
-    if link.column == COMPLETENESS.column:
-        counts[COMPLETENESS.check_name] = F.sum(F.when((children == 0) | no_id, parents))
-    return _report(rows_per_id, counts)
+def _mentions(entity: Entity, rows: DataFrame) -> DataFrame:
+    """Each row's own key and each key that it refers to, with the ``kind`` of entity it names."""
+
+    def mention(owner: Entity) -> Column:
+        kind, is_own = F.lit(ENTITIES.index(owner)), F.lit(owner is entity)
+        return F.struct(kind.alias("kind"), *owner.uniform_key, is_own.alias("is_own"))
+
+    owners = [entity, *(link.parent for link in FOREIGN_KEYS if link.child is entity)]
+    return rows.select(F.inline(F.array(*map(mention, owners))))
 
 
 def _report(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:

@@ -28,11 +28,16 @@ class SilverTables:
     """
 
     def __init__(self, folder: Folder):
+        self._spark = folder.spark
         self._tables = {entity: AppendTable(folder / entity.silver_name) for entity in ENTITIES}
 
     def __getitem__(self, entity: Entity) -> AppendTable:
         return self._tables[entity]
 
+    def absorb(self, load: Mapping[Entity, DataFrame]) -> None:
+        """Clean raw records and add those that are new, whether or not they keep the rules."""
+        in_parallel(self._spark, lambda e: self[e].add_unseen(e.clean(load[e])), load)
+
     def state(self) -> dict[str, int]:
         return {entity.name: self[entity].last_commit() for entity in ENTITIES}
 

@@ -39,7 +39,7 @@ def quarantine(raw: SalesTables, output: Folder) -> DataFrame:
         trusted = trusted_table.commit(trusted_rows(entity, records))
         quarantine_table = SnapshotTable(output / f"quarantined_{entity.name}")
         rows = quarantine_table.commit(distrusted_rows(entity, records, trusted))
-        return entity.name, rows.select(*_key(entity), "reasons", *LINEAGE)
+        return entity.name, rows.select(*entity.uniform_key, "reasons", *LINEAGE)
 
     return stack_labelled("entity", dict(in_parallel(output.spark, split, ENTITIES)))
 
@@ -65,7 +65,7 @@ def conflicts(entity: Entity, raw: DataFrame) -> DataFrame:
         names_where(others, alphabetical=False).alias("differing_columns"),
     )
     shared = versions.where("version_count > 1")
-    return shared.select(*_key(entity), "version_count", "differing_columns")
+    return shared.select(*entity.uniform_key, "version_count", "differing_columns")
 
 
 def missing_parents(raw: SalesTables) -> DataFrame:
@@ -132,9 +132,3 @@ def line_gaps(raw_lines: DataFrame) -> DataFrame:
 
 def _per_reference(rows_of: Callable[[ForeignKey], DataFrame]) -> DataFrame:
     return stack_labelled("check_name", {link.check_name: rows_of(link) for link in FOREIGN_KEYS})
-
-
-def _key(entity: Entity) -> list[Column]:
-    """The key in a shape that all entities share: an id, and for order lines a line number."""
-    line_number = F.col("line_number") if entity is ORDER_ITEMS else F.lit(None).cast("int")
-    return [F.col(entity.key[0]).alias("key_id"), line_number.alias("line_number")]

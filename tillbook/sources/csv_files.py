@@ -7,7 +7,7 @@ finds each file's header; a second binds every record to the declared columns by
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.entities import RESCUED, Entity
@@ -17,6 +17,14 @@ from tillbook.sources.folders import Folder
 from tillbook.sources.raw import file_stream_options
 
 
+def landing_folder(spark: SparkSession, path: str) -> Folder:
+    """The folder at a path. It must exist, so that a typing error is not taken for no files."""
+    folder = Folder(spark, path).absolute()
+    if not folder.exists():
+        raise FileNotFoundError(f"the source folder {folder.path} does not exist")
+    return folder
+
+
 def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
     """The lines of each file that arrives in a folder."""
     reader = folder.spark.readStream.options(**file_stream_options(files_per_batch))

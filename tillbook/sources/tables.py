@@ -32,7 +32,7 @@ class Table:
         self.schema = schema
 
     def commits(self) -> list[int]:
-        return [int(name) for name in self.folder.names()]
+        return [int(name) for name in self.folder.names() if name.isdecimal()]
 
     def last_commit(self) -> int:
         return max(self.commits(), default=NO_COMMIT)

@@ -51,6 +51,8 @@ class BronzeTable(AppendTable):
             return
 
         def append(lines: DataFrame, number: int) -> None:
+            if self.has_commit(number):
+                return
             # A repeated batch may be split differently, so its headers are always located anew.
             found = file_headers(lines, source)
             ledger_entry = self.files.stage(found)

@@ -30,7 +30,8 @@ def monitor_rules(entity: Entity, raw_stream: DataFrame, output: Folder) -> Keye
         .select(*key, checked, failed, (failed / checked).alias("failure_rate"))
     )
     table = KeyedTable(output / f"{entity.name}_rule_metrics", key, metrics.schema)
-    run_available(metrics, table, table.upsert, "update")
+    # A repeated batch is stored again, because Spark saves its state only by computing it.
+    run_available(metrics, table, lambda totals, number: table.upsert(totals), "update")
     return table
 
 

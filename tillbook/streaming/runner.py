@@ -13,28 +13,23 @@ BatchHandler = Callable[[DataFrame, int], object]
 def run_available(
     stream: DataFrame, target: Table, handle: BatchHandler, output_mode: str = "append"
 ) -> None:
-    """Hand each new batch to ``handle`` and return when the present input is done.
+    """Hand each new batch and its number to ``handle``, and return when the present input is done.
 
-    The last thing that ``handle`` stores must be a commit to ``target`` under the batch's number.
-    After a stop Spark offers its latest batch again, and that commit tells whether it was done.
+    After a stop Spark offers its latest batch again, so handling one twice must be harmless.
     The stream's progress is kept inside the target's folder, so the two cannot drift apart.
     An error in ``handle`` is raised as it is.
     """
     failures: list[Exception] = []
 
-    def handle_once(batch: DataFrame, number: int) -> None:
+    def handle_keeping_error(batch: DataFrame, number: int) -> None:
         try:
-            if not target.has_commit(number):
-                handle(batch, number)
-            elif output_mode == "update":
-                # The rows are stored, but Spark saves an aggregate's state only by computing it.
-                batch.write.format("noop").mode("append").save()
+            handle(batch, number)
         except Exception as failure:
             failures.append(failure)
             raise
 
     query = (
-        stream.writeStream.foreachBatch(handle_once)
+        stream.writeStream.foreachBatch(handle_keeping_error)
         .outputMode(output_mode)
         .option("checkpointLocation", (target.folder / "_progress").path)
         .trigger(availableNow=True)
