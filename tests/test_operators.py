@@ -1,7 +1,7 @@
 """The distributed operators against plain Python that does the same by brute force."""
 
 from collections import Counter, defaultdict
-from itertools import accumulate, combinations, pairwise
+from itertools import accumulate, combinations, pairwise, product
 from random import Random
 
 import numpy
@@ -13,6 +13,7 @@ from tests.comparing import in_order, rows_of
 from tillbook.operators import baskets, keys, ordered
 from tillbook.operators.centrality import item_centrality
 from tillbook.operators.components import connected_components
+from tillbook.operators.precedence import precedence
 from tillbook.session import literal_rows
 
 TILE = 32
@@ -51,6 +52,29 @@ def test_join_on_gives_the_rows_of_a_plain_join(spark, how, nulls_match):
     assert rows_of(joined) == rows_of(plain)
 
 
+def test_precedence_finds_each_pair_once_on_both_sides_of_the_epoch(spark):
+    random = Random(0)
+    times = [None, -(10**16), -2, -1, 0, 1, 2, 255, 256, 10**15, 10**15 + 1, 2 * 10**17]
+    left, right = (
+        [(random.choice([None, *"aaaabcd"]), random.choice(times), n) for n in range(size)]
+        for size in (120, 25)
+    )
+    wanted = [
+        (left_no, right_no)
+        for (key, start, left_no), (other, end, right_no) in product(left, right)
+        if None not in (key, start, end) and key == other and start < end
+    ]
+
+    def table(rows: list[tuple], side: str) -> DataFrame:
+        numbers = literal_rows(spark, rows, f"key string, micros bigint, {side}_no int")
+        return numbers.withColumn(f"{side}_at", F.timestamp_micros("micros")).drop("micros")
+
+    found = precedence(table(left, "left"), table(right, "right"), "key", "left_at", "right_at")
+    assert rows_of(found.pairs().select("left_no", "right_no")) == wanted
+    counts = found.counts(["left_no"]).groupBy("left_no").sum("pairs")
+    assert dict(counts.collect()) == Counter(left_no for left_no, _ in wanted)
+
+
 def test_running_totals_carry_over_slices_but_not_groups(spark, many_slices):
     random = Random(1)
     amounts = {g: [random.randint(-5, 9) for _ in range(n)] for g, n in zip("abc", (3, 200, 20))}

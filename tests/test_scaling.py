@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.entities import ORDER_ITEMS, SalesTables
 from tillbook.operators import baskets, keys, ordered
 from tillbook.operators.centrality import item_centrality
+from tillbook.operators.precedence import precedence
 from tillbook.plans import gold, integrity, silver
 from tillbook.sources.raw import read_raw_tables
 from tillbook.sources.scratch import materialize
@@ -86,6 +87,16 @@ def test_top_rows_are_cut_down_before_the_shuffle(spark, capsys):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
+def test_a_key_that_is_hot_on_both_sides_is_counted_without_its_pairs(spark):
+    size = 50_000
+    left, right = (
+        spark.range(size).select(F.lit("hot").alias("key"), F.timestamp_seconds("id").alias(name))
+        for name in ("placed", "created")
+    )
+    counts = precedence(left, right, "key", "placed", "created").counts()
+    assert counts.agg(F.sum("pairs")).first()[0] == size * (size - 1) // 2
+
+
 def enormous_baskets(spark, count: int) -> DataFrame:
     """That many baskets of five billion pairs each, and a small one with their first two items."""
     enormous = spark.range(100_000).select(F.explode(F.lit(list(range(count)))), "id")

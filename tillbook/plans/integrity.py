@@ -16,13 +16,13 @@ from tillbook.entities import (
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
-    RESCUED,
     Entity,
     SalesTables,
 )
-from tillbook.operators.keys import join_on, matched
+from tillbook.operators.keys import matched
+from tillbook.operators.precedence import Precedence, precedence
 from tillbook.operators.rules import Rule, Verdict, one_of
-from tillbook.operators.shaping import stack, where_parsed
+from tillbook.operators.shaping import stack
 from tillbook.session import in_parallel, literal_rows
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SnapshotTable
@@ -79,8 +79,8 @@ def integrity_checks(silver: SalesTables) -> DataFrame:
         **{link.check_name: total(link.parent, orphans) for link in FOREIGN_KEYS},
         COMPLETENESS.check_name: total(ORDERS, childless),
     }
-    premature = premature_orders(silver.orders, silver.customers)
-    return stack([_report(keys, counts), _report(premature, {CHRONOLOGY_CHECK: F.count("*")})])
+    premature = premature_orders(silver.orders, silver.customers).counts()
+    return stack([_report(keys, counts), _report(premature, {CHRONOLOGY_CHECK: F.sum("pairs")})])
 
 
 def check_and_store(
@@ -120,10 +120,9 @@ def rows_around(silver: SalesTables, added: SalesTables) -> SalesTables:
     return SalesTables(*in_parallel(spark, fetch, parents), orders, lines)
 
 
-def premature_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each pair of an order and a row of its customer that was created strictly after it."""
-    paired = join_on(orders.drop(RESCUED), customers, "customer_id")
-    return where_parsed(paired, F.col("order_timestamp") < F.col("created_at"))
+def premature_orders(orders: DataFrame, customers: DataFrame) -> Precedence:
+    """The pairs of an order and a row of its customer that was created strictly after it."""
+    return precedence(orders, customers, "customer_id", "order_timestamp", "created_at")
 
 
 def _counts(silver: SalesTables) -> dict[str, int]:

@@ -55,7 +55,7 @@ def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_before_customer_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders dated before their customer's account existed."""
     orders, customers = (silver_rows(e, read_raw(spark, data_dir, e)) for e in (ORDERS, CUSTOMERS))
-    pairs = premature_orders(orders, customers)
+    pairs = premature_orders(orders, customers).pairs()
     return pairs.select("order_id", "customer_id", "order_status", "order_timestamp", "created_at")
 
 

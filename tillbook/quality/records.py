@@ -80,7 +80,7 @@ def missing_parents(raw: SalesTables) -> DataFrame:
         )
         return unmatched(awaited, parents, link.column).withColumnRenamed(link.column, "missing_id")
 
-    return _per_reference(missing)
+    return _per_foreign_key(missing)
 
 
 def near_misses(raw: SalesTables) -> DataFrame:
@@ -99,7 +99,7 @@ def near_misses(raw: SalesTables) -> DataFrame:
     missing = missing_parents(raw).drop("waiting_since")
     look = ["check_name", "loose"]
     measures = F.min("parent_id").alias("likely_id"), F.count("*").alias("candidate_ids")
-    candidates = per_key(_per_reference(delivered), look, *measures)
+    candidates = per_key(_per_foreign_key(delivered), look, *measures)
     return join_on(missing.select("*", loosely("missing_id")), candidates, look).drop("loose")
 
 
@@ -130,5 +130,5 @@ def line_gaps(raw_lines: DataFrame) -> DataFrame:
     )
 
 
-def _per_reference(rows_of: Callable[[ForeignKey], DataFrame]) -> DataFrame:
+def _per_foreign_key(rows_of: Callable[[ForeignKey], DataFrame]) -> DataFrame:
     return stack_labelled("check_name", {link.check_name: rows_of(link) for link in FOREIGN_KEYS})

@@ -104,8 +104,9 @@ def _waits(link: ForeignKey, rows: SalesTables) -> DataFrame:
 
 def _premature(rows: SalesTables) -> DataFrame:
     """An order that is older than its customer counts once both have arrived."""
-    pairs = premature_orders(rows.orders, rows.customers.withColumnRenamed("day", "customer_day"))
-    return pairs.select(_change(F.greatest("day", "customer_day"), F.lit(1)))
+    customers = rows.customers.withColumnRenamed("day", "customer_day")
+    counts = premature_orders(rows.orders, customers).counts(["day"], ["customer_day"])
+    return counts.select(_change(F.greatest("day", "customer_day"), F.col("pairs")))
 
 
 def _change(day: Column, change: Column) -> list[Column]:

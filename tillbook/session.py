@@ -17,7 +17,7 @@ Result = TypeVar("Result")
 # These settings make the jobs faster. No result depends on any of them.
 TUNING = {
     # Hash instead of sorting when every partition of one side is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Sales data compresses very well, so file sizes alone make large tables look broadcastable.
     "spark.sql.sources.fileCompressionFactor": "8",
     # For the same reason a file of a few megabytes is worth reading with several tasks.

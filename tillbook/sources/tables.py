@@ -177,8 +177,8 @@ class KeyedTable(Table):
         if changes:
             newer = stack(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(changes))
             # A key has one row per layer at most, so no window is longer than ``compact_every``.
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_layer"))
-            latest = newer.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+            same_key = Window.partitionBy(F.xxhash64(*self.key), *self.key)
+            aged = newer.withColumn("_age", F.max("_layer").over(same_key) - F.col("_layer"))
             untouched = join_on(rows, newer, self.key, "left_anti", nulls_match=True)
-            rows = untouched.unionByName(latest.drop("_layer", "_age"))
+            rows = untouched.unionByName(aged.where("_age = 0").drop("_layer", "_age"))
         return rows.where(~F.col(DELETED))

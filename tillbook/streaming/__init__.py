@@ -1,7 +1,7 @@
 """Triggered streaming jobs. Each handles the files present, stops, and later resumes from there.
 
-No record is ever too late, so nothing can be forgotten and no watermark is set. Stream state is
-therefore used only where the calendar bounds it. Memory that grows with the records lies in Parquet
-tables: a scan of those is far cheaper per row than a state lookup, and Spark can split a hot key in
-a join of tables, which it cannot do in a state store.
+No record is ever too late, so nothing can be forgotten and no watermark could bound a state store.
+What a job must remember therefore lies in Parquet tables. They are far cheaper per row than state,
+and Spark can split a hot key in a join of tables, which it cannot do in a state store. The price is
+that a batch scans what came before, so the jobs suit few large batches better than many tiny ones.
 """

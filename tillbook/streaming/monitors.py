@@ -12,7 +12,7 @@ from tillbook.functions.dates import seconds_between, utc_date
 from tillbook.operators.keys import join_on, matched, rows_sharing_a_key, shared_keys
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.rules import violation_counts
-from tillbook.operators.shaping import stack, where_parsed
+from tillbook.operators.shaping import where_parsed
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import DELETED, AppendTable, KeyedTable
 from tillbook.streaming.runner import run_available
@@ -21,18 +21,27 @@ from tillbook.streaming.runner import run_available
 def monitor_rules(entity: Entity, raw_stream: DataFrame, output: Folder) -> KeyedTable:
     """Per UTC load day and rule: the records checked, repeats included, and those that failed."""
     key = ["load_date", "rule"]
-    failed, checked = F.col("failed_records"), F.col("checked_records")
-    metrics = (
-        entity.clean(raw_stream, utc_date("ingested_at").alias("load_date"))
-        .groupBy("load_date")
-        .agg(F.count("*").alias("checked_records"), *violation_counts(entity.rules))
-        .unpivot(["load_date", "checked_records"], None, "rule", "failed_records")
-        .select(*key, checked, failed, (failed / checked).alias("failure_rate"))
-    )
-    table = KeyedTable(output / f"{entity.name}_rule_metrics", key, metrics.schema)
-    # A repeated batch is stored again, because Spark saves its state only by computing it.
-    run_available(metrics, table, lambda totals, number: table.upsert(totals), "update")
-    return table
+    records = entity.clean(raw_stream, utc_date("ingested_at").alias("load_date"))
+
+    def count(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("load_date")
+            .agg(F.count("*").alias("checked_records"), *violation_counts(entity.rules))
+            .unpivot(["load_date", "checked_records"], None, "rule", "failed_records")
+            .select(*key, "checked_records", "failed_records")
+        )
+
+    def with_rate(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("failure_rate", F.col("failed_records") / F.col("checked_records"))
+
+    schema = with_rate(count(records)).schema
+    metrics = KeyedTable(output / f"{entity.name}_rule_metrics", key, schema)
+
+    def add(batch: DataFrame, number: int) -> None:
+        metrics.upsert(with_rate(_plus_stored(count(batch), metrics)), number)
+
+    run_available(records, metrics, add)
+    return metrics
 
 
 def monitor_conflicts(entity: Entity, raw_stream: DataFrame, output: Folder) -> KeyedTable:
@@ -106,15 +115,20 @@ def monitor_order_rates(
     seen = AppendTable(rates.folder / "_orders")
 
     def add(batch: DataFrame, number: int) -> None:
-        added = count(seen.add_unseen(batch, number))
-        before = rates.read().join(added, key, "left_semi")
-        totals = (F.sum(name).alias(name) for name in ("order_rows", "cancelled_rows"))
-        rates.upsert(stack([before, added]).groupBy(*key).agg(*totals), number)
+        rates.upsert(_plus_stored(count(seen.add_unseen(batch, number)), rates), number)
 
     run_available(valid, rates, add)
     return rates
 
 
+def _plus_stored(counts: DataFrame, table: KeyedTable) -> DataFrame:
+    """A batch's counts, each raised by what the table holds under the same key."""
+    names = counts.drop(*table.key).columns
+    stored = table.read().select(*table.key, F.struct(*names).alias("stored"))
+    totals = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in names}
+    return counts.join(stored, table.key, "left").withColumns(totals).drop("stored")
+
+
 def _versions(sightings: DataFrame) -> DataFrame:
     """Each distinct record with its earliest ``ingested_at``."""
     record = sightings.drop("ingested_at").columns

@@ -10,9 +10,7 @@ from tillbook.sources.tables import Table
 BatchHandler = Callable[[DataFrame, int], object]
 
 
-def run_available(
-    stream: DataFrame, target: Table, handle: BatchHandler, output_mode: str = "append"
-) -> None:
+def run_available(stream: DataFrame, target: Table, handle: BatchHandler) -> None:
     """Hand each new batch and its number to ``handle``, and return when the present input is done.
 
     After a stop Spark offers its latest batch again, so handling one twice must be harmless.
@@ -30,7 +28,6 @@ def run_available(
 
     query = (
         stream.writeStream.foreachBatch(handle_keeping_error)
-        .outputMode(output_mode)
         .option("checkpointLocation", (target.folder / "_progress").path)
         .trigger(availableNow=True)
         .start()
