@@ -18,7 +18,7 @@ def cancellation_scores(totals: DataFrame, recent_days: int = 60) -> DataFrame:
     """The probability of cancellation for each order that is recent or still pending.
 
     The model learns from the settled orders before the last ``recent_days`` only, so the recent
-    orders that have settled can be used to judge it.
+    orders that have settled can be used to test it.
     """
     described = totals.select(
         "order_id",

@@ -24,7 +24,7 @@ _PLACES_PER_ROW = 1_000
 def recommend_products(lines: DataFrame, count: int = 10, held_out_days: int = 60) -> DataFrame:
     """The ``count`` likeliest products that each customer has not bought, with their probability.
 
-    The last ``held_out_days`` are not learned from, so that they can be used to judge the result.
+    The last ``held_out_days`` are not learned from, so that they can be used to test the result.
     """
     purchases, _, latest = with_span(
         lines.groupBy("customer_id", "product_id", "category").agg(

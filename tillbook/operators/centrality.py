@@ -1,13 +1,16 @@
 """How central each item is in the graph of shared baskets, without building that graph.
 
 Two items are neighbours if a basket holds both, with the number of such baskets as their weight.
-That graph has n² edges per basket of n items. Everything here works on the n memberships instead.
+That graph has n² edges per basket of n items, so the scores are passed along the n memberships.
 """
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import join_on
+from tillbook.session import in_parallel
 from tillbook.sources.scratch import materialize, materialize_measuring
 
 _WORD_BITS = 64
@@ -36,12 +39,13 @@ def item_centrality(members: DataFrame, damping: float, tolerance: float) -> Dat
         weight=F.sum("weight"),
     )
     links = materialize(join_on(shared, items, "item").select("basket_no", "item_no"))
-    ranked = _pagerank(links, items, totals["items"], totals["weight"], damping, tolerance)
-    return (
-        _with_neighbours(links, items)
-        .join(ranked.select("item_no", "score"), "item_no")
-        .select("item", "neighbours", "weight", "score")
-    )
+    steps = [
+        lambda: _pagerank(links, items, totals["items"], totals["weight"], damping, tolerance),
+        lambda: materialize(_with_neighbours(links, items)),
+    ]
+    ranked, counted = in_parallel(members.sparkSession, call, steps)
+    scored = counted.join(ranked.select("item_no", "score"), "item_no")
+    return scored.select("item", "neighbours", "weight", "score")
 
 
 def _pagerank(
@@ -82,7 +86,7 @@ def _with_neighbours(links: DataFrame, items: DataFrame) -> DataFrame:
 
     An item's largest basket counts by its size alone, so one huge basket costs only its length.
     Its other baskets are united as bit masks of 64 items each, and the bits that the largest basket
-    lacks are counted on top.
+    lacks are counted on top. A second huge basket of the same n items does cost n² / 64 masks.
     """
     word = F.call_function("div", F.col("item_no"), F.lit(_WORD_BITS)).alias("word")
     place = (F.col("item_no") % _WORD_BITS).cast("int")
