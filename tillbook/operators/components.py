@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import join_on, per_key
-from tillbook.sources.scratch import materialize, materialize_counting
+from tillbook.sources.scratch import materialize, materialize_counting, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,13 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         merges.append(materialize(_merge_targets(edges, seed=len(merges))))
         contracted = _follow(_follow(edges, "a", merges[-1]), "b", merges[-1])
+        spent = edges
         edges, remaining = _between_different_nodes(contracted)
+        release(spent)
 
     # Going backwards, each join is only as large as the graph was in that pass.
-    roots = merges.pop()
-    while merges:
-        roots = _follow(merges.pop(), "target", roots)
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
+        roots = _follow(merge, "target", roots)
     roots = materialize(roots)
+    release(edges, *merges)
     names = per_key(roots, ["target"], F.min("node").alias("component"), F.count("*").alias("size"))
     return join_on(roots, names, "target").drop("target")
 

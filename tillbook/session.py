@@ -1,7 +1,8 @@
 """Starting and tuning a Spark session, and two small conveniences for working with one."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import wraps
 from typing import TypeVar
 
@@ -58,6 +59,17 @@ def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session's owner has left open, until the block ends."""
+    filled = fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for name in filled:
+            spark.conf.unset(name)
+
+
 def job(function: Callable[..., Result]) -> Callable[..., Result]:
     """Mark an entry point that takes the session first. It fills in ``TUNING`` before it runs."""
 

@@ -1,6 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.sources.folders import Draft, Folder
 
 _SETTING = "spark.checkpoint.dir"
+_step_folders: WeakKeyDictionary[DataFrame, Draft] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Draft:
@@ -30,9 +32,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size, so whether it may be broadcast is decided on fact.
     """
     spark = rows.sparkSession
-    path = (scratch_folder(spark, "step") / "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet((folder / "rows").path)
+    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again."""
+    for step in steps:
+        _step_folders.pop(step).discard()
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
