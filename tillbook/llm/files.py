@@ -1,0 +1,27 @@
+"""Reaching shared storage from Python tasks, which have no Hadoop client of their own."""
+
+from urllib.parse import quote
+
+from pyarrow import fs
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path of a location as Spark spells it, without percent escapes."""
+    if location.startswith("file:"):
+        location = "/" + location.removeprefix("file:").lstrip("/")
+    if "://" in location:
+        return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+    return fs.LocalFileSystem(), location
+
+
+def visible_files(storage: fs.FileSystem, path: str) -> list[fs.FileInfo]:
+    """The file at a path or the files below it, in order, without those that Spark would hide."""
+    if (root := storage.get_file_info(path)).is_file:
+        return [root]
+
+    def hidden(entry: fs.FileInfo) -> bool:
+        return any(name.startswith(("_", ".")) for name in entry.path.removeprefix(path).split("/"))
+
+    entries = storage.get_file_info(fs.FileSelector(path, recursive=True))
+    files = (entry for entry in entries if entry.is_file and not hidden(entry))
+    return sorted(files, key=lambda entry: entry.path)
