@@ -10,127 +10,106 @@ from tillbook.analytics import cross_selling, customers, estimates, orders, prod
 from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
 from tillbook.plans.gold import trusted_sales_lines
 from tillbook.plans.silver import arrivals, trusted_rows
-from tillbook.session import job
 from tillbook.sources.raw import read_raw, read_raw_tables
 from tillbook.sources.scratch import output_folder
 from tillbook.sources.tables import SnapshotTable
 
 
-@job
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trusted order, of any status, totalled from its rounded line amounts."""
     return orders.order_totals(*_trusted(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
-@job
 def order_status_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion, cancellation and pending rates, and their value, by month and channel."""
     return orders.status_shares(order_totals(spark, data_dir))
 
 
-@job
 def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders placed twice under different ids, which dropping exact repeats cannot see."""
     return orders.double_orders(*_trusted(spark, data_dir, ORDERS, ORDER_ITEMS))
 
 
-@job
 def order_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late orders reach Bronze, to know when a day's figures can be called complete."""
     return orders.arrival_delays(arrivals(ORDERS, read_raw(spark, data_dir, ORDERS)))
 
 
-@job
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with exact order and customer counts at every subtotal of four dimensions."""
     return sales.sales_cube(_lines(spark, data_dir))
 
 
-@job
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales on a gap-free calendar with rolling, month-to-date and weekly figures."""
     return sales.daily_trend(_lines(spark, data_dir))
 
 
-@job
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days far from normal for their weekday, as after a lost file, an outage or a promotion."""
     return sales.daily_anomalies(_lines(spark, data_dir))
 
 
-@job
 def audit_sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of whole orders per month and channel, for checking amounts by hand."""
     return sales.audit_sample(_lines(spark, data_dir))
 
 
-@job
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category in each month."""
     return products.top_products(_lines(spark, data_dir))
 
 
-@job
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog classed by its contribution to revenue, unsold products included."""
     return products.abc_classes(_lines(spark, data_dir), *_trusted(spark, data_dir, PRODUCTS))
 
 
-@job
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price history from its sales, since the catalog has only today's price."""
     return products.price_periods(_lines(spark, data_dir))
 
 
-@job
 def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between catalog value and revenue, split into price differences and discounts."""
     return products.price_realisation(_lines(spark, data_dir, "list_price"))
 
 
-@job
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift."""
     return cross_selling.pair_affinity(_lines(spark, data_dir))
 
 
-@job
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products, of any size, that are often on one order: candidates for bundles."""
     return cross_selling.bundles(_lines(spark, data_dir))
 
 
-@job
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by how central they are in the network of joint purchases."""
     return cross_selling.copurchase_rank(_lines(spark, data_dir))
 
 
-@job
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
     return customers.rfm_scores(_lines(spark, data_dir))
 
 
-@job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by the month of their first purchase: how many return, and what they spend."""
     return customers.cohort_retention(_lines(spark, data_dir))
 
 
-@job
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each returning customer's buying rhythm, and who has been silent longer than ever."""
     return customers.purchase_gaps(_lines(spark, data_dir))
 
 
-@job
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids that likely belong to one party, through shared emails or name and city."""
     return customers.identity_clusters(CUSTOMERS.clean(read_raw(spark, data_dir, CUSTOMERS)))
 
 
-@job
 def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -140,13 +119,11 @@ def approx_distinct_buyers(
     return estimates.distinct_buyers(stored)
 
 
-@job
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value by country and channel."""
     return estimates.order_value_quantiles(_lines(spark, data_dir))
 
 
-@job
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that hold a large share of the raw records, with estimated counts."""
     return estimates.hot_ids(*(read_raw(spark, data_dir, e) for e in (ORDERS, ORDER_ITEMS)))

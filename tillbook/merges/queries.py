@@ -10,12 +10,10 @@ from tillbook.merges.customer_history import CustomerHistory
 from tillbook.merges.customer_sales import CustomerSales
 from tillbook.merges.latest_orders import LatestOrders
 from tillbook.merges.loads import load_windows
-from tillbook.session import job
 from tillbook.sources.raw import read_raw, read_raw_tables
 from tillbook.sources.scratch import output_folder
 
 
-@job
 def merge_customer_sales(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
@@ -27,7 +25,6 @@ def merge_customer_sales(
     return sales.summary.read()
 
 
-@job
 def upsert_latest_orders(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:
@@ -39,7 +36,6 @@ def upsert_latest_orders(
     return orders.current.read()
 
 
-@job
 def merge_customer_history(
     spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 3
 ) -> DataFrame:

@@ -17,7 +17,6 @@ from tillbook.operators.shaping import stack_labelled
 from tillbook.plans import gold
 from tillbook.plans.integrity import INTEGRITY_DATASET
 from tillbook.plans.warehouse import DATASETS
-from tillbook.session import job
 from tillbook.sources.catalog import Namespace
 
 _FIGURE = "decimal(38,2)"
@@ -106,7 +105,6 @@ def inventory(spark: SparkSession, namespace: Namespace = Namespace()) -> DataFr
     return stack_labelled("dataset", {name: size(name) for name in published})
 
 
-@job
 def validate(
     spark: SparkSession, namespace: Namespace = Namespace(), expected: Expected = Expected()
 ) -> DataFrame:

@@ -9,49 +9,41 @@ from tillbook.operators.shaping import stack_labelled
 from tillbook.plans.integrity import premature_orders
 from tillbook.plans.silver import silver_rows, trusted_rows
 from tillbook.quality import files, records, revenue, timeline, values
-from tillbook.session import job
 from tillbook.sources.raw import read_raw, read_raw_tables, read_uploads
 from tillbook.sources.scratch import output_folder
 
 
-@job
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store trusted and quarantined rows apart, and list the latter with reasons and lineage."""
     return records.quarantine(read_raw_tables(spark, data_dir), output_folder(spark, output))
 
 
-@job
 def conflicting_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys that have several different records, and the columns in which they disagree."""
     return _per_entity(records.conflicts, read_raw_tables(spark, data_dir))
 
 
-@job
 def missing_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, orders and products that other rows point to but that were never delivered."""
     return records.missing_parents(read_raw_tables(spark, data_dir))
 
 
-@job
 def near_miss_parent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing parents that were delivered after all, under an id that only looks the same."""
     return records.near_misses(read_raw_tables(spark, data_dir))
 
 
-@job
 def order_line_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that have lost some of their lines, as gaps in the line numbers show."""
     return records.line_gaps(read_raw(spark, data_dir, ORDER_ITEMS))
 
 
-@job
 def orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order headers for which no line was delivered."""
     orders, lines = (read_raw(spark, data_dir, entity) for entity in (ORDERS, ORDER_ITEMS))
     return records.orders_without_lines(orders, lines)
 
 
-@job
 def orders_before_customer_creation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders dated before their customer's account existed."""
     orders, customers = (silver_rows(e, read_raw(spark, data_dir, e)) for e in (ORDERS, CUSTOMERS))
@@ -59,67 +51,56 @@ def orders_before_customer_creation(spark: SparkSession, data_dir: str) -> DataF
     return pairs.select("order_id", "customer_id", "order_status", "order_timestamp", "created_at")
 
 
-@job
 def integrity_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The integrity checks after each load, to tell late arrivals that heal from lasting faults."""
     return timeline.integrity_by_load_day(read_raw_tables(spark, data_dir))
 
 
-@job
 def nightly_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each night's load brought beside what is usual, to notice a lost or cut-off export."""
     return timeline.load_volumes(read_raw_tables(spark, data_dir))
 
 
-@job
 def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations by the file that brought them, to know which files to withdraw."""
     return _per_entity(files.file_quality, read_raw_tables(spark, data_dir))
 
 
-@job
 def repeated_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each file added and repeated, which explains the gap between Bronze and Silver."""
     return _per_entity(files.repeated_records, read_raw_tables(spark, data_dir))
 
 
-@job
 def overwritten_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files overwritten after ingestion, and whether a full refresh would see other content."""
     return files.overwritten_files(read_uploads(spark, data_dir))
 
 
-@job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, distinct values and longest value of every source column."""
     return _per_entity(values.profile_columns, read_raw_tables(spark, data_dir))
 
 
-@job
 def unreadable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw values that typing silently turns into null."""
     return _per_entity(values.unreadable_values, read_raw_tables(spark, data_dir))
 
 
-@job
 def rescued_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unexpected fields that sources have begun to send, how often and since when."""
     return _per_entity(values.rescued_fields, read_raw_tables(spark, data_dir))
 
 
-@job
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """From all order lines to reported revenue: what joins and status drop, what conflicts add."""
     return revenue.revenue_bridge(read_raw_tables(spark, data_dir).map(silver_rows))
 
 
-@job
 def withheld_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that each bad or missing customer or product keeps out of the trusted fact."""
     return revenue.withheld_revenue(read_raw_tables(spark, data_dir).map(trusted_rows))
 
 
-@job
 def daily_sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late records kept changing each past day's revenue."""
     return revenue.restatements(read_raw_tables(spark, data_dir))

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import wraps
 from typing import TypeVar
 
 import pyarrow
@@ -15,7 +14,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings make the jobs faster. No result depends on any of them.
+# These settings make the jobs faster, and no result depends on them. ``build_session`` applies them.
+# A session of your own gets them only if you ask, with ``fill_in(spark, TUNING)``.
 TUNING = {
     # Hash instead of sorting when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
@@ -44,11 +44,13 @@ _START_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A quiet session that shows times in UTC. Without ``master``, spark-submit decides."""
+    """A quiet, tuned session that shows times in UTC. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("tillbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in(spark, TUNING)
+    return spark
 
 
 def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
@@ -70,17 +72,6 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
-def job(function: Callable[..., Result]) -> Callable[..., Result]:
-    """Mark an entry point that takes the session first. It fills in ``TUNING`` before it runs."""
-
-    @wraps(function)
-    def tuned(spark: SparkSession, *arguments, **options) -> Result:
-        fill_in(spark, TUNING)
-        return function(spark, *arguments, **options)
-
-    return tuned
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows from Python as one partition. Unlike a list, Arrow needs no Python workers."""
     struct = StructType.fromDDL(schema)
