@@ -68,6 +68,14 @@ def test_prices(spark):
     assert_reads(spark, parsing.price, cases | dict.fromkeys([*unreadable, None]))
 
 
+def test_exponents_may_be_of_any_size(spark):
+    zeros = ["1e-10000", "0e10000", "0e50", "-.0E+99999999999999999999", "9e-" + "9" * 400]
+    cases = dict.fromkeys(zeros, Decimal(0))
+    cases |= {f"25{'0' * 20_000}e-20001": Decimal("2.5"), f"0.{'0' * 20_000}7e20002": Decimal(70)}
+    unreadable = ["1e10000", "1e" + "9" * 400, "0.0.0e5", ".e5", "0e", "e-10000"]
+    assert_reads(spark, parsing.percentage, cases | dict.fromkeys(unreadable))
+
+
 @few_jobs
 @given(st.lists(st.text("0123456789.+- ", max_size=7), min_size=100, max_size=100))
 def test_percentages_agree_with_exact_arithmetic(spark, texts):

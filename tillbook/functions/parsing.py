@@ -7,8 +7,11 @@ skip control characters and accept digits of any script. So each cast stands beh
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_PRECISION = 38
 _WHOLE_NUMBER = r"\A\s*[+-]?\d+\s*\z"
-_EXACT_NUMBER = r"\A\s*[+-]?[\d.]+(?:[eE][+-]?0*\d{1,4})?\s*\z"
+_PLAIN_NUMBER = r"\A\s*[+-]?[\d.]+\s*\z"
+# Groups: mantissa, exponent.
+_SCIENTIFIC_NUMBER = r"\A\s*[+-]?(\d++\.?\d*+|\.\d++)[eE]([+-]?\d++)\s*\z"
 _COMPLETE_INSTANT = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 # Groups: date, hours and minutes, seconds with fraction, offset. Only the date is required.
 _ISO_INSTANT = (
@@ -34,17 +37,17 @@ def upper_case(text: Column) -> Column:
 
 def whole_number(text: Column) -> Column:
     """A signed 32-bit integer. ``2.0`` is not one."""
-    return _number(text, _WHOLE_NUMBER, "int")
+    return F.when(_is_spelled(text, _WHOLE_NUMBER), text).try_cast("int")
 
 
 def price(text: Column) -> Column:
     """An exact price in cents, halves rounded away from zero."""
-    return _number(text, _EXACT_NUMBER, "decimal(10,2)")
+    return _exact_number(text, "decimal(10,2)")
 
 
 def percentage(text: Column) -> Column:
     """Exact percentage points with two decimals, halves rounded away from zero."""
-    return _number(text, _EXACT_NUMBER, "decimal(5,2)")
+    return _exact_number(text, "decimal(5,2)")
 
 
 def instant(text: Column) -> Column:
@@ -68,7 +71,20 @@ def instant(text: Column) -> Column:
     )
 
 
-def _number(text: Column, pattern: str, data_type: str) -> Column:
+def _exact_number(text: Column, data_type: str) -> Column:
+    # The cast refuses a large exponent even on zero, and may take very long over a small one. Once
+    # an exponent outweighs all the digits, the value is certain to vanish or to overflow.
+    mantissa = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 1)
+    exponent = F.regexp_extract(text, _SCIENTIFIC_NUMBER, 2).try_cast("double")
+    reach = F.length(text) + _MAX_PRECISION
+    return (
+        F.when(_is_spelled(text, _PLAIN_NUMBER), text)
+        .when(mantissa.rlike(r"\A[0.]+\z") | (exponent < -reach), "0")
+        .when(exponent <= reach, text)
+        .try_cast(data_type)
+    )
+
+
+def _is_spelled(text: Column, pattern: str) -> Column:
     # Most numbers on an order line are one digit long, and the cast cannot misread one byte.
-    well_formed = (F.octet_length(text) == 1) | text.rlike(pattern)
-    return F.when(well_formed, text).try_cast(data_type)
+    return (F.octet_length(text) == 1) | text.rlike(pattern)
