@@ -1,9 +1,11 @@
 """Each model does at least as well as a simple rule on days it never saw, and never peeks."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 from itertools import islice
 from math import isfinite
+from random import Random
 
 import numpy
 import pandas
@@ -150,6 +152,39 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     assert error <= simple_error
 
 
+# Daily revenue by the number of days since the cutoff.
+SERIES = {
+    "step up five weeks ago": lambda day: 650 if day > -35 else 500,
+    "step down last week": lambda day: 300 if day > -7 else 500,
+    "2% growth a week": lambda day: 500 * 1.02 ** (day / 7),
+    "1% growth a week": lambda day: 500 * 1.01 ** (day / 7),
+    "ten days old": lambda day: 500 * (day > -10),
+    "weekends only": lambda day: 500 * (day % 7 < 2),
+}
+
+
+@pytest.mark.parametrize("noise", [0, 0.05])
+@pytest.mark.parametrize("name", SERIES)
+def test_the_forecast_keeps_up_with_shifts_growth_and_new_or_sparse_sales(spark, name, noise):
+    random, cutoff = Random(0), date(2026, 6, 1)
+    sold = {day: round(SERIES[name](day) * random.gauss(1, noise)) for day in range(-330, 29)}
+    rows = [(name, cutoff + timedelta(day), Decimal(sold[day])) for day in sold if sold[day]]
+    lines = literal_rows(spark, rows, "category string, order_date date, net_sales_amount decimal")
+    forecasts = [row[3] for row in rows_of(demand.forecast_revenue(lines))]
+
+    actuals = [sold[day] for day in range(1, 29)]
+    error = sum(abs(a - b) for a, b in zip(actuals, forecasts, strict=True))
+    simple_error = sum(abs(actual - sold[n % 7 - 6]) for n, actual in enumerate(actuals))
+    assert error <= simple_error + (0 if "growth" in name else 0.02 * sum(actuals))
+
+
+def test_the_weekday_pattern_is_learned_from_the_oldest_days_too(spark, medium_dir):
+    lines = trusted_sales_lines(spark, medium_dir)
+    later = lines.where(F.col("order_date") > lines.agg(F.min("order_date")).first()[0])
+    forecasts = ([row[3] for row in rows_of(demand.forecast_revenue(r))] for r in (lines, later))
+    assert next(forecasts) != pytest.approx(next(forecasts))
+
+
 @pytest.mark.parametrize(
     ("model", "highest"),
     [

@@ -1,46 +1,97 @@
 """Demand per category: what it will be, and how it answers to discounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import money
 from tillbook.operators.days import fill_days, with_span
+from tillbook.operators.ordered import first_per_group
 
+# The candidates: how much of each week's surprise goes into the level, and how much into the trend.
+_GAINS = [[1.0, 0.0], [0.5, 0.0], [0.25, 0.0], [0.1, 0.0], [1.0, 0.3], [0.5, 0.1], [0.25, 0.03]]
+_DAMPING = 0.95
+# In the back-test, each week counts this much of the week after it.
+_MEMORY = 0.9
+_MIN_TESTED_WEEKS = 4
+# A last week that misses by this many times the usual error is taken for a break in the series.
+_BREAK = 3
 
-def forecast_revenue(
-    lines: DataFrame, horizon_days: int = 28, history_weeks: int = 12
-) -> DataFrame:
+
+def forecast_revenue(lines: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Forecast each category's daily revenue over the last ``horizon_days``, beside the actuals.
 
-    The forecast is the category's recent level times a weekday pattern. All categories share the
-    pattern, which steadies the small ones. Both are medians, so promotions and outages in the
-    history do not carry over.
+    A category's weeks, all of them since its first sale, give an exponentially weighted level and a
+    damped trend. The weekday pattern is learned from all earlier days and shared by all categories,
+    which steadies the small ones. Each category takes the smoothing that has forecast it best, one
+    week ahead. It repeats its last week instead if that did as well, if it is too young to tell, or
+    if its series has just broken.
     """
     sold = lines.groupBy("category", "order_date").agg(
         money.total("net_sales_amount").alias("actual_amount")
     )
     daily, first, latest = with_span(sold, "order_date")
-    cutoff = F.date_sub(latest, horizon_days)
-    is_past = F.col("order_date") <= cutoff
-    established = daily.join(daily.where(is_past), "category", "left_semi")
-    since = F.greatest(first, F.date_sub(cutoff, 7 * history_weeks - 1))
-    days = fill_days(established, ["category"], "order_date", since, latest)
-    days = days.withColumn("weekday", F.weekday("order_date"))
-
-    amount = F.col("actual_amount").cast("double")
-    pattern = (
-        days.where(is_past)
-        .groupBy("weekday", "order_date")
-        .agg(F.sum("actual_amount").alias("actual_amount"))
-        .groupBy("weekday")
-        .agg(F.median(amount).alias("usual"))
+    # Weeks are counted from the cutoff: week 0 is the first to forecast.
+    ahead = F.datediff("order_date", latest) + horizon_days - 1
+    days = fill_days(daily, ["category"], "order_date", F.date_sub(first, 6), latest)
+    days = days.withColumns({"week": F.floor(ahead / 7), "day": F.pmod(ahead, 7)})
+    past, amount = days.where("week < 0"), F.col("actual_amount").cast("double")
+
+    # This window sees the seven weekdays.
+    share = F.try_divide(F.sum(amount), F.sum(F.sum(amount)).over(Window.partitionBy()))
+    pattern = past.groupBy("day").agg(F.coalesce(share, F.lit(0.0)).alias("share"))
+    in_week = F.sort_array(F.collect_list(F.struct("day", amount.alias("amount"), "share")))
+    weeks = past.join(pattern, "day").groupBy("category", "week").agg(in_week.alias("days"))
+    begun = daily.groupBy("category").agg(F.min(F.floor(ahead / 7)).alias("first_week"))
+    # The calendar bounds the length of a history.
+    histories = (
+        weeks.join(begun, "category")
+        .where("week >= first_week")
+        .groupBy("category")
+        .agg(F.sort_array(F.collect_list(F.struct("week", "days")))["days"].alias("weeks"))
     )
-    patterned = days.join(pattern, "weekday", "left")
-    level = F.median(F.try_divide(amount, "usual")).alias("level")
-    levels = patterned.where(is_past).groupBy("category").agg(level)
-    forecast = F.coalesce(F.col("level") * F.col("usual"), F.lit(0.0)).alias("forecast_amount")
-    future = patterned.where(~is_past).join(levels, "category")
-    return future.select("category", "order_date", "actual_amount", forecast)
+
+    candidates = F.posexplode(F.lit(_GAINS)).alias("place", "gains")
+    fits = histories.select("*", candidates).withColumn("fit", _smoothed(F.col("weeks")))
+    best = first_per_group(fits, ["category"], [F.col("fit.error"), F.col("place")], 1, "choice")
+    future = days.where("week >= 0").join(best.select("category", "fit.*"), "category")
+
+    same_weekday = F.col("last_week")[F.col("day")]
+    trend_weeks = _DAMPING * (1 - F.pow(_DAMPING, F.col("week") + 1)) / (1 - _DAMPING)
+    modelled = (F.col("level") + F.col("trend") * trend_weeks) * same_weekday["share"]
+    proven = (F.col("weeks") >= _MIN_TESTED_WEEKS) & (F.col("error") < F.col("naive_error"))
+    trusted = proven & ~F.col("broken")
+    forecast = F.when(trusted, F.greatest(modelled, F.lit(0.0))).otherwise(same_weekday["amount"])
+    shown = "category", "order_date", "actual_amount"
+    return future.select(*shown, forecast.alias("forecast_amount"))
+
+
+def _smoothed(weeks: Column) -> Column:
+    """Holt's recursion under a row's ``gains``, with its errors and those of repeating a week."""
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    def state(**fields: Column | float | bool) -> Column:
+        return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+    def step(before: Column, days: Column) -> Column:
+        expected = before["level"] + _DAMPING * before["trend"]
+        surprise = total(days["amount"]) - expected
+        miss = total(F.transform(days, lambda day: F.abs(day["amount"] - expected * day["share"])))
+        changes = F.zip_with(days, before["last_week"], lambda a, b: F.abs(a.amount - b.amount))
+        return state(
+            level=expected + F.col("gains")[0] * surprise,
+            trend=_DAMPING * before["trend"] + F.col("gains")[1] * surprise,
+            error=_MEMORY * before["error"] + miss,
+            naive_error=_MEMORY * before["naive_error"] + total(changes),
+            weeks=_MEMORY * before["weeks"] + 1,
+            broken=miss * before["weeks"] > _BREAK * before["error"],
+            last_week=days,
+        )
+
+    untested = {"trend": 0.0, "error": 0.0, "naive_error": 0.0, "weeks": 0.0, "broken": False}
+    start = state(level=total(weeks[0]["amount"]), **untested, last_week=weeks[0])
+    return F.aggregate(F.slice(weeks, 2, F.size(weeks)), start, step)
 
 
 def discount_response(lines: DataFrame) -> DataFrame:
