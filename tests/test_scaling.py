@@ -1,13 +1,14 @@
 """Properties of the executed plans that matter only once the tables are large."""
 
 import re
+from math import comb
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ORDER_ITEMS, SalesTables
-from tillbook.operators import baskets, keys, ordered
+from tillbook.operators import baskets, centrality, keys, ordered
 from tillbook.operators.centrality import item_centrality
 from tillbook.operators.precedence import precedence
 from tillbook.plans import gold, integrity, silver
@@ -117,3 +118,46 @@ def test_sets_are_mined_from_a_basket_of_very_many_frequent_items(spark):
 def test_the_neighbours_in_an_enormous_basket_are_counted_without_being_listed(spark):
     ranked = item_centrality(enormous_baskets(spark, 1), damping=0.85, tolerance=0.001)
     assert ranked.groupBy("neighbours").count().collect() == [(99_999, 100_000)]
+
+
+def test_the_neighbours_in_two_enormous_baskets_are_counted_in_tiles(spark, monkeypatch, capsys):
+    count_neighbours = centrality._with_neighbours
+
+    def shown(*tables: DataFrame) -> DataFrame:
+        count_neighbours(*tables).explain()
+        return count_neighbours(*tables)
+
+    monkeypatch.setattr(centrality, "_with_neighbours", shown)
+    overlapping = spark.range(20_000).selectExpr("posexplode(array(id, id + 5000)) AS (basket, item)")
+    ranked = item_centrality(materialize(overlapping), damping=0.85, tolerance=0.001)
+    assert dict(ranked.groupBy("neighbours").count().collect()) == {19_999: 10_000, 24_999: 15_000}
+    assert re.search(r"hashpartitioning\(basket_no#\w+, tile#", capsys.readouterr().out)
+
+
+@pytest.fixture
+def stored_counts(monkeypatch) -> dict[tuple, int]:
+    """The most rows that the basket operators store in a table, by its columns."""
+    counts = {}
+
+    def store(rows: DataFrame) -> DataFrame:
+        stored, columns = materialize(rows), tuple(rows.columns)
+        counts[columns] = max(stored.count(), counts.get(columns, 0))
+        return stored
+
+    monkeypatch.setattr(baskets, "materialize", store)
+    return counts
+
+
+def test_one_large_basket_does_not_make_unrelated_rare_pairs_hopeful(spark, stored_counts):
+    rare = spark.range(1000, 3000).selectExpr("id div 2 AS basket", "id AS item")
+    large = spark.range(513).selectExpr("0", "id")
+    assert baskets.frequent_pairs(materialize(rare.union(large)), 3).collect() == []
+    assert stored_counts["a", "b", "baskets"] == 0
+
+
+def test_a_bundle_is_mined_once_however_often_it_sells(spark, stored_counts):
+    bundle = "explode(array_append(sequence(-15L, -1L), id)) AS item"
+    members = materialize(spark.range(10_000).selectExpr("id AS basket", bundle))
+    found = baskets.frequent_sets(members, 10).groupBy("baskets").count()
+    assert found.collect() == [(10_000, 2**15 - 15 - 1)]
+    assert stored_counts["basket", "copies", "items"] == comb(15, 7)

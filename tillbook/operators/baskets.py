@@ -8,13 +8,10 @@ never gather a basket into one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import join_on
+from tillbook.operators.keys import join_on, matched
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.shaping import stack
-from tillbook.sources.scratch import materialize, materialize_counting
-
-# More baskets set aside per item would cost more lookups than they save pairs.
-_MOST_SET_ASIDE = 8
+from tillbook.sources.scratch import materialize, materialize_counting, release
 
 
 def item_counts(members: DataFrame) -> DataFrame:
@@ -38,17 +35,16 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = 512) -> Dat
     A basket is large if it has more than ``tile`` items, and no join key has many more partners.
     """
     sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / tile).alias("tiles"))
-    large_baskets, any_large = materialize_counting(sizes.where("tiles > 1"))
-    untiled = members.withColumn("tiles", F.lit(1))
-    if not any_large:
-        return _count_pairs(untiled, min_baskets)
-
-    spared = min(min_baskets - 1, _MOST_SET_ASIDE)
-    small = join_on(untiled, large_baskets, "basket", "left_anti")
-    large = materialize(join_on(members, large_baskets, "basket"))
-    aside = first_per_group(large, ["item"], [F.desc("tiles"), F.col("basket")], spared, "place")
-    paired = stack([small, large.join(aside, ["basket", "item"], "left_anti")])
-    hopeful = materialize(_count_pairs(paired, min_baskets - 2 * spared))
+    large = materialize(join_on(members, sizes.where("tiles > 1"), "basket"))
+    largest_first = [F.desc("tiles"), F.col("basket")]
+    aside = first_per_group(large, ["item"], largest_first, min_baskets - 1, "place")
+    small = join_on(members, large.select("basket").distinct(), "basket", "left_anti")
+    paired = stack(
+        [small.withColumn("tiles", F.lit(1)), large.join(aside, ["basket", "item"], "left_anti")]
+    )
+    spared = aside.groupBy("item").agg(F.count("*").alias("spared"))
+    paired = join_on(paired, spared, "item", "left").fillna({"spared": 0})
+    hopeful = materialize(_count_pairs(paired, min_baskets))
 
     def missed(owner: str, partner: str) -> DataFrame:
         candidates = join_on(hopeful, aside.select(F.col("item").alias(owner), "basket"), owner)
@@ -69,6 +65,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
 
     Sets grow by one item per pass, from their rarest item towards commoner ones. Only an item that
     forms a frequent pair with a set's last is tried, and only in the baskets that hold the set.
+    Baskets that agree in such items are merged first, so a bundle costs the same however it sells.
     """
     counts = materialize(item_counts(members).where(F.col("baskets") >= min_baskets))
     common = materialize(join_on(members, counts, "item", "left_semi"))
@@ -76,35 +73,61 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     counted_pairs = with_item_counts(frequent_pairs(common, min_baskets), counts)
     pairs = materialize(counted_pairs.select(rarer_first, "baskets"))
     steps = pairs.selectExpr("items[0] AS last", "items[1] AS next")
+    kinds = _merge_equal(matched(common, pairs.select(F.explode("items").alias("item")), "item"))
+    release(counts, common)
 
-    levels = [pairs]
-    holders = _holding(pairs, common.select("basket", F.array("item").alias("items")), common)
+    levels, spent = [pairs], []
+    holders = _holding(pairs, kinds.withColumn("items", F.array("item")).drop("item"), kinds)
     while True:
         tried = join_on(levels[-1].withColumn("last", F.element_at("items", -1)), steps, "last")
         candidates = tried.select(F.concat("items", F.array("next")).alias("items"))
-        holders, found = materialize_counting(_holding(candidates, holders, common))
-        if found < min_baskets:
+        holders = materialize(_holding(candidates, holders, kinds))
+        release(*spent)
+        spent = [holders]
+        sets = holders.groupBy("items").agg(F.sum("copies").alias("baskets"))
+        sets, found = materialize_counting(sets.where(F.col("baskets") >= min_baskets))
+        levels.append(sets)
+        if not found:
+            release(holders, kinds)
             return stack(levels).withColumn("items", F.sort_array("items"))
-        sets = holders.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(sets.where(F.col("baskets") >= min_baskets))
+
+
+def _merge_equal(members: DataFrame) -> DataFrame:
+    """The stored members of one basket of each content, with its number of ``copies``.
+
+    Contents are compared by four independent sums of 32-bit hashes, which need no list of items.
+    """
+    hashes = [F.shiftright(F.xxhash64(F.lit(n), "item"), 32) for n in range(4)]
+    contents = members.groupBy("basket").agg(F.array(*map(F.sum, hashes)).alias("content"))
+    measures = F.min("basket").alias("basket"), F.count("*").alias("copies")
+    firsts = contents.groupBy("content").agg(*measures).drop("content")
+    return materialize(join_on(members, firsts, "basket"))
 
 
 def _holding(sets: DataFrame, prefix_holders: DataFrame, members: DataFrame) -> DataFrame:
-    """``(basket, items)`` wherever a basket holds a set, given those that hold all but its last."""
+    """The baskets that hold each set of ``items``, given those that hold all but its last."""
     prefix = F.slice("items", 1, F.size("items") - 1).alias("prefix")
     wanted = sets.select("items", prefix, F.element_at("items", -1).alias("item"))
     possible = join_on(prefix_holders.withColumnRenamed("items", "prefix"), wanted, "prefix")
-    return join_on(possible, members, ["basket", "item"], "left_semi").select("basket", "items")
+    holding = join_on(possible, members, ["basket", "item"], "left_semi")
+    return holding.select("basket", "copies", "items")
 
 
 def _count_pairs(members: DataFrame, min_baskets: int) -> DataFrame:
-    """The pairs in that many baskets. A large basket is cut into tiles that spread over tasks."""
+    """The pairs that could be in that many baskets, counting those their items have ``spared``.
+
+    A large basket is cut into tiles that spread over tasks.
+    """
     tiles = F.col("tiles")
-    left = members.select(
-        "basket", F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), F.col("item").alias("a")
-    )
-    right = members.select(
-        "basket", F.pmod(F.xxhash64("item"), tiles).alias("tile"), F.col("item").alias("b")
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
+    left = members.select("basket", every_tile, "item", "spared")
+    right = members.select("basket", F.pmod(F.xxhash64("item"), tiles), "item", "spared")
+    return (
+        left.toDF("basket", "tile", "a", "spared_a")
+        .join(right.toDF("basket", "tile", "b", "spared_b"), ["basket", "tile"])
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("baskets"), F.expr("max(spared_a + spared_b) AS spared"))
+        .where(F.col("baskets") + F.col("spared") >= min_baskets)
+        .drop("spared")
     )
-    pairs = left.join(right, ["basket", "tile"]).where("a < b").groupBy("a", "b")
-    return pairs.agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)

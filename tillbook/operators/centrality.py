@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.keys import join_on
 from tillbook.session import in_parallel
-from tillbook.sources.scratch import materialize, materialize_measuring
+from tillbook.sources.scratch import materialize, materialize_measuring, release
 
 _WORD_BITS = 64
+_MASKS_PER_TILE = 16
 
 
 def item_centrality(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -34,6 +35,9 @@ def item_centrality(members: DataFrame, damping: float, tolerance: float) -> Dat
             F.max("size").alias("largest_size"),
             F.max_by("basket_no", "size").alias("largest_no"),
         )
+        # The items of a large basket get neighbouring numbers, and so share their bit masks.
+        .repartitionByRange("largest_no", "item")
+        .sortWithinPartitions("largest_no", "item")
         .withColumn("item_no", number),
         items=F.count("*"),
         weight=F.sum("weight"),
@@ -44,6 +48,7 @@ def item_centrality(members: DataFrame, damping: float, tolerance: float) -> Dat
         lambda: materialize(_with_neighbours(links, items)),
     ]
     ranked, counted = in_parallel(members.sparkSession, call, steps)
+    release(links)
     scored = counted.join(ranked.select("item_no", "score"), "item_no")
     return scored.select("item", "neighbours", "weight", "score")
 
@@ -63,6 +68,7 @@ def _pagerank(
     offer = F.col("score") / F.col("weight")
     start = base + damping * F.col("weight") / weight
     ranked = items.select("item_no", "baskets", "weight", start.alias("score"))
+    spent = []
     while True:
         offers = join_on(links, ranked.select("item_no", offer.alias("offer")), "item_no")
         pooled = offers.groupBy("basket_no").agg(F.sum("offer").alias("pool"))
@@ -76,6 +82,8 @@ def _pagerank(
             change=F.max(F.abs(offer - F.col("last_offer"))),
             smallest=F.min(offer),
         )
+        release(*spent)
+        spent = [ranked]
         error = step["change"] * damping / (1 - damping)
         if error <= tolerance * (step["smallest"] - error):
             return ranked
@@ -86,7 +94,8 @@ def _with_neighbours(links: DataFrame, items: DataFrame) -> DataFrame:
 
     An item's largest basket counts by its size alone, so one huge basket costs only its length.
     Its other baskets are united as bit masks of 64 items each, and the bits that the largest basket
-    lacks are counted on top. A second huge basket of the same n items does cost n² / 64 masks.
+    lacks are counted on top. A second huge basket of the same n items does cost n² / 64 masks, so
+    a basket's masks are cut into tiles that spread over tasks.
     """
     word = F.call_function("div", F.col("item_no"), F.lit(_WORD_BITS)).alias("word")
     place = (F.col("item_no") % _WORD_BITS).cast("int")
@@ -95,8 +104,14 @@ def _with_neighbours(links: DataFrame, items: DataFrame) -> DataFrame:
     in_largest = masks.withColumnsRenamed({"basket_no": "largest_no", "mask": "in_largest"})
     beyond_largest = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("in_largest", F.lit(0))))
     placed = join_on(links, items.select("item_no", "largest_no"), "item_no")
+    tilings = masks.groupBy("basket_no").agg(F.ceil(F.count("*") / _MASKS_PER_TILE).alias("tiles"))
+
+    def tiled(rows: DataFrame, tile: str) -> DataFrame:
+        return join_on(rows, tilings, "basket_no").withColumn("tile", F.expr(tile)).drop("tiles")
+
     united = (
-        join_on(placed.where(F.col("basket_no") != F.col("largest_no")), masks, "basket_no")
+        tiled(placed.where("basket_no != largest_no"), "explode(sequence(0, tiles - 1))")
+        .join(tiled(masks, "pmod(xxhash64(word), tiles)").hint("merge"), ["basket_no", "tile"])
         .groupBy("item_no", "largest_no", "word")
         .agg(F.bit_or("mask").alias("mask"))
     )
