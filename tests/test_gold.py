@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
-from tests.made_up import Shop, customer, line, one_sale, order, product
+from tests.made_up import Shop, awkward_shop, customer, line, one_sale, order, product
 from tillbook.plans import gold, validation
 from tillbook.plans.silver import silver_rows
+from tillbook.sources.scratch import materialize
 
 
 def fact(spark, shop: Shop) -> DataFrame:
@@ -82,3 +83,28 @@ def test_the_audit_catches_amounts_that_were_rounded_to_even(spark):
     to_even = F.expr("bround(quantity * unit_price * (100 - discount_pct) / 100, 2)")
     audits = map(validation.audit_amounts, [lines, lines.withColumn("net_sales_amount", to_even)])
     assert [audit.first().wrong_lines for audit in audits] == [0, 2]
+
+
+def test_summaries_by_version_counts_equal_those_of_the_fact_to_the_cent(spark):
+    silver = awkward_shop().raw(spark).map(silver_rows)
+    lines, orders = materialize(gold.sales_lines(silver)), gold.sales_by_order(silver)
+    pairs = [(gold.summarise(name, silver), of(lines)) for name, of in gold.SUMMARIES.items()]
+    pairs.append((validation.audit_sales(silver), validation.audit_amounts(lines)))
+    pairs.append([validation.control_totals(s, validation.Expected()) for s in (orders, lines)])
+    for counted, spelled_out in pairs:
+        assert (counted.dtypes, rows_of(counted)) == (spelled_out.dtypes, rows_of(spelled_out))
+
+
+def test_an_id_with_very_many_versions_and_lines_is_summarised_without_their_product(spark):
+    many = 20_000
+    versions = [order("", order_timestamp=f"2026-01-01 12:00:00.{n:06d}") for n in range(many)]
+    shop = Shop([customer()], [product()], versions, [line("", n) for n in range(many)])
+    silver = shop.raw(spark).map(silver_rows)
+    for name in gold.SUMMARIES:
+        summary = gold.summarise(name, silver).select("order_count", "net_sales_amount")
+        assert summary.collect() == [(1, 10 * many * many)]
+    assert validation.audit_sales(silver).first().line_count == many * many
+
+
+def test_the_stored_fact_declares_the_types_that_it_is_given(spark, folder):
+    assert gold.fact_table(folder).read().dtypes == fact(spark, one_sale()).dtypes

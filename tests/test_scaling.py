@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ORDER_ITEMS, SalesTables
-from tillbook.operators import baskets, centrality, keys, ordered
+from tillbook.operators import baskets, centrality, ordered
 from tillbook.operators.centrality import item_centrality
+from tillbook.operators.history import unseen
 from tillbook.operators.precedence import precedence
 from tillbook.plans import gold, integrity, silver
 from tillbook.sources.raw import read_raw_tables
@@ -78,7 +79,7 @@ def test_the_core_jobs_stay_in_the_jvm_and_force_no_broadcast(spark, small_dir,
 def test_a_small_load_does_not_shuffle_the_history(spark, configure, capsys):
     history, arrivals = (materialize(spark.range(*ends)) for ends in [(300_000,), (-2, 2)])
     configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
-    plan = executed_plan(keys.unseen(arrivals, history), capsys)
+    plan = executed_plan(unseen(arrivals, history), capsys)
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.entities import CUSTOMERS, LINEAGE
-from tillbook.operators.keys import matched, per_key
+from tillbook.operators.history import lookup
+from tillbook.operators.keys import per_key
 from tillbook.operators.shaping import where_parsed
 from tillbook.sources.folders import Folder
 from tillbook.sources.tables import DELETED, AppendTable, KeyedTable
@@ -32,8 +33,8 @@ class CustomerHistory:
         if covered := self.periods.last_note():
             touched = self.sightings.read_after(covered["sightings"])
             changes = _differences(
-                matched(self.periods.read(), touched, "customer_id"),
-                validity_periods(matched(self.sightings.read(), touched, "customer_id")),
+                self.periods.lookup("customer_id", touched),
+                validity_periods(lookup(self.sightings.read(), "customer_id", touched)),
             )
         else:
             changes = validity_periods(self.sightings.read())

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from tillbook.entities import SalesTables
-from tillbook.operators.keys import matched
+from tillbook.operators.history import lookup
 from tillbook.operators.shaping import stack
 from tillbook.plans import gold
 from tillbook.plans.silver import SilverTables
 from tillbook.sources.folders import Folder
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import KeyedTable
 
 
@@ -27,14 +28,23 @@ class CustomerSales:
         self.silver.absorb(dict(load.items()))
         tables = self.silver.read()
         if covered := self.summary.last_note():
-            affected = affected_customers(tables, self.silver.read_after(covered))
-            tables = tables._replace(customers=matched(tables.customers, affected, "customer_id"))
+            tables = _rows_of(tables, affected_customers(tables, self.silver.read_after(covered)))
         # Silver only grows, so a summary row may change but never disappears.
-        self.summary.upsert(gold.customer_sales(gold.sales_lines(tables)), note=self.silver.state())
+        changes = gold.summarise("gold_customer_sales", tables)
+        self.summary.upsert(changes, note=self.silver.state())
 
 
 def affected_customers(silver: SalesTables, added: SalesTables) -> DataFrame:
-    """The ids, with repeats, of the customers whose sales may involve an added Silver row."""
-    lines = stack([added.order_items, matched(silver.order_items, added.products, "product_id")])
-    orders = stack([added.orders, matched(silver.orders, lines, "order_id")])
-    return stack(rows.select("customer_id") for rows in (added.customers, orders))
+    """The stored ids of the customers whose sales may involve an added Silver row."""
+    restocked = lookup(silver.order_items, "product_id", added.products).select("order_id")
+    orders = lookup(silver.orders, "order_id", added.order_items, materialize(restocked))
+    ids = stack(rows.select("customer_id") for rows in (added.customers, added.orders, orders))
+    return materialize(ids.distinct())
+
+
+def _rows_of(silver: SalesTables, ids: DataFrame) -> SalesTables:
+    """These customers with their orders, lines and products, so that no others are joined."""
+    orders = materialize(lookup(silver.orders, "customer_id", ids))
+    lines = materialize(lookup(silver.order_items, "order_id", orders))
+    products = lookup(silver.products, "product_id", lines)
+    return SalesTables(lookup(silver.customers, "customer_id", ids), products, orders, lines)

@@ -45,7 +45,8 @@ class LatestOrders:
         valid = where_parsed(records, ~ORDERS.breaks_a_rule)
         winners = per_key(valid, ORDERS.key, F.max(F.struct(*_PRECEDENCE)).alias("record"))
         if self.current.commits():
-            known = self.current.read().select("order_id", F.struct(*_PRECEDENCE).alias("stored"))
+            known = self.current.lookup("order_id", records)
+            known = known.select("order_id", F.struct(*_PRECEDENCE).alias("stored"))
             supersedes = F.isnull("stored") | (F.col("record") > F.col("stored"))
             winners = winners.join(known, "order_id", "left").where(supersedes)
         changes = winners.select("order_id", "record.*")

@@ -45,18 +45,6 @@ def unmatched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return join_on(rows, others.select(column).distinct(), column, "left_anti")
 
 
-def unseen(arrivals: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct arrivals that the distinct rows of ``history`` lack. Null equals null.
-
-    History is first narrowed by the arrivals' hashes. As long as those are few enough for Spark to
-    broadcast, it is scanned but never shuffled. The rows that remain are compared in full.
-    """
-    distinct, record_hash = arrivals.distinct(), F.xxhash64(*arrivals.columns)
-    hashes = distinct.select(record_hash.alias("_hash"))
-    alike = history.join(hashes, record_hash == F.col("_hash"), "left_semi")
-    return join_on(distinct, alike, arrivals.columns, "left_anti", nulls_match=True)
-
-
 def shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys on more than one row, with their ``version_count``. Null equals null."""
     return rows.groupBy(*key).agg(F.count("*").alias("version_count")).where("version_count > 1")

@@ -4,20 +4,23 @@ Revenue counts completed orders only, at the price on the line and in the curren
 Each line is rounded to cents before anything is summed, so all four tables agree to the cent.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillbook.entities import COMPLETED, ORDER_ITEMS, SalesTables
+from tillbook.entities import COMPLETED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SalesTables
 from tillbook.functions import money
 from tillbook.functions.dates import utc_date
+from tillbook.operators.history import divide, lookup
 from tillbook.operators.keys import join_on
 from tillbook.operators.shaping import stack
 from tillbook.plans.silver import SilverTables, State, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
-from tillbook.sources.tables import SnapshotTable
+from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import DatedTable, SnapshotTable
 
 FACT_DATASET = "gold_sales_lines"
 
@@ -35,6 +38,14 @@ FACT_COLUMNS = (
     *_PRICING,
     "net_sales_amount",
 )
+_FACT_TYPES = {
+    "line_number": "int",
+    "order_date": "date",
+    "quantity": "int",
+    "unit_price": "decimal(10,2)",
+    "discount_pct": "decimal(5,2)",
+    "net_sales_amount": money.LINE_AMOUNT,
+}
 DAILY_KEY = ("order_date", "sales_channel", "currency")
 PRODUCT_KEY = (*_PRODUCT, "currency")
 CUSTOMER_KEY = (*_CUSTOMER, "currency")
@@ -47,6 +58,14 @@ _COMBINED_BY = {
     "last_order_date": F.max,
     "net_sales_amount": money.total,
 }
+# The measures that grow when a line is there several times.
+_MULTIPLIED = ("units_sold", "net_sales_amount")
+
+
+def fact_table(parent: Folder) -> DatedTable:
+    """The fact, stored so that sales can be added to it."""
+    schema = ", ".join(f"{name} {_FACT_TYPES.get(name, 'string')}" for name in FACT_COLUMNS)
+    return DatedTable(parent / FACT_DATASET, StructType.fromDDL(schema), F.col("order_date"))
 
 
 def completed_orders(orders: DataFrame) -> DataFrame:
@@ -81,23 +100,90 @@ def sales_lines(tables: SalesTables) -> DataFrame:
     return joined_lines(tables).select(*FACT_COLUMNS)
 
 
-def sales_since(silver: SilverTables, state: State) -> DataFrame:
-    """The rows that the fact has gained since a state, from late and conflicting parents too.
+def sales_by_order(tables: SalesTables, **amounts: Column) -> DataFrame:
+    """Each completed order row that sells anything, with sums of amounts over its fact rows.
+
+    The amounts are expressions over a line, by default its ``quantity`` and ``net_sales_amount``.
+    The copies that conflicting parents cause are counted by multiplication and never produced.
+    """
+    amounts = amounts or _sold()
+    lines = join_on(tables.order_items, _versions(tables.products, "product_id"), "product_id")
+    sums = lines.groupBy("order_id").agg(*(F.sum(v).alias(n) for n, v in _copied(amounts).items()))
+    sold = join_on(_with_customer_copies(tables), sums, "order_id")
+    return sold.withColumns(_copied({name: F.col(name) for name in amounts}))
+
+
+def summarise(name: str, tables: SalesTables) -> DataFrame:
+    """One of the ``SUMMARIES`` of the fact, at a cost that conflicts do not multiply."""
+
+    def described(sums: DataFrame, parents: DataFrame, columns: Sequence[str]) -> DataFrame:
+        rows = join_on(_versions(parents, *columns), sums, columns[0])
+        copies = F.col("copies")
+        totals = {n: (F.col(n) * copies).cast(kind) for n, kind in sums.dtypes if n in _MULTIPLIED}
+        return rows.withColumns(totals).drop("copies")
+
+    if SUMMARIES[name] is daily_sales:
+        return daily_sales(sales_by_order(tables))
+    if SUMMARIES[name] is customer_sales:
+        sums = customer_sales(sales_by_order(tables), ["customer_id", "currency"])
+        return described(sums, tables.customers, _CUSTOMER)
+    headers = _with_customer_copies(tables).groupBy("order_id", "currency")
+    lines = join_on(tables.order_items, headers.agg(F.sum("copies").alias("copies")), "order_id")
+    sums = product_sales(lines.withColumns(_copied(_sold())), ["product_id", "currency"])
+    return described(sums, tables.products, _PRODUCT)
+
+
+def _sold() -> dict[str, Column]:
+    return {"quantity": F.col("quantity"), "net_sales_amount": line_amount()}
+
+
+def _versions(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
+def _copied(amounts: Mapping[str, Column]) -> dict[str, Column]:
+    return {name: amount * F.col("copies") for name, amount in amounts.items()}
+
+
+def _with_customer_copies(tables: SalesTables) -> DataFrame:
+    customers = _versions(tables.customers, "customer_id")
+    return join_on(completed_orders(tables.orders), customers, "customer_id")
+
+
+def sales_since(
+    silver: SilverTables, state: State, sales: Callable[[SalesTables], DataFrame] = sales_lines
+) -> DataFrame:
+    """The ``sales`` gained since a state, from late and conflicting parents too.
 
     Each is found once: under the first of its line, order, customer and product that is new.
     """
-    now = silver.read()
     if not state:
-        return sales_lines(now)
-    before, added = silver.read_through(state), silver.read_after(state)
-    cases = [now._replace(order_items=added.order_items)]
-    if not added.orders.isEmpty():
-        cases.append(now._replace(order_items=before.order_items, orders=added.orders))
-    if not added.customers.isEmpty():
-        cases.append(before._replace(customers=added.customers, products=now.products))
-    if not added.products.isEmpty():
-        cases.append(before._replace(products=added.products))
-    return stack(map(sales_lines, cases))
+        return sales(silver.read())
+    added = silver.read_after(state)
+    grown = {entity for entity, rows in added.items() if not rows.isEmpty()}
+    # Told that a table is empty, the planner drops the searches of history that start from it.
+    added = added.map(lambda entity, rows: rows.where(F.lit(entity in grown)))
+    before = _partners(silver.read_through(state), added)
+    now = SalesTables(*map(stack, zip(before, added)))
+    cases = {
+        ORDER_ITEMS: now._replace(order_items=added.order_items),
+        ORDERS: now._replace(order_items=before.order_items, orders=added.orders),
+        CUSTOMERS: before._replace(customers=added.customers, products=now.products),
+        PRODUCTS: before._replace(products=added.products),
+    }
+    return stack(sales(case) for new, case in cases.items() if new in grown or new is ORDER_ITEMS)
+
+
+def _partners(old: SalesTables, added: SalesTables) -> SalesTables:
+    """The old rows that can be part of one sale with an added row. Only these are joined."""
+    reopened = lookup(old.orders, "customer_id", added.customers)
+    restocked = lookup(old.order_items, "product_id", added.products)
+    awaited = materialize(stack(r.select("order_id") for r in (added.orders, reopened, restocked)))
+    lines = materialize(lookup(old.order_items, "order_id", awaited))
+    orders = materialize(lookup(old.orders, "order_id", added.order_items, lines))
+    customers = lookup(old.customers, "customer_id", added.orders, orders)
+    products = lookup(old.products, "product_id", added.order_items, lines)
+    return SalesTables(customers, products, orders, lines)
 
 
 def trusted_sales_lines(raw: SalesTables, *extra_columns: str) -> DataFrame:
@@ -115,14 +201,14 @@ def daily_sales(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*DAILY_KEY).agg(order_count(), units_sold(), revenue())
 
 
-def product_sales(lines: DataFrame) -> DataFrame:
+def product_sales(lines: DataFrame, key: Sequence[str] = PRODUCT_KEY) -> DataFrame:
     """Orders, units and revenue per product. Order counts do not add up across products."""
-    return lines.groupBy(*PRODUCT_KEY).agg(order_count(), units_sold(), revenue())
+    return lines.groupBy(*key).agg(order_count(), units_sold(), revenue())
 
 
-def customer_sales(lines: DataFrame) -> DataFrame:
+def customer_sales(lines: DataFrame, key: Sequence[str] = CUSTOMER_KEY) -> DataFrame:
     """Orders, first and last order date, and revenue per customer."""
-    return lines.groupBy(*CUSTOMER_KEY).agg(
+    return lines.groupBy(*key).agg(
         order_count(),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -150,7 +236,8 @@ def extend_summary(name: str, stored: DataFrame, added: DataFrame, earlier: Data
         "order_id", F.when(F.isnull("is_counted"), F.col("order_id"))
     )
     measures = [_COMBINED_BY[column](column).alias(column) for column in stored.drop(*key).columns]
-    return stack([stored, SUMMARIES[name](fresh)]).groupBy(*key).agg(*measures)
+    touched, untouched = divide(stored, key[0], added)
+    return stack([untouched, stack([touched, SUMMARIES[name](fresh)]).groupBy(*key).agg(*measures)])
 
 
 def store_gold(silver: SalesTables, output: Folder) -> dict[str, DataFrame]:

@@ -19,7 +19,7 @@ from tillbook.entities import (
     Entity,
     SalesTables,
 )
-from tillbook.operators.keys import matched
+from tillbook.operators.history import lookup
 from tillbook.operators.precedence import Precedence, precedence
 from tillbook.operators.rules import Rule, Verdict, one_of
 from tillbook.operators.shaping import stack
@@ -111,8 +111,7 @@ def rows_around(silver: SalesTables, added: SalesTables) -> SalesTables:
     def fetch(wanted: tuple[Entity, list[DataFrame]]) -> DataFrame:
         """Store an entity's rows whose id is mentioned in any of some tables."""
         entity, tables = wanted
-        ids = stack(table.select(entity.key[0]) for table in tables)
-        return materialize(matched(silver.of(entity), ids, entity.key[0]))
+        return materialize(lookup(silver.of(entity), entity.key[0], *tables))
 
     spark, touched = silver.orders.sparkSession, [added.orders, added.order_items]
     orders, lines = in_parallel(spark, fetch, [(ORDERS, touched), (ORDER_ITEMS, touched)])

@@ -73,22 +73,22 @@ def silver_integrity_checks(
 
 def gold_sales_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the sales fact: completed order lines with customer, product and net amount."""
-    return _store(_fact(spark, data_dir), output, gold.FACT_DATASET)
+    return _store(gold.sales_lines(_silver(spark, data_dir)), output, gold.FACT_DATASET)
 
 
 def gold_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store completed sales per day, channel and currency."""
-    return _store(gold.daily_sales(_fact(spark, data_dir)), output, "gold_daily_sales")
+    return _store_summary(spark, data_dir, output, "gold_daily_sales")
 
 
 def gold_product_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store completed sales per product and currency."""
-    return _store(gold.product_sales(_fact(spark, data_dir)), output, "gold_product_sales")
+    return _store_summary(spark, data_dir, output, "gold_product_sales")
 
 
 def gold_customer_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store completed sales per customer and currency."""
-    return _store(gold.customer_sales(_fact(spark, data_dir)), output, "gold_customer_sales")
+    return _store_summary(spark, data_dir, output, "gold_customer_sales")
 
 
 def trusted_sales_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def control_totals(
     spark: SparkSession, data_dir: str, expected: Expected = Expected()
 ) -> DataFrame:
     """Completed orders and net sales beside the figures that finance expects."""
-    return validation.control_totals(_fact(spark, data_dir), expected)
+    return validation.control_totals(gold.sales_by_order(_silver(spark, data_dir)), expected)
 
 
 def revenue_reconciliation(
@@ -122,15 +122,15 @@ def revenue_reconciliation(
 
 def line_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount of the sales fact tested against its factors, and the net effect of rounding."""
-    return validation.audit_amounts(_fact(spark, data_dir))
+    return validation.audit_sales(_silver(spark, data_dir))
 
 
 def _silver(spark: SparkSession, data_dir: str) -> SalesTables:
     return read_raw_tables(spark, data_dir).map(silver.silver_rows)
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold.sales_lines(_silver(spark, data_dir))
+def _store_summary(spark: SparkSession, data_dir: str, output: str | None, name: str) -> DataFrame:
+    return _store(gold.summarise(name, _silver(spark, data_dir)), output, name)
 
 
 def _store(rows: DataFrame, output: str | None, name: str) -> DataFrame:

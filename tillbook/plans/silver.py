@@ -9,13 +9,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.entities import ENTITIES, RESCUED, Entity, SalesTables
+from tillbook.entities import ENTITIES, ORDERS, RESCUED, Entity, SalesTables
+from tillbook.functions.dates import utc_date
 from tillbook.operators.keys import per_key, sole_versions
 from tillbook.operators.rules import Verdict, count_violations
 from tillbook.operators.shaping import stack_labelled, where_parsed
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
-from tillbook.sources.tables import NO_COMMIT, AppendTable, SnapshotTable
+from tillbook.sources.tables import NO_COMMIT, AppendTable, DatedTable, SnapshotTable
 
 State = Mapping[str, int]
 
@@ -30,6 +31,7 @@ class SilverTables:
     def __init__(self, folder: Folder):
         self._spark = folder.spark
         self._tables = {entity: AppendTable(folder / entity.silver_name) for entity in ENTITIES}
+        self._tables[ORDERS] = order_table(folder / ORDERS.silver_name)
 
     def __getitem__(self, entity: Entity) -> AppendTable:
         return self._tables[entity]
@@ -53,6 +55,12 @@ class SilverTables:
         return SalesTables.build(lambda e: self[e].read_after(state.get(e.name, NO_COMMIT)))
 
 
+def order_table(folder: Folder) -> DatedTable:
+    """A table of cleaned orders. A repeat has the same timestamp, so only its month is searched."""
+    schema = ORDERS.clean(folder.spark.read.schema(ORDERS.bronze_schema).parquet()).schema
+    return DatedTable(folder, schema, utc_date("order_timestamp"))
+
+
 def silver_rows(entity: Entity, raw: DataFrame) -> DataFrame:
     """One row per distinct cleaned record, whether or not it keeps the rules."""
     return entity.clean(raw).distinct()

@@ -19,6 +19,7 @@ from tillbook.plans.integrity import INTEGRITY_DATASET
 from tillbook.plans.warehouse import DATASETS
 from tillbook.sources.catalog import Namespace
 
+_HALF_CENT = Decimal("0.005")
 _FIGURE = "decimal(38,2)"
 VALIDATION_SCHEMA = (
     f"section string, item string, actual {_FIGURE}, expected {_FIGURE}, matches boolean"
@@ -80,16 +81,33 @@ def audit_amounts(lines: DataFrame) -> DataFrame:
     Totals that agree may still all be wrong. So each amount is tested without rounding anything: it
     must lie within half a cent of the exact product, and further from zero on a tie.
     """
-    amount, half_cent = F.col("net_sales_amount"), Decimal("0.005")
+    return _audit_totals(lines.withColumns(_audited(F.col("net_sales_amount"))))
+
+
+def audit_sales(silver: SalesTables) -> DataFrame:
+    """The same as :func:`audit_amounts` of the fact, without producing its copies."""
+    return _audit_totals(gold.sales_by_order(silver, **_audited(gold.line_amount())))
+
+
+def _audited(amount: Column) -> dict[str, Column]:
+    """What a line with that amount adds to each figure of the audit."""
     exact = money.unrounded_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
     outward = F.when(exact < 0, exact - amount).otherwise(amount - exact)
-    is_right = (outward > -half_cent) & (outward <= half_cent)
-    return lines.groupBy(month_of("order_date").alias("order_month"), "currency").agg(
-        F.count("*").alias("line_count"),
-        F.count_if(amount.isNull()).alias("unpriced_lines"),
-        F.count_if(amount.isNotNull() & ~is_right.eqNullSafe(True)).alias("wrong_lines"),
+    is_right = (outward > -_HALF_CENT) & (outward <= _HALF_CENT)
+    return {
+        "line_count": F.lit(1),
+        "unpriced_lines": amount.isNull().cast("int"),
+        "wrong_lines": (amount.isNotNull() & ~is_right.eqNullSafe(True)).cast("int"),
+        "net_sales_amount": amount,
+        "rounding_gain": amount - exact,
+    }
+
+
+def _audit_totals(audited: DataFrame) -> DataFrame:
+    return audited.groupBy(month_of("order_date").alias("order_month"), "currency").agg(
+        *(F.sum(name).alias(name) for name in ("line_count", "unpriced_lines", "wrong_lines")),
         gold.revenue(),
-        F.sum(amount - exact).alias("rounding_gain"),
+        F.sum("rounding_gain").alias("rounding_gain"),
     )
 
 

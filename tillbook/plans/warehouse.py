@@ -3,13 +3,13 @@
 from pyspark.sql import SparkSession
 
 from tillbook.entities import ENTITIES
-from tillbook.plans.gold import FACT_DATASET, SUMMARIES
+from tillbook.plans.gold import FACT_DATASET, SUMMARIES, fact_table
 from tillbook.plans.integrity import INTEGRITY_DATASET
 from tillbook.plans.silver import SilverTables
 from tillbook.sources.catalog import Namespace, layer_of
 from tillbook.sources.folders import Folder
 from tillbook.sources.generations import generations, start_generation
-from tillbook.sources.tables import AppendTable, SnapshotTable
+from tillbook.sources.tables import SnapshotTable
 from tillbook.streaming.bronze import BronzeTable
 
 # Every dataset, in the order in which it is built, with its comment in the catalog.
@@ -33,7 +33,7 @@ class Warehouse:
         self.bronze = {entity: BronzeTable(folder, entity) for entity in ENTITIES}
         self.silver = SilverTables(folder)
         self.integrity = SnapshotTable(folder / INTEGRITY_DATASET)
-        self.fact = AppendTable(folder / FACT_DATASET)
+        self.fact = fact_table(folder)
         self.summaries = {name: SnapshotTable(folder / name) for name in SUMMARIES}
         self.tables = {
             **{entity.bronze_name: self.bronze[entity] for entity in ENTITIES},

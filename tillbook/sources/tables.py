@@ -6,19 +6,21 @@ commit is never edited or removed. This needs storage that renames a folder in o
 streaming checkpoints do, and one writer per table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
-from tillbook.operators.keys import join_on, unseen
+from tillbook.operators.history import lookup, unseen
+from tillbook.operators.keys import join_on
 from tillbook.operators.rules import Rule, Verdict
 from tillbook.operators.shaping import stack
 from tillbook.sources.folders import Draft, Folder
 
 NO_COMMIT = -1
 DELETED = "_deleted"
+_MONTH = "stored_month"
 
 
 class Table:
@@ -73,16 +75,12 @@ class Table:
         return verdict
 
     def read_commits(self, *numbers: int) -> DataFrame:
-        spark = self.folder.spark
-        if self.schema is None:
-            self.schema = spark.read.parquet(self._commit_folder(self.last_commit()).path).schema
-        paths = [self._commit_folder(number).path for number in numbers]
-        return spark.read.schema(self.schema).parquet(*paths)
+        return self._scan(numbers)
 
     def stage(self, rows: DataFrame) -> Draft:
         """Write rows where no reader of the table looks."""
         draft = (self.folder / "_drafts").draft("rows")
-        rows.write.parquet(draft.path)
+        self._write(rows, draft.path)
         self.schema = rows.schema
         return draft
 
@@ -92,6 +90,18 @@ class Table:
             draft.write_note(note)
         draft.rename_to(self._commit_folder(number))
 
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def _scan(self, numbers: Iterable[int], *partitions: StructField) -> DataFrame:
+        spark = self.folder.spark
+        if self.schema is None:
+            self.schema = spark.read.parquet(self._commit_folder(self.last_commit()).path).schema
+        reader = spark.read.schema(StructType([*self.schema, *partitions]))
+        # Each commit is the root of its own partition folders.
+        reader = reader.option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*(self._commit_folder(number).path for number in numbers))
+
     def _commit_folder(self, number: int) -> Folder:
         return self.folder / f"{number:08d}"
 
@@ -125,15 +135,55 @@ class AppendTable(Table):
         """The rows added since that commit."""
         return self.read_commits(*(number for number in self.commits() if number > last))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """A part of the table with every row that could equal one of these.
+
+        It is the commits that share a value of the first column, an id, with them. Of all other
+        commits, only that column is read.
+        """
+        id_column = rows.columns[0]
+        commit = F.regexp_extract("_metadata.file_path", r"/(\d+)/[^/]+$", 1).cast("int")
+        ids = self.read().select(id_column, commit.alias("_commit"))
+        found = lookup(ids, id_column, rows).select("_commit").distinct().collect()
+        return self.read_commits(*sorted(number for (number,) in found))
+
     def lacking(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that the table does not hold yet."""
-        return unseen(rows, self.read()) if self.commits() else rows.distinct()
+        return unseen(rows, self.read_near(rows)) if self.commits() else rows.distinct()
 
     def add_unseen(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Commit the distinct rows that the table does not hold yet, and return them."""
         return self.commit(self.lacking(rows), number)
 
 
+class DatedTable(AppendTable):
+    """An append table partitioned by the month of a ``date`` that follows from each row.
+
+    A load then reads only the months that it touches. The ``schema`` is needed because a commit
+    without rows has no files.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType, date: Column):
+        super().__init__(folder, schema)
+        self._month = F.year(date) * 100 + F.month(date)
+
+    def read_commits(self, *numbers: int) -> DataFrame:
+        return self._with_months(numbers).drop(_MONTH)
+
+    def read_near(self, rows: DataFrame, through: int | None = None) -> DataFrame:
+        """The months in which these rows lie, as they are now or stood after a commit."""
+        months = [month for (month,) in rows.select(self._month).distinct().collect()]
+        wanted = F.col(_MONTH).isin(months) | F.isnull(_MONTH) & F.lit(None in months)
+        numbers = (number for number in self.commits() if through is None or number <= through)
+        return self._with_months(numbers).where(wanted).drop(_MONTH)
+
+    def _with_months(self, numbers: Iterable[int]) -> DataFrame:
+        return self._scan(numbers, StructField(_MONTH, IntegerType()))
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        rows.withColumn(_MONTH, self._month).write.partitionBy(_MONTH).parquet(path)
+
+
 class KeyedTable(Table):
     """One row per key, null equal to null. Each commit inserts, updates or deletes some keys.
 
@@ -156,6 +206,12 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         return self._overlay(self._layers()).drop(DELETED)
 
+    def lookup(self, key: str, load: DataFrame) -> DataFrame:
+        """The rows that agree with a row of the load in one column of the table's key."""
+        numbered = (rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(self._layers()))
+        found = self._newest(lookup(stack(numbered), key, load))
+        return found.where(~F.col(DELETED)).drop(DELETED)
+
     def upsert(
         self, changes: DataFrame, number: int | None = None, note: dict | None = None
     ) -> None:
@@ -176,9 +232,12 @@ class KeyedTable(Table):
         rows, *changes = layers
         if changes:
             newer = stack(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(changes))
-            # A key has one row per layer at most, so no window is longer than ``compact_every``.
-            same_key = Window.partitionBy(F.xxhash64(*self.key), *self.key)
-            aged = newer.withColumn("_age", F.max("_layer").over(same_key) - F.col("_layer"))
             untouched = join_on(rows, newer, self.key, "left_anti", nulls_match=True)
-            rows = untouched.unionByName(aged.where("_age = 0").drop("_layer", "_age"))
+            rows = untouched.unionByName(self._newest(newer))
         return rows.where(~F.col(DELETED))
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        # A key has one row per layer at most, so no window is longer than ``compact_every``.
+        same_key = Window.partitionBy(F.xxhash64(*self.key), *self.key)
+        aged = layers.withColumn("_age", F.max("_layer").over(same_key) - F.col("_layer"))
+        return aged.where("_age = 0").drop("_layer", "_age")

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import CANCELLED, ORDER_ITEMS, ORDERS, Entity
 from tillbook.functions.dates import seconds_between, utc_date
-from tillbook.operators.keys import join_on, matched, rows_sharing_a_key, shared_keys
+from tillbook.operators.history import lookup
+from tillbook.operators.keys import join_on, rows_sharing_a_key, shared_keys
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.rules import violation_counts
 from tillbook.operators.shaping import where_parsed
+from tillbook.plans.silver import order_table
 from tillbook.sources.folders import Folder
+from tillbook.sources.scratch import materialize, release
 from tillbook.sources.tables import DELETED, AppendTable, KeyedTable
 from tillbook.streaming.runner import run_available
 
@@ -53,9 +56,10 @@ def monitor_conflicts(entity: Entity, raw_stream: DataFrame, output: Folder) ->
     alerts = KeyedTable(folder, key, _conflicts(log.read(), key).schema)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        touched = log.commit(_versions(batch), number).select(*key).distinct()
-        history = join_on(log.read(), touched, key, "left_semi", nulls_match=True)
+        touched = log.commit(_versions(batch), number)
+        history = materialize(lookup(log.read(), key, touched))
         alerts.upsert(_conflicts(rows_sharing_a_key(history, key), key), number)
+        release(history)
 
     run_available(sightings, alerts, upsert)
     return alerts
@@ -81,9 +85,9 @@ def monitor_completeness(
 
     def revise(batch: DataFrame, number: int) -> None:
         touched = log.commit(_first_arrivals(batch), number)
-        listed = exceptions.read().select("order_id", F.lit(True).alias("is_listed"))
+        listed = exceptions.lookup("order_id", touched).selectExpr("order_id", "true AS is_listed")
         changes = (
-            _problems(matched(log.read(), touched, "order_id"), patience_hours)
+            _problems(lookup(log.read(), "order_id", touched), patience_hours)
             .withColumn(DELETED, F.isnull("problem"))
             .join(listed, "order_id", "left")
             .where(~F.col(DELETED) | F.col("is_listed"))
@@ -112,7 +116,7 @@ def monitor_order_rates(
         )
 
     rates = KeyedTable(output / "order_rates", key, count(valid).schema)
-    seen = AppendTable(rates.folder / "_orders")
+    seen = order_table(rates.folder / "_orders")
 
     def add(batch: DataFrame, number: int) -> None:
         rates.upsert(_plus_stored(count(seen.add_unseen(batch, number)), rates), number)
