@@ -135,3 +135,18 @@ def test_header_drift_is_reported_before_ingestion(land, folder):
         ("products/good.csv", "", "", False, True),
         ("products/swapped.csv", "", "", True, False),
     ]
+
+
+def test_the_header_report_reads_only_heads_and_lists_hidden_and_empty_files(land, folder):
+    land("products/_draft.csv", HEADER)
+    land("products/deep/.partial.csv", "product_id")
+    land("products/empty.csv")
+    # Deliberately cut off, so that reading all of it would fail.
+    packed = gzip.compress(f"{HEADER}\n".encode() + os.urandom(1 << 20))[:-1000]
+    land("products/cut.csv.gz").write_bytes(packed)
+    assert rows_of(header_drift(folder / "source").select("file_path", "conforms")) == [
+        ("products/_draft.csv", True),
+        ("products/cut.csv.gz", True),
+        ("products/deep/.partial.csv", False),
+        ("products/empty.csv", False),
+    ]

@@ -13,6 +13,7 @@ from tillbook.operators.centrality import item_centrality
 from tillbook.operators.history import unseen
 from tillbook.operators.precedence import precedence
 from tillbook.plans import gold, integrity, silver
+from tillbook.sources.csv_files import file_headers, read_lines
 from tillbook.sources.raw import read_raw_tables
 from tillbook.sources.scratch import materialize
 
@@ -83,6 +84,25 @@ def test_a_small_load_does_not_shuffle_the_history(spark, configure, capsys):
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan)
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, folder, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("order_id\nO1\n")
+    plan = executed_plan(file_headers(read_lines(spark, [str(tmp_path)]), folder), capsys)
+    assert "Sort" not in plan and "partial_min" in plan
+
+
+def test_the_nine_checks_read_each_raw_record_once(spark, small_dir):
+    raw, reads = read_raw_tables(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    watched = raw.map(lambda entity, rows: rows.mapInArrow(counted, rows.schema))
+    integrity.violations_by_check(integrity.cleaned_for_checks(watched))
+    assert reads.value == sum(rows.count() for rows in raw)
+
+
 def test_top_rows_are_cut_down_before_the_shuffle(spark, capsys):
     rows = spark.range(1000).withColumn("shelf", F.col("id") % 2)
     plan = executed_plan(ordered.first_per_group(rows, ["shelf"], [F.col("id")], 3, "rank"), capsys)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import join_on
+from tillbook.sources.scratch import materialize
 
 # Lifts the times before 1970 above zero, so that they order like their bits.
 _TOP_BIT = 62
@@ -42,24 +43,27 @@ def precedence(left: DataFrame, right: DataFrame, key: str, earlier: str, later:
     """Prepare the pairs with ``left[earlier] < right[later]``. A null pairs with nothing.
 
     Most rows need no prefixes. A left row before all right rows of its key meets them in one extra
-    cell, and a left row after all of them is dropped.
+    cell, and a left row after all of them is dropped. ``right`` is read twice.
     """
     spans = right.groupBy(key).agg(F.min(later).alias("_first"), F.max(later).alias("_last"))
     first, last = F.col("_first"), F.col("_last")
+    # Only these few rows, and the right rows of their keys, are shuffled from here on.
+    paired = materialize(join_on(left, spans, key).where(F.col(earlier) < last))
+    partners = join_on(right, paired.select(key, first, last).distinct(), key)
     extra_cell, every_bit = F.array(F.lit(-1)), F.sequence(F.lit(0), F.lit(_TOP_BIT))
 
     def file(rows: DataFrame, time: str, bits: Column, digit: int) -> DataFrame:
         prefix = F.expr(f"shiftright(unix_micros(`{time}`) + {2**_TOP_BIT}, _bit)")
         return (
-            join_on(rows, spans, key)
-            .select(*rows.columns, F.explode(bits).alias("_bit"))
+            rows.select("*", F.explode(bits).alias("_bit"))
+            .drop("_first", "_last")
             .withColumn("_prefix", F.when(F.col("_bit") >= 0, prefix - digit).otherwise(0))
             .where("_prefix % 2 = 0")
         )
 
-    left_bits = F.when(F.col(earlier) < first, extra_cell).when(F.col(earlier) < last, every_bit)
+    left_bits = F.when(F.col(earlier) < first, extra_cell).otherwise(every_bit)
     right_bits = F.when(F.col(later) == first, extra_cell).when(
         F.col(later) > first, F.concat(extra_cell, every_bit)
     )
-    cells = file(left, earlier, left_bits, digit=0), file(right, later, right_bits, digit=1)
+    cells = file(paired, earlier, left_bits, digit=0), file(partners, later, right_bits, digit=1)
     return Precedence(*cells, [key, "_bit", "_prefix"])

@@ -23,6 +23,7 @@ from tillbook.operators.history import lookup
 from tillbook.operators.precedence import Precedence, precedence
 from tillbook.operators.rules import Rule, Verdict, one_of
 from tillbook.operators.shaping import stack
+from tillbook.plans.silver import silver_rows
 from tillbook.session import in_parallel, literal_rows
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import SnapshotTable
@@ -62,25 +63,25 @@ def integrity_checks(silver: SalesTables) -> DataFrame:
     A duplicate check counts keys, with null equal to null. A foreign key counts the rows that lack
     a partner, which a null id always does. Chronology counts pairs of an order and a customer row.
     """
-    mentions = stack(_mentions(entity, rows) for entity, rows in silver.items())
-    keys = mentions.groupBy("kind", "key_id", "line_number").agg(
-        F.count_if("is_own").alias("owners"), F.count_if(~F.col("is_own")).alias("referrers")
-    )
-    owners, referrers, no_id = F.col("owners"), F.col("referrers"), F.isnull("key_id")
-    orphans = F.when((owners == 0) | no_id, referrers)
-    childless = F.when((referrers == 0) | no_id, owners)
-    conflict = F.when(owners > 1, 1)
+    return stack(check(silver) for check in (_key_checks, _chronology_check))
 
-    def total(entity: Entity, violations: Column) -> Column:
-        return F.sum(F.when(F.col("kind") == ENTITIES.index(entity), violations))
 
-    counts = {
-        **{name: total(entity, conflict) for entity, name in DUPLICATE_CHECKS.items()},
-        **{link.check_name: total(link.parent, orphans) for link in FOREIGN_KEYS},
-        COMPLETENESS.check_name: total(ORDERS, childless),
-    }
-    premature = premature_orders(silver.orders, silver.customers).counts()
-    return stack([_report(keys, counts), _report(premature, {CHRONOLOGY_CHECK: F.sum("pairs")})])
+def cleaned_for_checks(raw: SalesTables) -> SalesTables:
+    """Silver as far as the checks need it, such that they read and clean each raw table once."""
+    silver = raw.map(silver_rows)
+    read_again = [
+        silver.customers.select("customer_id", "created_at"),
+        silver.orders.select("order_id", "customer_id", "order_timestamp"),
+    ]
+    customers, orders = in_parallel(silver.orders.sparkSession, materialize, read_again)
+    return silver._replace(customers=customers, orders=orders)
+
+
+def violations_by_check(silver: SalesTables) -> dict[str, int]:
+    """The nine counts of :func:`integrity_checks`, by name."""
+    spark, checks = silver.orders.sparkSession, (_key_checks, _chronology_check)
+    keys, chronology = in_parallel(spark, lambda check: check(silver).collect(), checks)
+    return dict(sorted(keys + chronology))
 
 
 def check_and_store(
@@ -94,9 +95,9 @@ def check_and_store(
     The nine counts are returned either way, since they matter most when the report is refused.
     If ``suspects`` from :func:`rows_around` pass, the whole tables need not be checked.
     """
-    counts = _counts(suspects or silver)
+    counts = violations_by_check(suspects or silver)
     if suspects and any(counts.values()):
-        counts = _counts(silver)
+        counts = violations_by_check(silver)
     report = literal_rows(table.folder.spark, counts.items(), INTEGRITY_SCHEMA)
     return counts, table.commit_if_valid(report, INTEGRITY_RULES, note)
 
@@ -124,8 +125,30 @@ def premature_orders(orders: DataFrame, customers: DataFrame) -> Precedence:
     return precedence(orders, customers, "customer_id", "order_timestamp", "created_at")
 
 
-def _counts(silver: SalesTables) -> dict[str, int]:
-    return dict(sorted(integrity_checks(silver).collect()))
+def _chronology_check(silver: SalesTables) -> DataFrame:
+    premature = premature_orders(silver.orders, silver.customers).counts()
+    return _report(premature, {CHRONOLOGY_CHECK: F.sum("pairs")})
+
+
+def _key_checks(silver: SalesTables) -> DataFrame:
+    mentions = stack(_mentions(entity, rows) for entity, rows in silver.items())
+    keys = mentions.groupBy("kind", "key_id", "line_number").agg(
+        F.count_if("is_own").alias("owners"), F.count_if(~F.col("is_own")).alias("referrers")
+    )
+    owners, referrers, no_id = F.col("owners"), F.col("referrers"), F.isnull("key_id")
+    orphans = F.when((owners == 0) | no_id, referrers)
+    childless = F.when((referrers == 0) | no_id, owners)
+    conflict = F.when(owners > 1, 1)
+
+    def total(entity: Entity, violations: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == ENTITIES.index(entity), violations))
+
+    counts = {
+        **{name: total(entity, conflict) for entity, name in DUPLICATE_CHECKS.items()},
+        **{link.check_name: total(link.parent, orphans) for link in FOREIGN_KEYS},
+        COMPLETENESS.check_name: total(ORDERS, childless),
+    }
+    return _report(keys, counts)
 
 
 def _mentions(entity: Entity, rows: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def silver_integrity_checks(
 ) -> DataFrame:
     """The nine checks across tables, by name. The report is stored only if all are zero."""
     table = SnapshotTable(output_folder(spark, output) / integrity.INTEGRITY_DATASET)
-    counts, verdict = integrity.check_and_store(_silver(spark, data_dir), table)
+    cleaned = integrity.cleaned_for_checks(read_raw_tables(spark, data_dir))
+    counts, verdict = integrity.check_and_store(cleaned, table)
     for rule in verdict.violations:
         log.warning("%s was not stored: it breaks %s", integrity.INTEGRITY_DATASET, rule)
     report = literal_rows(spark, counts.items(), integrity.INTEGRITY_SCHEMA)

@@ -8,7 +8,7 @@ from tillbook.operators.keys import join_on
 from tillbook.operators.rules import names_where
 from tillbook.operators.shaping import stack
 from tillbook.plans.silver import origins
-from tillbook.sources.csv_files import file_headers, read_lines
+from tillbook.sources.csv_files import read_headers
 from tillbook.sources.folders import Folder
 
 
@@ -48,22 +48,19 @@ def repeated_records(entity: Entity, raw: DataFrame) -> DataFrame:
 
 def header_drift(source: Folder) -> DataFrame:
     """How the header of each landed file differs from its entity's declared columns."""
-
-    def drift(entity: Entity) -> DataFrame:
-        declared, header = F.array(*map(F.lit, entity.fields)), F.col("header")
-        # Each of these keeps the order of its first argument and a repeated name's first place.
-        missing, extra = F.array_except(declared, header), F.array_except(header, declared)
-        reordered = F.array_intersect(header, declared) != F.array_intersect(declared, header)
-        return file_headers(read_lines(source / entity.name), source).select(
-            F.col("source_file").alias("file_path"),
-            F.lit(entity.name).alias("entity"),
-            F.array_join(missing, ",").alias("missing_columns"),
-            F.array_join(extra, ",").alias("extra_columns"),
-            reordered.alias("is_reordered"),
-            (F.array_distinct(header) == declared).alias("conforms"),
-        )
-
-    return stack(map(drift, ENTITIES))
+    entity, header = F.substring_index("source_file", "/", 1), F.col("header")
+    declared = F.coalesce(*(F.when(entity == e.name, F.lit(list(e.fields))) for e in ENTITIES))
+    # Each of these keeps the order of its first argument and a repeated name's first place.
+    missing, extra = F.array_except(declared, header), F.array_except(header, declared)
+    reordered = F.array_intersect(header, declared) != F.array_intersect(declared, header)
+    return read_headers(source, [entity.name for entity in ENTITIES]).select(
+        F.col("source_file").alias("file_path"),
+        entity.alias("entity"),
+        F.array_join(missing, ",").alias("missing_columns"),
+        F.array_join(extra, ",").alias("extra_columns"),
+        reordered.alias("is_reordered"),
+        (F.array_distinct(header) == declared).alias("conforms"),
+    )
 
 
 def overwritten_files(upload_lines: DataFrame) -> DataFrame:

@@ -5,14 +5,18 @@ values unnoticed. Here files are read as lines of text, which keeps large files
 finds each file's header; a second binds every record to the declared columns by name.
 """
 
+from collections.abc import Iterable
 from functools import cache
 
+import pyarrow
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.entities import RESCUED, Entity
 from tillbook.functions.csv_text import bare_line, is_blank, split_fields
 from tillbook.operators.keys import join_on
+from tillbook.session import literal_rows
+from tillbook.sources.direct import all_files, file_system, first_filled_line
 from tillbook.sources.folders import Folder
 from tillbook.sources.raw import file_stream_options
 
@@ -31,24 +35,58 @@ def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
     return _located(reader.text(folder.path, lineSep="\n"))
 
 
-def read_lines(folder: Folder) -> DataFrame:
-    """The lines of the files now in a folder; none if it does not exist."""
-    paths = [folder.path] if folder.exists() else []
-    return _located(folder.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True))
+def landed_files(folder: Folder, source: Folder) -> DataFrame:
+    """``(path, source_file)`` for each file that a stream would find in a folder, unopened."""
+    paths = [folder.pattern] if folder.exists() else []
+    listed = folder.spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return listed.select("path", _path_below(source, F.col("_metadata.file_path")))
+
+
+def read_lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The lines of these files."""
+    return _located(spark.read.text([Folder(spark, path).pattern for path in paths], lineSep="\n"))
+
+
+def read_headers(source: Folder, names: Iterable[str]) -> DataFrame:
+    """``(source_file, header)`` for every file in these subfolders, even one with a hidden name.
+
+    Executors read each file only as far as its first non-blank line.
+    """
+    location = source.absolute().path
+    storage, root = file_system(location)
+    root = root.rstrip("/") + "/"
+    present = (name for name in names if (source / name).exists())
+    files = (file for name in present for file in all_files(storage, root + name))
+    listed = literal_rows(source.spark, ([f.path.removeprefix(root)] for f in files), "path string")
+
+    @F.arrow_udf("binary")
+    def first_lines(paths: pyarrow.Array) -> pyarrow.Array:
+        storage, _ = file_system(location)
+        lines = [first_filled_line(storage, root + path) for path in paths.to_pylist()]
+        return pyarrow.array(lines, pyarrow.binary())
+
+    spread = listed.repartition(source.spark.sparkContext.defaultParallelism)
+    # The mark keeps Spark from reading a file once for each mention of its line.
+    heads = spread.withColumn("line", first_lines.asNondeterministic()("path").cast("string"))
+    heads = heads.withColumn("line", bare_line(F.col("line")))
+    return heads.select("path", F.coalesce(_fields(), F.array())).toDF("source_file", "header")
 
 
 def file_headers(lines: DataFrame, source: Folder) -> DataFrame:
     """One row per file: its path below ``source`` and the names on its first non-blank line."""
     first = F.min(F.when(_is_filled(), F.struct("split_start", "line_id", "line")))
+    # Beside an aggregate that builds an object, here an empty list, Spark keeps each file's running
+    # minimum in a hash map. For the minimum alone it would sort all lines.
+    no_names = F.collect_list(F.lit(None).cast("string"))
     return (
         _numbered(lines)
         .groupBy("file_uri")
-        .agg(first.alias("first"))
-        .select("file_uri", "first.*")
+        .agg(first.alias("first"), no_names.alias("no_names"))
+        .select("file_uri", "first.*", "no_names")
         .select(
             "file_uri",
-            _path_below(source, F.col("file_uri")).alias("source_file"),
-            F.coalesce(_fields(), F.array()).alias("header"),
+            _path_below(source, F.col("file_uri")),
+            F.coalesce(_fields(), "no_names").alias("header"),
             F.col("line_id").alias("header_line_id"),
         )
     )
@@ -140,4 +178,4 @@ def _path_below(root: Folder, uri: Column) -> Column:
     encoded = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     prefix = root.absolute().hadoop_path.toUri().getPath().rstrip("/") + "/"
-    return F.substr(path, F.lit(len(prefix) + 1))
+    return F.substr(path, F.lit(len(prefix) + 1)).alias("source_file")

@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system API, so that any storage Spark reads will do."""
 
 import json
+import re
 from dataclasses import dataclass
 from functools import cached_property
 from uuid import uuid4
@@ -29,6 +30,11 @@ class Folder:
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def pattern(self) -> str:
+        """The path as a glob pattern that matches only itself."""
+        return re.sub(r"([][{}*?\\])", r"\\\1", self.path)
+
     def absolute(self) -> "Folder":
         """The same folder, spelled with its scheme and from the root."""
         return Folder(self.spark, self.file_system.makeQualified(self.hadoop_path).toString())
@@ -47,19 +53,32 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def write_note(self, note: dict) -> None:
-        """Leave a small JSON note in the folder, hidden from readers of its data."""
-        stream = self.file_system.create((self / _NOTE).hadoop_path, False)
+    def hidden_paths(self) -> list[str]:
+        """The entries at any depth whose name makes Spark pass them by, relative to the folder."""
+
+        def matching(pattern: str) -> JavaObject:
+            return self.file_system.globStatus(Folder(self.spark, pattern).hadoop_path) or []
+
+        root, paths = self.absolute(), []
+        level = root.pattern
+        while len(matching(f"{level}/*")):
+            paths += (entry.getPath().toString() for entry in matching(f"{level}/[_.]*"))
+            level += "/*"
+        return sorted(path.removeprefix(f"{root.path}/") for path in paths)
+
+    def write_note(self, note: dict, name: str = _NOTE) -> None:
+        """Leave a small JSON note in the folder, by default hidden from readers of its data."""
+        stream = self.file_system.create((self / name).hadoop_path, False)
         try:
             stream.write(bytearray(json.dumps(note), "utf-8"))
         finally:
             stream.close()
 
-    def read_note(self) -> dict:
+    def read_note(self, name: str = _NOTE) -> dict:
         """The folder's note; empty if none was left."""
-        if not (self / _NOTE).exists():
+        if not (self / name).exists():
             return {}
-        stream = self.file_system.open((self / _NOTE).hadoop_path)
+        stream = self.file_system.open((self / name).hadoop_path)
         try:
             return json.loads(stream.readAllBytes())
         finally:
