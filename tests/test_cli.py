@@ -2,8 +2,10 @@
 
 import pytest
 
-from tests.made_up import Shop, line, one_sale
+from tests.comparing import assert_as_defined
+from tests.made_up import Shop, line, one_sale, product
 from tillbook.cli import REPORTS, main
+from tillbook.sources.tables import SnapshotTable
 
 SCHEMAS = "--bronze-schema cli_raw --silver-schema cli_clean --gold-schema cli_sales".split()
 ONE_OF_EACH = "--customers 1 --products 1 --orders 1 --order-items 1 --completed-orders 1".split()
@@ -25,6 +27,36 @@ def test_exit_codes_tell_a_scheduler_how_refresh_and_validation_went(spark, tmp_
     assert "lines_without_orders=1" in capsys.readouterr().out
 
 
+def test_a_conflict_fails_preflight_log_and_validation_for_that_reason(spark, tmp_path, capsys):
+    folders = [str(tmp_path / "source"), str(tmp_path / "storage")]
+    schemas = [word.replace("cli_", "conflict_") for word in SCHEMAS]
+    one_sale().export(tmp_path / "source", "1.csv")
+    commands = ["preflight", *folders], ["refresh", *folders, *schemas], ["log", folders[1]]
+    assert list(map(main, commands)) == [0, 0, 0]
+    Shop(products=[product(category="Toys")]).export(tmp_path / "source", "2.csv")
+    capsys.readouterr()
+    elsewhere = [word.replace("cli_", "attached_") for word in SCHEMAS]
+    as_stored = [*ONE_OF_EACH, "--products", "2", "--net-sales", "20"]
+    for command in (*commands, ["validate", "--storage", folders[1], *elsewhere, *as_stored]):
+        assert main(command) == 1
+        assert "duplicate_product_keys" in (shown := capsys.readouterr().out)
+    assert "not safe to use" in shown and shown.count("expected") == 2
+
+
+def test_a_report_replaces_its_table_in_the_output_folder(spark, folder, tmp_path):
+    for number, shop in enumerate([one_sale(), one_sale() + Shop(order_items=[line("O1", 2)])]):
+        data_dir = shop.save(tmp_path / str(number))
+        assert main(["report", "gold_daily_sales", data_dir, "--output", folder.path]) == 0
+    assert SnapshotTable(folder / "gold_daily_sales").read().first().net_sales_amount == 20
+    with pytest.raises(SystemExit, match="2"):
+        main(["report", "rule_report", data_dir, "--output", folder.path])
+
+
+def test_analyses_can_share_a_stored_trusted_fact(spark, folder, small_dir):
+    assert main(["report", "trusted_sales_lines", small_dir, "--output", folder.path]) == 0
+    assert_as_defined(REPORTS["sales_cube"](spark, folder.path), "sales_cube", small_dir)
+
+
 def test_reports_and_streaming_jobs_read_the_bronze_of_a_failed_refresh(spark, tmp_path, capsys):
     source, storage = tmp_path / "source", str(tmp_path / "storage")
     schemas = [word.replace("cli_", "followed_") for word in SCHEMAS]

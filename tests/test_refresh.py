@@ -11,10 +11,14 @@ from tests.made_up import Shop, customer, line, one_sale, order, product
 from tests.stopping import stopped_before_commit
 from tillbook.entities import SalesTables
 from tillbook.plans import gold
-from tillbook.plans.refresh import FAILED, SKIPPED, RefreshReport, refresh
-from tillbook.plans.validation import Expected, inventory, validate
+from tillbook.plans.preflight import preflight
+from tillbook.plans.refresh import refresh
+from tillbook.plans.run_log import FAILED, SKIPPED, RefreshReport, RunLog
+from tillbook.plans.validation import Expected, inventory, last_update, validate
 from tillbook.plans.warehouse import DATASETS, attach
 from tillbook.sources.catalog import Namespace
+from tillbook.sources.folders import Folder
+from tillbook.sources.tables import SnapshotTable
 
 SECOND_SALE = Shop(orders=[order("O2")], order_items=[line("O2", unit_price="5")])
 
@@ -197,3 +201,92 @@ def test_an_update_stopped_at_every_layer_ends_as_if_it_never_was(spark, site, u
         assert not site.namespace.is_published(spark, dataset)
     assert site.update().succeeded
     assert rows_of(inventory(spark, site.namespace)) == rows_of(inventory(spark, updated.namespace))
+
+
+def logged(site: Deployment, dataset: str) -> list[tuple]:
+    log = RunLog(Folder(site.spark.newSession(), str(site.storage))).read()
+    assert log.where("logged_at IS NULL").isEmpty()
+    return rows_of(log.where(log.dataset == dataset).drop("dataset", "logged_at"))
+
+
+def mismatches(site: Deployment) -> list[tuple]:
+    figures = validate(site.spark, site.namespace).where("section IN ('integrity', 'last_update')")
+    return rows_of(figures.where("NOT matches").select("item", "actual"))
+
+
+def test_the_log_and_validation_tell_when_the_datasets_are_not_safe(site):
+    site.update(one_sale(), "1.csv")
+    site.update(Shop(products=[product(category="Toys")]), "2.csv")
+    assert site.revenue() == 20
+    assert mismatches(site) == [
+        ("duplicate_product_keys", 1),
+        ("silver_integrity_checks failed", 1),
+    ]
+
+    site.update(Shop(products=[product("", list_price="0")]), "3.csv")
+    assert ("duplicate_product_keys", None) in mismatches(site)
+    for name in ("2.csv", "3.csv"):
+        one_sale().export(site.source, name)
+    with stopped_before_commit("gold_daily_sales/00000000"):
+        site.update(full=True)
+    assert ("gold_sales_lines unfinished", 1) in mismatches(site)
+    report = site.update()
+    assert mismatches(site) == [] and last_update(site.spark, site.namespace) == report
+
+    assert logged(site, "silver_integrity_checks") == [
+        (1, "updated", "", 1, True, 1),
+        (2, "failed", "duplicate_product_keys", 1, False, 1),
+        (3, "skipped", "", 1, False, 1),
+        (4, "unfinished", "", 1, False, 1),
+        (5, "updated", "", 5, True, 5),
+    ]
+    reasons = "valid_price,valid_product_id"
+    assert logged(site, "silver_products")[2] == (3, "failed", reasons, 2, False, 1)
+
+
+def test_files_with_hidden_names_are_named_in_the_report(site):
+    Shop(products=[product("P2")]).export(site.source, "_b.csv")
+    (site.source / "orders" / "deep").mkdir(parents=True)
+    (site.source / "orders" / "deep" / ".c.csv").touch()
+    report = site.update(one_sale())
+    assert report.ignored_files == ["products/_b.csv", "orders/deep/.c.csv"]
+    assert report.succeeded and "products/_b.csv" in str(report)
+
+
+@pytest.mark.parametrize("definition", ["(id bigint)", "(id int) TBLPROPERTIES (quality = 'gold')"])
+def test_a_table_of_someone_else_is_not_repointed(spark, folder, definition):
+    namespace, table = new_namespace(), SnapshotTable(folder)
+    namespace.create_schemas(spark)
+    spark.sql(f"CREATE TABLE {namespace.name_of('gold_ids')} {definition}")
+    table.commit(spark.range(3))
+    with pytest.raises(FileExistsError, match="not published by tillbook"):
+        namespace.publish("gold_ids", table, "Some ids")
+    assert namespace.read(spark, "gold_ids").count() == 0
+
+
+def test_a_preflight_foresees_the_next_update_and_changes_nothing(site):
+    def foreseen() -> tuple[bool, list[tuple]]:
+        before = set(site.source.parent.rglob("*"))
+        checks, verdict = preflight(site.spark, str(site.source), str(site.storage), site.namespace)
+        assert checks.count() == 35 and set(site.source.parent.rglob("*")) == before
+        return verdict, rows_of(checks.where("current_count + projected_count > 0").drop("dataset"))
+
+    (one_sale() + Shop(order_items=[line("O2")])).export(site.source, "1.csv")
+    assert foreseen() == (False, [("lines_without_orders", 0, 1, False)])
+    assert not site.update().succeeded
+
+    Shop(order_items=[line(quantity="overwritten")]).export(site.source, "1.csv")
+    (one_sale() + SECOND_SALE).export(site.source, "again [50%] {a+b}.csv")
+    assert foreseen() == (True, [("lines_without_orders", 1, 0, True)])
+    Shop(products=[product(list_price="-1")]).export(site.source, "3.csv")
+    assert foreseen()[1] == [
+        ("duplicate_product_keys", 0, 1, False),
+        ("lines_without_orders", 1, 0, True),
+        ("valid_price", 0, 1, False),
+    ]
+
+
+def test_an_order_with_versions_in_two_months_still_counts_once_per_product(site):
+    site.update(one_sale())
+    assert not site.update(Shop(orders=[order(order_timestamp="2026-03-01")])).succeeded
+    assert_gold_equals_a_rebuild(site)

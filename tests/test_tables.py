@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
+from tillbook.operators.components import connected_components
 from tillbook.operators.rules import Rule, positive
-from tillbook.session import fill_in, literal_rows
-from tillbook.sources.scratch import materialize
+from tillbook.plans.queries import gold_daily_sales
+from tillbook.session import TUNING, defaults, fill_in, literal_rows
+from tillbook.sources.scratch import materialize, release
 from tillbook.sources.tables import AppendTable, KeyedTable, SnapshotTable
 
 
@@ -83,3 +85,19 @@ def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
 def test_tuning_never_overrides_the_owner_of_the_session(spark):
     fill_in(spark, {"spark.sql.shuffle.partitions": "999"})
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_jobs_leave_the_settings_of_a_session_as_they_were(spark, small_dir):
+    own = spark.newSession()
+    with defaults(own, TUNING):
+        assert all(own.conf.get(name) == value for name, value in TUNING.items())
+    gold_daily_sales(own, small_dir)
+    assert [name for name in TUNING if own.conf.get(name, None)] == []
+
+
+def test_scratch_tables_go_as_soon_as_nothing_reads_them(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    release(materialize(spark.range(3)))
+    chain = connected_components(spark.range(300).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(shared.iterdir()) - before) == 1 and chain.count() == 301

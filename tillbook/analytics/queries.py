@@ -1,14 +1,14 @@
 """The sales analyses, each from the raw tables in ``data_dir``.
 
 These clean and join the raw records on every call. To run several analyses, store the trusted sales
-lines once and pass that table to the functions that these call.
+lines once, in a folder of their own. Those that need nothing else take that folder as ``data_dir``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import cross_selling, customers, estimates, orders, products, sales
 from tillbook.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, Entity
-from tillbook.plans.gold import trusted_sales_lines
+from tillbook.plans.gold import read_trusted_lines, trusted_sales_lines
 from tillbook.plans.silver import arrivals, trusted_rows
 from tillbook.sources.raw import read_raw, read_raw_tables
 from tillbook.sources.scratch import output_folder
@@ -37,72 +37,74 @@ def order_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with exact order and customer counts at every subtotal of four dimensions."""
-    return sales.sales_cube(_lines(spark, data_dir))
+    return sales.sales_cube(read_trusted_lines(spark, data_dir))
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales on a gap-free calendar with rolling, month-to-date and weekly figures."""
-    return sales.daily_trend(_lines(spark, data_dir))
+    return sales.daily_trend(read_trusted_lines(spark, data_dir))
 
 
 def daily_sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days far from normal for their weekday, as after a lost file, an outage or a promotion."""
-    return sales.daily_anomalies(_lines(spark, data_dir))
+    return sales.daily_anomalies(read_trusted_lines(spark, data_dir))
 
 
 def audit_sample_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of whole orders per month and channel, for checking amounts by hand."""
-    return sales.audit_sample(_lines(spark, data_dir))
+    return sales.audit_sample(read_trusted_lines(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each category in each month."""
-    return products.top_products(_lines(spark, data_dir))
+    return products.top_products(read_trusted_lines(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog classed by its contribution to revenue, unsold products included."""
-    return products.abc_classes(_lines(spark, data_dir), *_trusted(spark, data_dir, PRODUCTS))
+    (catalog,) = _trusted(spark, data_dir, PRODUCTS)
+    return products.abc_classes(read_trusted_lines(spark, data_dir), catalog)
 
 
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price history from its sales, since the catalog has only today's price."""
-    return products.price_periods(_lines(spark, data_dir))
+    return products.price_periods(read_trusted_lines(spark, data_dir))
 
 
 def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between catalog value and revenue, split into price differences and discounts."""
-    return products.price_realisation(_lines(spark, data_dir, "list_price"))
+    lines = trusted_sales_lines(read_raw_tables(spark, data_dir), "list_price")
+    return products.price_realisation(lines)
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products that are bought together, with confidence and lift."""
-    return cross_selling.pair_affinity(_lines(spark, data_dir))
+    return cross_selling.pair_affinity(read_trusted_lines(spark, data_dir))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sets of products, of any size, that are often on one order: candidates for bundles."""
-    return cross_selling.bundles(_lines(spark, data_dir))
+    return cross_selling.bundles(read_trusted_lines(spark, data_dir))
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by how central they are in the network of joint purchases."""
-    return cross_selling.copurchase_rank(_lines(spark, data_dir))
+    return cross_selling.copurchase_rank(read_trusted_lines(spark, data_dir))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(_lines(spark, data_dir))
+    return customers.rfm_scores(read_trusted_lines(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers by the month of their first purchase: how many return, and what they spend."""
-    return customers.cohort_retention(_lines(spark, data_dir))
+    return customers.cohort_retention(read_trusted_lines(spark, data_dir))
 
 
 def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each returning customer's buying rhythm, and who has been silent longer than ever."""
-    return customers.purchase_gaps(_lines(spark, data_dir))
+    return customers.purchase_gaps(read_trusted_lines(spark, data_dir))
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +117,13 @@ def approx_distinct_buyers(
 ) -> DataFrame:
     """Store sketches per month and category, and estimate customers and orders at every level."""
     table = SnapshotTable(output_folder(spark, output) / "buyer_sketches")
-    stored = table.commit(estimates.buyer_sketches(_lines(spark, data_dir)))
+    stored = table.commit(estimates.buyer_sketches(read_trusted_lines(spark, data_dir)))
     return estimates.distinct_buyers(stored)
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of order value by country and channel."""
-    return estimates.order_value_quantiles(_lines(spark, data_dir))
+    return estimates.order_value_quantiles(read_trusted_lines(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +131,5 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.hot_ids(*(read_raw(spark, data_dir, e) for e in (ORDERS, ORDER_ITEMS)))
 
 
-def _lines(spark: SparkSession, data_dir: str, *extra_columns: str) -> DataFrame:
-    return trusted_sales_lines(read_raw_tables(spark, data_dir), *extra_columns)
-
-
 def _trusted(spark: SparkSession, data_dir: str, *entities: Entity) -> list[DataFrame]:
     return [trusted_rows(entity, read_raw(spark, data_dir, entity)) for entity in entities]

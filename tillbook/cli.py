@@ -1,9 +1,10 @@
-"""The command line: ``python -m tillbook headers | refresh | validate | report | follow``."""
+"""The command line: ``python -m tillbook --help`` lists its commands."""
 
 import argparse
 import inspect
 from collections.abc import Mapping, Sequence
 from dataclasses import fields
+from datetime import date
 from decimal import Decimal, InvalidOperation
 
 from pyspark.errors import AnalysisException
@@ -13,14 +14,17 @@ from tillbook.analytics import queries as analytics
 from tillbook.merges import queries as merges
 from tillbook.models import queries as models
 from tillbook.plans import queries as plans
+from tillbook.plans.preflight import preflight
 from tillbook.plans.refresh import refresh
-from tillbook.plans.validation import Expected, validate
+from tillbook.plans.run_log import RunLog
+from tillbook.plans.validation import Expected, last_update, validate
 from tillbook.plans.warehouse import DATASETS, attach
 from tillbook.quality import queries as quality
 from tillbook.quality.files import header_drift
 from tillbook.session import build_session
 from tillbook.sources.catalog import Namespace
 from tillbook.sources.csv_files import landing_folder
+from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import materialize_counting
 from tillbook.streaming.jobs import STREAM_JOBS, follow
 
@@ -39,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         return options.command(build_session(options.master, dict(options.conf)), options)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError, argparse.ArgumentError) as error:
         parser.error(str(error))
     except AnalysisException as error:
         if error.getCondition() not in _PATH_ERRORS:
@@ -56,6 +60,14 @@ def _headers(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1 if count else 0
 
 
+def _preflight(spark: SparkSession, options: argparse.Namespace) -> int:
+    checks, would_succeed = preflight(spark, options.source, options.storage)
+    print(f"the next update would {'succeed' if would_succeed else 'fail'}")
+    for dataset, name, current, projected, _ in checks.where("NOT passes").collect():
+        print(f"  {dataset:<24} {name}: {current} now, {projected} then")
+    return 0 if would_succeed else 1
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     report = refresh(
         spark,
@@ -69,6 +81,14 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0 if report.succeeded else 1
 
 
+def _log(spark: SparkSession, options: argparse.Namespace) -> int:
+    log = RunLog(Folder(spark, options.storage).absolute())
+    if not (latest := log.last()):
+        raise FileNotFoundError(f"no update has been run in {options.storage}")
+    log.read().orderBy("update_no", "dataset", ascending=[False, True]).show(options.rows, False)
+    return 0 if latest.succeeded else 1
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     namespace = _from_options(Namespace, options)
     if options.storage:
@@ -76,6 +96,8 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
     if missing := [name for name in DATASETS if not namespace.is_published(spark, name)]:
         print(f"not published: {', '.join(missing)}")
         return 1
+    if (latest := last_update(spark, namespace)) and not latest.succeeded:
+        print(f"the datasets are not safe to use: the last {latest}")
     figures = validate(spark, namespace, _from_options(Expected, options)).collect()
     for section, item, actual, expected, matches in figures:
         remark = "ok" if matches else f"expected {expected}"
@@ -84,7 +106,11 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _deliver(REPORTS[options.name](spark, options.data_dir), options)
+    report = REPORTS[options.name]
+    given = {name: value for name in ("output", "as_of") if (value := getattr(options, name))}
+    for name in given.keys() - inspect.signature(report).parameters.keys():
+        raise argparse.ArgumentError(None, f"{options.name} takes no --{name.replace('_', '-')}")
+    return _deliver(report(spark, options.data_dir, **given), options)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -112,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     headers.add_argument("--rows", type=int, default=30, help="files to show")
     headers.set_defaults(command=_headers)
 
+    trial = commands.add_parser("preflight", help="tell whether the next update would succeed")
+    trial.add_argument("source", help="folder with one subfolder of CSV files per entity")
+    trial.add_argument("storage", help="folder for the tables and their progress")
+    trial.set_defaults(command=_preflight)
+
     update = commands.add_parser("refresh", help="ingest new files and update all 13 datasets")
     update.add_argument("source", help="folder with one subfolder of CSV files per entity")
     update.add_argument("storage", help="folder for the tables and their progress")
@@ -120,6 +151,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_options(update, Namespace, "where to publish")
     update.set_defaults(command=_refresh)
 
+    log = commands.add_parser("log", help="show what became of each dataset in past updates")
+    log.add_argument("storage", help="a refresh's storage folder")
+    log.add_argument("--rows", type=int, default=2 * len(DATASETS), help="rows to show")
+    log.set_defaults(command=_log)
+
     check = commands.add_parser("validate", help="reconcile the published datasets")
     check.add_argument("--storage", help="the tables' folder, for a session without a metastore")
     _add_options(check, Namespace, "where to read")
@@ -129,6 +165,8 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="run one report over the raw records")
     _add_choice(report, {name: inspect.getdoc(function) for name, function in REPORTS.items()})
     report.add_argument("data_dir", help="a refresh's storage folder, or one with raw_* tables")
+    report.add_argument("--output", help="a folder in which to keep the tables that it stores")
+    report.add_argument("--as-of", type=date.fromisoformat, help="the last day that it must cover")
     report.set_defaults(command=_report)
 
     stream = commands.add_parser("follow", help="feed a streaming job what Bronze has gained")

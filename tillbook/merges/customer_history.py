@@ -27,9 +27,7 @@ class CustomerHistory:
 
     def apply(self, load: DataFrame) -> None:
         """Merge a load of raw records: close the periods that it ends and open those it begins."""
-        records = CUSTOMERS.clean(load, *LINEAGE)
-        valid = where_parsed(records, ~CUSTOMERS.breaks_a_rule)
-        self.sightings.add_unseen(valid)
+        self.sightings.add_unseen(valid_sightings(load))
         if covered := self.periods.last_note():
             touched = self.sightings.read_after(covered["sightings"])
             changes = _differences(
@@ -41,6 +39,11 @@ class CustomerHistory:
         self.periods.upsert(changes, note={"sightings": self.sightings.last_commit()})
 
 
+def valid_sightings(raw: DataFrame) -> DataFrame:
+    """The cleaned customer records that keep every rule, with their lineage."""
+    return where_parsed(CUSTOMERS.clean(raw, *LINEAGE), ~CUSTOMERS.breaks_a_rule)
+
+
 def validity_periods(sightings: DataFrame) -> DataFrame:
     """One row per stretch of time in which a customer's latest record stayed the same.
 

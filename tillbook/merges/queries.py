@@ -5,13 +5,15 @@ The tables are kept below ``output``, or in a scratch folder if that is not give
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.analytics.queries import order_totals
 from tillbook.entities import CUSTOMERS, ORDERS, SalesTables
-from tillbook.merges.customer_history import CustomerHistory
+from tillbook.merges.customer_history import CustomerHistory, valid_sightings, validity_periods
 from tillbook.merges.customer_sales import CustomerSales
 from tillbook.merges.latest_orders import LatestOrders
 from tillbook.merges.loads import load_windows
+from tillbook.merges.point_in_time import attribute_orders
 from tillbook.sources.raw import read_raw, read_raw_tables
-from tillbook.sources.scratch import output_folder
+from tillbook.sources.scratch import materialize, output_folder
 
 
 def merge_customer_sales(
@@ -45,3 +47,9 @@ def merge_customer_history(
     for window in load_windows([raw], loads):
         history.apply(raw.where(window))
     return history.periods.read()
+
+
+def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each completed order with the version of its customer that was valid when it was placed."""
+    periods = materialize(validity_periods(valid_sightings(read_raw(spark, data_dir, CUSTOMERS))))
+    return attribute_orders(order_totals(spark, data_dir), periods)

@@ -5,18 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.analytics import queries as analytics
 from tillbook.analytics.customers import rfm_measures
 from tillbook.models import cancellation, demand, recommendations, repurchase, segments
-from tillbook.plans.gold import trusted_sales_lines
-from tillbook.sources.raw import read_raw_tables
+from tillbook.plans.gold import read_trusted_lines
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments learned from recency, frequency and spend."""
-    return segments.segment_customers(rfm_measures(_lines(spark, data_dir)))
+    return segments.segment_customers(rfm_measures(read_trusted_lines(spark, data_dir)))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each customer that they have not bought yet."""
-    return recommendations.recommend_products(_lines(spark, data_dir))
+    return recommendations.recommend_products(read_trusted_lines(spark, data_dir))
 
 
 def order_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,18 +25,14 @@ def order_cancellation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each customer is to buy again within 90 days, to find those being lost."""
-    return repurchase.repurchase_scores(_lines(spark, data_dir))
+    return repurchase.repurchase_scores(read_trusted_lines(spark, data_dir))
 
 
 def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of daily revenue per category, forecast and set against the latest four weeks."""
-    return demand.forecast_revenue(_lines(spark, data_dir))
+    return demand.forecast_revenue(read_trusted_lines(spark, data_dir))
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quantity on a line changes with its discount, per category."""
-    return demand.discount_response(_lines(spark, data_dir))
-
-
-def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trusted_sales_lines(read_raw_tables(spark, data_dir))
+    return demand.discount_response(read_trusted_lines(spark, data_dir))

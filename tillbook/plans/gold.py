@@ -6,7 +6,7 @@ Each line is rounded to cents before anything is summed, so all four tables agre
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,10 +19,12 @@ from tillbook.operators.shaping import stack
 from tillbook.plans.silver import SilverTables, State, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
+from tillbook.sources.raw import has_raw_tables, read_raw_tables
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import DatedTable, SnapshotTable
 
 FACT_DATASET = "gold_sales_lines"
+TRUSTED_DATASET = "trusted_sales_lines"
 
 _CUSTOMER = ("customer_id", "customer_name", "country_code")
 _PRODUCT = ("product_id", "product_name", "category")
@@ -196,6 +198,14 @@ def trusted_sales_lines(raw: SalesTables, *extra_columns: str) -> DataFrame:
     return joined_lines(raw.map(trusted_rows)).where(fits).select(*FACT_COLUMNS, *extra_columns)
 
 
+def read_trusted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted fact: built from the raw tables in ``data_dir``, or else as stored there."""
+    stored = SnapshotTable(Folder(spark, data_dir) / TRUSTED_DATASET)
+    if stored.commits() and not has_raw_tables(spark, data_dir):
+        return stored.read()
+    return trusted_sales_lines(read_raw_tables(spark, data_dir))
+
+
 def daily_sales(lines: DataFrame) -> DataFrame:
     """Orders, units and revenue per day, channel and currency."""
     return lines.groupBy(*DAILY_KEY).agg(order_count(), units_sold(), revenue())

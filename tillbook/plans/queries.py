@@ -95,7 +95,7 @@ def gold_customer_sales(spark: SparkSession, data_dir: str, output: str | None =
 def trusted_sales_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a sales fact that is safe to analyse while the sources still hold bad records."""
     lines = gold.trusted_sales_lines(read_raw_tables(spark, data_dir))
-    return _store(lines, output, "trusted_sales_lines")
+    return _store(lines, output, gold.TRUSTED_DATASET)
 
 
 def row_count_audit(

@@ -10,14 +10,17 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.entities import Entity, SalesTables
+from tillbook.entities import ORDERS, Entity, SalesTables
 from tillbook.functions import money
 from tillbook.functions.dates import month_of
 from tillbook.operators.shaping import stack_labelled
 from tillbook.plans import gold
 from tillbook.plans.integrity import INTEGRITY_DATASET
+from tillbook.plans.run_log import FAILED, UPDATED, RefreshReport, RunLog
 from tillbook.plans.warehouse import DATASETS
+from tillbook.session import literal_rows
 from tillbook.sources.catalog import Namespace
+from tillbook.sources.folders import Folder
 
 _HALF_CENT = Decimal("0.005")
 _FIGURE = "decimal(38,2)"
@@ -123,17 +126,32 @@ def inventory(spark: SparkSession, namespace: Namespace = Namespace()) -> DataFr
     return stack_labelled("dataset", {name: size(name) for name in published})
 
 
+def last_update(spark: SparkSession, namespace: Namespace = Namespace()) -> RefreshReport | None:
+    """The latest update of the storage folder in which the published datasets lie."""
+    storage, _generation, _table = namespace.location_of(spark, ORDERS.bronze_name).rsplit("/", 2)
+    return RunLog(Folder(spark, storage)).last()
+
+
 def validate(
     spark: SparkSession, namespace: Namespace = Namespace(), expected: Expected = Expected()
 ) -> DataFrame:
     """Check the published datasets, reading them by name and changing none.
 
-    Returns 23 rows of ``(section, item, actual, expected, matches)``.
+    Returns 23 rows of ``(section, item, actual, expected, matches)``. If the last update did not
+    succeed, the published integrity report is out of date. Its rows then show what that update
+    counted, or null if it never got there, and each dataset left behind adds a row that mismatches.
     """
     bronze = SalesTables.build(lambda entity: namespace.read(spark, entity.bronze_name))
     silver = SalesTables.build(lambda entity: namespace.read(spark, entity.silver_name))
     gold_tables = {name: namespace.read(spark, name) for name in gold.GOLD_DATASETS}
 
+    update, violations = last_update(spark, namespace), F.col("violation_count")
+    outcomes = update.outcomes if update else {}
+    behind = {name: result.status for name, result in outcomes.items() if result.status != UPDATED}
+    if INTEGRITY_DATASET in behind:
+        counted = (F.when(F.col("check_name") == n, c) for n, c in update.failed_checks.items())
+        violations = F.coalesce(*counted, F.lit(0 if behind[INTEGRITY_DATASET] == FAILED else None))
+
     controls = [
         F.struct(*_comparison(F.lit(item), F.col(item), F.col(f"expected_{item}")))
         for item in ("completed_order_count", "net_sales_amount")
@@ -146,7 +164,7 @@ def validate(
             _comparison(F.col("dataset"), F.col("actual_count"), F.col("expected_count"))
         ),
         "integrity": namespace.read(spark, INTEGRITY_DATASET).select(
-            _comparison(F.col("check_name"), F.col("violation_count"), F.lit(0))
+            _comparison(F.col("check_name"), violations, F.lit(0))
         ),
         "control_totals": control_totals(gold_tables[gold.FACT_DATASET], expected).select(
             F.inline(F.array(*controls))
@@ -155,6 +173,10 @@ def validate(
             _comparison(F.col("dataset"), amount, fact_total)
         ),
     }
+    if behind:
+        stale = literal_rows(spark, behind.items(), "dataset string, outcome string")
+        item = F.concat_ws(" ", "dataset", "outcome")
+        sections["last_update"] = stale.select(_comparison(item, F.lit(1), F.lit(0)))
     matches = F.col("actual").eqNullSafe(F.col("expected"))
     return stack_labelled("section", sections).withColumn("matches", matches)
 

@@ -1,6 +1,7 @@
 """The data-quality reports, each over the tables in ``data_dir``."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,9 +57,11 @@ def integrity_by_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.integrity_by_load_day(read_raw_tables(spark, data_dir))
 
 
-def nightly_load_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def nightly_load_volumes(
+    spark: SparkSession, data_dir: str, as_of: date | None = None
+) -> DataFrame:
     """What each night's load brought beside what is usual, to notice a lost or cut-off export."""
-    return timeline.load_volumes(read_raw_tables(spark, data_dir))
+    return timeline.load_volumes(read_raw_tables(spark, data_dir), as_of=as_of)
 
 
 def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The history of the nightly loads: how much each brought, and how the checks stood after it."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,18 +33,19 @@ _CHECKED_COLUMNS = {
 }
 
 
-def load_volumes(raw: SalesTables, weeks: int = 4) -> DataFrame:
+def load_volumes(raw: SalesTables, weeks: int = 4, as_of: date | None = None) -> DataFrame:
     """The files and records of each entity on every UTC day from the first load to the last.
 
     A day ``is_short`` if it brought less than half of what that weekday usually has. No rule or
-    check can notice an export that never came.
+    check can notice an export that never came. The calendar runs on to ``as_of``, if that is later,
+    which shows when all exports have stopped at once.
     """
     lineage = stack_labelled("entity", {e.name: rows.select(*LINEAGE) for e, rows in raw.items()})
     loaded = lineage.groupBy(utc_date("ingested_at").alias("load_date"), "entity").agg(
         F.count_distinct("source_file").alias("file_count"), F.count("*").alias("record_count")
     )
     loads, first, last = with_span(loaded, "load_date")
-    days = fill_days(loads, ["entity"], "load_date", first, last)
+    days = fill_days(loads, ["entity"], "load_date", first, F.greatest(last, F.lit(as_of)))
     days = with_weekday_median(days, ["entity"], "load_date", "record_count", weeks, "usual_count")
     is_short = (2 * F.col("record_count") < F.col("usual_count")).eqNullSafe(True)
     return days.withColumn("is_short", is_short)

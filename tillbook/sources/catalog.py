@@ -37,15 +37,26 @@ class Namespace:
     def read(self, spark: SparkSession, dataset: str) -> DataFrame:
         return spark.table(self.name_of(dataset))
 
+    def location_of(self, spark: SparkSession, dataset: str) -> str:
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name_of(dataset)}").collect()
+        return next(row.data_type for row in described if row.col_name == "Location")
+
     def publish(self, dataset: str, table: AppendTable | SnapshotTable, comment: str) -> None:
-        """Point the dataset's name at the table's current content, in one catalog operation."""
+        """Point the dataset's name at the table's current content, in one catalog operation.
+
+        A table of that name with another quality tag or other columns is not ours, and is refused.
+        """
         spark, name = table.folder.spark, self.name_of(dataset)
-        location = _literal(table.location.path)
+        location, schema = _literal(table.location.path), table.schema or table.read().schema
         if self.is_published(spark, dataset):
+            tag = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get("quality")
+            columns = spark.table(name).schema.simpleString()
+            if (tag, columns) != (layer_of(dataset), schema.simpleString()):
+                raise FileExistsError(f"{name} exists and was not published by tillbook")
             spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
             return
         spark.sql(
-            f"CREATE TABLE {name} ({table.read().schema.toDDL()}) USING parquet"
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet"
             f" OPTIONS (recursiveFileLookup true) LOCATION {location} COMMENT {_literal(comment)}"
             f" TBLPROPERTIES (quality = {_literal(layer_of(dataset))})"
         )

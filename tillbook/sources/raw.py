@@ -30,6 +30,11 @@ def read_raw_tables(spark: SparkSession, data_dir: str) -> SalesTables:
     return SalesTables.build(lambda entity: read_raw(spark, data_dir, entity))
 
 
+def has_raw_tables(spark: SparkSession, data_dir: str) -> bool:
+    root = Folder(spark, data_dir)
+    return bool(generations(root)) or any(name.startswith("raw_") for name in root.names())
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive ``landing_csv.parquet``: one row per text line of every file ever uploaded."""
     return spark.read.schema(UPLOAD_SCHEMA).parquet(f"{data_dir}/landing_csv.parquet")

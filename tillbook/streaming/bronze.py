@@ -9,9 +9,16 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from tillbook.entities import ENTITIES, Entity
 from tillbook.operators.shaping import stack
 from tillbook.session import in_parallel
-from tillbook.sources.csv_files import bind_records, file_headers, stream_lines
+from tillbook.sources.csv_files import (
+    bind_records,
+    file_headers,
+    landed_files,
+    read_lines,
+    stream_lines,
+)
 from tillbook.sources.folders import Folder
 from tillbook.sources.raw import FILES_PER_BATCH
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import AppendTable
 from tillbook.streaming.runner import run_available
 
@@ -67,6 +74,16 @@ class BronzeTable(AppendTable):
 
         run_available(stream_lines(landing, files_per_batch), self, append)
 
+    def pending(self, source: Folder) -> DataFrame:
+        """The records that :meth:`ingest` would append now, in scratch storage."""
+        known = self.files.read_through(self.last_commit())
+        landed = landed_files(source / self.entity.name, source)
+        # Only the names of unread files are collected, as they are for any batch of a file stream.
+        unread = [file.path for file in landed.join(known, "source_file", "left_anti").collect()]
+        lines = read_lines(source.spark, unread)
+        headers = materialize(file_headers(lines, source))
+        return materialize(bind_records(lines, headers, self.entity))
+
     def receipt(self, after_commit: int) -> DataFrame:
         """``(source_file, rows_appended)`` for each file read since a commit, as stored."""
         files = self.files.read_after(after_commit).select("source_file", F.lit(0).alias("rows"))
