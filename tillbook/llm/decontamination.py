@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import SPANS, utf8, with_fields, without_spans
-from tillbook.llm.files import file_system, visible_files
 from tillbook.llm.kernels.arrays import (
     bounds_of,
     covered,
@@ -28,6 +27,7 @@ from tillbook.llm.kernels.arrays import (
 )
 from tillbook.llm.kernels.bwt import END, FmIndex
 from tillbook.llm.kernels.words import Words
+from tillbook.sources.direct import file_system, visible_files
 from tillbook.sources.scratch import scratch_folder
 
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}"

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.files import file_system, visible_files
 from tillbook.llm.kernels.arrays import portions
 from tillbook.llm.warc.records import DamagedArchive, Record, compressed_record, read_records
+from tillbook.sources.direct import file_system, visible_files
 
 # The columns that each hold one standard header.
 HEADER_COLUMNS = {
