@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.kernels.arrays import GOLDEN, owners_of
+from tillbook.llm.kernels.arrays import GOLDEN, owners_of, ranges
 from tillbook.llm.kernels.words import Words
 
 _PROSE_MARKS = ".,;:'\"()-"
@@ -25,6 +25,7 @@ _CHARACTER_CLASSES = [
 ]
 _IN_CLASS = np.array([[chr(byte) in kind for kind in _CHARACTER_CLASSES] for byte in range(256)])
 _STEM_BYTES = 5
+_STRETCH_WORDS = 128
 _MAX_CUES = 512
 # A term is a cue if chance would explain its tie to the label less than once in 100,000 times.
 _MIN_G_STATISTIC = 19.5
@@ -61,7 +62,10 @@ def text_view(texts: Sequence[bytes]) -> View:
         return np.bincount(owners, values, len(texts))
 
     def repeats(values: np.ndarray) -> np.ndarray:
-        return words.counts - np.bincount(distinct(values) >> 32, minlength=len(texts))
+        # Counted within stretches, or else a text would look worse for being long.
+        stretches = (ranges(0, words.counts) // _STRETCH_WORDS).view(np.uint64)
+        kinds = distinct(values + stretches * GOLDEN)
+        return words.counts - np.bincount(kinds >> 32, minlength=len(texts))
 
     of_words = [
         repeats(hashes),
@@ -105,11 +109,11 @@ class Classifier(NamedTuple):
     @classmethod
     def fit(cls, view: View, good: np.ndarray) -> "Classifier":
         centre, spread = view.measures.mean(axis=0), view.measures.std(axis=0) + 0.01
-        model = cls(centre, spread, _cues(view, good))
-        marks = np.zeros((len(good), len(model.cues)), np.float32)
-        marks[model._cues_in(view)] = 1
-        design = np.hstack([model._standardised(view), marks], dtype=np.float32)
-        return model._replace(weights=fit_logistic(design, good, penalty=0.2))
+        plain = cls(centre, spread, np.array([], np.int32))._weighted(view, good)
+        # Cues are sought only for the bad documents that the measures do not give away.
+        unexplained = good | (plain.log_odds(view) > 0)
+        cues = _cues(view.take(unexplained), good[unexplained])
+        return plain._replace(cues=cues)._weighted(view, good)
 
     def log_odds(self, view: View) -> np.ndarray:
         count, width = view.measures.shape
@@ -125,6 +129,15 @@ class Classifier(NamedTuple):
         weights[-1] += shift
         return self._replace(weights=weights)
 
+    def _weighted(self, view: View, good: np.ndarray) -> "Classifier":
+        marks = np.zeros((len(good), len(self.cues)), np.float32)
+        marks[self._cues_in(view)] = 1
+        # The number of cues gets a weight too, so that rare cues learn from one another.
+        columns = [marks.sum(axis=1, keepdims=True), self._standardised(view), marks]
+        weights = fit_logistic(np.hstack(columns, dtype=np.float32), good, penalty=1)
+        weights[1 + len(self.centre) : -1] += weights[0]
+        return self._replace(weights=weights[1:])
+
     def _standardised(self, view: View) -> np.ndarray:
         return ((view.measures - self.centre) / self.spread).clip(-6, 6)
 
@@ -168,13 +181,16 @@ def fit_logistic(
 
 
 def _cues(view: View, good: np.ndarray) -> np.ndarray:
-    """The sorted terms that tell most about the label, by the G-test."""
+    """The sorted terms that mark bad documents most clearly, by the G-test.
+
+    Marks of good ones are not sought. They are the common words, of which a longer text has more.
+    """
     terms, holders = np.unique(view.terms, return_counts=True)
     in_bad = np.sort(view.terms[~good[view.owners]])
     bad_holders = np.searchsorted(in_bad, terms, "right") - np.searchsorted(in_bad, terms)
     count, bad = len(good), np.count_nonzero(~good)
     apart = _fit(bad_holders, holders) + _fit(bad - bad_holders, count - holders)
-    statistic = 2 * (apart - _fit(bad, count))
+    statistic = 2 * (apart - _fit(bad, count)) * (bad_holders * count > holders * bad)
     ranked = np.argsort(-statistic, kind="stable")[:_MAX_CUES]
     return np.sort(terms[ranked[statistic[ranked] >= _MIN_G_STATISTIC]])
 

@@ -1,15 +1,16 @@
 """A quality classifier that learns from few labels by co-training (Blum and Mitchell, 1998).
 
 One classifier sees a document's text and another only its metadata. In each exchange both score the
-whole corpus, and each hands the unlabelled documents it is surest of to the other as examples. Their
+whole corpus, and each hands unlabelled documents that it is sure of to the other as examples. Their
 calibrated opinions are then combined.
 
 Scoring is a plain scan. Only ids and scores are shuffled, and only the features of a bounded number
 of examples are collected for fitting.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -78,15 +79,15 @@ def cotrain(
     labels: DataFrame,
     max_labelled: int = 10_000,
     exchanges: int = 2,
-    examples_per_exchange: int = 250,
+    examples_per_exchange: int = 500,
     confidence: float = 0.95,
 ) -> QualityModel:
     """Learn from ``(doc_id, good)`` labels and from the documents that have none.
 
     At most ``max_labelled`` labelled documents are used, chosen by a hash of their ids, and a fifth
-    of those only to calibrate. In each of the ``exchanges``, each view hands over at most
-    ``examples_per_exchange`` documents of either class that it scores with ``confidence``, and no
-    more than a tenth of the number of labels, lest guesses drown them.
+    of those only to calibrate. In each of the ``exchanges``, each view hands over up to
+    ``examples_per_exchange`` documents that it scores with ``confidence``. They keep the labels'
+    ratio of good to bad, and are a fifth of their number at most, lest guesses drown them.
 
     Labels that are null or of no document are ignored. A document labelled both ways is bad. Without
     examples of both classes, the model is untrained.
@@ -112,17 +113,18 @@ def cotrain(
         odds = np.column_stack([model.log_odds(exam) for model, exam in zip(models, exams)])
         # Until the held-out labels say otherwise, trust the view that reads the text.
         blend = fit_logistic(odds, good[held_out], penalty=3, prior=[1, 0, 0])
-        taught = tuple(len(known) - np.count_nonzero(~held_out) for _, known in lessons)
+        taught = tuple(len(known) - len(good[~held_out]) for _, known in lessons)
         return QualityModel(models, blend, taught)
 
     model, used = fitted(), []
-    quota = min(examples_per_exchange, len(good) // 10 + 1)
+    total = min(examples_per_exchange, len(good) / 5)
+    quotas = {verdict: ceil(total * np.mean(good == verdict)) for verdict in (True, False)}
     for _ in range(exchanges):
         scores = model.score(documents).select("doc_id", "text_score", "metadata_score", "score")
         scores = scores.where(F.col("doc_id").isNotNull() & (F.col("score") > 0))
         scores = scores.where(~F.col("doc_id").isin(used)).join(labels, "doc_id", "left_anti")
         scores = materialize(scores)
-        handed = _examples(pages, _surest(scores, quota, confidence))
+        handed = _examples(pages, _confident(scores, quotas, confidence))
         release(scores)
         used += handed["doc_id"].to_pylist()
         for number, name in enumerate(VIEWS):
@@ -133,16 +135,17 @@ def cotrain(
     return model
 
 
-def _surest(scores: DataFrame, quota: int, confidence: float) -> DataFrame:
-    """``(doc_id, teacher, good)``: each view's most confident verdicts of either kind."""
+def _confident(scores: DataFrame, quotas: Mapping[bool, int], confidence: float) -> DataFrame:
+    """``(doc_id, teacher, good)``: a draw of each view's confident verdicts of either kind."""
 
     def picks(teacher: str, good: bool) -> DataFrame:
         certainty = F.col(f"{teacher}_score") if good else 1 - F.col(f"{teacher}_score")
-        best = scores.where(certainty >= confidence).orderBy(certainty.desc(), _shuffled())
+        # The very highest scores go to unusual documents, which would make poor examples.
+        sure = scores.where(certainty >= confidence).orderBy(_shuffled())
         verdict = F.lit(teacher).alias("teacher"), F.lit(good).alias("good")
-        return best.limit(quota).select("doc_id", *verdict)
+        return sure.limit(quotas[good]).select("doc_id", *verdict)
 
-    return stack(picks(teacher, good) for teacher in VIEWS for good in (True, False))
+    return stack(picks(teacher, good) for teacher in VIEWS for good in quotas)
 
 
 def _examples(pages: DataFrame, chosen: DataFrame) -> pa.Table:
