@@ -25,12 +25,13 @@ def selling(*baskets: str) -> Shop:
     return Shop([customer()], products, [order(f"O{n}") for n in range(len(baskets))], lines)
 
 
-def test_near_misses_differ_only_in_case_or_invisible_padding(report):
+def test_near_misses_differ_only_in_case_or_invisible_characters(report):
     orders = [order("O1", "ab"), order("O2", "ab"), order("O3", "AB\t"), order("O4", "A B")]
+    orders.append(order("O5", "A-B"))
     shop = Shop([customer("AB"), customer("Ab")], orders=orders)
     columns = "missing_id", "child_rows", "likely_id", "candidate_ids"
     found = report("near_miss_parent_keys", shop, *columns)
-    assert found == [("AB\t", 1, "AB", 2), ("ab", 2, "AB", 2)]
+    assert found == [("A B", 1, "AB", 2), ("AB\t", 1, "AB", 2), ("ab", 2, "AB", 2)]
 
 
 def test_line_gaps_count_valid_numbers_once(report):

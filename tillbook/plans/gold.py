@@ -109,9 +109,7 @@ def sales_by_order(tables: SalesTables, **amounts: Column) -> DataFrame:
     The copies that conflicting parents cause are counted by multiplication and never produced.
     """
     amounts = amounts or _sold()
-    lines = join_on(tables.order_items, _versions(tables.products, "product_id"), "product_id")
-    sums = lines.groupBy("order_id").agg(*(F.sum(v).alias(n) for n, v in _copied(amounts).items()))
-    sold = join_on(_with_customer_copies(tables), sums, "order_id")
+    sold = join_on(_with_customer_copies(tables), _line_sums(tables, amounts), "order_id")
     return sold.withColumns(_copied({name: F.col(name) for name in amounts}))
 
 
@@ -127,7 +125,8 @@ def summarise(name: str, tables: SalesTables) -> DataFrame:
     if SUMMARIES[name] is daily_sales:
         return daily_sales(sales_by_order(tables))
     if SUMMARIES[name] is customer_sales:
-        sums = customer_sales(sales_by_order(tables), ["customer_id", "currency"])
+        sold = join_on(completed_orders(tables.orders), _line_sums(tables, _sold()), "order_id")
+        sums = customer_sales(sold, ["customer_id", "currency"])
         return described(sums, tables.customers, _CUSTOMER)
     headers = _with_customer_copies(tables).groupBy("order_id", "currency")
     lines = join_on(tables.order_items, headers.agg(F.sum("copies").alias("copies")), "order_id")
@@ -147,6 +146,12 @@ def _copied(amounts: Mapping[str, Column]) -> dict[str, Column]:
     return {name: amount * F.col("copies") for name, amount in amounts.items()}
 
 
+def _line_sums(tables: SalesTables, amounts: Mapping[str, Column]) -> DataFrame:
+    """Per order id, the sums over its lines, each counted once per version of its product."""
+    lines = join_on(tables.order_items, _versions(tables.products, "product_id"), "product_id")
+    return lines.groupBy("order_id").agg(*(F.sum(v).alias(n) for n, v in _copied(amounts).items()))
+
+
 def _with_customer_copies(tables: SalesTables) -> DataFrame:
     customers = _versions(tables.customers, "customer_id")
     return join_on(completed_orders(tables.orders), customers, "customer_id")
