@@ -271,7 +271,7 @@ def test_a_preflight_foresees_the_next_update_and_changes_nothing(site):
         assert checks.count() == 35 and set(site.source.parent.rglob("*")) == before
         return verdict, rows_of(checks.where("current_count + projected_count > 0").drop("dataset"))
 
-    (one_sale() + Shop(order_items=[line("O2")])).export(site.source, "1.csv")
+    (one_sale() + Shop(order_items=SECOND_SALE.order_items)).export(site.source, "1.csv")
     assert foreseen() == (False, [("lines_without_orders", 0, 1, False)])
     assert not site.update().succeeded
 
