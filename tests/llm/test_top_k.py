@@ -54,9 +54,11 @@ def test_few_uneven_repeated_and_huge_vectors(spark):
     assert rows_of(found) == by_brute_force(vectors, queries, 10)
 
 
-def test_no_vectors_or_no_queries(spark):
+def test_no_usable_vectors_or_queries(spark):
     nothing, some = frame(spark, [], VECTORS), frame(spark, [(1, [1, 2])], VECTORS)
-    for vectors, queries in [(nothing, some), (some, nothing), (some, some)]:
+    nulls = frame(spark, [(2, None), (3, [1, None]), (None, [1, 2])], VECTORS)
+    pairs = [(nothing, some), (some, nothing), (some, some), (nulls, some), (some, nulls)]
+    for vectors, queries in pairs:
         assert PivotIndex.build(vectors).search(queries, 3).collect() == []
 
 

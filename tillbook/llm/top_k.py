@@ -22,7 +22,7 @@ from tillbook.llm.columns import quotient
 from tillbook.llm.kernels.arrays import lists, owners_of, ranges
 from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import first_per_group
-from tillbook.sources.scratch import materialize, release
+from tillbook.sources.scratch import materialize, materialize_counting, release
 
 _NO_FLOOR = np.iinfo(np.int64).min
 # Bounds are computed in floating point. Raising them by this share makes rounding harmless.
@@ -59,26 +59,30 @@ class PivotIndex:
         """Index every ``(vec_id, vector)`` row; a repeated row once.
 
         The pivots are k-means centres of at most ``sample_rows`` vectors. They only decide how much
-        a search can skip. Vectors shorter than the longest are read as padded with zeros.
+        a search can skip. Vectors shorter than the longest are read as padded with zeros. Here and
+        among queries, a row with a null anywhere takes no part.
         """
-        vectors = vectors.select("vec_id", "vector").distinct()
+        vectors = _complete(vectors)
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = vectors.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
         wanted = min(max_pivots, math.isqrt(count) // 4 + 1)
         pivots = _centres(_matrix(sample, width or 1).astype(float), wanted)
 
         nearest = F.array_min("distances")
-        keyed = vectors.withColumn("distances", _pivot_distances(pivots)).select(
+        keyed = vectors.distinct().withColumn("distances", _pivot_distances(pivots)).select(
             (F.array_position("distances", nearest) - 1).cast("int").alias("pivot"),
             nearest.alias("distance"),
             "vec_id",
             "vector",
         )
+        keyed = materialize(keyed.withColumn("square", _square()))
         # The id is part of the order, so even copies of one vector spread over several shards.
         key = "pivot", "distance", "vec_id"
         ordered = keyed.repartitionByRange(*key).sortWithinPartitions(*key)
         shard = quotient(F.monotonically_increasing_id(), shard_rows)
-        return cls(pivots, materialize(ordered.withColumns({"shard": shard, "square": _square()})))
+        entries = materialize(ordered.withColumn("shard", shard))
+        release(keyed)
+        return cls(pivots, entries)
 
     def search(
         self, queries: DataFrame, k: int, query_rows: int = 4096, annulus_rows: int = 256
@@ -95,9 +99,12 @@ class PivotIndex:
             F.max("square").alias("longest"),
         )
         shards = materialize(shards)
-        asked = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
+        asked = _complete(queries).toDF("query_id", "vector").distinct()
         measures = {"distances": _pivot_distances(self.pivots), "square": _square()}
-        asked = materialize(asked.withColumns(measures))
+        asked, count = materialize_counting(asked.withColumns(measures))
+        # There are few pivots, so each block of queries gets its own copy of the list of shards.
+        blocks = count // query_rows + 1
+        listings = shards.withColumn("listing", F.explode(F.expr(f"sequence(0, {blocks - 1})")))
 
         distance = F.col("distance")
         gap = F.greatest(F.col("inner") - distance, distance - F.col("outer"), F.lit(0.0))
@@ -105,7 +112,9 @@ class PivotIndex:
 
         def routes(rows: DataFrame) -> DataFrame:
             spread = F.posexplode("distances").alias("pivot", "distance")
-            return rows.select("*", spread).drop("distances")
+            listing = F.pmod(F.xxhash64("query_id"), blocks).alias("listing")
+            to_pivots = rows.select("*", listing, spread).drop("distances")
+            return to_pivots.join(listings, ["pivot", "listing"])
 
         def best(visits: DataFrame, *known: DataFrame) -> DataFrame:
             found = self._visit(visits, k, query_rows, annulus_rows)
@@ -113,8 +122,8 @@ class PivotIndex:
                 found = found.unionByName(earlier.drop("rank"))
             return first_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
-        own_pivot = routes(asked.withColumn("least", F.array_min("distances")))
-        nearby = own_pivot.where("distance = least").join(shards, "pivot")
+        nearby = routes(asked.withColumn("least", F.array_min("distances")))
+        nearby = nearby.where("distance = least")
         homes = first_per_group(nearby, ["query_id"], [ceiling.desc(), *_SHARD], 1, "choice")
         homes = materialize(homes.withColumn("floor", F.lit(_NO_FLOOR)))
         at_home = materialize(best(homes))
@@ -124,7 +133,7 @@ class PivotIndex:
         informed = asked.join(visited, "query_id").join(floors, "query_id", "left")
         informed = informed.withColumn("floor", F.coalesce("floor", F.lit(_NO_FLOOR)))
         worthwhile = (F.struct(*_SHARD) != F.col("home")) & (ceiling >= F.col("floor"))
-        further = materialize(routes(informed).join(shards, "pivot").where(worthwhile))
+        further = materialize(routes(informed).where(worthwhile))
         release(shards, asked, homes)
         return best(further, at_home).select("query_id", "rank", "vec_id", "score")
 
@@ -145,6 +154,10 @@ class PivotIndex:
         return guests.cogroup(hosts).applyInArrow(expand, "query_id long, vec_id long, score long")
 
 
+def _complete(vectors: DataFrame) -> DataFrame:
+    return vectors.select("vec_id", "vector").dropna().where(F.forall("vector", F.isnotnull))
+
+
 def _expand_annuli(queries: pa.Table, shard: pa.Table, k: int, annulus_rows: int) -> pa.Table:
     vectors = _matrix(shard["vector"])
     asked = _matrix(queries["vector"], vectors.shape[1])[:, : vectors.shape[1]]
