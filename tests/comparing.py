@@ -1,12 +1,14 @@
 """Comparing a job's result with its SQL definition, run by DuckDB."""
 
 import math
+import tomllib
 from collections.abc import Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillbook.definitions import sql_for
 
@@ -37,6 +39,12 @@ def defined_rows(name: str, data_dir: str | Path) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def assert_columns(frame: DataFrame, name: str, listing: Path) -> None:
+    """The names and types, in order, that a TOML file lists for a result."""
+    wanted = StructType.fromDDL(tomllib.loads(listing.read_text())[name])
+    assert frame.schema.simpleString() == wanted.simpleString()
+
+
 def assert_as_defined(frame: DataFrame, name: str, data_dir: str | Path) -> None:
     with connect(data_dir) as database:
         assert_matches(frame, database.sql(sql_for(name)))

@@ -1,11 +1,14 @@
 """Every report that has an SQL definition returns exactly what DuckDB makes of that definition."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.comparing import assert_as_defined
+from tests.comparing import assert_as_defined, assert_columns
 from tillbook.cli import REPORTS
 from tillbook.definitions import defined_names
 
+COLUMNS = Path(__file__).with_name("report_columns.toml")
 # A merge ends with the same table as the statement that computes it in one go.
 DEFINITIONS = {name: name for name in REPORTS if name in defined_names()} | {
     "merge_customer_sales": "gold_customer_sales",
@@ -18,9 +21,13 @@ DEFINITIONS = {name: name for name in REPORTS if name in defined_names()} | {
 @pytest.mark.parametrize("report", DEFINITIONS)
 def test_report_matches_its_definition(spark, request, report, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_as_defined(REPORTS[report](spark, data_dir), DEFINITIONS[report], data_dir)
+    result = REPORTS[report](spark, data_dir)
+    assert_columns(result, report, COLUMNS)
+    assert_as_defined(result, DEFINITIONS[report], data_dir)
 
 
 @pytest.mark.parametrize("report", [name for name in REPORTS if name not in DEFINITIONS])
 def test_estimates_and_models_of_nothing_are_empty(spark, empty_dir, report):
-    assert REPORTS[report](spark, empty_dir).collect() == []
+    result = REPORTS[report](spark, empty_dir)
+    assert_columns(result, report, COLUMNS)
+    assert result.collect() == []
