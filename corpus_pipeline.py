@@ -5,6 +5,8 @@ with ``labels.parquet`` and ``benchmark.parquet``. All but the last return ``DOC
 others. No documents give no documents, and every stage works on whole texts.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from tillbook.llm.mixing import mix_sources, temperature_shares
 from tillbook.llm.near_dedup import drop_near_duplicates
 from tillbook.llm.quality import cotrain
 from tillbook.llm.queries import read_table, read_verdicts
-from tillbook.sources.scratch import materialize, release
+from tillbook.session import build_session
+from tillbook.sources.scratch import materialize, release, scratch_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -65,11 +68,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``. Each is written as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents.parquet``, each reading the Parquet that the last one wrote.
+
+    The stream is stored at ``output``, or else in a scratch folder, in files that sort by position.
+    """
+    *cleaning, (_, last_stage) = STAGES
     docs, spent = read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
+    for _, stage in cleaning:
         docs = materialize(stage(spark, docs, sf_dir))
         release(*spent)
         spent = [docs]
-    return docs
+    output = output or (scratch_folder(spark, "output") / "stream").path
+    last_stage(spark, docs, sf_dir).write.parquet(output)
+    release(*spent)
+    return spark.read.parquet(output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the stream, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
