@@ -149,8 +149,8 @@ def test_the_neighbours_in_two_enormous_baskets_are_counted_in_tiles(spark, monk
         return count_neighbours(*tables)
 
     monkeypatch.setattr(centrality, "_with_neighbours", shown)
-    overlapping = spark.range(20_000).selectExpr("posexplode(array(id, id + 5000)) AS (basket, item)")
-    ranked = item_centrality(materialize(overlapping), damping=0.85, tolerance=0.001)
+    members = spark.range(20_000).selectExpr("posexplode(array(id, id + 5000)) AS (basket, item)")
+    ranked = item_centrality(materialize(members), damping=0.85, tolerance=0.001)
     assert dict(ranked.groupBy("neighbours").count().collect()) == {19_999: 10_000, 24_999: 15_000}
     assert re.search(r"hashpartitioning\(basket_no#\w+, tile#", capsys.readouterr().out)
 

@@ -12,8 +12,8 @@ def attribute_orders(totals: DataFrame, periods: DataFrame) -> DataFrame:
     """Give each completed order the one period of its customer that was valid when it was placed.
 
     An order older than all periods takes the first. Most orders fall before a customer's history or
-    into the current period, and are settled by one row per customer. The others meet only the closed
-    periods of their own week, so a busy account that changes often does not multiply its orders.
+    into the current period, and are settled by one row per customer. The others meet only the
+    closed periods of their own week, so a busy account that changes often is not multiplied.
     """
     period = F.struct("valid_from", "customer_name", "country_code", "city")
     outermost = F.min(period).alias("first"), F.max(period).alias("now")

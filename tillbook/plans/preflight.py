@@ -34,7 +34,7 @@ def preflight(
     """Count the violations in Bronze as it is, and as it would be after the next update.
 
     This takes the arguments of :func:`refresh`, but changes no dataset, progress or source file.
-    The nine checks are counted even if rules are broken, so that one look shows all there is to fix.
+    The nine checks are counted even if rules are broken, so one look shows all there is to fix.
     """
     landing, root = landing_folder(spark, source), Folder(spark, storage).absolute()
     # Before the first update there is no generation, and the tables of any folder are empty.

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# These settings make the jobs faster, and no result depends on them. ``build_session`` applies them.
-# A session of your own gets them only if you ask, with ``fill_in(spark, TUNING)``.
+# These settings make the jobs faster, and no result depends on them. ``build_session`` applies
+# them. A session of your own gets them only if you ask, with ``fill_in(spark, TUNING)``.
 TUNING = {
     # Hash instead of sorting when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
