@@ -1,8 +1,8 @@
 """From raw documents to a training stream, in five stages that each store their result.
 
 A stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
-with ``labels.parquet`` and ``benchmark.parquet``. All but the last return ``DOCUMENT_COLUMNS`` and no
-others. No documents give no documents, and every stage works on whole texts.
+with ``labels.parquet`` and ``benchmark.parquet``. All but the last return ``DOCUMENT_COLUMNS`` and
+no others. No documents give no documents, and every stage works on whole texts.
 """
 
 import argparse
