@@ -134,10 +134,12 @@ def test_stopping_early_changes_no_signature():
         noise = scramble(shingles + np.arange(1, 500, dtype=np.uint64)[:, None] * GOLDEN)
         times = np.cumsum(-np.log(((noise >> 32) + 0.5) / 2**32), axis=0) / shares
         components = noise % 2**32 * size >> 32
-        firsts = [np.where(components == n, times, np.inf).min(axis=0).argmin() for n in range(size)]
+        arrivals = (np.where(components == n, times, np.inf) for n in range(size))
+        firsts = [in_component.min(axis=0).argmin() for in_component in arrivals]
         assert row.tolist() == (shingles[firsts] % 2**32).tolist()
 
 
 def test_portions_are_bounded_unless_one_element_is_larger():
-    assert list(portions([2, 2, 9, 1, 3, 1], 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    sizes = [2, 2, 9, 1, 3, 1]
+    assert [sizes[part] for part in portions(sizes, 4)] == [[2, 2], [9], [1, 3], [1]]
     assert list(portions([], 4)) == []

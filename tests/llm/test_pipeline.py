@@ -18,7 +18,8 @@ JUNK = set(range(0, 120, 6))
 
 
 def save(spark, folder, texts: dict[int, str | None]) -> str:
-    rows = [(n, text, "xx", ["a", "a", "b", None][n % 4], len(text or "")) for n, text in texts.items()]
+    sources = ["a", "a", "b", None]
+    rows = [(n, text, "xx", sources[n % 4], len(text or "")) for n, text in texts.items()]
     labels = [(n, int(n not in JUNK), 0) for n in range(80)]
     tables = {
         "documents": frame(spark, rows, DOCUMENTS),

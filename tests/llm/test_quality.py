@@ -23,7 +23,8 @@ def peddling(seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark) -> QualityModel:
     rows = [page(n, prose(n, 20 + n) if n % 4 else shouting(n)) for n in range(200)]
-    labels = [(n, n % 4 > 0) for n in range(100)] + [(0, True), (1, None), (None, True), (-1, False)]
+    labels = [(n, n % 4 > 0) for n in range(100)]
+    labels += [(0, True), (1, None), (None, True), (-1, False)]
     documents = with_clashes(frame(spark, [*rows, rows[0], page(None, None)], DOCUMENTS), "good")
     return cotrain(documents, with_clashes(frame(spark, labels, LABELS), "text"))
 

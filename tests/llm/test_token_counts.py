@@ -49,12 +49,14 @@ def counter() -> TokenCounter:
 def test_counts_are_the_librarys(spark, name):
     tokenizer = Tokenizer.from_str(definition_of(name))
     counted = count_tokens(texts_frame(spark, enumerate(TEXTS)), name).orderBy("doc_id")
-    assert [row.n_tokens for row in counted.collect()] == [length_under(tokenizer, t) for t in TEXTS]
+    wanted = [length_under(tokenizer, text) for text in TEXTS]
+    assert [row.n_tokens for row in counted.collect()] == wanted
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "\n", "'s", " the", "12"])).map("".join))
-def test_any_text_counts_as_in_the_library(library, counter, text):
+@given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "\n", "'s", " the", "12"])))
+def test_any_text_counts_as_in_the_library(library, counter, parts):
+    text = "".join(parts)
     assert counter.count(text) == length_under(library, text)
 
 

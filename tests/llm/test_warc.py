@@ -31,7 +31,8 @@ ROWS = [
 # An archive as another crawler might write it, made up for the test.
 CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n"
 FOREIGN = [
-    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 4\r\n\r\ninfo\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: warcinfo\r\nNote: one\r\n two\r\nContent-Length: 4\r\n"
+    b"\r\ninfo\r\n\r\n",
     b"WARC/1.0\r\nwarc-type:response\r\nContent-Type: application/http\r\nContent-Length: %d\r\n"
     b"\r\n%b\r\n\r\n" % (len(CHUNKED), CHUNKED),
 ]
@@ -44,7 +45,8 @@ def inventory_of(rows, min_bytes: int = 0) -> list[tuple]:
         alike = [key for key, _, other in rows if (other or "") == (html or "") and key is not None]
         revisit = page_id is not None and page_id != min(alike) and len(payload) >= min_bytes
         kind = ("revisit", min(alike)) if revisit else ("response", None)
-        listed.append((page_id, len(payload), b32encode(sha1(payload).digest()).decode(), *kind, url))
+        digest = b32encode(sha1(payload).digest()).decode()
+        listed.append((page_id, len(payload), digest, *kind, url))
     return in_order(listed)
 
 

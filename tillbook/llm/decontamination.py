@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents, with an FM-index per shard.
 
 Each task cuts its documents into shards of a few megabytes, indexes a shard's words, and searches
-it backwards for every window of the benchmark. Documents are never shuffled, so neither a hot source
-nor a hot passage can unbalance the job, and words are compared exactly, not by hash.
+it backwards for every window of the benchmark. Documents are never shuffled, so neither a hot
+source nor a hot passage can unbalance the job, and words are compared exactly, not by hash.
 """
 
 from collections.abc import Callable, Iterable, Sequence

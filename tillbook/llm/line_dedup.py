@@ -81,8 +81,8 @@ class LineIndex:
 
     A run is a table bucketed and sorted by hash, so it is merged with a batch without a shuffle.
     It counts the ``documents`` that hold each line, and the run that first saw a line names its
-    ``keeper``. A run of level n covers ``fanout ** n`` batches, and ``fanout`` runs of one level are
-    compacted into one of the next, so a batch meets a logarithmic number of runs.
+    ``keeper``. A run of level n covers ``fanout ** n`` batches, and ``fanout`` runs of one level
+    are compacted into one of the next, so a batch meets a logarithmic number of runs.
 
     Runs appear in one step and never change. Those that a later one covers are no longer read.
     """

@@ -3,8 +3,8 @@
 The stream is a row of slots, each filled by one block of documents from one source. Following
 proportionate fairness (Baruah, Cohen, Plaxton and Varvel, 1996), block k of a source of weight w
 is released at slot floor(k / w) and due before slot ceil((k + 1) / w), and each slot takes the
-released block with the earliest deadline. After any t slots a source has then had t * w blocks, give
-or take less than one.
+released block with the earliest deadline. After any t slots a source has then had t * w blocks,
+give or take less than one.
 
 With whole-number shares the schedule repeats after their sum. Only that period is worked out step
 by step. Every position of the stream then finds its own document by arithmetic and one join.

@@ -38,7 +38,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in ten-word quotes of the benchmark, and of which items."""
+    """How many words of each document quote ten words of the benchmark, and from which items."""
     documents = read_table(spark, data_dir, "documents")
     return find_contamination(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",

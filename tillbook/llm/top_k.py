@@ -2,8 +2,8 @@
 
 After Jagadish, Ooi, Tan, Yu and Zhang, "iDistance" (2005). Vectors are keyed by their nearest pivot
 and their distance from it, so a stretch of the sorted index is an annulus around a pivot. By the
-triangle inequality, a query at distance d from the pivot is at least gap = max(inner - d, d - outer)
-from all of the annulus, and so scores at most (|q|² + max |x|² - gap²) / 2 there.
+triangle inequality, a query at distance d from the pivot is no nearer to the annulus than
+gap = max(inner - d, d - outer), and so scores at most (|q|² + max |x|² - gap²) / 2 there.
 
 That bound works at two levels. Spark sends each query to its most promising shard first, and then
 only to the shards that could beat what it found. Within a shard, a query expands over the annuli

@@ -1,9 +1,9 @@
 """Allowing or blocking pages by host and path rules, and by a list of blocked URLs.
 
 Rules and listed URLs are entries of one table. A page's URL yields the few entries that could apply
-to it: its canonical form, and its host's suffixes with its path's prefixes. A Bloom filter of bounded
-size discards nearly all that are not in the table before anything is shuffled, and a hash join
-removes the false positives. So the lists may be far too large to broadcast.
+to it: its canonical form, and its host's suffixes with its path's prefixes. A Bloom filter of
+bounded size discards nearly all that are not in the table before anything is shuffled, and a hash
+join removes the false positives. So the lists may be far too large to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -112,7 +112,7 @@ def _next_record(stream: BinaryIO) -> Record | None:
 
 
 def _unchunked(body: bytes) -> bytes:
-    """The chunks joined. Some crawlers store them joined and keep the header; that is left as is."""
+    """The chunks joined. Some crawlers store them joined and keep the header; that stays."""
     stream, chunks = io.BytesIO(body), []
     while opening := re.fullmatch(rb"([0-9a-fA-F]{1,8})(;.*)?\s*\n", stream.readline()):
         if not (size := int(opening[1], 16)):
