@@ -56,10 +56,14 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def attach(rows: DataFrame, results: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join the other columns of ``results`` to the rows, replacing any of the same names."""
+    """Join the other columns of ``results`` to the rows, replacing any of the same names.
+
+    Results grow with the rows, so they are never broadcast and the plan is the same at every size.
+    They are the narrower side, and hashing them spares sorting the texts.
+    """
     name, other_key = spare_name(), spare_name()
     fields = F.struct(*results.drop(key).columns)
-    packed = results.select(F.col(key).alias(other_key), fields.alias(name))
+    packed = results.select(F.col(key).alias(other_key), fields.alias(name)).hint("shuffle_hash")
     return _unpack(rows.join(packed, F.col(key) == F.col(other_key), how).drop(other_key), name)
 
 
