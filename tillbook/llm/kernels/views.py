@@ -42,9 +42,15 @@ class View(NamedTuple):
         kept, numbers = wanted[self.owners], np.cumsum(wanted, dtype=np.int32) - 1
         return View(self.measures[wanted], numbers[self.owners[kept]], self.terms[kept])
 
-    def plus(self, other: "View") -> "View":
-        shifted = other._replace(owners=other.owners + len(self.measures))
-        return View(*(np.concatenate(pair) for pair in zip(self, shifted)))
+    def find(self, sorted_terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each document that has one of these terms, beside that term's place among them."""
+        places = np.searchsorted(sorted_terms, self.terms)
+        found = np.flatnonzero(np.append(sorted_terms, 1 << 32)[places] == self.terms)
+        return self.owners[found], places[found]
+
+
+# Documents and whether each is good, in batches that keep the temporary arrays small.
+Examples = Sequence[tuple[View, np.ndarray]]
 
 
 def text_view(texts: Sequence[bytes]) -> View:
@@ -85,7 +91,7 @@ def text_view(texts: Sequence[bytes]) -> View:
 
 
 def metadata_view(pages: pa.StructArray) -> View:
-    """Sizes and their ratios for ``(text, source, lang, n_chars)``; source and language as terms."""
+    """Sizes and ratios for ``(text, source, lang, n_chars)``; source and language as terms."""
     texts, codec = pages.field("text").to_pylist(), pa.Codec("zstd", 1)
     sizes = [(len(text), text.count(b"\n"), codec.compress(text).size) for text in texts]
     size, lines, packed = np.log1p(sizes).T
@@ -107,44 +113,50 @@ class Classifier(NamedTuple):
     weights: np.ndarray | None = None
 
     @classmethod
-    def fit(cls, view: View, good: np.ndarray) -> "Classifier":
-        centre, spread = view.measures.mean(axis=0), view.measures.std(axis=0) + 0.01
-        plain = cls(centre, spread, np.array([], np.int32))._weighted(view, good)
+    def fit(cls, examples: Examples) -> "Classifier":
+        measures = np.vstack([view.measures for view, _ in examples])
+        plain = cls(measures.mean(axis=0), measures.std(axis=0) + 0.01, np.array([], np.int32))
+        plain = plain._weighted(examples)
         # Cues are sought only for the bad documents that the measures do not give away.
-        unexplained = good | (plain.log_odds(view) > 0)
-        cues = _cues(view.take(unexplained), good[unexplained])
-        return plain._replace(cues=cues)._weighted(view, good)
+        missed = [~good & (plain.log_odds(view) > 0) for view, good in examples]
+        return plain._replace(cues=_cues(examples, missed))._weighted(examples)
 
     def log_odds(self, view: View) -> np.ndarray:
         count, width = view.measures.shape
-        owners, cues = self._cues_in(view)
+        owners, cues = view.find(self.cues)
         by_terms = np.bincount(owners, self.weights[width + cues], count)
         return self._standardised(view) @ self.weights[:width] + by_terms + self.weights[-1]
 
-    def calibrated(self, view: View, good: np.ndarray) -> "Classifier":
+    def tried_on(self, examples: Examples) -> np.ndarray:
+        """The log-odds of all examples, as a column."""
+        return np.concatenate([[], *(self.log_odds(view) for view, _ in examples)])[:, None]
+
+    def calibrated(self, examples: Examples) -> "Classifier":
         """Platt's scaling on documents that the fit has not seen."""
-        odds = self.log_odds(view)[:, None]
-        slope, shift = fit_logistic(odds, good, penalty=3, prior=[1, 0])
+        slope, shift = fit_logistic(self.tried_on(examples), labels_of(examples), 3, prior=[1, 0])
         weights = self.weights * slope
         weights[-1] += shift
         return self._replace(weights=weights)
 
-    def _weighted(self, view: View, good: np.ndarray) -> "Classifier":
-        marks = np.zeros((len(good), len(self.cues)), np.float32)
-        marks[self._cues_in(view)] = 1
-        # The number of cues gets a weight too, so that rare cues learn from one another.
-        columns = [marks.sum(axis=1, keepdims=True), self._standardised(view), marks]
-        weights = fit_logistic(np.hstack(columns, dtype=np.float32), good, penalty=1)
+    def _weighted(self, examples: Examples) -> "Classifier":
+        def design(view: View) -> np.ndarray:
+            marks = np.zeros((len(view.measures), len(self.cues)), np.float32)
+            marks[view.find(self.cues)] = 1
+            # The number of cues gets a weight too, so that rare cues learn from one another.
+            columns = [marks.sum(axis=1, keepdims=True), self._standardised(view), marks]
+            return np.hstack(columns, dtype=np.float32)
+
+        rows = np.vstack([design(view) for view, _ in examples])
+        weights = fit_logistic(rows, labels_of(examples), penalty=1)
         weights[1 + len(self.centre) : -1] += weights[0]
         return self._replace(weights=weights[1:])
 
     def _standardised(self, view: View) -> np.ndarray:
         return ((view.measures - self.centre) / self.spread).clip(-6, 6)
 
-    def _cues_in(self, view: View) -> tuple[np.ndarray, np.ndarray]:
-        places = np.searchsorted(self.cues, view.terms)
-        found = np.flatnonzero(np.append(self.cues, 1 << 32)[places] == view.terms)
-        return view.owners[found], places[found]
+
+def labels_of(examples: Examples) -> np.ndarray:
+    return np.concatenate([np.array([], bool), *(good for _, good in examples)])
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -180,15 +192,18 @@ def fit_logistic(
     return weights
 
 
-def _cues(view: View, good: np.ndarray) -> np.ndarray:
-    """The sorted terms that mark bad documents most clearly, by the G-test.
+def _cues(examples: Examples, missed: Sequence[np.ndarray]) -> np.ndarray:
+    """The sorted terms that best tell the ``missed`` documents from the good, by the G-test.
 
     Marks of good ones are not sought. They are the common words, of which a longer text has more.
     """
-    terms, holders = np.unique(view.terms, return_counts=True)
-    in_bad = np.sort(view.terms[~good[view.owners]])
-    bad_holders = np.searchsorted(in_bad, terms, "right") - np.searchsorted(in_bad, terms)
-    count, bad = len(good), np.count_nonzero(~good)
+    in_missed = [view.terms[bad[view.owners]] for (view, _), bad in zip(examples, missed)]
+    terms, bad_holders = np.unique(np.concatenate(in_missed), return_counts=True)
+    holders = bad_holders.copy()
+    for view, good in examples:
+        holders += np.bincount(view.take(good).find(terms)[1], minlength=len(terms))
+    bad = sum(map(np.count_nonzero, missed))
+    count = bad + np.count_nonzero(labels_of(examples))
     apart = _fit(bad_holders, holders) + _fit(bad - bad_holders, count - holders)
     statistic = 2 * (apart - _fit(bad, count)) * (bad_holders * count > holders * bad)
     ranked = np.argsort(-statistic, kind="stable")[:_MAX_CUES]

@@ -22,8 +22,10 @@ from tillbook.llm.columns import utf8, with_fields
 from tillbook.llm.kernels.arrays import lists, owners_of, portions
 from tillbook.llm.kernels.views import (
     Classifier,
+    Examples,
     View,
     fit_logistic,
+    labels_of,
     metadata_view,
     probability,
     text_view,
@@ -33,6 +35,7 @@ from tillbook.sources.scratch import materialize, release
 
 VIEWS = ("text", "metadata")
 _PORTION_BYTES = 1 << 20
+_BATCH_EXAMPLES = 500
 
 
 @dataclass(frozen=True)
@@ -89,8 +92,8 @@ def cotrain(
     ``examples_per_exchange`` documents that it scores with ``confidence``. They keep the labels'
     ratio of good to bad, and are a fifth of their number at most, lest guesses drown them.
 
-    Labels that are null or of no document are ignored. A document labelled both ways is bad. Without
-    examples of both classes, the model is untrained.
+    Labels that are null or of no document are ignored. A document labelled both ways is bad.
+    Without examples of both classes, the model is untrained.
     """
     pages = documents.select("doc_id", _page().alias("page"))
     labels = labels.select("doc_id", "good").dropna()
@@ -101,20 +104,16 @@ def cotrain(
     held_out = np.arange(len(good)) % 5 == 4
     if len(set(good[~held_out])) < 2:
         return QualityModel()
-    views = [_unpacked(sample, name) for name in VIEWS]
-    lessons = [(view.take(~held_out), good[~held_out]) for view in views]
-    exams = [view.take(held_out) for view in views]
+    lessons = {name: _unpacked(sample.filter(~held_out), name) for name in VIEWS}
+    exams = {name: _unpacked(sample.filter(held_out), name) for name in VIEWS}
 
     def fitted() -> QualityModel:
-        models = tuple(
-            Classifier.fit(*lesson).calibrated(exam, good[held_out])
-            for lesson, exam in zip(lessons, exams)
-        )
-        odds = np.column_stack([model.log_odds(exam) for model, exam in zip(models, exams)])
+        models = {name: Classifier.fit(lessons[name]).calibrated(exams[name]) for name in VIEWS}
+        odds = np.hstack([models[name].tried_on(exams[name]) for name in VIEWS])
         # Until the held-out labels say otherwise, trust the view that reads the text.
         blend = fit_logistic(odds, good[held_out], penalty=3, prior=[1, 0, 0])
-        taught = tuple(len(known) - len(good[~held_out]) for _, known in lessons)
-        return QualityModel(models, blend, taught)
+        taught = tuple(len(labels_of(lessons[name])) - len(good[~held_out]) for name in VIEWS)
+        return QualityModel(tuple(models.values()), blend, taught)
 
     model, used = fitted(), []
     total = min(examples_per_exchange, len(good) / 5)
@@ -127,10 +126,8 @@ def cotrain(
         handed = _examples(pages, _confident(scores, quotas, confidence))
         release(scores)
         used += handed["doc_id"].to_pylist()
-        for number, name in enumerate(VIEWS):
-            if new := handed.filter(pc.field("teacher") != name):
-                view, known = lessons[number]
-                lessons[number] = view.plus(_unpacked(new, name)), np.append(known, new["good"])
+        for name in VIEWS:
+            lessons[name] += _unpacked(handed.filter(pc.not_equal(handed["teacher"], name)), name)
         model = fitted()
     return model
 
@@ -168,11 +165,15 @@ def _examples(pages: DataFrame, chosen: DataFrame) -> pa.Table:
     return described.toArrow().sort_by([(name, "ascending") for name in ["place", *chosen.columns]])
 
 
-def _unpacked(examples: pa.Table, name: str) -> View:
-    measures, terms = examples[f"{name}_measures"], examples[f"{name}_terms"]
-    owners = owners_of(pc.list_value_length(terms).to_numpy()).astype(np.int32)
-    rows = pc.list_flatten(measures).to_numpy().reshape(len(examples), -1)
-    return View(rows, owners, pc.list_flatten(terms).to_numpy())
+def _unpacked(examples: pa.Table, name: str) -> Examples:
+    def batch(rows: pa.Table) -> tuple[View, np.ndarray]:
+        measures, terms = rows[f"{name}_measures"], rows[f"{name}_terms"]
+        owners = owners_of(pc.list_value_length(terms).to_numpy()).astype(np.int32)
+        matrix = pc.list_flatten(measures).to_numpy().reshape(len(rows), -1)
+        return View(matrix, owners, pc.list_flatten(terms).to_numpy()), rows["good"].to_numpy()
+
+    starts = range(0, len(examples), _BATCH_EXAMPLES)
+    return [batch(examples.slice(start, _BATCH_EXAMPLES)) for start in starts]
 
 
 def _views(pages: pa.StructArray) -> Iterator[tuple[View, View]]:
