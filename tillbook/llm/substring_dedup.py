@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import SPANS, attach, utf8, without_spans
-from tillbook.llm.kernels.arrays import bounds_of, covered, span_lists, true_runs
+from tillbook.llm.columns import SPANS, attach, once, utf8, without_spans
+from tillbook.llm.kernels.arrays import bounds_of, covered, owners_of, span_lists, true_runs
 from tillbook.llm.kernels.bwt import END, common_prefixes, suffix_array
 from tillbook.llm.kernels.minimizers import segments
 from tillbook.operators.keys import join_on
@@ -58,9 +58,7 @@ def remove_repeats(
     anchors = sorted({max(min_bytes // 3 - 1, 1), max(min_bytes * 7 // 8, 1), min_bytes})
     with defaults(documents.sparkSession, _FREE_SHUFFLES):
         suspects = materialize(_suspects(texts, min_bytes, anchors[0]))
-        sent = texts.join(suspects, "doc_id").select("doc_id", "bytes", F.inline("suspects"))
-        own_bytes = F.col("bytes").substr(F.col("start") + 1, F.col("count") + min_bytes - 1)
-        sent = sent.withColumn("bytes", own_bytes)
+        sent = texts.join(suspects, "doc_id").select("doc_id", F.inline(_with_bytes(min_bytes)))
         firsts = _first_occurrences(sent, min_bytes, anchors[1:], shard_bytes)
         repeats = _repeat_spans(min_bytes).alias("spans")
         spans = materialize(suspects.join(firsts, "doc_id", "left").select("doc_id", repeats))
@@ -80,6 +78,15 @@ def _suspects(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     return join_on(places, repeated, "key", "left_semi").groupBy("doc_id").agg(listed)
 
 
+def _with_bytes(window: int) -> Column:
+    """A document's ``suspects``, each with its own part of the ``bytes``."""
+
+    def segment(whole: Column, place: Column) -> Column:
+        return place.withField("bytes", whole.substr(place.start + 1, place["count"] + window - 1))
+
+    return once(F.col("bytes"), lambda whole: F.transform("suspects", lambda s: segment(whole, s)))
+
+
 def _cut(pieces: DataFrame, window: int, anchor: int, with_bytes: bool) -> DataFrame:
     """The segments of ``(doc_id, start, bytes)`` pieces of documents."""
 
@@ -166,20 +173,23 @@ def _unrepeated_windows(shard: pa.Table, window: int) -> pa.Table:
 def _repeat_spans(window: int) -> Column:
     """The byte spans of a document's ``suspects`` windows that are not among its ``firsts``."""
 
-    def edges(runs: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        flat, cuts = runs.flatten(), np.cumsum(runs.value_lengths().fill_null(0).to_numpy())[:-1]
-        starts, counts = flat.field("start").to_numpy(), flat.field("count").to_numpy()
-        return zip(np.split(starts, cuts), np.split(starts + counts, cuts))
+    def edges(runs: pa.ListArray) -> list[np.ndarray]:
+        # With its row in the upper half of each position, the whole batch is swept at once.
+        flat, rows = runs.flatten(), owners_of(runs.value_lengths().fill_null(0).to_numpy())
+        starts = rows << 32 | flat.field("start").to_numpy()
+        return [starts, starts + flat.field("count").to_numpy()]
 
     @F.arrow_udf(SPANS)
     def repeat_spans(suspects: pa.Array, firsts: pa.Array) -> pa.Array:
-        spans = []
-        for suspect, first in zip(edges(suspects), edges(firsts)):
-            size = int(suspect[1].max()) + window
-            starts, ends = true_runs(covered(*suspect, size) & ~covered(*first, size))
-            spans.append(true_runs(covered(starts, ends + window - 1, size)))
-        starts, ends = zip(*spans)
-        bounds = bounds_of([len(part) for part in starts])
-        return span_lists(bounds, np.concatenate(starts), np.concatenate(ends))
+        kinds = edges(suspects), edges(firsts)
+        places = np.sort(np.concatenate([*kinds[0], *kinds[1]]))
+        places = places[np.diff(places, prepend=-1) > 0]
+        suspect, first = (covered(*np.searchsorted(places, runs), len(places)) for runs in kinds)
+        starts, ends = (places[edge] for edge in true_runs(suspect & ~first))
+        ends += window - 1
+        joins = np.flatnonzero(starts[1:] <= ends[:-1])
+        starts, ends = np.delete(starts, joins + 1), np.delete(ends, joins)
+        bounds = np.searchsorted(starts >> 32, np.arange(len(suspects) + 1))
+        return span_lists(bounds, starts % 2**32, ends % 2**32)
 
     return repeat_spans("suspects", "firsts")
