@@ -35,8 +35,12 @@ from tillbook.sources.scratch import (
     release,
 )
 
-# Every step is stored, so its shuffle files are of no use once it has ended.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Every step is stored, so its shuffle files are of no use once it has ended. And segments overlap,
+# which a stronger codec makes use of.
+_SPARE_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def remove_repeats(
@@ -56,7 +60,7 @@ def remove_repeats(
         raise ValueError("a repeat needs at least one byte")
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("bytes")).dropna()
     anchors = sorted({max(min_bytes // 3 - 1, 1), max(min_bytes * 7 // 8, 1), min_bytes})
-    with defaults(documents.sparkSession, _FREE_SHUFFLES):
+    with defaults(documents.sparkSession, _SPARE_DISK):
         suspects = materialize(_suspects(texts, min_bytes, anchors[0]))
         sent = texts.join(suspects, "doc_id").select("doc_id", F.inline(_with_bytes(min_bytes)))
         firsts = _first_occurrences(sent, min_bytes, anchors[1:], shard_bytes)
