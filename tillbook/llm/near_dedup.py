@@ -70,7 +70,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     copies = materialize(copies.distinct())
 
     circles = _circles(sketches.join(copies.where("doc_id = original"), "doc_id", "left_semi"))
-    compared = materialize(texts.join(circles.select("doc_id"), "doc_id", "left_semi"))
+    compared = materialize(_among(texts, circles))
     verdicts = materialize(_verify(_hub_tiles(circles, likeness), compared, likeness))
     links = verdicts.unionByName(_verify_strays(verdicts, compared, likeness))
     components = connected_components(links.selectExpr("doc_id AS a", "class_id AS b"))
@@ -83,8 +83,12 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row for each class of ``near_duplicate_classes``: that with the least id, unchanged."""
     keepers = near_duplicate_classes(documents, likeness).where("doc_id = class_id")
-    kept = documents.join(keepers.select("doc_id"), "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    return _among(documents, keepers).dropDuplicates(["doc_id"])
+
+
+def _among(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    # The ids grow with the corpus, so they are never broadcast. Hashing spares sorting the texts.
+    return documents.join(chosen.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
 
 
 def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -161,7 +165,7 @@ def _verify_strays(verdicts: DataFrame, texts: DataFrame, likeness: Likeness) ->
     if not measured["cost"]:
         return verdicts.where(F.lit(False))
 
-    crowd = texts.join(members.select("doc_id"), "doc_id", "left_semi")
+    crowd = _among(texts, members)
     loners = _loners(crowd, measured["cost"] // _COUNTING_BYTES + 1, likeness)
     hopeful = materialize(members.join(loners, "doc_id", "left_anti"))
     release(members)
