@@ -53,8 +53,8 @@ def test_the_threshold_itself_is_a_match(spark):
 
 def test_odd_rows(spark):
     long = words("long", 100_000)
-    rows = [(1, None), (2, ""), (3, "?!"), (4, "!?"), (5, "Two words"), (6, "two, WORDS."), (7, "two")]
-    rows += [(8, prose(8, 50)), (8, prose(8, 50)), (None, "two")]
+    rows = [(1, None), (2, ""), (3, "?!"), (4, "!?"), (5, "Two words"), (6, "two, WORDS.")]
+    rows += [(7, "two"), (8, prose(8, 50)), (8, prose(8, 50)), (None, "two")]
     rows += [(10, " ".join(long)), (11, edited(long, 1, 300))]
     rows += [(12, " ".join(long[:60_000]) + prose(12, 40_000))]
     wanted = {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 5, 7: 7, 8: 8, 10: 10, 11: 10, 12: 12}
@@ -62,9 +62,22 @@ def test_odd_rows(spark):
     assert classes_of(spark, []) == {}
 
 
-def test_hot_groups_and_shared_passages_cost_linear_work(spark, monkeypatch):
-    verify, dealt = near_dedup._verify, []
-    monkeypatch.setattr(near_dedup, "_verify", lambda *a: dealt.append(a[0].count()) or verify(*a))
+@pytest.fixture
+def dealt(monkeypatch) -> list[int]:
+    """How many texts were sent to tiles with their hubs, and then to tiles of two blocks."""
+    verify, counts = near_dedup._verify, []
+    monkeypatch.setattr(near_dedup, "_verify", lambda *a: counts.append(a[0].count()) or verify(*a))
+    return counts
+
+
+def test_a_template_that_is_almost_enough_to_link_costs_linear_work(spark, dealt):
+    texts = [f"{prose('template', 170)} {prose(n // 2, 30)} end{n}" for n in range(1500)]
+    classes = classes_of(spark, enumerate(texts), block_bytes=100_000)
+    assert classes == {n: n - n % 2 for n in range(1500)}
+    assert dealt[1] < 2 * dealt[0]
+
+
+def test_hot_groups_and_shared_passages_cost_linear_work(spark, dealt):
     base, notice = words("base", 200), prose("notice", 100)
     texts = [" ".join(base)] * 1000 + [edited(base, n, 2) for n in range(1000)]
     texts += [f"{notice} {prose(n, 50)}" for n in range(1000)]

@@ -5,8 +5,9 @@
    best connected member, the hub, so the many buckets of one group of copies become one circle.
 3. A task verifies a circle. A crowded one is cut into blocks, each of which meets the hub. That
    settles a large group of near copies with linear work.
-4. *Strays*, which did not link to their hub, may still link to another block. Those with too much
-   text of their own provably cannot. The rest meet every block of their circle.
+4. *Strays*, which did not link to their hub, may still link to another block. The share of their
+   text that any other class has bounds how similar they can be. They meet every block of their
+   circle that this bound leaves possible.
 
 Tasks return a class per document and never pairs. No bucket is capped, so any two similar documents
 that share a bucket end in one class.
@@ -14,6 +15,7 @@ that share a bucket end in one class.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import utf8
-from tillbook.llm.kernels.arrays import bounds_of, lists, portions
+from tillbook.llm.kernels.arrays import bounds_of, lists, portions, ranges
 from tillbook.llm.kernels.prob_minhash import (
     TOLERANCE,
     band_keys,
@@ -39,6 +41,9 @@ from tillbook.sources.scratch import materialize, materialize_measuring, release
 _OVERHEAD_BYTES = 4096
 _SKETCH_BYTES = 1 << 19
 _COUNTING_BYTES = 4 << 20
+_FEW_HOLDERS = 4
+# The members of a crowded circle. Two distant strays cannot link, and two settled members need not.
+_CLOSE, _DISTANT, _SETTLED = range(3)
 
 
 @dataclass(frozen=True)
@@ -165,59 +170,77 @@ def _verify_strays(verdicts: DataFrame, texts: DataFrame, likeness: Likeness) ->
     if not measured["cost"]:
         return verdicts.where(F.lit(False))
 
-    crowd = _among(texts, members)
-    loners = _loners(crowd, measured["cost"] // _COUNTING_BYTES + 1, likeness)
-    hopeful = materialize(members.join(loners, "doc_id", "left_anti"))
-    release(members)
-    sizes = hopeful.groupBy("hub").agg(
-        _block_count(cost * stray.cast("int"), likeness).alias("stray_blocks"),
-        _block_count(cost * (~stray).cast("int"), likeness).alias("settled_blocks"),
+    labels = verdicts.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    crowd = _among(texts, members).join(labels, "doc_id")
+    own = _own_shares(crowd, measured["cost"] // _COUNTING_BYTES + 1, likeness)
+    # Texts with shares a and b in common are 1 / (1/a + 1/b - 1) alike at most.
+    shared, threshold = 1 + 2 * TOLERANCE - F.coalesce("own", F.lit(0.0)), likeness.threshold
+    kind = (
+        F.when(~stray, _SETTLED)
+        .when(shared >= 2 * threshold / (1 + threshold), _CLOSE)
+        .when(shared >= threshold, _DISTANT)
     )
-    # Blocks of strays are numbered first. Every two blocks form a tile unless both are settled.
-    strays, spread = F.col("stray_blocks"), F.xxhash64("doc_id")
-    blocks = strays + F.col("settled_blocks")
-    own = F.when(stray, F.pmod(spread, strays)).otherwise(strays + F.pmod(spread, "settled_blocks"))
-    partners = F.sequence(F.lit(0), F.when(stray, blocks).otherwise(strays) - 1)
-    tiles = (
-        join_on(hopeful, sizes.where(strays > 0), "hub")
+    hopeful = members.join(own, "doc_id", "left").withColumn("kind", kind).dropna(subset="kind")
+    hopeful = materialize(hopeful)
+    release(members)
+    return _verify(_block_tiles(hopeful, likeness), texts, likeness)
+
+
+def _block_tiles(members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Cut each kind of member into blocks, and make a tile of every two that could hold a link."""
+    kind, kinds = F.col("kind"), (_CLOSE, _DISTANT, _SETTLED)
+    counts = (_block_count(F.col("cost") * (kind == k).cast("int"), likeness) for k in kinds)
+    edges = F.array(F.lit(0), *accumulate(counts)).alias("edges")
+    first, after = F.col("edges")[kind], F.col("edges")[kind + 1]
+    block, blocks = first + F.pmod(F.xxhash64("doc_id"), after - first), F.array_max("edges")
+
+    def numbers(start: Column, end: Column) -> Column:
+        return F.array_remove(F.sequence(start, end), end)
+
+    of_other_kinds = F.concat(numbers(F.lit(0), first), numbers(after, blocks))
+    partners = F.when(kind == _CLOSE, numbers(F.lit(0), blocks)).otherwise(of_other_kinds)
+    return (
+        join_on(members, members.groupBy("hub").agg(edges), "hub")
         .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.least(own, "partner") * blocks + F.greatest(own, "partner"))
+        .withColumn("tile", F.least(block, "partner") * blocks + F.greatest(block, "partner"))
     )
-    return _verify(tiles, texts, likeness)
 
 
-def _loners(texts: DataFrame, parts: int, likeness: Likeness) -> DataFrame:
-    """The ids of texts with so much weight on shingles of their own that no other is similar.
+def _own_shares(texts: DataFrame, parts: int, likeness: Likeness) -> DataFrame:
+    """``(doc_id, own)``: a share of each text that is certain to be in no other class.
 
-    Shingles are counted in ``parts`` ranges of their hashes. A batch of texts sends each of its
-    shingles once, so a passage that all of them share is no burden.
+    Shingles are counted in ``parts`` ranges of their hashes. One that is frequent within a batch of
+    texts is sent once and taken to be shared, so a passage that all of them hold is no burden.
     """
+    columns = {"shingle": "long", "doc_id": "long", "class_id": "long", "share": "double"}
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in portions(_costs(batch["text"]), _COUNTING_BYTES):
-                bags = shingle_bags(batch["text"][rows].to_pylist(), likeness.shingle_words)
-                owners, shingles, shares = flattened(bags)
-                shingles, first, holders = np.unique(shingles, True, return_counts=True)
-                part, counts = np.unique((shingles >> 32) * parts >> 32, return_counts=True)
-                columns = {
-                    "shingle": shingles.view(np.int64),
-                    "doc_id": batch["doc_id"][rows].to_numpy()[owners[first]],
-                    "share": shares[first] * (holders == 1),
-                }
-                packed = {name: lists(bounds_of(counts), flat) for name, flat in columns.items()}
-                yield pa.record_batch({"part": part.view(np.int64), **packed})
-
-    def own_shares(part: pa.Table) -> pa.Table:
-        flat = (pc.list_flatten(part[name]).to_numpy() for name in ("shingle", "doc_id", "share"))
-        shingles, owners, shares = flat
+        pieces = (b[rows] for b in batches for rows in portions(_costs(b["text"]), _COUNTING_BYTES))
+        for piece in pieces:
+            bags = shingle_bags(piece["text"].to_pylist(), likeness.shingle_words)
+            owners, shingles, shares = flattened(bags)
+            _, holders = np.unique(shingles, return_counts=True)
+            sent = np.where(holders > _FEW_HOLDERS, 1, holders)
+            chosen = np.argsort(shingles)[ranges(bounds_of(holders)[:-1], sent)]
+            flat = [
+                shingles[chosen].view(np.int64),
+                *(piece[name].to_numpy()[owners[chosen]] for name in ("doc_id", "class_id")),
+                shares[chosen] * np.repeat(sent == holders, sent),
+            ]
+            part, counts = np.unique((shingles[chosen] >> 32) * parts >> 32, return_counts=True)
+            packed = [lists(bounds_of(counts), values) for values in flat]
+            yield pa.record_batch([part.view(np.int64), *packed], ["part", *columns])
+
+    def add_up(part: pa.Table) -> pa.Table:
+        flat = pa.table({name: pc.list_flatten(part[name]) for name in columns}).sort_by("shingle")
+        shingles, owners, classes, shares = (column.to_numpy() for column in flat.columns)
         _, first, holders = np.unique(shingles, True, return_counts=True)
-        own = first[holders == 1]
+        elsewhere = (classes != np.repeat(classes[first], holders)) | (shares == 0)
+        own = ~np.repeat(np.logical_or.reduceat(elsewhere, first), holders)
         ids, owner = np.unique(owners[own], return_inverse=True)
         return pa.table({"doc_id": ids, "share": np.bincount(owner, shares[own]).astype(float)})
 
-    schema = "part long, shingle array<long>, doc_id array<long>, share array<double>"
+    schema = ", ".join(["part long", *(f"{name} array<{kind}>" for name, kind in columns.items())])
     dealt = texts.mapInArrow(deal, schema).groupBy("part")
-    shares = dealt.applyInArrow(own_shares, "doc_id long, share double")
-    totals = shares.groupBy("doc_id").agg(F.sum("share").alias("own"))
-    return totals.where(1 - F.col("own") < likeness.threshold - 2 * TOLERANCE).select("doc_id")
+    shares = dealt.applyInArrow(add_up, "doc_id long, share double")
+    return shares.groupBy("doc_id").agg(F.sum("share").alias("own"))
