@@ -8,7 +8,7 @@ set lookup, and merge only the others. Nothing is shuffled.
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Set
 from functools import lru_cache
 from itertools import filterfalse
 from pathlib import Path
@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.columns import utf8
 
@@ -25,7 +26,8 @@ from tillbook.llm.columns import utf8
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Their vocabularies spell the bytes that do not print as the characters from 256 on.
 _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
-_STAND_INS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+_ALPHABET = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+_BYTE_OF = {character: byte for byte, character in enumerate(_ALPHABET)}
 _REMEMBERED_MERGES = 1 << 18
 
 
@@ -68,49 +70,65 @@ def whole_tokens(definition: str) -> frozenset[str]:
 
 
 class TokenCounter:
-    """One task's tokenizer, with a bounded memory of the pre-tokens it has merged."""
+    """One task's tokenizer."""
 
     def __init__(self, definition: str, whole: frozenset[str]):
-        self._tokenizer, self._whole = Tokenizer.from_str(definition), whole
+        self._tokenizer = Tokenizer.from_str(definition)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         longest_first = sorted(added, key=len, reverse=True)
         self._special = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
         merge = self._tokenizer.model.tokenize
-        self._merged_length = lru_cache(_REMEMBERED_MERGES)(lambda piece: len(merge(piece)))
+        self._count_spelled = _shortcut(whole, merge)
 
-        settings = json.loads(definition)
-        plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-        splits_plainly = plain.items() <= (settings["pre_tokenizer"] or {}).items()
-        self._byte_level = splits_plainly and not settings["normalizer"]
+        # The library spends most of its time on offsets. Where it only splits by the byte-level
+        # pattern, that is done here instead, and only pieces that must be merged are respelled.
+        splitter = self._tokenizer.pre_tokenizer
+        plain = isinstance(splitter, ByteLevel) and splitter.use_regex
+        self._byte_level = plain and not (splitter.add_prefix_space or self._tokenizer.normalizer)
         self._pattern = regex.compile(_BYTE_LEVEL_SPLIT)
+        self._count_raw = _shortcut(set(map(_unspelled, whole)), lambda raw: merge(_spelled(raw)))
         self._agreed: set[str] = set()
 
     def count(self, text: str) -> int:
         parts = self._special.split(text)
-        total = len(parts) - 1
-        for part in filter(None, parts):
-            quick = self._byte_level and self._splits_alike(part)
-            pieces = self._quick_split(part) if quick else self._library_split(part)
-            rest = list(filterfalse(self._whole.__contains__, pieces))
-            total += len(pieces) - len(rest) + sum(map(self._merged_length, rest))
-        return total
+        return len(parts) - 1 + sum(map(self._count_part, filter(None, parts)))
+
+    def _count_part(self, text: str) -> int:
+        if self._byte_level and self._splits_alike(text):
+            return self._count_raw(self._pattern.findall(text))
+        return self._count_spelled(self._library_split(text))
 
     def _library_split(self, text: str) -> list[str]:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = normalizer.normalize_str(text) if normalizer else text
         return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def _quick_split(self, text: str) -> list[str]:
-        """The library's byte-level split without its offsets, which take most of its time."""
-        # This lone surrogate encodes as the byte FF, which UTF-8 never holds.
-        joined = "\udcff".join(self._pattern.findall(text)).encode(errors="surrogateescape")
-        return joined.decode("latin-1").translate(_STAND_INS).split("\xff")
-
     def _splits_alike(self, text: str) -> bool:
         """Whether both splits class each character the same. Their Unicode versions may differ."""
         for character in set(text) - self._agreed:
             probe = "a{0}a 1{0}1 !{0}! {0}{0}a".format(character)
-            if self._quick_split(probe) != self._library_split(probe):
+            if list(map(_spelled, self._pattern.findall(probe))) != self._library_split(probe):
                 return False
             self._agreed.add(character)
         return True
+
+
+def _shortcut(whole: Set[str], merge: Callable[[str], list]) -> Callable[[list[str]], int]:
+    """A counter of the tokens in pre-tokens, with a bounded memory of those it had to merge."""
+    merged_length = lru_cache(_REMEMBERED_MERGES)(lambda piece: len(merge(piece)))
+
+    def count(pieces: list[str]) -> int:
+        rest = list(filterfalse(whole.__contains__, pieces))
+        return len(pieces) - len(rest) + sum(map(merged_length, rest))
+
+    return count
+
+
+def _spelled(raw: str) -> str:
+    return raw.encode().decode("latin-1").translate(_ALPHABET)
+
+
+def _unspelled(piece: str) -> str:
+    """A part of a character becomes a surrogate, and so matches no text."""
+    data = piece.translate(_BYTE_OF).encode("latin-1", errors="replace")
+    return data.decode(errors="surrogateescape")
