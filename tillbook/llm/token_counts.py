@@ -29,6 +29,8 @@ _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 _ALPHABET = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 _BYTE_OF = {character: byte for byte, character in enumerate(_ALPHABET)}
 _REMEMBERED_MERGES = 1 << 18
+_STRETCH_CHARACTERS = 1 << 16
+_WORD_END = regex.compile(r"(?<=\p{L})\s")
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, folder: str | None = None) -> DataFrame:
@@ -95,7 +97,7 @@ class TokenCounter:
 
     def _count_part(self, text: str) -> int:
         if self._byte_level and self._splits_alike(text):
-            return self._count_raw(self._pattern.findall(text))
+            return sum(self._count_raw(self._pattern.findall(part)) for part in _stretches(text))
         return self._count_spelled(self._library_split(text))
 
     def _library_split(self, text: str) -> list[str]:
@@ -124,6 +126,15 @@ def _shortcut(whole: Set[str], merge: Callable[[str], list]) -> Callable[[list[s
     return count
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """A long text in parts that split just like the whole, lest all its pre-tokens be held."""
+    start = 0
+    while word_end := _WORD_END.search(text, start + _STRETCH_CHARACTERS):
+        yield text[start : word_end.start()]
+        start = word_end.start()
+    yield text[start:]
+
+
 def _spelled(raw: str) -> str:
     return raw.encode().decode("latin-1").translate(_ALPHABET)
 
