@@ -100,14 +100,16 @@ def _with_neighbours(links: DataFrame, items: DataFrame) -> DataFrame:
     word = F.call_function("div", F.col("item_no"), F.lit(_WORD_BITS)).alias("word")
     place = (F.col("item_no") % _WORD_BITS).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    masks = links.groupBy("basket_no", word).agg(F.bit_or(bit).alias("mask"))
+    masks = materialize(links.groupBy("basket_no", word).agg(F.bit_or(bit).alias("mask")))
     in_largest = masks.withColumnsRenamed({"basket_no": "largest_no", "mask": "in_largest"})
     beyond_largest = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("in_largest", F.lit(0))))
     placed = join_on(links, items.select("item_no", "largest_no"), "item_no")
     tilings = masks.groupBy("basket_no").agg(F.ceil(F.count("*") / _MASKS_PER_TILE).alias("tiles"))
+    large = materialize(tilings.where("tiles > 1"))
 
     def tiled(rows: DataFrame, tile: str) -> DataFrame:
-        return join_on(rows, tilings, "basket_no").withColumn("tile", F.expr(tile)).drop("tiles")
+        sized = join_on(rows, large, "basket_no", "left").fillna({"tiles": 1})
+        return sized.withColumn("tile", F.expr(tile)).drop("tiles")
 
     united = (
         tiled(placed.where("basket_no != largest_no"), "explode(sequence(0, tiles - 1))")

@@ -129,13 +129,17 @@ def summarise(name: str, tables: SalesTables) -> DataFrame:
         sums = customer_sales(sold, ["customer_id", "currency"])
         return described(sums, tables.customers, _CUSTOMER)
     headers = _with_customer_copies(tables).groupBy("order_id", "currency")
-    lines = join_on(tables.order_items, headers.agg(F.sum("copies").alias("copies")), "order_id")
+    lines = join_on(_priced_lines(tables), headers.agg(F.sum("copies").alias("copies")), "order_id")
     sums = product_sales(lines.withColumns(_copied(_sold())), ["product_id", "currency"])
     return described(sums, tables.products, _PRODUCT)
 
 
 def _sold() -> dict[str, Column]:
-    return {"quantity": F.col("quantity"), "net_sales_amount": line_amount()}
+    return {name: F.col(name) for name in ("quantity", "net_sales_amount")}
+
+
+def _priced_lines(tables: SalesTables) -> DataFrame:
+    return tables.order_items.withColumn("net_sales_amount", line_amount())
 
 
 def _versions(rows: DataFrame, *columns: str) -> DataFrame:
@@ -148,7 +152,7 @@ def _copied(amounts: Mapping[str, Column]) -> dict[str, Column]:
 
 def _line_sums(tables: SalesTables, amounts: Mapping[str, Column]) -> DataFrame:
     """Per order id, the sums over its lines, each counted once per version of its product."""
-    lines = join_on(tables.order_items, _versions(tables.products, "product_id"), "product_id")
+    lines = join_on(_priced_lines(tables), _versions(tables.products, "product_id"), "product_id")
     return lines.groupBy("order_id").agg(*(F.sum(v).alias(n) for n, v in _copied(amounts).items()))
 
 

@@ -84,16 +84,17 @@ def audit_amounts(lines: DataFrame) -> DataFrame:
     Totals that agree may still all be wrong. So each amount is tested without rounding anything: it
     must lie within half a cent of the exact product, and further from zero on a tie.
     """
-    return _audit_totals(lines.withColumns(_audited(F.col("net_sales_amount"))))
+    return _audit_totals(lines.withColumns(_audited()))
 
 
 def audit_sales(silver: SalesTables) -> DataFrame:
     """The same as :func:`audit_amounts` of the fact, without producing its copies."""
-    return _audit_totals(gold.sales_by_order(silver, **_audited(gold.line_amount())))
+    return _audit_totals(gold.sales_by_order(silver, **_audited()))
 
 
-def _audited(amount: Column) -> dict[str, Column]:
-    """What a line with that amount adds to each figure of the audit."""
+def _audited() -> dict[str, Column]:
+    """What a line adds to each figure of the audit."""
+    amount = F.col("net_sales_amount")
     exact = money.unrounded_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"))
     outward = F.when(exact < 0, exact - amount).otherwise(amount - exact)
     is_right = (outward > -_HALF_CENT) & (outward <= _HALF_CENT)
