@@ -1,6 +1,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.comparing import in_order, rows_of
 from tests.llm.corpora import DOCUMENTS, frame, prose, with_clashes, words
 
 FOOTER, QUESTION = prose("footer", 15), prose("question", 25)
@@ -63,3 +64,28 @@ def test_the_run_ends_in_one_unbroken_stream(spark, corpus_dir):
 
 def test_no_documents_give_no_stream(spark, tmp_path):
     assert corpus_pipeline.run(spark, save(spark, tmp_path, {})).collect() == []
+
+
+ODD_ROWS = [
+    (1, None, None, None, None),
+    (2, "", "xx", "a", 0),
+    (3, prose(3, 100), None, None, None),
+    (3, prose(3, 100), None, None, None),
+    (4, prose(4, 50_000), "xx", "a", 1),
+    (None, prose(5, 100), "xx", "a", 1),
+]
+KEPT_IDS = {
+    "quality_classifier": [None, 3, 3, 4],
+    "line_dedup": [None, 1, 2, 3, 3, 4],
+    "near_dedup": [1, 3, 4],
+    "decontamination": [None, 1, 2, 3, 3, 4],
+    "source_mixing": [1, 2, 3, 4] * 4,
+}
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_has_a_defined_result_for_odd_rows(spark, corpus_dir, name, stage):
+    docs = with_clashes(frame(spark, ODD_ROWS, DOCUMENTS), "score", "class_id", "spans", "slot")
+    found = rows_of(stage(spark, docs, corpus_dir).select(corpus_pipeline.DOCUMENT_COLUMNS))
+    by_id = {row[0]: row for row in ODD_ROWS}
+    assert found == in_order(by_id[doc_id] for doc_id in KEPT_IDS[name])

@@ -54,7 +54,8 @@ def find_contamination(
 
     A null or empty text, of a document or an item, has no words; its ``clean_text`` is empty. An
     item without an id hits words but is not listed. Every document row is judged alone, repeated
-    or not, and a repeated item counts once. A text longer than a shard is a shard of its own.
+    or not, and a repeated item counts once. A text longer than a shard is a shard of its own. No
+    documents give no rows, and an empty benchmark hits nothing.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

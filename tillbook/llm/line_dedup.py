@@ -35,7 +35,8 @@ def drop_common_lines(
 
     A null or empty text is one empty line, and a text that loses no line is returned as it is.
     Rows that repeat an id are one document, and all get its result. A row without an id takes no
-    part and loses nothing. The work on a text is linear in its length.
+    part and loses nothing. The work on a text is linear in its length. An empty table gives no
+    rows.
     """
     spark = documents.sparkSession
     lines, folder = materialize(hashed_lines(documents, min_length)), scratch_folder(spark, "lines")

@@ -67,6 +67,7 @@ def schedule(
     Of equal deadlines, the source listed first wins. A source that has a share of 0, or none and
     no ``OTHERS`` to fall under, is left out. A listed source without documents gives up its share.
     Rows that repeat an id are one document, rows without one are left out, and texts play no part.
+    Without documents there is no stream.
     """
     spark = documents.sparkSession
     if min(shares.values(), default=0) < 0 or sum(shares.values()) > MAX_PERIOD or block_size < 1:

@@ -67,6 +67,7 @@ def near_duplicate_classes(documents: DataFrame, likeness: Likeness = Likeness()
     Words ignore ASCII case and punctuation. A text shorter than a shingle matches only the same
     words, and one without words only the same bytes; null is empty. Whole texts are compared,
     however long. Rows that repeat an id are one document, and rows without an id are left out.
+    A similarity equal to the threshold links. Other columns are ignored, and no rows give none.
     """
     texts = documents.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).dropna()
     sketches = materialize(_sketches(texts, likeness))

@@ -54,7 +54,8 @@ def remove_repeats(
     end within a character; ``make_valid_utf8`` turns ``kept`` into sound text.
 
     A null text is empty. Rows that repeat an id are taken to be one document, and all get its
-    result. A row without an id takes no part and loses nothing. Texts may have any length.
+    result. A row without an id takes no part and loses nothing. Texts may have any length, and an
+    empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("a repeat needs at least one byte")

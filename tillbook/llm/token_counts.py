@@ -39,7 +39,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, folder: str | None =
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, in ``folder`` or else in the
     one that ``TOKENIZER_DIR`` names. Executors need no copy. The counts are the library's, without
     added special tokens, truncation or padding; a special token spelled out in a text counts as
-    one. A null or empty text has none, and every row is counted alone, repeated or not.
+    one. A null or empty text has none, a long one is counted to its end, and every row is counted
+    alone, repeated or not. An empty table gives no rows.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
     definition = path.read_text(encoding="utf-8")

@@ -92,6 +92,7 @@ class PivotIndex:
         ``queries`` has ``(vec_id, vector)`` rows, and a query never finds its own id. Ties go to
         the smaller id, and a repeated query counts once. Scores are exact; one beyond 64 bits is
         held at the end of that range. A task meets one shard and about ``query_rows`` queries.
+        Other columns are ignored, and without vectors or without queries there are no rows.
         """
         shards = self.entries.groupBy(*_SHARD).agg(
             F.min("distance").alias("inner"),

@@ -24,7 +24,8 @@ def archive_pages(
     Of equal payloads of at least ``min_revisit_bytes``, that of the smallest ``page_id`` is a
     response, and the others are revisits that refer to it. Null html is empty, and a null url or id
     leaves its header out. A row without an id is always a response. A repeated row is written
-    again, as the same kind of record. Payloads are never cut.
+    again, as the same kind of record. Payloads are never cut, other columns are ignored, and no
+    pages give an empty folder.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     page_id, size = F.col("page_id"), F.octet_length("payload")
