@@ -46,6 +46,15 @@ def test_one_view_teaches_the_other_a_kind_of_junk_that_no_label_shows(spark):
     assert (text_verdicts(alone), text_verdicts(together)) == ([True, True], [False, True])
 
 
+def test_a_much_copied_bad_page_does_not_taint_its_ordinary_words(spark):
+    rows = [page(n, prose(n, 81) if n % 5 else peddling(n)) for n in range(300)]
+    rows += [page(n, prose("hot", 2000)) for n in range(300, 450)]
+    labels = frame(spark, [(n, n < 300 and n % 5 > 0) for n in range(450)], LABELS)
+    trained = cotrain(frame(spark, rows, DOCUMENTS), labels, exchanges=0)
+    unseen = frame(spark, [page(1, peddling(-1)), page(2, prose("hot", 81))], DOCUMENTS)
+    assert [row.keep for row in trained.score(unseen).orderBy("doc_id").collect()] == [False, True]
+
+
 def test_odd_rows_get_their_defined_scores(spark, model):
     rows = [page(1, None), page(2, " ?! "), (3, prose(3, 90), None, None, None)]
     rows += [page(None, prose(4, 90)), page(5, prose(5, 100_000)), *[page(6, shouting(6))] * 2]

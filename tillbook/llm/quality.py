@@ -93,8 +93,8 @@ def cotrain(
     ``examples_per_exchange`` documents that it scores with ``confidence``. They keep the labels'
     ratio of good to bad, and are a fifth of their number at most, lest guesses drown them.
 
-    Labels that are null or of no document are ignored. A document labelled both ways is bad.
-    Without examples of both classes, the model is untrained.
+    Labels that are null or of no document are ignored. A document labelled both ways is bad, and
+    copies of a text count once. Without examples of both classes, the model is untrained.
     """
     pages = documents.select("doc_id", _page().alias("page"))
     labels = labels.select("doc_id", "good").dropna()
@@ -161,8 +161,12 @@ def _examples(pages: DataFrame, chosen: DataFrame) -> pa.Table:
         parts = ([*packed(text), *packed(metadata)] for text, metadata in _views(column))
         return pa.concat_arrays([pa.StructArray.from_arrays(part, fields) for part in parts])
 
-    found = pages.join(F.broadcast(chosen), "doc_id").dropDuplicates(chosen.columns)
-    described = with_fields(found, features("page")).drop("page").withColumn("place", _shuffled())
+    # Copies make one example, or every word of a much copied page would look like a cue.
+    place = F.xxhash64("page.text").alias("place")
+    first = F.min("doc_id").alias("doc_id"), F.min_by("page", "doc_id").alias("page")
+    found = pages.join(F.broadcast(chosen), "doc_id")
+    found = found.groupBy(place, *chosen.drop("doc_id").columns).agg(*first)
+    described = with_fields(found, features("page")).drop("page")
     return described.toArrow().sort_by([(name, "ascending") for name in ["place", *chosen.columns]])
 
 
