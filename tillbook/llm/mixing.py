@@ -33,6 +33,7 @@ def temperature_shares(
 
     An exponent below 1 lifts the small sources. The shares add up to about ``resolution``. Sources
     beyond the ``max_sources`` largest count as one, ``OTHERS``, together with the null source.
+    Every share is at least 1, so a source far below that part of the corpus is repeated often.
     """
     counts = documents.groupBy("source").count()
     largest = counts.dropna().orderBy(F.desc("count"), "source").take(max_sources)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tillbook.llm.kernels.arrays import portions
 from tillbook.llm.warc.records import DamagedArchive, Record, compressed_record, read_records
 from tillbook.sources.direct import file_system, visible_files
+from tillbook.sources.folders import Folder
 
 # The columns that each hold one standard header.
 HEADER_COLUMNS = {
@@ -67,11 +68,13 @@ def read_warc(
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in columns)
-    records = spark.read.format("warc").schema(schema).options(**options).load(path).where(where)
+    needed = dict.fromkeys([*HEADER_COLUMNS, "content_length", *columns])
+    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in needed)
+    reader = spark.read.format("warc").schema(schema).options(**options)
+    records = reader.load(Folder(spark, path).absolute().path).where(where)
     # Spark 4.1 keeps one reader per loaded frame, so a filter pushed down for one use of the frame
     # would also drop rows from another. Later filters cannot pass this one, which is always true.
-    return records.where(F.spark_partition_id() >= 0)
+    return records.where(F.spark_partition_id() >= 0).select(*columns)
 
 
 def write_warc(records: DataFrame, path: str, **options: int) -> None:
@@ -82,7 +85,8 @@ def write_warc(records: DataFrame, path: str, **options: int) -> None:
     neither drops nor doubles a record.
     """
     records.sparkSession.dataSource.register(WarcSource)
-    records.write.format("warc").mode("append").options(**options).save(path)
+    location = Folder(records.sparkSession, path).absolute().path
+    records.write.format("warc").mode("append").options(**options).save(location)
 
 
 class WarcSource(datasource.DataSource):
