@@ -55,8 +55,8 @@ class QualityModel:
         source or language is a value like any other, and a null length is the text's own.
 
         A text without words, null or not, has a score of 0. An untrained model gives all others
-        one half. Every row is scored alone, repeated or not, and on its whole text, however long. An
-        empty table gives no rows.
+        one half. Every row is scored alone, repeated or not, and on its whole text, however long.
+        An empty table gives no rows.
         """
 
         @F.arrow_udf("text_score double, metadata_score double, score double")

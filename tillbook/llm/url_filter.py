@@ -32,8 +32,8 @@ def judge_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, matches nothing and is allowed.
     Such URLs in the list, and rules with a null, are ignored. Repeated rules and listed URLs count
-    once, and repeated pages all get the same verdict. URLs may have any length, and any of the three
-    tables may be empty.
+    once, and repeated pages all get the same verdict. URLs may have any length, and any of the
+    three tables may be empty.
     """
     rules = rules.select(ascii_lower(F.col("host")).alias("host"), "path", "verdict").dropna()
     entries, count = materialize_counting(_entries(rules, blocklist))
