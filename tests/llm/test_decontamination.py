@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -34,14 +35,14 @@ TEXTS = [
 ]
 
 
-def by_brute_force(text: str | None) -> tuple[int, int, list[str]]:
+def by_brute_force(text: str | None, items=ITEMS, window: int = 10) -> tuple[int, int, list[str]]:
     def split(whole: str | None) -> list[bytes]:
         return re.findall(rb"[0-9a-z\x80-\xff]+", (whole or "").encode().lower())
 
     have, hit, found = split(text), set(), set()
-    for item_id, item in ITEMS:
+    for item_id, item in items:
         item = split(item)
-        size = min(len(item), 10)
+        size = min(len(item), window)
         windows = {tuple(item[at : at + size]) for at in range(len(item) - size + 1) if item}
         for at in range(len(have) - size + 1):
             if tuple(have[at : at + size]) in windows:
@@ -64,6 +65,18 @@ def test_findings_match_brute_force(spark, benchmark_items, options):
     assert {row.doc_id for row in rows if row.contaminated} == {1, 2, 5, 8, 9, 10, None}
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 6, 10])
+def test_seeds_lose_no_window_wherever_it_lies_in_its_item(spark, window):
+    draw = random.Random(window)
+    texts = [" ".join(draw.choices("abc"[: 2 + n % 2], k=draw.randrange(25))) for n in range(120)]
+    items = list(enumerate(texts[:60]))
+    benchmark = frame(spark, items, "item_id long, text string")
+    documents = texts_frame(spark, enumerate(texts[50:]))
+    rows = find_contamination(documents, benchmark, window).collect()
+    found = [(row.n_words, row.n_hit, row.item_ids) for row in rows]
+    assert found == [by_brute_force(row.text, items, window) for row in rows] and len(rows) == 70
+
+
 def test_spans_are_merged_and_cut_out(spark, benchmark_items):
     found = find_contamination(texts_frame(spark, TEXTS).coalesce(1), benchmark_items)
     rows = {row.doc_id: row for row in found.collect()}

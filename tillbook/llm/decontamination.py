@@ -3,9 +3,13 @@
 Each task cuts its documents into shards of a few megabytes, indexes a shard's words, and searches
 it backwards for every window of the benchmark. Documents are never shuffled, so neither a hot
 source nor a hot passage can unbalance the job, and words are compared exactly, not by hash.
+
+Every shard meets the whole benchmark, so that is split into words only once, beforehand. And a
+window is searched only if its *seed* occurs, a phrase of half its length that its neighbours share.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,17 @@ from tillbook.sources.scratch import scratch_folder
 
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {SPANS}"
 _SIGHTINGS = pa.schema({"text": pa.int64(), "item_id": pa.string()})
-_ITEMS_PER_BATCH = 2048
+_BUNDLES = "item_ids array<string>, bounds array<long>, words array<int>, vocabulary array<binary>"
+_BUNDLE_BYTES = 4 << 20
+
+
+class _Bundle(NamedTuple):
+    """Some items. Item ``i`` has ``words[bounds[i]:bounds[i + 1]]``, places in the vocabulary."""
+
+    item_ids: pa.Array
+    bounds: pa.Array
+    words: pa.Array
+    vocabulary: pa.Array
 
 
 def find_contamination(
@@ -75,26 +89,42 @@ def find_contamination(
 
 def _shared_with_tasks(
     benchmark: DataFrame, max_broadcast_bytes: int
-) -> Callable[[], Iterable[pa.RecordBatch]]:
-    """The items in batches: from a broadcast if they are small enough, else from shared storage."""
+) -> Callable[[], Iterable[_Bundle]]:
+    """The items in bundles: from a broadcast if they are small enough, else from shared storage."""
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    bundles = items.mapInArrow(_packed, _BUNDLES)
     row_bytes = F.octet_length("text") + F.octet_length(utf8("item_id")) + 8
     if (items.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes:
-        table = items.toArrow().combine_chunks()
-        broadcast = spark.sparkContext.broadcast(table)
-        return lambda: broadcast.value.to_batches(_ITEMS_PER_BATCH)
+        broadcast = spark.sparkContext.broadcast(bundles.toArrow())
+        return lambda: _unpacked(broadcast.value.to_batches())
 
     location = (scratch_folder(spark, "benchmark") / "items").path
-    items.write.parquet(location)
+    bundles.write.parquet(location)
 
-    def stored_batches() -> Iterable[pa.RecordBatch]:
+    def stored_bundles() -> Iterator[_Bundle]:
         storage, folder = file_system(location)
         for file in visible_files(storage, folder):
             with pq.ParquetFile(file.path, filesystem=storage) as stored:
-                yield from stored.iter_batches(_ITEMS_PER_BATCH, use_threads=False)
+                yield from _unpacked(stored.iter_batches(1, use_threads=False))
+
+    return stored_bundles
 
-    return stored_batches
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each bundle of ``(item_id, text)`` rows."""
+    for batch in batches:
+        for part in portions(pc.binary_length(batch["text"]).to_pylist(), _BUNDLE_BYTES):
+            words = Words(batch["text"][part].to_pylist())
+            encoded = words.spellings().cast(pa.binary()).dictionary_encode()
+            fields = batch["item_id"][part], words.bounds, encoded.indices, encoded.dictionary
+            yield pa.record_batch([lists([0, len(f)], f) for f in fields], list(_Bundle._fields))
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[_Bundle]:
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield _Bundle(*(field.values for field in row))
 
 
 class _Shard:
@@ -108,12 +138,12 @@ class _Shard:
         self.bounds = bounds_of(self.words.counts + 1)
         self.index = FmIndex(np.insert(encoded.indices.to_numpy() + 1, self.words.bounds[1:], END))
 
-    def findings(self, items: Iterable[pa.RecordBatch], window: int) -> pa.StructArray:
+    def findings(self, items: Iterable[_Bundle], window: int) -> pa.StructArray:
         hit, sightings = np.zeros(self.bounds[-1], bool), [_SIGHTINGS.empty_table()]
-        for batch in items:
-            batch_hit, batch_sightings = self._search(batch, window)
-            hit |= batch_hit
-            sightings.append(batch_sightings)
+        for bundle in items:
+            bundle_hit, bundle_sightings = self._search(bundle, window)
+            hit |= bundle_hit
+            sightings.append(bundle_sightings)
         listed = _distinct(pa.concat_tables(sightings).drop_null())
         listed = listed.sort_by([("text", "ascending"), ("item_id", "ascending")])
         texts = np.arange(len(self.bounds))
@@ -131,14 +161,14 @@ class _Shard:
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    def _search(self, items: pa.RecordBatch, window: int) -> tuple[np.ndarray, pa.Table]:
+    def _search(self, items: _Bundle, window: int) -> tuple[np.ndarray, pa.Table]:
         """The positions that these items hit, and which item was seen in which text."""
-        words = Words(items["text"].to_pylist())
-        symbols = pc.index_in(words.spellings(), self.vocabulary).fill_null(END - 1).to_numpy() + 1
-        windows = np.maximum(words.counts - window + 1, words.counts > 0)
-        item = owners_of(windows)
-        lengths = np.minimum(words.counts, window)[item]
-        rows, counts = self.index.search(symbols, ranges(words.bounds[:-1], windows), lengths)
+        places = pc.index_in(items.vocabulary.cast(pa.large_binary()), self.vocabulary)
+        symbols = (places.fill_null(END - 1).to_numpy() + 1)[items.words.to_numpy()]
+        bounds = items.bounds.to_numpy()
+        item, starts = self._possible_windows(symbols, bounds, window)
+        lengths = np.minimum(np.diff(bounds), window)[item]
+        rows, counts = self.index.search(symbols, starts, lengths)
 
         # A phrase that several items share is located once.
         found = np.flatnonzero(counts)
@@ -148,11 +178,26 @@ class _Shard:
         hit = covered(positions, positions + lengths[phrase], self.bounds[-1])
 
         in_texts = _distinct(pa.table({"phrase": phrase, "text": self._text_at(positions)}))
-        ids = items["item_id"].take(item[found]).cast(pa.string())
+        ids = items.item_ids.take(item[found]).cast(pa.string())
         in_items = _distinct(pa.table({"phrase": phrases.inverse_indices, "item_id": ids}))
         pairs = in_texts.join(in_items, "phrase", use_threads=False)
         return hit, _distinct(pairs.select(_SIGHTINGS.names))
 
+    def _possible_windows(
+        self, symbols: np.ndarray, bounds: np.ndarray, window: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The item and the start of every short item, and of each window whose seed occurs."""
+        # Seeds lie end to end, so one begins among a window's first words and ends within it.
+        size = (window + 1) // 2
+        known = symbols[: len(symbols) // size * size].reshape(-1, size) != END
+        seeds = size * np.flatnonzero(known.all(axis=1))
+        _, counts = self.index.search(symbols, seeds, np.full(len(seeds), size))
+        starts = (seeds[counts > 0, None] - np.arange(size)).ravel()
+        item = np.searchsorted(bounds, starts, "right") - 1
+        whole = (starts >= 0) & (starts + window <= bounds[item + 1])
+        short = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < window))
+        return np.append(item[whole], short), np.append(starts[whole], bounds[short])
+
     def _text_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, "right") - 1
 
