@@ -4,6 +4,7 @@ import pytest
 
 from tests.comparing import assert_as_defined
 from tests.llm.corpora import plan_of, prose, texts_frame, with_clashes
+from tillbook.llm import line_dedup
 from tillbook.llm.line_dedup import LineIndex, drop_common_lines, hashed_lines, without_lines
 from tillbook.llm.queries import common_lines
 
@@ -86,6 +87,18 @@ def test_runs_are_merge_joined_without_being_shuffled(spark, folder, monkeypatch
     assert "Python" not in plans[2]
 
 
+def test_a_batch_is_judged_without_shuffling_or_sorting_the_runs(spark, folder, monkeypatch):
+    index, plans = LineIndex(folder), []
+    lines = hashed_lines(texts_frame(spark, TEXTS[:4]), 40)
+    assert index.surplus(lines, 1).collect() == []
+    monkeypatch.setattr(line_dedup, "materialize", plan_of)
+    for number in range(3):
+        index.add(lines, number)
+        plans.append(index.surplus(lines, 5))
+    assert [plan.count("Bucketed: true") for plan in plans] == [1, 2, 3]
+    assert len({(plan.count("Exchange"), plan.count(" Sort [")) for plan in plans}) == 1
+
+
 def test_empty_tables_null_ids_and_clashing_columns(spark):
     assert drop_common_lines(texts_frame(spark, [])).collect() == []
     documents = texts_frame(spark, [(doc_id, FOOTER) for doc_id in (None, 1, 2, 3, 4, 5)])

@@ -45,7 +45,7 @@ def drop_common_lines(
     batch_number = _descending_batches(lines, batches)
     for number in range(batches):
         index.add(lines.where(batch_number == number), number)
-    surplus = materialize(index.surplus(lines, min_documents))
+    surplus = index.surplus(lines, min_documents)
     release(lines)
     folder.discard()
     return without_lines(documents, surplus)
@@ -123,25 +123,37 @@ class LineIndex:
         self._compact()
 
     def surplus(self, lines: DataFrame, min_documents: int) -> DataFrame:
-        """``(doc_id, dropped_lines)``: these lines, where common by now and not in their keeper."""
-        common = self._merged(self.runs()).where(F.col("documents") >= min_documents)
-        held = join_on(lines, common, _HASH)
+        """``(doc_id, dropped_lines)``: these lines, where common by now and not in their keeper.
+
+        Only the lines are shuffled, however much the index holds. The result is stored.
+        """
+        common = self._totals(lines).where(F.col("documents") >= min_documents)
+        held = join_on(lines, common, _HASH).where("doc_id != keeper")
         numbers = F.sort_array(F.collect_set("line_no")).alias("dropped_lines")
-        return held.where("doc_id != keeper").groupBy("doc_id").agg(numbers)
+        with defaults(self.spark, _TRUST_SORTED_RUNS):
+            return materialize(held.groupBy("doc_id").agg(numbers))
+
+    def _totals(self, lines: DataFrame) -> DataFrame:
+        """Each distinct hash of these lines, with its ``documents`` and ``keeper`` in all runs."""
+        hashes = lines.select(*_HASH).distinct().repartition(self.buckets, *_HASH)
+        totals = hashes.withColumns({"so_far": F.lit(0), "named": F.lit(None).cast("long")})
+        so_far = (F.col("so_far") + F.coalesce("documents", F.lit(0))).alias("so_far")
+        for run in self.runs():
+            totals = totals.join(self._read(run).hint("merge"), _HASH, "left")
+            totals = totals.select(*_HASH, so_far, F.coalesce("named", "keeper").alias("named"))
+        return totals.toDF(*_HASH, "documents", "keeper")
 
     def _compact(self) -> None:
         newest = self.runs()[-self.fanout :]
         if len(newest) == self.fanout and len(newest[0]) == len(newest[-1]):
-            merged = self._merged(newest).repartition(self.buckets, *_HASH)
+            totals = F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
+            # Grouped by their bucket columns, Spark 4.1 would sum each run of the union by itself.
+            summed = stack(map(self._read, newest)).groupBy(F.struct(*_HASH).alias("hash"))
+            summed = summed.agg(*totals).select("hash.*", "documents", "keeper")
+            merged = summed.repartition(self.buckets, *_HASH)
             self._write(merged, range(newest[0].start, newest[-1].stop))
             self._compact()
 
-    def _merged(self, runs: list[range]) -> DataFrame:
-        totals = F.sum("documents").alias("documents"), F.max("keeper").alias("keeper")
-        # Grouped by their bucket columns, Spark 4.1 would sum each run of the union by itself.
-        merged = stack(map(self._read, runs)).groupBy(F.struct(*_HASH).alias("hash")).agg(*totals)
-        return merged.select("hash.*", "documents", "keeper")
-
     def _write(self, entries: DataFrame, run: range) -> None:
         draft, table = (self.folder / "_drafts").draft("run"), _table_name()
         entries = entries.withColumn("keeper", F.col("keeper").cast("long"))
