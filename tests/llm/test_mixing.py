@@ -94,6 +94,13 @@ def test_temperature_lifts_small_sources_and_pools_the_long_tail(spark):
     assert shares == {"a": 90, "b": 40, OTHERS: 20}
 
 
+def test_a_stray_source_is_not_repeated_to_fill_a_share_that_it_has_not_earned(spark):
+    documents = corpus(spark, a=3000, b=1998, stray=1, typo=1)
+    shares = temperature_shares(documents, exponent=1, resolution=10)
+    assert shares == {"a": 6, OTHERS: 4}
+    assert sorted(row.doc_id for row in schedule(documents, shares).collect()) == [*range(5000)]
+
+
 def test_the_report_covers_the_corpus_at_its_target_weights(spark, medium_dir):
     report = source_mixture(spark, medium_dir)
     rows = report.orderBy("position").collect()

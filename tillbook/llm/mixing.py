@@ -33,15 +33,18 @@ def temperature_shares(
 
     An exponent below 1 lifts the small sources. The shares add up to about ``resolution``. Sources
     beyond the ``max_sources`` largest count as one, ``OTHERS``, together with the null source.
-    Every share is at least 1, so a source far below that part of the corpus is repeated often.
+    The smallest sources join them until each share is worth at least 1. Rounding one up instead
+    would repeat a stray document through a fixed part of the stream, however long that is.
     """
     counts = documents.groupBy("source").count()
-    largest = counts.dropna().orderBy(F.desc("count"), "source").take(max_sources)
-    sizes = {source: count for source, count in largest}
-    sizes[OTHERS] = documents.count() - sum(sizes.values())
-    weights = {source: size**exponent for source, size in sizes.items() if size}
-    total = sum(weights.values())
-    return {name: max(round(resolution * weight / total), 1) for name, weight in weights.items()}
+    sizes = dict(counts.dropna().orderBy(F.desc("count"), "source").take(max_sources))
+    pooled = documents.count() - sum(sizes.values())
+    while True:
+        weights = {name: n**exponent for name, n in {**sizes, OTHERS: pooled}.items() if n}
+        total = sum(weights.values())
+        if not sizes or resolution * min(weights.values()) >= total:
+            return {name: round(resolution * weight / total) for name, weight in weights.items()}
+        pooled += sizes.popitem()[1]
 
 
 def mix_sources(documents: DataFrame, shares: Shares, **options: int) -> DataFrame:
