@@ -35,13 +35,15 @@ def test_results_match_brute_force_over_many_shards_and_annuli(spark, noise):
     assert rows_of(found) == by_brute_force(vectors, queries, 10)
 
 
-def test_distant_shards_are_not_visited(spark, monkeypatch):
+@pytest.mark.parametrize("scale", [1, 0.01, 1000])
+def test_distant_shards_are_not_visited_whatever_the_length_of_a_query(spark, monkeypatch, scale):
     visit, visits = PivotIndex._visit, []
     monkeypatch.setattr(PivotIndex, "_visit", lambda *a: visits.append(a[1].count()) or visit(*a))
     vectors = clustered(3000, 20)
     index = PivotIndex.build(frame(spark, vectors, VECTORS), shard_rows=100)
-    found = index.search(frame(spark, vectors[:30], VECTORS), 5)
-    assert rows_of(found) == by_brute_force(vectors, vectors[:30], 5)
+    queries = [(key, [round(scale * x) for x in vector]) for key, vector in vectors[:30]]
+    found = index.search(frame(spark, queries, VECTORS), 5)
+    assert rows_of(found) == by_brute_force(vectors, queries, 5)
     assert sum(visits) < 30 * index.entries.select("pivot", "shard").distinct().count() / 3
 
 

@@ -3,11 +3,12 @@
 After Jagadish, Ooi, Tan, Yu and Zhang, "iDistance" (2005). Vectors are keyed by their nearest pivot
 and their distance from it, so a stretch of the sorted index is an annulus around a pivot. By the
 triangle inequality, a query at distance d from the pivot is no nearer to the annulus than
-gap = max(inner - d, d - outer), and so scores at most (|q|² + max |x|² - gap²) / 2 there.
+gap = max(inner - d, d - outer), and so scores at most (|q|² + max |x|² - gap²) / 2 there. Nor can
+it score more than q·p + |q| outer, which stays tight however short or long the query is.
 
-That bound works at two levels. Spark sends each query to its most promising shard first, and then
-only to the shards that could beat what it found. Within a shard, a query expands over the annuli
-from the nearest outwards, and stops at the first that cannot matter.
+The lesser bound works at two levels. Spark sends each query to its most promising shard first, and
+then only to the shards that could beat what it found. Within a shard, a query expands over the
+annuli from the most promising on, and stops at the first that cannot matter.
 """
 
 import math
@@ -109,7 +110,9 @@ class PivotIndex:
 
         distance = F.col("distance")
         gap = F.greatest(F.col("inner") - distance, distance - F.col("outer"), F.lit(0.0))
-        ceiling = _ceiling(F.col("square"), F.col("longest"), gap, distance)
+        pivot_square = F.lit((self.pivots**2).sum(axis=1).tolist())[F.col("pivot")]
+        annulus = pivot_square, F.col("outer"), F.col("longest")
+        ceiling = F.least(*_ceilings(F.col("square"), distance, gap, *annulus))
 
         def routes(rows: DataFrame) -> DataFrame:
             spread = F.posexplode("distances").alias("pivot", "distance")
@@ -141,6 +144,7 @@ class PivotIndex:
     def _visit(self, visits: DataFrame, k: int, query_rows: int, annulus_rows: int) -> DataFrame:
         """Each visiting query's best ``k`` in each shard, as far as they reach its ``floor``."""
         blocks = visits.groupBy(*_SHARD).agg(F.ceil(F.count("*") / query_rows).alias("blocks"))
+        pivot_squares = (self.pivots**2).sum(axis=1)
 
         def by_block(rows: DataFrame, block: Column, *columns: str) -> GroupedData:
             dealt = join_on(rows, blocks, _SHARD).withColumn("block", block)
@@ -148,7 +152,8 @@ class PivotIndex:
             return dealt.select(*task, "vector", "square", "distance", *columns).groupBy(*task)
 
         def expand(queries: pa.Table, shard: pa.Table) -> pa.Table:
-            return _expand_annuli(queries, shard.sort_by("distance"), k, annulus_rows)
+            pivot_square = pivot_squares[shard["pivot"][0].as_py()]
+            return _expand_annuli(queries, shard.sort_by("distance"), pivot_square, k, annulus_rows)
 
         guests = by_block(visits, F.pmod(F.xxhash64("query_id"), "blocks"), "query_id", "floor")
         hosts = by_block(self.entries, F.explode(F.expr("sequence(0, blocks - 1)")), "vec_id")
@@ -159,15 +164,18 @@ def _complete(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", "vector").dropna().where(F.forall("vector", F.isnotnull))
 
 
-def _expand_annuli(queries: pa.Table, shard: pa.Table, k: int, annulus_rows: int) -> pa.Table:
+def _expand_annuli(
+    queries: pa.Table, shard: pa.Table, pivot_square: float, k: int, annulus_rows: int
+) -> pa.Table:
     vectors = _matrix(shard["vector"])
     asked = _matrix(queries["vector"], vectors.shape[1])[:, : vectors.shape[1]]
     ids, query_ids = shard["vec_id"].to_numpy(), queries["query_id"].to_numpy()
     radius, distance = shard["distance"].to_numpy(), queries["distance"].to_numpy()[:, None]
     starts = np.arange(0, len(ids), annulus_rows)
-    gaps = np.maximum(radius[starts] - distance, distance - np.maximum.reduceat(radius, starts))
+    outer, square = np.maximum.reduceat(radius, starts), queries["square"].to_numpy()[:, None]
+    gaps = np.maximum(radius[starts] - distance, distance - outer).clip(0)
     longest = np.maximum.reduceat(shard["square"].to_numpy(), starts)
-    ceilings = _ceiling(queries["square"].to_numpy()[:, None], longest, gaps.clip(0), distance)
+    ceilings = np.minimum(*_ceilings(square, distance, gaps, pivot_square, outer, longest))
 
     floors = queries["floor"].to_numpy().copy()
     best, best_ids = np.full((len(asked), k), _NO_FLOOR), np.zeros((len(asked), k), np.int64)
@@ -193,9 +201,11 @@ def _expand_annuli(queries: pa.Table, shard: pa.Table, k: int, annulus_rows: int
     return pa.table({"query_id": askers, "vec_id": best_ids[found], "score": best[found]})
 
 
-def _ceiling(square, longest, gap, distance):
-    """The most that a query can score in an annulus, for Spark columns or NumPy arrays alike."""
-    return (square + longest - gap * gap) / 2 + _SLACK * (square + longest + distance * distance)
+def _ceilings(square, distance, gap, pivot_square, outer, longest) -> tuple:
+    """Two bounds on a query's score in an annulus, for Spark columns or NumPy arrays alike."""
+    slack = _SLACK * (square + longest + distance * distance)
+    at_pivot = (square + pivot_square - distance * distance) / 2
+    return (square + longest - gap * gap) / 2 + slack, at_pivot + square**0.5 * outer + slack
 
 
 def _inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
