@@ -5,14 +5,21 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import plan_of, prose, stored_rows, texts_frame, with_clashes
 from tillbook.llm.queries import document_tokens
-from tillbook.llm.token_counts import TokenCounter, count_tokens, whole_tokens
-
-BYTE_LEVEL = "byte_bpe_50k.json"
+from tillbook.llm.token_counts import (
+    PieceCounter,
+    TokenCounter,
+    count_tokens,
+    whole_pieces,
+    whole_tokens,
+)
+
+BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 TEXTS = [
     None,
     "",
@@ -60,6 +67,36 @@ def test_any_text_counts_as_in_the_library(library, counter, parts):
     assert counter.count(text) == length_under(library, text)
 
 
+@pytest.fixture(scope="module")
+def piece_model() -> bytes:
+    return Path(os.environ["TOKENIZER_DIR"], PIECES).read_bytes()
+
+
+def test_piece_counts_are_the_librarys(spark, piece_model):
+    texts = [*TEXTS, "<s> a</s><unk> <0x41>", " ", "▁a▁ ▁b" + " " * 100_000]
+    counted = count_tokens(texts_frame(spark, enumerate(texts)), PIECES).orderBy("doc_id")
+    encode = SentencePieceProcessor(model_proto=piece_model).encode
+    assert [row.n_tokens for row in counted.collect()] == [len(encode(t or "")) for t in texts]
+
+
+def test_any_text_has_as_many_pieces_word_by_word_as_whole(piece_model):
+    count = PieceCounter(piece_model, whole_pieces(piece_model)).count
+    encode = SentencePieceProcessor(model_proto=piece_model).encode
+
+    @settings(deadline=None, database=None, max_examples=500)
+    @given(st.lists(st.text(max_size=4) | st.sampled_from([" ", "   ", "▁", "\n", " the", "12"])))
+    def agree(parts):
+        assert count("".join(parts)) == len(encode("".join(parts)))
+
+    agree()
+
+
+def test_a_model_with_a_piece_of_two_words_is_refused(piece_model):
+    # A vocabulary entry made up for the test, in the model's wire format.
+    with pytest.raises(ValueError, match="within words"):
+        whole_pieces(piece_model + b"\x0a\x0a\x0a\x08" + "of▁the".encode())
+
+
 def test_a_vocabulary_string_that_the_merges_miss_is_no_whole_token():
     vocabulary = {token: n for n, token in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     definition = Tokenizer(models.BPE(vocabulary, [("b", "c"), ("a", "b"), ("ab", "c")])).to_str()

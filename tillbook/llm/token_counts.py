@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -29,27 +30,38 @@ _UNPRINTABLE = [*range(0x00, 0x21), *range(0x7F, 0xA1), 0xAD]
 _ALPHABET = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 _BYTE_OF = {character: byte for byte, character in enumerate(_ALPHABET)}
 _REMEMBERED_MERGES = 1 << 18
+_REMEMBERED_LENGTH = 64
 _STRETCH_CHARACTERS = 1 << 16
 _WORD_END = regex.compile(r"(?<=\p{L})\s")
+# SentencePiece spells a space as ▁. Its pre-tokens are the words with the spaces before them.
+_SPACED_WORD = regex.compile("▁+[^▁]*|[^▁]+")
+_SPACED_WORD_END = regex.compile("(?<=[^▁])▁")
+# In a protocol buffer the last value of a field counts. Appended to a model, this normalizer_spec
+# clears precompiled_charsmap, add_dummy_prefix and remove_extra_whitespaces.
+_NO_NORMALIZER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, folder: str | None = None) -> DataFrame:
     """Add, or replace, ``n_tokens``: the length of each whole ``text`` under a BPE tokenizer.
 
-    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, in ``folder`` or else in the
-    one that ``TOKENIZER_DIR`` names. Executors need no copy. The counts are the library's, without
-    added special tokens, truncation or padding; a special token spelled out in a text counts as
-    one. A null or empty text has none, a long one is counted to its end, and every row is counted
-    alone, repeated or not. An empty table gives no rows.
+    ``tokenizer_file`` is a JSON file of the ``tokenizers`` library or a ``.model`` file of
+    ``sentencepiece``, in ``folder`` or else in the one that ``TOKENIZER_DIR`` names. Executors need
+    no copy. The counts are that library's, without added special tokens, truncation or padding. So
+    a special token spelled out in a text counts as one in the first, and as plain text in the
+    second. A null or empty text has none, a long one is counted to its end, and every row is
+    counted alone, repeated or not. An empty table gives no rows.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
-    definition = path.read_text(encoding="utf-8")
+    if path.suffix == ".model":
+        kind, prove, definition = PieceCounter, whole_pieces, path.read_bytes()
+    else:
+        kind, prove, definition = TokenCounter, whole_tokens, path.read_text(encoding="utf-8")
     # A tokenizer's size depends on its vocabulary alone.
-    proved = documents.sparkSession.sparkContext.broadcast((definition, whole_tokens(definition)))
+    proved = documents.sparkSession.sparkContext.broadcast((definition, prove(definition)))
 
     @F.arrow_udf("long")
     def token_count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(*proved.value)
+        counter = kind(*proved.value)
         for column in columns:
             texts = (text.as_py().decode(errors="replace") for text in column)
             yield pa.array([counter.count(text) for text in texts], pa.int64())
@@ -98,7 +110,8 @@ class TokenCounter:
 
     def _count_part(self, text: str) -> int:
         if self._byte_level and self._splits_alike(text):
-            return sum(self._count_raw(self._pattern.findall(part)) for part in _stretches(text))
+            stretches = _stretches(text, _WORD_END)
+            return sum(self._count_raw(self._pattern.findall(part)) for part in stretches)
         return self._count_spelled(self._library_split(text))
 
     def _library_split(self, text: str) -> list[str]:
@@ -116,21 +129,48 @@ class TokenCounter:
         return True
 
 
+def whole_pieces(model: bytes) -> frozenset[str]:
+    """The words that a SentencePiece model turns into one token.
+
+    It merges whole texts. That equals merging word by word if no piece reaches into the next word.
+    """
+    merger = SentencePieceProcessor(model_proto=model + _NO_NORMALIZER)
+    pieces = set(map(merger.id_to_piece, range(merger.vocab_size())))
+    if "▁" not in pieces or any(map(_SPACED_WORD_END.search, pieces)):
+        raise ValueError("only models whose pieces stay within words can be counted")
+    return frozenset(piece for piece in pieces if len(merger.encode(piece)) == 1)
+
+
+class PieceCounter:
+    """One task's SentencePiece model."""
+
+    def __init__(self, model: bytes, whole: frozenset[str]):
+        self._normalize = SentencePieceProcessor(model_proto=model).normalize
+        merger = SentencePieceProcessor(model_proto=model + _NO_NORMALIZER)
+        self._count_words = _shortcut(whole, merger.encode)
+
+    def count(self, text: str) -> int:
+        stretches = _stretches(self._normalize(text), _SPACED_WORD_END)
+        return sum(self._count_words(_SPACED_WORD.findall(part)) for part in stretches)
+
+
 def _shortcut(whole: Set[str], merge: Callable[[str], list]) -> Callable[[list[str]], int]:
     """A counter of the tokens in pre-tokens, with a bounded memory of those it had to merge."""
-    merged_length = lru_cache(_REMEMBERED_MERGES)(lambda piece: len(merge(piece)))
+    remembered = lru_cache(_REMEMBERED_MERGES)(lambda piece: len(merge(piece)))
 
     def count(pieces: list[str]) -> int:
         rest = list(filterfalse(whole.__contains__, pieces))
-        return len(pieces) - len(rest) + sum(map(merged_length, rest))
+        # In scripts without spaces a pre-token can be a whole page, which is not worth keeping.
+        merged = [remembered(p) if len(p) <= _REMEMBERED_LENGTH else len(merge(p)) for p in rest]
+        return len(pieces) - len(rest) + sum(merged)
 
     return count
 
 
-def _stretches(text: str) -> Iterator[str]:
+def _stretches(text: str, boundary: "regex.Pattern") -> Iterator[str]:
     """A long text in parts that split just like the whole, lest all its pre-tokens be held."""
     start = 0
-    while word_end := _WORD_END.search(text, start + _STRETCH_CHARACTERS):
+    while word_end := boundary.search(text, start + _STRETCH_CHARACTERS):
         yield text[start : word_end.start()]
         start = word_end.start()
     yield text[start:]
