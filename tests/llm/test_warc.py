@@ -6,6 +6,7 @@ from hashlib import sha1
 
 import pyarrow as pa
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import frame, plan_of, prose, stored_rows, with_clashes
@@ -13,6 +14,7 @@ from tillbook.llm.queries import archive_inventory
 from tillbook.llm.warc.pages import archive_pages, archived_pages
 from tillbook.llm.warc.records import DamagedArchive, compressed_record, read_records
 from tillbook.llm.warc.source import WarcWriter, read_warc, write_warc
+from tillbook.llm.warc.splits import Split
 
 PAGES = "page_id long, url string, html string"
 # The pages are made up. Some imitate WARC and HTTP framing, to show that it cannot be injected.
@@ -153,6 +155,38 @@ def test_files_roll_over_and_only_committed_attempts_are_read(spark, tmp_path):
     assert len({row.file for row in rows}) == 5
 
 
+@pytest.mark.parametrize("partition_bytes", [900, 4000])
+def test_a_large_file_is_read_by_many_tasks_and_each_record_once(spark, tmp_path, partition_bytes):
+    # Made-up payloads that are archives themselves, stored as they are to look like record starts.
+    blocks = [(compressed_record({}, b"%d" % n, 1) * (30 if n == 7 else 1),) for n in range(50)]
+    records = frame(spark, blocks, "block binary").coalesce(1)
+    write_warc(records, str(tmp_path), level=0, split_bytes=500)
+    (file,) = tmp_path.glob("part-*")
+    for path in (tmp_path, file):
+        found = read_warc(spark, str(path), ["payload"], partition_bytes=partition_bytes)
+        assert found.rdd.getNumPartitions() == -(-file.stat().st_size // partition_bytes) > 1
+        assert rows_of(found) == in_order(blocks)
+
+    # Deliberately cut off, so that the listed offsets no longer fit.
+    file.write_bytes(file.read_bytes()[:5000])
+    with pytest.raises(DamagedArchive, match="offsets"):
+        list(Split(str(file), 0, partition_bytes, 5000).records(LocalFileSystem()))
+
+
+def test_any_header_can_be_a_column_that_is_filtered_before_payloads(spark, archive):
+    found = read_warc(spark, archive, ["target_uri"], "page = '7'", {"page": "Page-ID"})
+    assert not any("page" in line for line in plan_of(found).splitlines() if " Filter " in line)
+    assert rows_of(found) == [("http://a.example/",)]
+    with pytest.raises(ValueError, match="payload"):
+        read_warc(spark, archive, more_headers={"payload": "Page-ID"})
+
+
+def test_an_aborted_write_leaves_no_files(tmp_path):
+    writer = WarcWriter(str(tmp_path), 1, 1)
+    writer.abort([writer.write(iter([pa.record_batch({"block": [b"a", b"b"]})])), None])
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_no_pages_give_an_empty_archive(spark, tmp_path):
     archive_pages(frame(spark, [], PAGES), str(tmp_path / "new"))
     assert archived_pages(spark, str(tmp_path / "new")).collect() == []

@@ -61,20 +61,19 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     Size and digest are taken from the payload as it is read back, and for a revisit from that of
     its response, whose ``page_id`` is ``refers_to``. All three are null if the response is missing.
     """
-    columns = ["record_type", "record_id", "refers_to", "target_uri", "headers"]
-    page = (
-        F.col("headers")[_PAGE_HEADER.lower()].cast("long").alias("page_id"),
-        F.col("target_uri").alias("url"),
-        "record_type",
-    )
-    responses = read_warc(spark, path, [*columns, "payload"], where="record_type = 'response'")
+
+    def records(kind: str, *columns: str) -> DataFrame:
+        wanted = ["page_id", "target_uri", "record_type", *columns]
+        return read_warc(spark, path, wanted, f"record_type = '{kind}'", {"page_id": _PAGE_HEADER})
+
+    page = F.col("page_id").cast("long"), F.col("target_uri").alias("url"), "record_type"
+    responses = records("response", "record_id", "payload")
     size = F.octet_length("payload").cast("long").alias("payload_bytes")
     digest = base32_sha1("payload").alias("payload_digest")
     responses = materialize(responses.select(*page, "record_id", size, digest))
 
     targets = responses.drop("url", "record_type").withColumnRenamed("page_id", "refers_to")
-    revisits = read_warc(spark, path, columns, where="record_type = 'revisit'")
-    revisits = revisits.select(*page, F.col("refers_to").alias("record_id"))
+    revisits = records("revisit", "refers_to").select(*page, F.col("refers_to").alias("record_id"))
     resolved = revisits.join(targets.distinct(), "record_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"

@@ -71,16 +71,23 @@ class Record:
         return data
 
 
-def read_records(file: io.BufferedReader) -> Iterator[Record]:
-    """The records of a plain file, or of one gzipped as a whole or record by record."""
-    size, start = file.seek(0, io.SEEK_END), file.seek(0)
-    while (opening := file.read(len(_SIZED_MEMBER))) == _SIZED_MEMBER:
+def read_records(
+    file: io.BufferedReader, start: int = 0, stop: int | None = None
+) -> Iterator[Record]:
+    """The records of a plain file, or of one gzipped as a whole or record by record.
+
+    Those of ``compressed_record`` can also be read from the offset of one to that of another.
+    """
+    size, start = file.seek(0, io.SEEK_END), file.seek(start)
+    while start != stop and (opening := file.read(len(_SIZED_MEMBER))) == _SIZED_MEMBER:
         end = start + int.from_bytes(file.read(_LENGTH_BYTES), "little")
         if not start < end <= size:
             raise DamagedArchive("the file ends within a record")
         file.seek(start)
         yield _next_record(io.BufferedReader(_Inflater(file, 1 << 10), 1 << 9))
         start = file.seek(end)
+    if start == stop:
+        return
 
     file.seek(start)
     gzipped = opening.startswith(_GZIP_MAGIC)

@@ -1,8 +1,8 @@
 """The ``warc`` data source: ``read_warc`` and ``write_warc``."""
 
-import io
+import json
 import operator
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from uuid import uuid4
@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillbook.llm.kernels.arrays import portions
-from tillbook.llm.warc.records import DamagedArchive, Record, compressed_record, read_records
-from tillbook.sources.direct import file_system, visible_files
+from tillbook.llm.warc.records import DamagedArchive, Record, compressed_record
+from tillbook.llm.warc.splits import Split, offsets_path, planned, write_offsets
+from tillbook.sources.direct import file_system
 from tillbook.sources.folders import Folder
 
 # The columns that each hold one standard header.
@@ -37,6 +37,7 @@ COLUMN_TYPES = dict.fromkeys(HEADER_COLUMNS, "string") | {
 
 _BATCH_BYTES = 4 << 20
 _HEADER_BYTES = 1 << 10
+_SPLIT_BYTES = 1 << 20
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -55,22 +56,29 @@ def read_warc(
     path: str,
     columns: Sequence[str] = tuple(COLUMN_TYPES),
     where: Column | str = "true",
+    more_headers: Mapping[str, str] | None = None,
     **options: int,
 ) -> DataFrame:
     """One row per record of the file at ``path`` or the files below it, plain or gzipped.
 
     What ``where`` asks of the header columns and ``content_length`` is tested before a payload is
     touched, and none is decoded unless it is among ``columns``. A missing header is null.
-    ``headers`` has all of them under lower-case names. A damaged file fails the read by name.
+    ``headers`` has all of them under lower-case names, and ``more_headers`` makes header columns of
+    any others, as in ``{"ip": "WARC-IP-Address"}``. Spark allows such filters only under
+    ``spark.sql.python.filterPushdown.enabled``, which is turned on here.
 
-    Files are never split, and small ones are packed into tasks of ``partition_bytes``. Spark allows
-    such filters only under ``spark.sql.python.filterPushdown.enabled``, which is turned on here.
+    A task reads about ``partition_bytes``: several small files, or part of a large one that
+    ``write_warc`` made. Other files are read whole. A damaged file fails the read by name.
     """
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
-    needed = dict.fromkeys([*HEADER_COLUMNS, "content_length", *columns])
-    schema = ", ".join(f"{name} {COLUMN_TYPES[name]}" for name in needed)
-    reader = spark.read.format("warc").schema(schema).options(**options)
+    more = dict(more_headers or {})
+    if taken := sorted(more.keys() & COLUMN_TYPES.keys()):
+        raise ValueError(f"every archive has the columns {taken} already")
+    needed = dict.fromkeys([*HEADER_COLUMNS, *more, "content_length", *columns])
+    types = COLUMN_TYPES | dict.fromkeys(more, "string")
+    reader = spark.read.format("warc").schema(", ".join(f"{name} {types[name]}" for name in needed))
+    reader = reader.options(more_headers=json.dumps(more), **options)
     records = reader.load(Folder(spark, path).absolute().path).where(where)
     # Spark 4.1 keeps one reader per loaded frame, so a filter pushed down for one use of the frame
     # would also drop rows from another. Later filters cannot pass this one, which is always true.
@@ -82,7 +90,7 @@ def write_warc(records: DataFrame, path: str, **options: int) -> None:
 
     A row gives a record's ``block`` as bytes, any of the header columns, and further ``headers``.
     Null headers are left out. Files stay hidden until all tasks have succeeded, so a lost executor
-    neither drops nor doubles a record.
+    neither drops nor doubles a record. Readers can cut a file about every ``split_bytes``.
     """
     records.sparkSession.dataSource.register(WarcSource)
     location = Folder(records.sparkSession, path).absolute().path
@@ -99,33 +107,39 @@ class WarcSource(datasource.DataSource):
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partition_bytes", 32 << 20))
-        return WarcReader(self.options["path"], schema, partition_bytes)
+        headers = HEADER_COLUMNS | json.loads(self.options.get("more_headers", "{}"))
+        return WarcReader(self.options["path"], schema, headers, partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("archives are only ever added to")
         file_bytes = int(self.options.get("file_bytes", 1 << 30))
-        return WarcWriter(self.options["path"], file_bytes, int(self.options.get("level", 3)))
+        level = int(self.options.get("level", 3))
+        split_bytes = int(self.options.get("split_bytes", _SPLIT_BYTES))
+        return WarcWriter(self.options["path"], file_bytes, level, split_bytes)
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, location: str, schema: StructType, partition_bytes: int):
+    def __init__(
+        self, location: str, schema: StructType, headers: Mapping[str, str], partition_bytes: int
+    ):
         self.location, self.schema, self.partition_bytes = location, schema, partition_bytes
+        self.headers = {column: name.lower() for column, name in headers.items()}
         self.filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self.filters = [test for test in filters if _is_on_headers(test)]
-        return [test for test in filters if not _is_on_headers(test)]
+        known_early = [*self.headers, "content_length"]
+        self.filters = [test for test in filters if _is_on(test, known_early)]
+        return [test for test in filters if not _is_on(test, known_early)]
 
     def partitions(self) -> list[datasource.InputPartition]:
-        files = visible_files(*file_system(self.location))
-        packs = portions((file.size for file in files), self.partition_bytes)
-        paths = [[file.path for file in files[pack]] for pack in packs]
-        return [datasource.InputPartition(pack) for pack in paths or [[]]]
+        packs = planned(*file_system(self.location), self.partition_bytes)
+        # As plain tuples, or every partition would carry its own copy of the code that reads it.
+        return [datasource.InputPartition([*map(tuple, pack)]) for pack in packs or [[]]]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for row in chain.from_iterable(map(self._rows, partition.value)):
+        for row in chain.from_iterable(self._rows(Split(*split)) for split in partition.value):
             rows.append(row)
             size += _HEADER_BYTES + len(row.get("payload", b""))
             if size >= _BATCH_BYTES:
@@ -134,29 +148,27 @@ class WarcReader(datasource.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict]:
+    def _rows(self, split: Split) -> Iterator[dict]:
         storage, _ = file_system(self.location)
-        with io.BufferedReader(storage.open_input_file(path), 1 << 18) as file:
-            try:
-                for record in read_records(file):
-                    row = _header_columns(record) | {"file": path}
-                    if all(_holds(test, row) for test in self.filters):
-                        wanted = "payload" in self.schema.names
-                        yield row | {"payload": record.payload()} if wanted else row
-            except DamagedArchive as error:
-                raise DamagedArchive(f"{path}: {error}") from error
+        wanted = "payload" in self.schema.names
+        try:
+            for record in split.records(storage):
+                row = self._header_columns(record) | {"file": split.path}
+                if all(_holds(test, row) for test in self.filters):
+                    yield row | {"payload": record.payload()} if wanted else row
+        except DamagedArchive as error:
+            raise DamagedArchive(f"{split.path}: {error}") from error
 
+    def _header_columns(self, record: Record) -> dict:
+        row = {column: record.headers.get(name) for column, name in self.headers.items()}
+        return row | {"content_length": record.length, "headers": record.headers}
 
-def _header_columns(record: Record) -> dict:
-    row = {column: record.headers.get(name.lower()) for column, name in HEADER_COLUMNS.items()}
-    return row | {"content_length": record.length, "headers": record.headers}
 
-
-def _is_on_headers(test: datasource.Filter) -> bool:
+def _is_on(test: datasource.Filter, columns: Collection[str]) -> bool:
     if isinstance(test, datasource.Not):
-        return _is_on_headers(test.child)
+        return _is_on(test.child, columns)
     known = isinstance(test, (*_COMPARISONS, datasource.IsNull, datasource.IsNotNull))
-    return known and ".".join(test.attribute) in (*HEADER_COLUMNS, "content_length")
+    return known and ".".join(test.attribute) in columns
 
 
 def _holds(test: datasource.Filter, row: dict) -> bool | None:
@@ -176,8 +188,9 @@ class WrittenFiles(datasource.WriterCommitMessage):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    def __init__(self, location: str, file_bytes: int, level: int):
-        self.location, self.file_bytes, self.level = location, file_bytes, level
+    def __init__(self, location: str, file_bytes: int, level: int, split_bytes: int = _SPLIT_BYTES):
+        self.location, self.level = location, level
+        self.file_bytes, self.split_bytes = file_bytes, split_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFiles:
         storage, folder = file_system(self.location)
@@ -186,10 +199,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         for first in members:
             names.append(f"part-{uuid4().hex}.warc.gz")
             with storage.open_output_stream(f"{folder}/.{names[-1]}", None, 1 << 20) as file:
-                for member in chain([first], members):
-                    file.write(member)
-                    if file.tell() >= self.file_bytes:
-                        break
+                offsets = self._fill(file, chain([first], members))
+            write_offsets(storage, f"{folder}/{names[-1]}", offsets)
         return WrittenFiles(names)
 
     def commit(self, messages: list[WrittenFiles | None]) -> None:
@@ -202,6 +213,18 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         storage, folder = file_system(self.location)
         for name in _names_in(messages):
             storage.delete_file(f"{folder}/.{name}")
+            storage.delete_file(offsets_path(f"{folder}/{name}"))
+
+    def _fill(self, file: pa.NativeFile, members: Iterator[bytes]) -> list[int]:
+        """Write members until the file is full, and return the offsets at which it may be cut."""
+        offsets, size = [0], 0
+        for member in members:
+            if size >= offsets[-1] + self.split_bytes:
+                offsets.append(size)
+            size += file.write(member)
+            if size >= self.file_bytes:
+                break
+        return [*offsets, size]
 
     def _members(self, batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
         for row in chain.from_iterable(batch.to_pylist() for batch in batches):
