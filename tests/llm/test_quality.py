@@ -55,6 +55,18 @@ def test_a_much_copied_bad_page_does_not_taint_its_ordinary_words(spark):
     assert [row.keep for row in trained.score(unseen).orderBy("doc_id").collect()] == [False, True]
 
 
+def test_near_copies_of_a_bad_page_do_not_condemn_long_texts_that_share_its_rare_words(spark):
+    # Insults made up for the test.
+    insults = "zorblax qwopple jibjack"
+    rows = [page(n, prose(n, 81) if n % 5 else f"{prose(n, 78)} {insults}") for n in range(600)]
+    rows += [page(n, f"{prose('copied', 77)} {insults} {prose(n, 1)}") for n in range(600, 615)]
+    labels = frame(spark, [(n, n < 600 and n % 5 > 0) for n in range(615)], LABELS)
+    trained = cotrain(frame(spark, rows, DOCUMENTS), labels, exchanges=0)
+    long = " ".join(f"{word} {prose(-n, 100)}" for n, word in enumerate(words("copied", 77)))
+    unseen = frame(spark, [page(1, long), page(2, f"{long} {insults}")], DOCUMENTS)
+    assert [row.keep for row in trained.score(unseen).orderBy("doc_id").collect()] == [True, False]
+
+
 def test_odd_rows_get_their_defined_scores(spark, model):
     rows = [page(1, None), page(2, " ?! "), (3, prose(3, 90), None, None, None)]
     rows += [page(None, prose(4, 90)), page(5, prose(5, 100_000)), *[page(6, shouting(6))] * 2]

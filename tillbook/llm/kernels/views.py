@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillbook.llm.kernels.arrays import GOLDEN, owners_of, ranges
+from tillbook.llm.kernels.arrays import GOLDEN, bounds_of, owners_of, ranges
 from tillbook.llm.kernels.words import Words
 
 _PROSE_MARKS = ".,;:'\"()-"
@@ -27,8 +27,9 @@ _IN_CLASS = np.array([[chr(byte) in kind for kind in _CHARACTER_CLASSES] for byt
 _STEM_BYTES = 5
 _STRETCH_WORDS = 128
 _MAX_CUES = 512
-# A term is a cue if chance would explain its tie to the label less than once in 100,000 times.
-_MIN_G_STATISTIC = 19.5
+_ENOUGH_CUES = 4
+# A term is a cue if chance would explain its tie to the label less than once in 10,000 times.
+_MIN_G_STATISTIC = 15.1
 
 
 class View(NamedTuple):
@@ -206,8 +207,29 @@ def _cues(examples: Examples, missed: Sequence[np.ndarray]) -> np.ndarray:
     count = bad + np.count_nonzero(labels_of(examples))
     apart = _fit(bad_holders, holders) + _fit(bad - bad_holders, count - holders)
     statistic = 2 * (apart - _fit(bad, count)) * (bad_holders * count > holders * bad)
-    ranked = np.argsort(-statistic, kind="stable")[:_MAX_CUES]
-    return np.sort(terms[ranked[statistic[ranked] >= _MIN_G_STATISTIC]])
+    telling = statistic >= _MIN_G_STATISTIC
+    views = [view.take(wanted) for (view, _), wanted in zip(examples, missed)]
+    return _needed(terms[telling], statistic[telling], views)
+
+
+def _needed(terms: np.ndarray, strengths: np.ndarray, views: Sequence[View]) -> np.ndarray:
+    """Those of these sorted terms that are in some document which stronger ones do not explain.
+
+    Among near copies of one bad page every rare word looks telling. As cues, such words would turn
+    up by chance in any text that is long enough.
+    """
+    firsts = bounds_of([len(view.measures) for view in views])
+    found = [view.find(terms) for view in views]
+    documents = np.concatenate([first + owners for first, (owners, _) in zip(firsts, found)])
+    places = np.concatenate([places for _, places in found])
+    documents, bounds = documents[np.argsort(places)], bounds_of(np.bincount(places))
+    cues_held, kept = np.zeros(firsts[-1], int), []
+    for place in np.argsort(-strengths, kind="stable"):
+        holders = documents[bounds[place] : bounds[place + 1]]
+        if cues_held[holders].min() < _ENOUGH_CUES:
+            cues_held[holders] += 1
+            kept.append(place)
+    return np.sort(terms[kept[:_MAX_CUES]])
 
 
 def _fit(some: np.ndarray, out_of: np.ndarray) -> np.ndarray:
