@@ -70,6 +70,17 @@ def test_a_merge_does_not_shuffle_history(spark, folder, tmp_path, assert_cheap,
     assert_as_defined(table.read(), name, (YEAR + NIGHT).save(tmp_path / "all"))
 
 
+def test_a_new_order_of_a_hot_customer_leaves_its_old_ones_alone(
+    spark, folder, tmp_path, assert_cheap
+):
+    name, orders = "gold_customer_sales", [order(f"O{n}", "C0") for n in range(ORDERS)]
+    year = Shop(YEAR.customers, YEAR.products, orders, YEAR.order_items)
+    night = Shop([], [], [order("ONEW", "C0")], [line("ONEW", 1, "P0"), line("O7", 2, "P0")])
+    table = MERGES[name](folder, read_raw_tables(spark, year.save(tmp_path / "year")))
+    assert_cheap(lambda: MERGES[name](folder, night.raw(spark)))
+    assert_as_defined(table.read(), name, (year + night).save(tmp_path / "all"))
+
+
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_streaming_batch_does_not_shuffle_history(spark, folder, tmp_path, assert_cheap, name):
     def run():

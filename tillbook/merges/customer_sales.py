@@ -1,16 +1,23 @@
-"""The customer summary, kept current by recomputing only the customers that a load affects."""
+"""The customer summary, kept current by merging in the customers that a load affects.
+
+Counts and sums add up over order ids. So only the orders that a load touches are summarised, as
+they were and as they are now, and the difference goes to their customers' stored rows. An account
+with a third of all orders then costs a load no more than its new orders do.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.entities import SalesTables
-from tillbook.operators.history import lookup
 from tillbook.operators.shaping import stack
 from tillbook.plans import gold
-from tillbook.plans.silver import SilverTables
+from tillbook.plans.silver import SilverTables, State
 from tillbook.sources.folders import Folder
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import release
 from tillbook.sources.tables import KeyedTable
 
+_SUMMARY = "gold_customer_sales"
+
 
 class CustomerSales:
     """Stores the summary together with the Silver rows of all loads applied so far.
@@ -21,30 +28,29 @@ class CustomerSales:
 
     def __init__(self, folder: Folder):
         self.silver = SilverTables(folder)
-        self.summary = KeyedTable(folder / "gold_customer_sales", gold.CUSTOMER_KEY)
+        self.summary = KeyedTable(folder / _SUMMARY, gold.CUSTOMER_KEY)
 
     def apply(self, load: SalesTables) -> None:
         """Merge one load of raw records. Records that were applied before change nothing."""
         self.silver.absorb(dict(load.items()))
-        tables = self.silver.read()
         if covered := self.summary.last_note():
-            tables = _rows_of(tables, affected_customers(tables, self.silver.read_after(covered)))
-        # Silver only grows, so a summary row may change but never disappears.
-        changes = gold.summarise("gold_customer_sales", tables)
+            self._catch_up(covered)
+        else:
+            self._store(gold.summarise(_SUMMARY, self.silver.read()))
+
+    def _catch_up(self, covered: State) -> None:
+        added = self.silver.read_after(covered)
+        before = gold.touched_orders(self.silver.read_through(covered), added)
+        after = SalesTables(*map(stack, zip(before, added)))
+        # Silver only grows, so no row disappears and no first or last date needs taking back.
+        negated = {name: F.col(name) * -1 for name in ("order_count", "net_sales_amount")}
+        parts = [
+            self.summary.lookup("customer_id", after.orders),
+            gold.summarise(_SUMMARY, before).withColumns(negated),
+            gold.summarise(_SUMMARY, after),
+        ]
+        self._store(gold.combined(parts))
+        release(*before)
+
+    def _store(self, changes: DataFrame) -> None:
         self.summary.upsert(changes, note=self.silver.state())
-
-
-def affected_customers(silver: SalesTables, added: SalesTables) -> DataFrame:
-    """The stored ids of the customers whose sales may involve an added Silver row."""
-    restocked = lookup(silver.order_items, "product_id", added.products).select("order_id")
-    orders = lookup(silver.orders, "order_id", added.order_items, materialize(restocked))
-    ids = stack(rows.select("customer_id") for rows in (added.customers, added.orders, orders))
-    return materialize(ids.distinct())
-
-
-def _rows_of(silver: SalesTables, ids: DataFrame) -> SalesTables:
-    """These customers with their orders, lines and products, so that no others are joined."""
-    orders = materialize(lookup(silver.orders, "customer_id", ids))
-    lines = materialize(lookup(silver.order_items, "order_id", orders))
-    products = lookup(silver.products, "product_id", lines)
-    return SalesTables(lookup(silver.customers, "customer_id", ids), products, orders, lines)

@@ -20,7 +20,7 @@ from tillbook.plans.silver import SilverTables, State, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
 from tillbook.sources.raw import has_raw_tables, read_raw_tables
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, release
 from tillbook.sources.tables import DatedTable, SnapshotTable
 
 FACT_DATASET = "gold_sales_lines"
@@ -187,16 +187,39 @@ def sales_since(
 
 def _partners(old: SalesTables, added: SalesTables) -> SalesTables:
     """The old rows that can be part of one sale with an added row. Only these are joined."""
-    reopened = lookup(old.orders, "customer_id", added.customers)
-    restocked = lookup(old.order_items, "product_id", added.products)
-    awaited = materialize(stack(r.select("order_id") for r in (added.orders, reopened, restocked)))
+    awaited = materialize(_orders_with_new_parents(old, added))
     lines = materialize(lookup(old.order_items, "order_id", awaited))
+    release(awaited)
     orders = materialize(lookup(old.orders, "order_id", added.order_items, lines))
     customers = lookup(old.customers, "customer_id", added.orders, orders)
     products = lookup(old.products, "product_id", added.order_items, lines)
     return SalesTables(customers, products, orders, lines)
 
 
+def touched_orders(old: SalesTables, added: SalesTables) -> SalesTables:
+    """All old rows of the orders whose sales an added row may change, and their parents. Stored."""
+
+    def fetch(*searches: tuple) -> list[DataFrame]:
+        return in_parallel(old.orders.sparkSession, lambda s: materialize(lookup(*s)), searches)
+
+    ids = stack([_orders_with_new_parents(old, added), added.order_items.select("order_id")])
+    ids = materialize(ids.distinct())
+    orders, lines = fetch((old.orders, "order_id", ids), (old.order_items, "order_id", ids))
+    release(ids)
+    customers, products = fetch(
+        (old.customers, "customer_id", added.orders, orders),
+        (old.products, "product_id", added.order_items, lines),
+    )
+    return SalesTables(customers, products, orders, lines)
+
+
+def _orders_with_new_parents(old: SalesTables, added: SalesTables) -> DataFrame:
+    """The ids of the orders whose old lines may have gained a header, customer or product."""
+    reopened = lookup(old.orders, "customer_id", added.customers)
+    restocked = lookup(old.order_items, "product_id", added.products)
+    return stack(rows.select("order_id") for rows in (added.orders, reopened, restocked))
+
+
 def trusted_sales_lines(raw: SalesTables, *extra_columns: str) -> DataFrame:
     """The fact from valid, conflict-free rows alone: no nulls, only euros, no line twice.
 
@@ -254,9 +277,15 @@ def extend_summary(name: str, stored: DataFrame, added: DataFrame, earlier: Data
     fresh = join_on(added, counted, [*key, "order_id"], "left", nulls_match=True).withColumn(
         "order_id", F.when(F.isnull("is_counted"), F.col("order_id"))
     )
-    measures = [_COMBINED_BY[column](column).alias(column) for column in stored.drop(*key).columns]
     touched, untouched = divide(stored, key[0], added)
-    return stack([untouched, stack([touched, SUMMARIES[name](fresh)]).groupBy(*key).agg(*measures)])
+    return stack([untouched, combined([touched, SUMMARIES[name](fresh)])])
+
+
+def combined(parts: Sequence[DataFrame]) -> DataFrame:
+    """One summary from partial ones, whose order counts add up."""
+    key = [column for column in parts[0].columns if column not in _COMBINED_BY]
+    measures = (_COMBINED_BY[name](name).alias(name) for name in parts[0].drop(*key).columns)
+    return stack(parts).groupBy(*key).agg(*measures)
 
 
 def store_gold(silver: SalesTables, output: Folder) -> dict[str, DataFrame]:
