@@ -101,3 +101,17 @@ def test_scratch_tables_go_as_soon_as_nothing_reads_them(spark):
     release(materialize(spark.range(3)))
     chain = connected_components(spark.range(300).selectExpr("id AS a", "id + 1 AS b"))
     assert len(set(shared.iterdir()) - before) == 1 and chain.count() == 301
+
+
+def test_a_folder_lists_any_name_but_the_hidden_ones(folder, tmp_path):
+    assert folder.names() == (folder / "absent").names() == []
+    visible = ["00000001", "50% of é", "a, b", "two\nlines", "what?#"]
+    for name in (*visible, "_drafts", ".partial"):
+        (tmp_path / name).mkdir()
+    assert folder.names() == visible
+
+
+def test_a_table_may_lie_in_a_folder_whose_name_looks_like_a_pattern(spark, folder):
+    for number, name in enumerate(["sales[1]", "sales1", "sales*"]):
+        AppendTable(folder / name).commit(spark.range(number, number + 1))
+        assert rows_of(AppendTable(folder / name).read()) == [(number,)]

@@ -49,8 +49,11 @@ class Folder:
         """The sorted names of the entries that Spark does not treat as hidden."""
         if not self.exists():
             return []
-        entries = self.file_system.listStatus(self.hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        jvm, entries = self.spark._jvm, self.file_system.listStatus(self.hadoop_path)
+        # Fetched as one string, since every call into the JVM is a round trip.
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def hidden_paths(self) -> list[str]:

@@ -34,7 +34,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.parquet((folder / "rows").path)
-    stored = spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    stored = spark.read.schema(rows.schema).parquet((folder / "rows").pattern)
     _step_folders[stored] = folder
     return stored
 
@@ -65,5 +65,7 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
+    own = Draft(spark, f"file:{tempfile.mkdtemp(prefix='tillbook-')}")
+    own.discard_on_exit()
+    context.setCheckpointDir(own.path)
     return context.getCheckpointDir()

@@ -96,11 +96,11 @@ class Table:
     def _scan(self, numbers: Iterable[int], *partitions: StructField) -> DataFrame:
         spark = self.folder.spark
         if self.schema is None:
-            self.schema = spark.read.parquet(self._commit_folder(self.last_commit()).path).schema
+            self.schema = spark.read.parquet(self._commit_folder(self.last_commit()).pattern).schema
         reader = spark.read.schema(StructType([*self.schema, *partitions]))
         # Each commit is the root of its own partition folders.
         reader = reader.option("ignoreInvalidPartitionPaths", True)
-        return reader.parquet(*(self._commit_folder(number).path for number in numbers))
+        return reader.parquet(*(self._commit_folder(number).pattern for number in numbers))
 
     def _commit_folder(self, number: int) -> Folder:
         return self.folder / f"{number:08d}"
