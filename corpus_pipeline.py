@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.line_dedup import drop_common_lines
-from tillbook.llm.mixing import mix_sources, temperature_shares
+from tillbook.llm.mixing import mix_sources, temperature_table
 from tillbook.llm.near_dedup import drop_near_duplicates
 from tillbook.llm.quality import cotrain
 from tillbook.llm.queries import read_table, read_verdicts
@@ -56,7 +56,7 @@ def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null is a source of its own. Rows that repeat an id are one document, and rows without one go.
     """
-    return mix_sources(docs.select(DOCUMENT_COLUMNS), temperature_shares(docs))
+    return mix_sources(docs.select(DOCUMENT_COLUMNS), temperature_table(docs))
 
 
 STAGES = [

@@ -3,8 +3,10 @@ from fractions import Fraction
 
 import pytest
 
-from tests.llm.corpora import frame, plan_of, stored_rows, with_clashes
-from tillbook.llm.mixing import OTHERS, mix_sources, schedule, temperature_shares
+from corpus_pipeline import interleave_sources
+from tests.llm.corpora import DOCUMENTS, frame, plan_of, stored_rows, with_clashes
+from tillbook.llm import mixing
+from tillbook.llm.mixing import OTHERS, mix_sources, schedule, temperature_shares, temperature_table
 from tillbook.llm.queries import source_mixture
 
 SCHEMA = "doc_id long, source string"
@@ -88,17 +90,61 @@ def test_no_documents_give_no_stream(spark):
     assert schedule(corpus(spark), {"a": 1}, slots=5).collect() == []
 
 
-def test_temperature_lifts_small_sources_and_pools_the_long_tail(spark):
+def test_temperature_lifts_small_sources_and_keeps_the_long_tail(spark):
     documents = corpus(spark, a=81, b=16, c=2, d=2)
-    shares = temperature_shares(documents, exponent=0.5, max_sources=2, resolution=150)
-    assert shares == {"a": 90, "b": 40, OTHERS: 20}
+    assert temperature_shares(documents, exponent=0.5) == {"a": 1137, "b": 505, "c": 179, "d": 179}
+    shares = temperature_shares(documents, exponent=0.5, resolution=150)
+    assert shares == {"a": 318, "b": 141, "c": 50, "d": 50}
 
 
 def test_a_stray_source_is_not_repeated_to_fill_a_share_that_it_has_not_earned(spark):
     documents = corpus(spark, a=3000, b=1998, stray=1, typo=1)
     shares = temperature_shares(documents, exponent=1, resolution=10)
-    assert shares == {"a": 6, OTHERS: 4}
-    assert sorted(row.doc_id for row in schedule(documents, shares).collect()) == [*range(5000)]
+    assert shares == {"a": 150_000, "b": 99_900, "stray": 50, "typo": 50}
+    rows = schedule(documents, shares).collect()
+    assert sorted(row.doc_id for row in rows if row.epoch == 0) == [*range(5000)]
+    # A stray fills one block, and comes up no more often than any other document.
+    assert Counter(row.doc_id for row in rows) == dict.fromkeys(range(5000), 8)
+    singly = schedule(documents, shares, block_size=1).collect()
+    assert sorted(row.doc_id for row in singly) == [*range(5000)]
+
+
+def test_a_thousand_equal_sources_get_equal_parts_of_the_stream(spark, tmp_path):
+    documents = frame(spark, ((n, "", "xx", f"s{n % 1000}", 0) for n in range(16_000)), DOCUMENTS)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    folder = str(tmp_path)
+    for stream in (source_mixture(spark, folder), interleave_sources(spark, documents, folder)):
+        rows = stream.orderBy("position").collect()
+        assert {row.target_weight for row in rows} == {1 / 1000}
+        assert sorted(row.doc_id for row in rows) == [*range(16_000)]
+        names = sorted(f"s{n}" for n in range(1000))
+        assert [(row.source, row.block, row.release, row.deadline) for row in rows] == [
+            (name, k, 1000 * k, 1000 * (k + 1)) for k in (0, 1) for name in names for _ in range(8)
+        ]
+
+
+def test_every_source_of_a_long_tail_has_its_own_weight_and_is_never_a_block_off(spark):
+    sizes = {f"s{n:03d}": max(3000 // n**2, 1 + (n < 100) + (n < 200)) for n in range(1, 301)}
+    documents = corpus(spark, **sizes)
+    rows = schedule(documents, temperature_table(documents)).orderBy("position").collect()
+    assert {row.doc_id for row in rows} == set(range(sum(sizes.values())))
+    total = sum(size**0.7 for size in sizes.values())
+    weights = {name: size**0.7 / total for name, size in sizes.items()}
+    assert {row.source: row.target_weight for row in rows} == pytest.approx(weights, rel=0.01)
+    order, shares = [row.source for row in rows[::8]], temperature_shares(documents)
+    assert order == earliest_deadline_first(shares, len(order))
+    assert_within_one_block(order, shares)
+
+
+@pytest.mark.parametrize(
+    "listed", [(2, 1, 2, 40, 1, 9), (9001, 4999, 13, 700, 13, 2, 57), (1, 3, 610, 5, 377, 21, 8)]
+)
+def test_stretches_join_up_to_the_sequential_schedule(spark, monkeypatch, listed):
+    monkeypatch.setattr(mixing, "_MIN_STRETCH", 1)
+    shares = dict(zip("abcdefg", listed))
+    stream = schedule(corpus(spark, **dict.fromkeys(shares, 3)), shares, block_size=1, slots=16_000)
+    order = [row.source for row in stream.orderBy("position").collect()]
+    assert order == earliest_deadline_first(shares, 16_000)
 
 
 def test_the_report_covers_the_corpus_at_its_target_weights(spark, medium_dir):

@@ -7,44 +7,56 @@ released block with the earliest deadline. After any t slots a source has then h
 give or take less than one.
 
 With whole-number shares the schedule repeats after their sum. Only that period is worked out step
-by step. Every position of the stream then finds its own document by arithmetic and one join.
+by step, in stretches that run side by side. Sources of equal share have the same releases and
+deadlines, so they take turns in one lane, and a step costs the same however many they are. Every
+position of the stream then finds its own document by arithmetic and joins.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.columns import attach, once, quotient
+from tillbook.operators.keys import join_on
 from tillbook.operators.ordered import running_totals
+from tillbook.session import literal_rows
 from tillbook.sources.scratch import materialize
 
 # The key of the share of all sources that have none of their own, the null source among them.
 OTHERS = None
-MAX_PERIOD = 10_000
+_MIN_STRETCH = 256
 
-Shares = Mapping[str | None, int]
+# By source, or as a table of ``source`` and ``share``.
+Shares = Mapping[str | None, int] | DataFrame
 
 
-def temperature_shares(
-    documents: DataFrame, exponent: float = 0.7, max_sources: int = 200, resolution: int = 2000
-) -> Shares:
-    """Shares that follow each ``source``'s number of documents to a power.
-
-    An exponent below 1 lifts the small sources. The shares add up to about ``resolution``. Sources
-    beyond the ``max_sources`` largest count as one, ``OTHERS``, together with the null source.
-    The smallest sources join them until each share is worth at least 1. Rounding one up instead
-    would repeat a stray document through a fixed part of the stream, however long that is.
+def temperature_table(
+    documents: DataFrame, exponent: float = 0.7, *, resolution: int = 2000, min_share: int = 50
+) -> DataFrame:
+    """A ``share`` for every ``source``, null too, that follows its number of documents to a power.
+
+    An exponent below 1 lifts the small sources. The shares add up to about ``resolution``, or to as
+    much more as gives the least one ``min_share``, so by default rounding moves none by over 1%.
+    All are scaled alike: raising only the small ones would repeat a stray document through a fixed
+    part of the stream, however long that is.
     """
-    counts = documents.groupBy("source").count()
-    sizes = dict(counts.dropna().orderBy(F.desc("count"), "source").take(max_sources))
-    pooled = documents.count() - sum(sizes.values())
-    while True:
-        weights = {name: n**exponent for name, n in {**sizes, OTHERS: pooled}.items() if n}
-        total = sum(weights.values())
-        if not sizes or resolution * min(weights.values()) >= total:
-            return {name: round(resolution * weight / total) for name, weight in weights.items()}
-        pooled += sizes.popitem()[1]
+    sizes = materialize(documents.groupBy("source").agg(F.count("*").alias("size")))
+    # One row per distinct size, of which n documents have fewer than sqrt(2n).
+    weights = [(size**exponent, n) for size, n in sizes.groupBy("size").count().collect()]
+    total = math.fsum(weight * n for weight, n in weights)
+    scale = max(resolution / total, min_share / min(weights)[0]) if weights else 0
+    share = F.rint(F.pow("size", F.lit(exponent)) * scale).cast("long")
+    return sizes.select("source", share.alias("share"))
+
+
+def temperature_shares(
+    documents: DataFrame, exponent: float = 0.7, **options: int
+) -> dict[str | None, int]:
+    """All of ``temperature_table`` in memory, largest first, to inspect or adjust by hand."""
+    table = temperature_table(documents, exponent, **options)
+    return dict(table.orderBy(F.desc("share"), "source").collect())
 
 
 def mix_sources(documents: DataFrame, shares: Shares, **options: int) -> DataFrame:
@@ -68,40 +80,48 @@ def schedule(
     out. The stream has ``slots`` blocks; by default, enough for every document to appear. The other
     columns are ``slot``, ``block``, ``release``, ``deadline``, ``doc_id`` and ``source``.
 
-    Of equal deadlines, the source listed first wins. A source that has a share of 0, or none and
-    no ``OTHERS`` to fall under, is left out. A listed source without documents gives up its share.
+    Of equal deadlines, the source listed first wins; a table counts as listed by falling share,
+    falling size, and name. A source that has a share of 0, or none and no ``OTHERS`` to fall under,
+    is left out. A listed source without documents gives up its share.
     Rows that repeat an id are one document, rows without one are left out, and texts play no part.
     Without documents there is no stream.
     """
     spark = documents.sparkSession
-    if min(shares.values(), default=0) < 0 or sum(shares.values()) > MAX_PERIOD or block_size < 1:
-        raise ValueError(f"give a positive block size, and shares of 0 to {MAX_PERIOD} in all")
+    listed = _listed(spark, shares)
+    if block_size < 1 or not listed.where("share < 0").isEmpty():
+        raise ValueError("give a positive block size, and shares of 0 or more")
     identified = documents.where(F.col("doc_id").isNotNull())
-    laned = identified.groupBy("doc_id").agg(F.min("source").alias("source"))
-    laned = laned.withColumn("lane", _lane(shares)).dropna(subset="lane")
+    owned = identified.groupBy("doc_id").agg(F.min("source").alias("source"))
+    owned = owned.withColumn("name", F.col("source").cast("string"))
+    owned = join_on(owned, listed.select("name", "owner"), "name", "left")
+    owned = owned.select("doc_id", "source", F.coalesce("owner", F.lit("")).alias("owner"))
     shuffled = [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")]
-    ranked = materialize(running_totals(laned, ["lane"], shuffled, rank=F.lit(1)))
-
-    # One row per share.
-    sizes = dict(ranked.groupBy("lane").count().collect())
-    lanes = [(n, share, sizes[n]) for n, share in enumerate(shares.values()) if n in sizes]
-    period = sum(share for _, share, _ in lanes)
-    if slots is None:
-        blocks = ((-(-size // block_size), share) for _, share, size in lanes)
+    ranked = materialize(running_totals(owned, ["owner"], shuffled, rank=F.lit(1)))
+
+    owners = ranked.groupBy("owner").agg(F.count("*").alias("size"))
+    owners = owners.join(listed.where("share > 0").drop("name"), "owner")
+    largest_first = [F.desc("size"), F.col("owner")]
+    owners = running_totals(owners, ["lane"], largest_first, member=F.lit(1))
+    # One row per entry of a mapping, or per distinct share of a table.
+    measures = F.count("*").alias("members"), F.max("size").alias("size")
+    lanes = sorted(owners.groupBy("lane", "share").agg(*measures).collect())
+    period = sum(lane.share * lane.members for lane in lanes) or 1
+    if slots is None or not lanes:
+        blocks = ((-(-lane.size // block_size), lane.share) for lane in lanes)
         slots = max((-(-count * period // share) for count, share in blocks), default=0)
+    turns = _turns(spark, lanes, period, min(slots, period))
+    turns = materialize(join_on(turns, owners, ["lane", "member"]))
 
     slot, block, share = F.col("slot"), F.col("block"), F.col("share")
     handed_out = block * block_size + F.col("position") % block_size
-    # The table has one row per slot of the period, so MAX_PERIOD at most.
-    turns = F.broadcast(_one_period(spark, lanes))
     places = (
-        spark.range(slots * block_size if lanes else 0)
+        spark.range(slots * block_size)
         .select(F.col("id").alias("position"), quotient(F.col("id"), block_size).alias("slot"))
-        .join(turns, slot % max(period, 1) == F.col("phase"))
+        .join(turns, slot % period == F.col("phase"))
         .withColumn("block", quotient(slot, period) * share + F.col("turn"))
         .withColumn("rank", handed_out % F.col("size") + 1)
     )
-    return places.join(ranked, ["lane", "rank"]).select(
+    return places.join(ranked, ["owner", "rank"]).select(
         "position",
         "slot",
         "doc_id",
@@ -114,13 +134,17 @@ def schedule(
     )
 
 
-def _lane(shares: Shares) -> Column:
-    """The place in ``shares`` of the share that a row's source draws on; null if there is none."""
-    places = {source: place if shares[source] else None for place, source in enumerate(shares)}
-    others = F.lit(places.pop(OTHERS, None)).cast("int")
-    listed = F.create_map(*(F.lit(part) for pair in places.items() for part in pair))
-    listed, source = listed.cast("map<string,int>"), F.col("source").cast("string")
-    return F.when(F.map_contains_key(listed, source), listed[source]).otherwise(others)
+def _listed(spark: SparkSession, shares: Shares) -> DataFrame:
+    """``(name, share, lane, owner)``. The owner is a key without nulls, empty for ``OTHERS``."""
+    if isinstance(shares, DataFrame):
+        listed = shares.groupBy(F.col("source").cast("string").alias("name"))
+        listed = listed.agg(F.sum("share").alias("share")).withColumn("lane", -F.col("share"))
+        if dict(listed.dtypes)["share"] != "bigint":
+            raise ValueError("give shares as whole numbers")
+    else:
+        rows = ((name, share, place) for place, (name, share) in enumerate(shares.items()))
+        listed = literal_rows(spark, rows, "name string, share long, lane long")
+    return listed.withColumn("owner", F.coalesce(F.concat(F.lit("="), "name"), F.lit("")))
 
 
 def _release(block: Column, share: Column, period: int) -> Column:
@@ -131,35 +155,118 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
     return quotient((block + 1) * period + share - 1, share)
 
 
-def _one_period(spark: SparkSession, lanes: Sequence[tuple[int, int, int]]) -> DataFrame:
-    """``(phase, lane, share, size, turn)``: who gets each slot of a period, for which block."""
-    period = sum(share for _, share, _ in lanes)
-    listed = F.array(*(F.struct(*map(F.lit, lane)) for lane in lanes))
-    listed = listed.cast("array<struct<lane:int,share:long,size:long>>")
+def _released_before(slot: Column, share: Column, period: int) -> Column:
+    return quotient(slot * share + (period - 1), period)
+
+
+def _turns(spark: SparkSession, lanes: Sequence[Row], period: int, slots: int) -> DataFrame:
+    """``(phase, lane, member, turn)``: who gets each of the first slots, for which block."""
+    entries = ", ".join(f"struct({lane.lane}L, {lane.share}L, {lane.members}L)" for lane in lanes)
+    listed = F.expr(f"array({entries})").cast("array<struct<lane:long,share:long,members:long>>")
+    length = max(_MIN_STRETCH, len(lanes))
 
     def fill_slot(state: Column, slot: Column) -> Column:
-        def bid(block: Column, number: Column) -> Column:
-            share = F.col("lanes")[number]["share"]
+        def bid(served: Column, number: Column) -> Column:
+            share, block = listed[number]["share"], quotient(served, listed[number]["members"])
             offer = F.struct(_deadline(block, share, period).alias("due"), number.alias("number"))
             return F.when(_release(block, share, period) <= slot, offer)
 
         def serve(winner: Column) -> Column:
+            lane, before = listed[winner], state["served"][winner]
+            turn = F.struct(
+                slot.alias("phase"),
+                lane["lane"].alias("lane"),
+                (before % lane["members"] + 1).alias("member"),
+                quotient(before, lane["members"]).alias("turn"),
+            )
             served = F.transform(state["served"], lambda n, at: n + (at == winner).cast("int"))
-            winners = F.concat(state["winners"], F.array(winner))
-            return F.struct(served.alias("served"), winners.alias("winners"))
+            turns = F.concat(state["turns"], F.array(turn))
+            return F.struct(served.alias("served"), turns.alias("turns"))
 
         return once(F.array_min(F.transform(state["served"], bid))["number"], serve)
 
-    nothing = F.struct(F.array_repeat(F.lit(0), len(lanes)), F.array())
-    nothing = nothing.cast("struct<served:array<int>,winners:array<int>>")
-    phases = F.transform(F.array_repeat(F.lit(0), period), lambda _, phase: phase)
-    winners = F.aggregate(phases, nothing, fill_slot)["winners"]
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("phase")) - 1
+    first = spark.range(min(slots, 1), numPartitions=1).toDF("start")
+    first = first.withColumn("served", F.array_repeat(F.lit(0).cast("long"), len(lanes)))
+    starts = spark.range(length, max(slots, length), length).toDF("start")
+    stretches = first.unionByName(_served_before(starts, listed, period, length))
+    none = F.array().cast("array<struct<phase:long,lane:long,member:long,turn:long>>")
+    phases = F.sequence("start", F.least(F.col("start") + length, F.lit(slots)) - 1)
+    filled = F.aggregate(phases, F.struct("served", none.alias("turns")), fill_slot)
+    return stretches.select(F.inline(filled["turns"]))
+
+
+def _served_before(starts: DataFrame, lanes: Column, period: int, length: int) -> DataFrame:
+    """``(start, served)``: how many slots each lane has had by then, without replaying them.
+
+    Only the latest blocks of each lane can still be waiting. The least urgent ones are served only
+    when nothing else waits. So as many of them wait as the least, over all earlier slots, of the
+    backlog then plus those of them released since. Adding lane after lane gives each its number.
+    """
+    latest, zero = F.col("latest"), F.lit(0).cast("long")
+
+    def add_lane(state: Column, lane: Column) -> Column:
+        def raised(bound: Column, release: Column) -> Column:
+            return bound + F.when(release < lane["release"], lane["members"]).otherwise(0)
+
+        def settle(bounds: Column) -> Column:
+            waiting = F.array_min(bounds) - F.array_min(state["bounds"])
+            served = (lane["block"] + 1) * lane["members"] - waiting
+            tally = F.struct(lane["number"].alias("number"), served.alias("served"))
+            tallies = F.concat(state["tallies"], F.array(tally))
+            return F.struct(bounds.alias("bounds"), tallies.alias("tallies"))
+
+        releases = F.array_prepend(latest["release"], zero - 1)
+        return once(F.zip_with(state["bounds"], releases, raised), settle)
+
+    # The first bound is for the start of the stream, where there is no backlog.
+    nothing = F.struct(
+        F.array_prepend(latest["backlog"], zero).alias("bounds"),
+        F.array().cast("array<struct<number:int,served:long>>").alias("tallies"),
+    )
+    by_urgency = F.struct("due", "number", "members", "block", "release", "backlog")
+    served = F.sort_array(F.aggregate(latest, nothing, add_lane)["tallies"])["served"]
+    # Stretches are few bytes and much work, so their partitions must not be merged by size.
+    tasks = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        spark.range(1, numPartitions=1)
-        .select(listed.alias("lanes"))
-        .select("lanes", F.posexplode(winners).alias("phase", "number"))
-        .select("phase", F.col("lanes")[F.col("number")].alias("winner"))
-        .select("phase", "winner.*")
-        .withColumn("turn", turn)
+        _latest_blocks(starts, lanes, period, length)
+        .repartition(tasks, "start")
+        .groupBy("start")
+        .agg(F.sort_array(F.collect_list(by_urgency), asc=False).alias("latest"))
+        .select("start", served.alias("served"))
     )
+
+
+def _latest_blocks(starts: DataFrame, lanes: Column, period: int, length: int) -> DataFrame:
+    """Each lane's last block released before each ``start``, and the least ``backlog`` since.
+
+    No slot stays empty, so the backlog is the blocks released less the slots gone by.
+    """
+    start = F.col("start")
+
+    def backlog(slot: Column) -> Column:
+        def add(total: Column, lane: Column) -> Column:
+            return total + lane["members"] * _released_before(slot, lane["share"], period)
+
+        return F.aggregate(lanes, -slot, add)
+
+    def blocks(backlogs: Column) -> Column:
+        def latest(lane: Column, number: Column) -> Column:
+            block = _released_before(start, lane["share"], period) - 1
+            release = _release(block, lane["share"], period)
+            age = F.least(start - release, F.lit(length)).cast("int")
+            return F.struct(
+                number.alias("number"),
+                lane["members"].alias("members"),
+                block.alias("block"),
+                release.alias("release"),
+                _deadline(block, lane["share"], period).alias("due"),
+                F.array_min(F.slice(backlogs, -age, age)).alias("backlog"),
+            )
+
+        return F.transform(lanes, latest)
+
+    stretch_before = F.transform(F.sequence(start - (length - 1), start), backlog)
+    # This window sees one row per stretch.
+    since_release = Window.partitionBy("number", "block").orderBy("start")
+    found = starts.select("start", F.inline(once(stretch_before, blocks)))
+    return found.withColumn("backlog", F.min("backlog").over(since_release))

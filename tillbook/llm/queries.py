@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.columns import utf8
 from tillbook.llm.decontamination import find_contamination
 from tillbook.llm.line_dedup import drop_common_lines
-from tillbook.llm.mixing import schedule, temperature_shares
+from tillbook.llm.mixing import schedule, temperature_table
 from tillbook.llm.near_dedup import near_duplicate_classes
 from tillbook.llm.quality import cotrain
 from tillbook.llm.substring_dedup import remove_repeats
@@ -53,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order for all documents that lifts small sources and keeps the mix throughout."""
     documents = read_table(spark, data_dir, "documents")
-    return schedule(documents, temperature_shares(documents))
+    return schedule(documents, temperature_table(documents))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
