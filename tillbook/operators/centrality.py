@@ -1,18 +1,20 @@
-"""How central each item is in the graph of shared baskets, without building that graph.
+"""How central each item is in the graph of shared baskets.
 
 Two items are neighbours if a basket holds both, with the number of such baskets as their weight.
-That graph has n² edges per basket of n items, so the scores are passed along the n memberships.
+That graph has n² edges per basket of n items. Those of small baskets are listed once and then stay
+in place, so that only scores move. In larger baskets the scores are passed along the n memberships.
 """
 
-from operator import call
+from math import inf, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import join_on
-from tillbook.session import in_parallel
+from tillbook.operators.keys import join_on, small_groups
+from tillbook.operators.shaping import stack
 from tillbook.sources.scratch import materialize, materialize_measuring, release
 
+_SMALL_BASKET = 16
 _WORD_BITS = 64
 _MASKS_PER_TILE = 16
 
@@ -25,12 +27,14 @@ def item_centrality(members: DataFrame, damping: float, tolerance: float) -> Dat
     """
     # Numbers stand in for ids from here on. They are stored, so a lost task cannot change them.
     number = F.monotonically_increasing_id()
+    is_large = F.col("size") > _SMALL_BASKET
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = join_on(members, materialize(sizes.withColumn("basket_no", number)), "basket")
+    baskets = materialize(sizes.withColumn("basket_no", number))
+    shared = materialize(join_on(members, baskets, "basket").drop("basket"))
     items, totals = materialize_measuring(
         shared.groupBy("item")
         .agg(
-            F.count("*").alias("baskets"),
+            F.count_if(is_large).alias("large_baskets"),
             F.sum(F.col("size") - 1).alias("weight"),
             F.max("size").alias("largest_size"),
             F.max_by("basket_no", "size").alias("largest_no"),
@@ -42,68 +46,108 @@ def item_centrality(members: DataFrame, damping: float, tolerance: float) -> Dat
         items=F.count("*"),
         weight=F.sum("weight"),
     )
-    links = materialize(join_on(shared, items, "item").select("basket_no", "item_no"))
-    steps = [
-        lambda: _pagerank(links, items, totals["items"], totals["weight"], damping, tolerance),
-        lambda: materialize(_with_neighbours(links, items)),
-    ]
-    ranked, counted = in_parallel(members.sparkSession, call, steps)
-    release(links)
+    links = materialize(join_on(shared, items, "item").select("basket_no", "size", "item_no"))
+    large = materialize(links.where(is_large).drop("size"))
+    # Every task sends a sum to nearly every item in every step, so there is just one per core.
+    tasks = members.sparkSession.sparkContext.defaultParallelism
+    edges = _edges(links.where(~is_large)).repartition(tasks, "item_no").persist()
+    try:
+        # Only a filled cache tells the planner how it is partitioned.
+        edges.count()
+        counted = materialize(_with_neighbours(edges, large, items))
+        ranked = _pagerank(edges, large, items, totals, damping, tolerance)
+    finally:
+        edges.unpersist()
+    release(baskets, shared, links, large)
     scored = counted.join(ranked.select("item_no", "score"), "item_no")
     return scored.select("item", "neighbours", "weight", "score")
 
 
+def _edges(links: DataFrame) -> DataFrame:
+    """``(item_no, other_no, times)`` for the items that share baskets, in both directions."""
+    baskets = small_groups(links, "basket_no").agg(F.collect_list("item_no").alias("items"))
+    pairs = baskets.withColumn("a", F.explode("items")).select("a", F.explode("items").alias("b"))
+    counts = small_groups(pairs.where("a < b"), "a", "b").count()
+    both_ways = "stack(2, a, b, b, a) AS (item_no, other_no)"
+    return counts.selectExpr(both_ways, "count AS times")
+
+
 def _pagerank(
-    links: DataFrame, items: DataFrame, count: int, weight: int, damping: float, tolerance: float
+    edges: DataFrame,
+    links: DataFrame,
+    items: DataFrame,
+    totals: dict,
+    damping: float,
+    tolerance: float,
 ) -> DataFrame:
-    """Power iteration. Each item offers its score per unit of weight to each of its baskets, and
-    receives what those baskets were offered, less its own offers.
+    """Power iteration, in which each item offers its score per unit of weight to its neighbours.
 
     In offers, every step contracts by ``damping`` in the maximum norm. So the largest change in a
-    step bounds the remaining error of every item, and the loop ends on that bound.
+    step bounds the remaining error of every item, and the loop ends on that bound. It holds
+    wherever the step began, so once progress is slow, steps are stretched by Chebyshev's factor.
     """
-    if not count:
+    if not totals["items"]:
         return items.withColumn("score", F.lit(0.0))
-    base = (1 - damping) / count
-    offer = F.col("score") / F.col("weight")
-    start = base + damping * F.col("weight") / weight
-    ranked = items.select("item_no", "baskets", "weight", start.alias("score"))
-    spent = []
+    base = (1 - damping) / totals["items"]
+    weight, offer, earlier = F.col("weight"), F.col("offer"), F.col("earlier")
+    fixed = ["item_no", "large_baskets", "weight"]
+    start = base / weight + damping / totals["weight"]
+    state = items.select(*fixed, start.alias("offer"), start.alias("earlier"))
+    score = base + damping * (F.col("received") - F.col("large_baskets") * offer)
+    stepped = F.col("score") / weight
+    best_stretch = 2 / (1 + sqrt(1 - damping**2))
+    stretch, last_change, spent = 1.0, inf, []
     while True:
-        offers = join_on(links, ranked.select("item_no", offer.alias("offer")), "item_no")
-        pooled = offers.groupBy("basket_no").agg(F.sum("offer").alias("pool"))
-        received = join_on(links, pooled, "basket_no")
-        pools = received.groupBy("item_no").agg(F.sum("pool").alias("pools"))
-        score = base + damping * (F.col("pools") - F.col("baskets") * offer)
+        received = _received(edges, links, state.select("item_no", "offer"))
         ranked, step = materialize_measuring(
-            ranked.join(pools, "item_no").select(
-                "item_no", "baskets", "weight", score.alias("score"), offer.alias("last_offer")
-            ),
-            change=F.max(F.abs(offer - F.col("last_offer"))),
-            smallest=F.min(offer),
+            state.join(received, "item_no").select(*state.columns, score.alias("score")),
+            change=F.max(F.abs(stepped - offer)),
+            smallest=F.min(stepped),
         )
         release(*spent)
         spent = [ranked]
         error = step["change"] * damping / (1 - damping)
         if error <= tolerance * (step["smallest"] - error):
             return ranked
+        if step["change"] > last_change * sqrt(best_stretch - 1):
+            stretch = best_stretch
+        last_change = step["change"]
+        stretched = earlier + stretch * (stepped - earlier)
+        state = ranked.select(*fixed, stretched.alias("offer"), offer.alias("earlier"))
+
+
+def _received(edges: DataFrame, links: DataFrame, offers: DataFrame) -> DataFrame:
+    """What each item is offered along its edges, and in its large baskets by itself as well."""
+    direct = edges.join(offers.hint("shuffle_hash"), "item_no")
+    pooled = join_on(links, offers, "item_no").groupBy("basket_no").agg(F.sum("offer").alias("sum"))
+    parts = [
+        direct.selectExpr("other_no AS item_no", "times * offer AS sum"),
+        join_on(links, pooled, "basket_no").select("item_no", "sum"),
+    ]
+    return stack(parts).groupBy("item_no").agg(F.sum("sum").alias("received"))
 
 
-def _with_neighbours(links: DataFrame, items: DataFrame) -> DataFrame:
-    """Add each item's exact number of different neighbours.
+def _word_and_bit(number: str) -> tuple[Column, Column]:
+    word = F.call_function("div", F.col(number), F.lit(_WORD_BITS)).alias("word")
+    place = (F.col(number) % _WORD_BITS).cast("int")
+    return word, F.call_function("shiftleft", F.lit(1).cast("bigint"), place).alias("mask")
 
-    An item's largest basket counts by its size alone, so one huge basket costs only its length.
-    Its other baskets are united as bit masks of 64 items each, and the bits that the largest basket
-    lacks are counted on top. A second huge basket of the same n items does cost n² / 64 masks, so
-    a basket's masks are cut into tiles that spread over tasks.
+
+def _with_neighbours(edges: DataFrame, links: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each item's exact number of different neighbours: its edges, if no basket of it is large.
+
+    Else its largest basket counts by its size alone, so one huge basket costs only its length. Its
+    edges and other large baskets are united as bit masks of 64 items each, and the bits that the
+    largest basket lacks are counted on top. A second huge basket of the same n items does cost
+    n² / 64 masks, so a basket's masks are cut into tiles that spread over tasks.
     """
-    word = F.call_function("div", F.col("item_no"), F.lit(_WORD_BITS)).alias("word")
-    place = (F.col("item_no") % _WORD_BITS).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    word, bit = _word_and_bit("item_no")
+    has_large = F.col("large_baskets") > 0
+    anchored = items.where(has_large).select("item_no", "largest_no")
     masks = materialize(links.groupBy("basket_no", word).agg(F.bit_or(bit).alias("mask")))
     in_largest = masks.withColumnsRenamed({"basket_no": "largest_no", "mask": "in_largest"})
     beyond_largest = F.col("mask").bitwiseAND(F.bitwise_not(F.coalesce("in_largest", F.lit(0))))
-    placed = join_on(links, items.select("item_no", "largest_no"), "item_no")
+    placed = join_on(links, anchored, "item_no")
     tilings = masks.groupBy("basket_no").agg(F.ceil(F.count("*") / _MASKS_PER_TILE).alias("tiles"))
     large = materialize(tilings.where("tiles > 1"))
 
@@ -111,16 +155,20 @@ def _with_neighbours(links: DataFrame, items: DataFrame) -> DataFrame:
         sized = join_on(rows, large, "basket_no", "left").fillna({"tiles": 1})
         return sized.withColumn("tile", F.expr(tile)).drop("tiles")
 
-    united = (
-        tiled(placed.where("basket_no != largest_no"), "explode(sequence(0, tiles - 1))")
-        .join(tiled(masks, "pmod(xxhash64(word), tiles)").hint("merge"), ["basket_no", "tile"])
-        .groupBy("item_no", "largest_no", "word")
-        .agg(F.bit_or("mask").alias("mask"))
-    )
+    visits = tiled(placed.where("basket_no != largest_no"), "explode(sequence(0, tiles - 1))")
+    tiles = tiled(masks, "pmod(xxhash64(word), tiles)").hint("merge")
+    listed = edges.join(anchored.hint("shuffle_hash"), "item_no")
+    met = [
+        visits.join(tiles, ["basket_no", "tile"]).select(*anchored.columns, "word", "mask"),
+        listed.select(*anchored.columns, *_word_and_bit("other_no")),
+    ]
+    united = stack(met).groupBy(*anchored.columns, "word").agg(F.bit_or("mask").alias("mask"))
     others = (
         join_on(united, in_largest, ["largest_no", "word"], "left")
         .groupBy("item_no")
         .agg(F.sum(F.bit_count(beyond_largest)).alias("others"))
     )
-    neighbours = F.col("largest_size") - 1 + F.coalesce("others", F.lit(0))
-    return items.join(others, "item_no", "left").withColumn("neighbours", neighbours)
+    degrees = edges.groupBy("item_no").agg(F.count("*").alias("degree"))
+    by_masks = F.col("largest_size") - 1 + F.coalesce("others", F.lit(0))
+    counted = items.join(others, "item_no", "left").join(degrees, "item_no", "left")
+    return counted.withColumn("neighbours", F.when(has_large, by_masks).otherwise(F.col("degree")))

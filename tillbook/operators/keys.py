@@ -1,12 +1,12 @@
 """Joins and version counts on keys, safe when one key holds much of a table.
 
-Nothing here uses a window over a key. Rows are aggregated before they are shuffled, and joins are
-shaped so that adaptive execution can split a hot partition.
+Nothing here uses a window over a key. Rows are aggregated before they are shuffled by a key, and
+joins are shaped so that adaptive execution can split a hot partition.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,16 @@ def unmatched(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     return join_on(rows, others.select(column).distinct(), column, "left_anti")
 
 
+def small_groups(rows: DataFrame, *columns: str) -> GroupedData:
+    """``groupBy`` for groups of mostly one row, such as the copies of a record.
+
+    Aggregating those before the shuffle saves nothing, yet holds all that a task reads in a hash
+    map, which spills. So they are shuffled first, and a task holds one shuffle partition. The rows
+    of a large group pass through one task, but take a single entry there.
+    """
+    return rows.repartition(*columns).groupBy(*columns)
+
+
 def shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys on more than one row, with their ``version_count``. Null equals null."""
     return rows.groupBy(*key).agg(F.count("*").alias("version_count")).where("version_count > 1")
