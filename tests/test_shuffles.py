@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.test_history import shuffled_rows
+from tillbook.analytics import sales
 from tillbook.operators.centrality import item_centrality
 from tillbook.session import literal_rows
 from tillbook.sources.scratch import materialize
@@ -24,3 +25,17 @@ def test_neighbours_in_both_small_and_large_baskets_count_once(spark):
     ranked = item_centrality(literal_rows(spark, rows, "basket int, item int"), 0.85, 0.001)
     wanted = {item: len(set().union(*(c for c in contents if item in c))) - 1 for _, item in rows}
     assert dict(ranked.select("item", "neighbours").collect()) == wanted
+
+
+def test_the_cube_forms_subtotals_after_shuffling(spark):
+    lines = spark.range(20_000).selectExpr(
+        "id AS order_id",
+        "id AS customer_id",
+        "DATE '2026-01-05' AS order_date",
+        *(f"'a' AS {name}" for name in ("country_code", "category", "sales_channel")),
+        "1 AS quantity",
+        "2.50 AS net_sales_amount",
+    )
+    lines, cells = materialize(lines), []
+    assert shuffled_rows(spark, lambda: cells.extend(sales.sales_cube(lines).collect())) < 100_000
+    assert [cell[4:] for cell in cells] == [(20_000, 20_000, 20_000, 50_000)] * 16

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions import money
 from tillbook.functions.dates import month_of
 from tillbook.operators.days import fill_days, with_span, with_weekday_median
-from tillbook.operators.keys import join_on
+from tillbook.operators.keys import join_on, without_repeats
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.shaping import with_subtotals
 from tillbook.plans.gold import order_count, revenue, units_sold
@@ -21,24 +21,33 @@ def sales_cube(lines: DataFrame) -> DataFrame:
 
     A plain cube with two distinct counts would shuffle every line 48 times. But an order has one
     month, channel and customer, and a customer one country, so each distinct count adds up along
-    those. Rolling up to orders, then to customers, then to cells needs plain counts only.
+    those. Only ids are repeated for the other subtotals, and only after their last shuffle.
     """
     cell = ["order_month", "country_code", "category", "sales_channel"]
-    sums = F.sum("units_sold").alias("units_sold"), revenue()
-    orders = (
-        with_subtotals(lines.withColumn("order_month", month_of("order_date")), "category")
-        .groupBy(*cell, "customer_id", "order_id")
-        .agg(units_sold(), revenue())
-    )
-    customers = (
-        with_subtotals(orders, "order_month", "sales_channel")
-        .groupBy(*cell, "customer_id")
-        .agg(F.count("*").alias("order_count"), *sums)
+    month, country, category, channel = cell
+    by_month = lines.withColumn(month, month_of("order_date"))
+    parts = materialize(
+        by_month.groupBy(*cell, "customer_id", "order_id").agg(units_sold(), revenue())
     )
+
+    def count(ids: DataFrame, name: str, *overlapping: str) -> DataFrame:
+        # An id comes with one row per cell at most, so none is hot. The rows multiply after the
+        # shuffle, so its partitions must not be merged for looking small.
+        tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = with_subtotals(ids.repartition(tasks, f"{name}_id"), *overlapping).distinct()
+        counts = spread.groupBy(*cell).agg(F.count("*").alias(f"{name}_count"))
+        return with_subtotals(counts, *(other for other in cell if other not in overlapping))
+
+    sums = F.sum("units_sold").alias("units_sold"), revenue()
+    buyers = without_repeats(parts.select(*cell, "customer_id"))
+    orders = count(parts.select(*cell, "order_id"), "order", category)
+    customers = count(buyers, "customer", month, category, channel)
     return (
-        with_subtotals(customers, "country_code")
+        with_subtotals(parts.groupBy(*cell).agg(*sums), month, country, category, channel)
+        .unionByName(orders, allowMissingColumns=True)
+        .unionByName(customers, allowMissingColumns=True)
         .groupBy(*cell)
-        .agg(F.sum("order_count").alias("order_count"), F.count("*").alias("customer_count"), *sums)
+        .agg(*(F.sum(name).alias(name) for name in ("order_count", "customer_count")), *sums)
     )
 
 

@@ -55,6 +55,11 @@ def small_groups(rows: DataFrame, *columns: str) -> GroupedData:
     return rows.repartition(*columns).groupBy(*columns)
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """``distinct`` for rows that are mostly distinct already; see :func:`small_groups`."""
+    return rows.repartition(*rows.columns).distinct()
+
+
 def shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys on more than one row, with their ``version_count``. Null equals null."""
     return rows.groupBy(*key).agg(F.count("*").alias("version_count")).where("version_count > 1")
