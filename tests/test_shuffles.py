@@ -2,10 +2,13 @@
 
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.test_history import shuffled_rows
 from tillbook.analytics import sales
 from tillbook.operators.centrality import item_centrality
+from tillbook.quality import records
 from tillbook.session import literal_rows
+from tillbook.sources.raw import read_raw_tables
 from tillbook.sources.scratch import materialize
 
 
@@ -39,3 +42,21 @@ def test_the_cube_forms_subtotals_after_shuffling(spark):
     lines, cells = materialize(lines), []
     assert shuffled_rows(spark, lambda: cells.extend(sales.sales_cube(lines).collect())) < 100_000
     assert [cell[4:] for cell in cells] == [(20_000, 20_000, 20_000, 50_000)] * 16
+
+
+def long_orders(spark, tmp_path):
+    """A made-up shop with 3,000 customers and 10,000 lines, of which one lacks its order."""
+    lines = [made_up.line(f"O{n % 10}", n + 1, "P1") for n in range(9_999)]
+    shop = made_up.Shop(
+        [made_up.customer(f"C{n}") for n in range(3_000)],
+        [made_up.product("P1")],
+        [made_up.order(f"O{n}", "C1") for n in range(10)],
+        [*lines, made_up.line("o1", 1, "P1")],
+    )
+    return read_raw_tables(spark, shop.save(tmp_path))
+
+
+def test_only_the_rows_of_missing_parents_are_shuffled(spark, tmp_path):
+    raw, found = long_orders(spark, tmp_path), []
+    assert shuffled_rows(spark, lambda: found.extend(records.missing_parents(raw).collect())) < 4000
+    assert [row[:3] for row in found] == [("lines_without_orders", "o1", 1)]

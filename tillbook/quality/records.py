@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.entities import ENTITIES, LINEAGE, ORDER_ITEMS, ORDERS, Entity, SalesTables
+from tillbook.operators.history import lookup
 from tillbook.operators.keys import (
     join_on,
     per_key,
@@ -15,9 +16,9 @@ from tillbook.operators.keys import (
     varies,
 )
 from tillbook.operators.rules import names_where
-from tillbook.operators.shaping import stack_labelled, where_parsed
+from tillbook.operators.shaping import stack, stack_labelled, where_parsed
 from tillbook.plans.integrity import FOREIGN_KEYS, ForeignKey
-from tillbook.plans.silver import arrivals, origins, trusted_rows
+from tillbook.plans.silver import origins, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
 from tillbook.sources.scratch import materialize
@@ -69,16 +70,26 @@ def conflicts(entity: Entity, raw: DataFrame) -> DataFrame:
 
 
 def missing_parents(raw: SalesTables) -> DataFrame:
-    """The ids that child rows point to but no parent has, and since when they are awaited."""
+    """The ids that child rows point to but no parent has, and since when they are awaited.
+
+    They are found from the id columns alone. Only their own rows are then compared in full.
+    """
 
     def missing(link: ForeignKey) -> DataFrame:
+        children = link.child.clean(raw.of(link.child), "ingested_at")
         parents = link.parent.clean(raw.of(link.parent))
-        awaited = (
-            arrivals(link.child, raw.of(link.child))
-            .groupBy(link.column)
+        mentions = [
+            children.select(link.column, F.lit(False).alias("known")),
+            parents.select(link.column, F.isnotnull(link.column).alias("known")),
+        ]
+        ids = stack(mentions).groupBy(link.column).agg(F.bool_or("known").alias("known"))
+        return (
+            lookup(children, link.column, materialize(ids.where("NOT known")))
+            .groupBy(*link.child.silver_columns)
+            .agg(F.min("ingested_at").alias("arrived_at"))
+            .groupBy(F.col(link.column).alias("missing_id"))
             .agg(F.count("*").alias("child_rows"), F.min("arrived_at").alias("waiting_since"))
         )
-        return unmatched(awaited, parents, link.column).withColumnRenamed(link.column, "missing_id")
 
     return _per_foreign_key(missing)
 
