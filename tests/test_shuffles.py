@@ -6,6 +6,7 @@ from tests import made_up
 from tests.test_history import shuffled_rows
 from tillbook.analytics import sales
 from tillbook.operators.centrality import item_centrality
+from tillbook.operators.history import unseen
 from tillbook.quality import records
 from tillbook.session import literal_rows
 from tillbook.sources.raw import read_raw_tables
@@ -60,3 +61,11 @@ def test_only_the_rows_of_missing_parents_are_shuffled(spark, tmp_path):
     raw, found = long_orders(spark, tmp_path), []
     assert shuffled_rows(spark, lambda: found.extend(records.missing_parents(raw).collect())) < 4000
     assert [row[:3] for row in found] == [("lines_without_orders", "o1", 1)]
+
+
+def test_a_large_load_is_shuffled_once_to_find_its_new_rows(spark, configure):
+    old, load = (materialize(spark.range(n, n + 40_000, 1, 1)) for n in (0, 39_000))
+    configure(NO_BROADCASTS)
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(unseen(load, old).collect())) < 2 * 40_000
+    assert sorted(row.id for row in found) == list(range(40_000, 79_000))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import join_on
+from tillbook.operators.keys import join_on, small_groups
 from tillbook.operators.shaping import stack
 from tillbook.sources.scratch import materialize, materialize_counting
 
@@ -40,14 +40,33 @@ def divide(
     return found, stack([history.where(~possible), missed])
 
 
+def narrow(history: DataFrame, key: str, *loads: DataFrame, count: int | None = None) -> DataFrame:
+    """The rows that :func:`lookup` finds and perhaps a few more, without shuffling any of them.
+
+    ``count`` is about how many different keys the loads have; it is estimated if not given.
+    """
+    keys = stack(load.select(key) for load in loads)
+    if _is_broadcast(keys.distinct()):
+        return lookup(history, key, keys)
+    if count is None:
+        (count,) = keys.agg(F.approx_count_distinct(key)).first()
+    return history.where(_may_be_among(keys, count))
+
+
 def unseen(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct arrivals that the distinct rows of ``history`` lack. Null equals null.
 
     History is first narrowed by the arrivals' hashes. The rows that remain are compared in full.
     """
     record_hash = F.xxhash64(*arrivals.columns).alias("_hash")
-    alike = lookup(history.select("*", record_hash), "_hash", arrivals.select(record_hash))
-    return join_on(arrivals.distinct(), alike, arrivals.columns, "left_anti", nulls_match=True)
+    hashes = arrivals.select(record_hash)
+    alike = narrow(history.select("*", record_hash), "_hash", hashes, count=arrivals.count())
+    sightings = [
+        arrivals.withColumn("_seen", F.lit(False)),
+        alike.select(*arrivals.columns, F.lit(True).alias("_seen")),
+    ]
+    records = small_groups(stack(sightings), *arrivals.columns)
+    return records.agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 
 
 def _is_broadcast(rows: DataFrame) -> bool:
