@@ -7,6 +7,7 @@ from tests.test_history import shuffled_rows
 from tillbook.analytics import sales
 from tillbook.operators.centrality import item_centrality
 from tillbook.operators.history import unseen
+from tillbook.plans import gold
 from tillbook.quality import records
 from tillbook.session import literal_rows
 from tillbook.sources.raw import read_raw_tables
@@ -69,3 +70,10 @@ def test_a_large_load_is_shuffled_once_to_find_its_new_rows(spark, configure):
     found = []
     assert shuffled_rows(spark, lambda: found.extend(unseen(load, old).collect())) < 2 * 40_000
     assert sorted(row.id for row in found) == list(range(40_000, 79_000))
+
+
+def test_the_lines_of_an_order_are_not_shuffled_again_with_its_columns(spark, small_dir, configure):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = gold.trusted_sales_lines(read_raw_tables(spark, small_dir))
+    places = set(lines.select("order_id", F.spark_partition_id()).collect())
+    assert len(places) == len(dict(places)) > 0

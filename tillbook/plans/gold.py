@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillbook.entities import COMPLETED, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SalesTables
 from tillbook.functions import money
 from tillbook.functions.dates import utc_date
-from tillbook.operators.history import divide, lookup
+from tillbook.operators.history import divide, lookup, narrow
 from tillbook.operators.keys import join_on
 from tillbook.operators.shaping import stack
 from tillbook.plans.silver import SilverTables, State, trusted_rows
@@ -84,13 +84,13 @@ def line_amount() -> Column:
 def joined_lines(tables: SalesTables) -> DataFrame:
     """The lines of completed orders, with every column of their order, customer and product.
 
-    Customers are joined to orders before these fan out into lines. Nothing is broadcast by force,
-    since all four tables grow with the business.
+    Orders get their customers and lines their products before the two meet, so the widest rows are
+    never shuffled and an order's lines end up together. Nothing is broadcast by force, since all
+    four tables grow with the business.
     """
     headers = join_on(completed_orders(tables.orders), tables.customers, "customer_id")
-    lines = join_on(tables.order_items, headers, "order_id")
-    described = join_on(lines, tables.products.drop("currency"), "product_id")
-    return described.withColumn("net_sales_amount", line_amount())
+    lines = join_on(tables.order_items, tables.products.drop("currency"), "product_id")
+    return join_on(lines, headers, "order_id").withColumn("net_sales_amount", line_amount())
 
 
 def sales_lines(tables: SalesTables) -> DataFrame:
@@ -176,9 +176,10 @@ def sales_since(
     added = added.map(lambda entity, rows: rows.where(F.lit(entity in grown)))
     before = _partners(silver.read_through(state), added)
     now = SalesTables(*map(stack, zip(before, added)))
+    late_headers = narrow(added.orders, "order_id", before.order_items)
     cases = {
         ORDER_ITEMS: now._replace(order_items=added.order_items),
-        ORDERS: now._replace(order_items=before.order_items, orders=added.orders),
+        ORDERS: now._replace(order_items=before.order_items, orders=late_headers),
         CUSTOMERS: before._replace(customers=added.customers, products=now.products),
         PRODUCTS: before._replace(products=added.products),
     }
@@ -186,13 +187,13 @@ def sales_since(
 
 
 def _partners(old: SalesTables, added: SalesTables) -> SalesTables:
-    """The old rows that can be part of one sale with an added row. Only these are joined."""
+    """The old rows that can be part of one sale with an added row, and few others."""
     awaited = materialize(_orders_with_new_parents(old, added))
     lines = materialize(lookup(old.order_items, "order_id", awaited))
     release(awaited)
-    orders = materialize(lookup(old.orders, "order_id", added.order_items, lines))
-    customers = lookup(old.customers, "customer_id", added.orders, orders)
-    products = lookup(old.products, "product_id", added.order_items, lines)
+    orders = narrow(old.orders, "order_id", added.order_items, lines)
+    customers = narrow(old.customers, "customer_id", added.orders, orders)
+    products = narrow(old.products, "product_id", added.order_items, lines)
     return SalesTables(customers, products, orders, lines)
 
 
