@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.test_history import shuffled_rows
 from tillbook.analytics import sales
+from tillbook.entities import ORDERS
 from tillbook.operators.centrality import item_centrality
 from tillbook.operators.history import unseen
 from tillbook.plans import gold
 from tillbook.quality import records
 from tillbook.session import literal_rows
-from tillbook.sources.raw import read_raw_tables
+from tillbook.sources.raw import read_raw_tables, stream_raw
 from tillbook.sources.scratch import materialize
+from tillbook.streaming import monitors
 
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -77,3 +79,18 @@ def test_the_lines_of_an_order_are_not_shuffled_again_with_its_columns(spark, sm
     lines = gold.trusted_sales_lines(read_raw_tables(spark, small_dir))
     places = set(lines.select("order_id", F.spark_partition_id()).collect())
     assert len(places) == len(dict(places)) > 0
+
+
+def test_only_disputed_orders_are_gathered_for_alerts(spark, folder, tmp_path, monkeypatch):
+    gathered = []
+
+    def store(rows):
+        gathered.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(monitors, "materialize", store)
+    orders = [*(made_up.order(f"O{n}", "C1") for n in range(100)), made_up.order("O7", "C2")]
+    made_up.Shop([], [], orders, []).save(tmp_path / "in")
+    stream = stream_raw(spark, f"{folder.path}/in/raw_orders.*", ORDERS)
+    alerts = monitors.monitor_conflicts(ORDERS, stream, folder / "out").read().collect()
+    assert [alert[:2] for alert in alerts] == [("O7", 2)] and gathered == [2]

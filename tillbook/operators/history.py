@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.keys import join_on, small_groups
+from tillbook.operators.keys import join_on, shared_keys, small_groups
 from tillbook.operators.shaping import stack
 from tillbook.sources.scratch import materialize, materialize_counting
 
@@ -53,6 +53,12 @@ def narrow(history: DataFrame, key: str, *loads: DataFrame, count: int | None =
     return history.where(_may_be_among(keys, count))
 
 
+def recurring(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key has the same hash as another row's. Of all others only the hash moves."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    return lookup(hashed, "_hash", materialize(shared_keys(hashed, ["_hash"]))).drop("_hash")
+
+
 def unseen(arrivals: DataFrame, history: DataFrame) -> DataFrame:
     """The distinct arrivals that the distinct rows of ``history`` lack. Null equals null.
 

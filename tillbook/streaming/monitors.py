@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillbook.entities import CANCELLED, ORDER_ITEMS, ORDERS, Entity
 from tillbook.functions.dates import seconds_between, utc_date
-from tillbook.operators.history import lookup
-from tillbook.operators.keys import join_on, rows_sharing_a_key, shared_keys
+from tillbook.operators.history import lookup, narrow, recurring
+from tillbook.operators.keys import join_on, shared_keys, small_groups
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.rules import violation_counts
 from tillbook.operators.shaping import where_parsed
@@ -57,8 +57,11 @@ def monitor_conflicts(entity: Entity, raw_stream: DataFrame, output: Folder) ->
 
     def upsert(batch: DataFrame, number: int) -> None:
         touched = log.commit(_versions(batch), number)
-        history = materialize(lookup(log.read(), key, touched))
-        alerts.upsert(_conflicts(rows_sharing_a_key(history, key), key), number)
+        # A key is kept with all its versions or none, so a stray one only repeats its alert.
+        key_hash = F.xxhash64(*key).alias("_key")
+        near = narrow(log.read().select("*", key_hash), "_key", touched.select(key_hash))
+        history = materialize(recurring(near.drop("_key"), key))
+        alerts.upsert(_conflicts(history, key), number)
         release(history)
 
     run_available(sightings, alerts, upsert)
@@ -136,7 +139,7 @@ def _plus_stored(counts: DataFrame, table: KeyedTable) -> DataFrame:
 def _versions(sightings: DataFrame) -> DataFrame:
     """Each distinct record with its earliest ``ingested_at``."""
     record = sightings.drop("ingested_at").columns
-    return sightings.groupBy(*record).agg(F.min("ingested_at").alias("ingested_at"))
+    return small_groups(sightings, *record).agg(F.min("ingested_at").alias("ingested_at"))
 
 
 def _conflicts(sightings: DataFrame, key: list[str]) -> DataFrame:
