@@ -6,6 +6,7 @@ from tests import made_up
 from tests.test_history import shuffled_rows
 from tillbook.analytics import sales
 from tillbook.entities import ORDERS
+from tillbook.models.recommendations import recommend_products
 from tillbook.operators.centrality import item_centrality
 from tillbook.operators.history import unseen
 from tillbook.plans import gold
@@ -94,3 +95,19 @@ def test_only_disputed_orders_are_gathered_for_alerts(spark, folder, tmp_path, m
     stream = stream_raw(spark, f"{folder.path}/in/raw_orders.*", ORDERS)
     alerts = monitors.monitor_conflicts(ORDERS, stream, folder / "out").read().collect()
     assert [alert[:2] for alert in alerts] == [("O7", 2)] and gathered == [2]
+
+
+def test_products_that_cannot_make_a_list_are_not_shuffled(spark, configure):
+    product = "int(pow(1000, pmod(hash(id), 10000) / 10000))"
+    lines = spark.range(10_000).selectExpr(
+        "id div 10 AS customer_id",
+        f"{product} AS product_id",
+        f"string({product} % 40) AS category",
+        "DATE '2026-01-05' AS order_date",
+    )
+    lines, found = materialize(lines), []
+    configure(NO_BROADCASTS)
+    moved = shuffled_rows(spark, lambda: found.extend(recommend_products(lines, 10, 0).collect()))
+    assert moved < 150_000
+    whole_lists = recommend_products(lines, 1000, 0)
+    assert sorted(found) == sorted(whole_lists.where("list_rank <= 10").collect())

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.days import with_span
-from tillbook.operators.keys import join_on
+from tillbook.operators.keys import join_on, small_groups
 from tillbook.operators.ordered import first_per_group, running_totals
 from tillbook.sources.scratch import materialize
 
 # The shelf that holds every product. No trusted category is empty.
 _WHOLE_CATALOG = ""
-_PLACES_PER_ROW = 1_000
+_PLACES_PER_PAGE = 16
+_PAGES_PER_ROW = 64
 
 
 def recommend_products(lines: DataFrame, count: int = 10, held_out_days: int = 60) -> DataFrame:
@@ -41,19 +42,41 @@ def recommend_products(lines: DataFrame, count: int = 10, held_out_days: int = 6
         [F.desc("buyers"), F.col("product_id")],
         place=F.lit(1),
     )
-    # Skipping what a customer owns cannot take their list further down a shelf than this.
-    visits = _down_to_place(_shelf_weights(tastes), F.col("owned") + count)
+    offers = _contenders(_shelf_weights(tastes), materialize(ranked), count)
+    pair = ["customer_id", "product_id"]
+    # A purchase is a row without a score, which strikes the product off that customer's list.
     candidates = (
-        join_on(visits, ranked, ["shelf", "place"])
-        .groupBy("customer_id", "product_id")
-        .agg(F.max(F.col("weight") * F.col("buyers")).alias("score"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        small_groups(offers.unionByName(bought.select(*pair), allowMissingColumns=True), *pair)
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_bought"))
+        .where("NOT is_bought")
     )
     best_first = [F.desc("score"), F.col("product_id")]
     best = first_per_group(candidates, ["customer_id"], best_first, count, "list_rank")
     return best.select("customer_id", "list_rank", "product_id", "score")
 
 
+def _contenders(weights: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """``(customer_id, product_id, score)`` for all that can be among a customer's best ``count``.
+
+    Skipping what a customer owns cannot take their list further down a shelf than ``count`` places
+    more than they own. The score in that place is thus one that their whole list reaches.
+    """
+    place, depth, score = F.col("place"), F.col("owned") + count, F.col("weight") * F.col("buyers")
+    weights = materialize(weights)
+    deepest = join_on(weights.withColumn("place", depth), ranked, ["shelf", "place"])
+    floors = deepest.groupBy("customer_id").agg(F.max(score).alias("floor"))
+    pages = ranked.groupBy("shelf", F.ceil(place / _PLACES_PER_PAGE).alias("page")).agg(
+        F.collect_list(F.struct("place", "product_id", "buyers")).alias("products")
+    )
+    visits = join_on(weights, floors, "customer_id", "left")
+    return (
+        join_on(_down_to_page(visits, F.ceil(depth / _PLACES_PER_PAGE)), pages, ["shelf", "page"])
+        .select("customer_id", "owned", "weight", "floor", F.inline("products"))
+        .where((place <= depth) & (score >= F.coalesce("floor", F.lit(0))))
+        .select("customer_id", "product_id", score.alias("score"))
+    )
+
+
 def _shelf_weights(tastes: DataFrame) -> DataFrame:
     """Add the ``weight`` by which a product's buyers turn into this customer's probability.
 
@@ -86,10 +109,10 @@ def _shelf_weights(tastes: DataFrame) -> DataFrame:
     return described.select(*tastes.columns, weight.alias("weight"))
 
 
-def _down_to_place(rows: DataFrame, depth: Column) -> DataFrame:
-    """Repeat each row for every ``place`` from 1 to ``depth``, a deep one in several tasks."""
-    start = F.col("first_place")
-    starts = F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))
-    places = F.sequence(start, F.least(start + _PLACES_PER_ROW - 1, depth))
-    blocks = rows.withColumn("first_place", F.explode(starts)).repartition("customer_id", start)
-    return blocks.withColumn("place", F.explode(places))
+def _down_to_page(rows: DataFrame, depth: Column) -> DataFrame:
+    """Repeat each row for every ``page`` from 1 to ``depth``, a deep one in several tasks."""
+    start = F.col("first_page")
+    starts = F.sequence(F.lit(1), depth, F.lit(_PAGES_PER_ROW))
+    pages = F.sequence(start, F.least(start + _PAGES_PER_ROW - 1, depth))
+    blocks = rows.withColumn("first_page", F.explode(starts)).repartition("customer_id", start)
+    return blocks.withColumn("page", F.explode(pages))
