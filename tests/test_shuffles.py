@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.test_history import shuffled_rows
+from tests.test_scaling import executed_plan
 from tillbook.analytics import sales
 from tillbook.entities import ORDERS
 from tillbook.models.recommendations import recommend_products
@@ -111,3 +112,16 @@ def test_products_that_cannot_make_a_list_are_not_shuffled(spark, configure):
     assert moved < 150_000
     whole_lists = recommend_products(lines, 1000, 0)
     assert sorted(found) == sorted(whole_lists.where("list_rank <= 10").collect())
+
+
+def assert_read_without_hashing(rows, capsys) -> None:
+    above, _, reading = executed_plan(rows, capsys).rpartition("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in reading
+
+
+def test_gaps_are_found_without_holding_a_file_in_memory(spark, tmp_path, capsys):
+    lines = [made_up.line("O1", number) for number in (1, 1, 31, 32, 63, 64, 65, 2**31 - 1)]
+    raw = read_raw_tables(spark, made_up.Shop([], [], [], lines).save(tmp_path))
+    gaps = records.line_gaps(raw.order_items)
+    assert_read_without_hashing(gaps, capsys)
+    assert gaps.collect() == [("O1", 7, 2**31 - 1, 2**31 - 8)]

@@ -12,6 +12,7 @@ from tillbook.operators.keys import (
     per_key,
     rows_sharing_a_key,
     shared_keys,
+    small_groups,
     unmatched,
     varies,
 )
@@ -132,10 +133,15 @@ def line_gaps(raw_lines: DataFrame) -> DataFrame:
     The integrity checks are content with one line per order, so they miss a partly lost order.
     """
     number = F.col("line_number")
+    valid = where_parsed(ORDER_ITEMS.clean(raw_lines), (F.col("order_id") != "") & (number > 0))
+    # The numbers are bits in words of 64, so most orders take one row and a huge one is spread.
+    placed = valid.select("order_id", number, F.shiftright(number, 6).alias("word"))
+    delivered = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_number % 64)")))
     return (
-        where_parsed(ORDER_ITEMS.clean(raw_lines), (F.col("order_id") != "") & (number > 0))
+        small_groups(placed, "order_id", "word")
+        .agg(delivered.alias("lines"), F.max(number).alias("last"))
         .groupBy("order_id")
-        .agg(F.count_distinct(number).alias("delivered_lines"), F.max(number).alias("last_line"))
+        .agg(F.sum("lines").alias("delivered_lines"), F.max("last").alias("last_line"))
         .withColumn("missing_lines", F.col("last_line") - F.col("delivered_lines"))
         .where("missing_lines > 0")
     )
