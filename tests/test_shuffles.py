@@ -125,3 +125,9 @@ def test_gaps_are_found_without_holding_a_file_in_memory(spark, tmp_path, capsys
     gaps = records.line_gaps(raw.order_items)
     assert_read_without_hashing(gaps, capsys)
     assert gaps.collect() == [("O1", 7, 2**31 - 1, 2**31 - 8)]
+
+
+def test_only_the_ids_like_a_missing_one_are_compared(spark, tmp_path):
+    raw, found = long_orders(spark, tmp_path), []
+    assert shuffled_rows(spark, lambda: found.extend(records.near_misses(raw).collect())) < 4000
+    assert found == [("lines_without_orders", "o1", 1, "O1", 1)]

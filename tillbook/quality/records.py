@@ -105,14 +105,15 @@ def near_misses(raw: SalesTables) -> DataFrame:
         return F.nullif(F.upper(F.regexp_replace(column, _INVISIBLE, "")), F.lit("")).alias("loose")
 
     def delivered(link: ForeignKey) -> DataFrame:
-        ids = link.parent.clean(raw.of(link.parent)).select(link.column).distinct()
+        ids = link.parent.clean(raw.of(link.parent))
         return ids.select(loosely(link.column), F.col(link.column).alias("parent_id"))
 
     missing = missing_parents(raw).drop("waiting_since")
+    missing = materialize(missing.select("*", loosely("missing_id")))
     look = ["check_name", "loose"]
+    alike = lookup(_per_foreign_key(delivered), look, missing).distinct()
     measures = F.min("parent_id").alias("likely_id"), F.count("*").alias("candidate_ids")
-    candidates = per_key(_per_foreign_key(delivered), look, *measures)
-    return join_on(missing.select("*", loosely("missing_id")), candidates, look).drop("loose")
+    return join_on(missing, per_key(alike, look, *measures), look).drop("loose")
 
 
 def orders_without_lines(raw_orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
