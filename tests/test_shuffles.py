@@ -11,6 +11,7 @@ from tillbook.models.recommendations import recommend_products
 from tillbook.operators.centrality import item_centrality
 from tillbook.operators.history import unseen
 from tillbook.plans import gold
+from tillbook.plans.queries import silver_order_items
 from tillbook.quality import records
 from tillbook.session import literal_rows
 from tillbook.sources.raw import read_raw_tables, stream_raw
@@ -131,3 +132,7 @@ def test_only_the_ids_like_a_missing_one_are_compared(spark, tmp_path):
     raw, found = long_orders(spark, tmp_path), []
     assert shuffled_rows(spark, lambda: found.extend(records.near_misses(raw).collect())) < 4000
     assert found == [("lines_without_orders", "o1", 1, "O1", 1)]
+
+
+def test_repeats_are_dropped_without_holding_a_file_in_memory(spark, small_dir, capsys):
+    assert_read_without_hashing(silver_order_items(spark, small_dir), capsys)
