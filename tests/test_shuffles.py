@@ -136,3 +136,10 @@ def test_only_the_ids_like_a_missing_one_are_compared(spark, tmp_path):
 
 def test_repeats_are_dropped_without_holding_a_file_in_memory(spark, small_dir, capsys):
     assert_read_without_hashing(silver_order_items(spark, small_dir), capsys)
+
+
+def test_products_are_summed_without_holding_a_file_in_memory(spark, capsys):
+    columns = "id div 2 AS order_id", "'P1' AS product_id", "1 AS quantity", "1 AS net_sales_amount"
+    sums = gold.product_sales(materialize(spark.range(1000).selectExpr(*columns)), ["product_id"])
+    assert_read_without_hashing(sums, capsys)
+    assert sums.collect() == [("P1", 500, 1000, 1000)]

@@ -62,6 +62,8 @@ _COMBINED_BY = {
 }
 # The measures that grow when a line is there several times.
 _MULTIPLIED = ("units_sold", "net_sales_amount")
+# Over how many tasks the lines of a best seller are spread.
+_LOTS_PER_PRODUCT = 32
 
 
 def fact_table(parent: Folder) -> DatedTable:
@@ -245,8 +247,14 @@ def daily_sales(lines: DataFrame) -> DataFrame:
 
 
 def product_sales(lines: DataFrame, key: Sequence[str] = PRODUCT_KEY) -> DataFrame:
-    """Orders, units and revenue per product. Order counts do not add up across products."""
-    return lines.groupBy(*key).agg(order_count(), units_sold(), revenue())
+    """Orders, units and revenue per product. Order counts do not add up across products.
+
+    Nearly every line is a pair of product and order of its own, so nothing can be summed before a
+    shuffle. A product's orders are dealt into a few lots, whose counts add up.
+    """
+    dealt = lines.withColumn("_lot", F.pmod(F.xxhash64("order_id"), F.lit(_LOTS_PER_PRODUCT)))
+    lots = dealt.repartition(key[0], "_lot").groupBy(*key, "_lot")
+    return combined([lots.agg(order_count(), units_sold(), revenue()).drop("_lot")])
 
 
 def customer_sales(lines: DataFrame, key: Sequence[str] = CUSTOMER_KEY) -> DataFrame:
