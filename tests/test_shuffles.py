@@ -143,3 +143,17 @@ def test_products_are_summed_without_holding_a_file_in_memory(spark, capsys):
     sums = gold.product_sales(materialize(spark.range(1000).selectExpr(*columns)), ["product_id"])
     assert_read_without_hashing(sums, capsys)
     assert sums.collect() == [("P1", 500, 1000, 1000)]
+
+
+def test_lines_are_not_shuffled_to_meet_their_sample(spark, configure):
+    numbers = "line_number", "product_id", "quantity", "unit_price", "discount_pct"
+    lines = spark.range(50_000).selectExpr(
+        "string(id div 50) AS order_id",
+        "DATE '2026-01-05' AS order_date",
+        "'WEB' AS sales_channel",
+        *(f"id AS {name}" for name in (*numbers, "net_sales_amount")),
+    )
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(sales.audit_sample(lines).collect())) < 5000
+    assert len(found) == 20 * 50

@@ -103,5 +103,6 @@ def audit_sample(lines: DataFrame, orders_per_stratum: int = 20) -> DataFrame:
     orders = by_month.select(*stratum, "order_id").distinct()
     sizes = orders.groupBy(*stratum).agg(F.count("*").alias("stratum_orders"))
     drawn = first_per_group(orders, stratum, [F.sha2("order_id", 256)], orders_per_stratum, "draw")
-    sample = drawn.join(sizes, stratum).select("order_id", "stratum_orders")
+    # Once stored, the sample is known to be small, and the lines need not be shuffled to meet it.
+    sample = materialize(drawn.join(sizes, stratum).select("order_id", "stratum_orders"))
     return join_on(lines, sample, "order_id")
