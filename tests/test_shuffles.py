@@ -12,6 +12,7 @@ from tillbook.operators.centrality import item_centrality
 from tillbook.operators.history import unseen
 from tillbook.plans import gold
 from tillbook.plans.queries import silver_order_items
+from tillbook.plans.silver import arrivals
 from tillbook.quality import records
 from tillbook.session import literal_rows
 from tillbook.sources.raw import read_raw_tables, stream_raw
@@ -157,3 +158,7 @@ def test_lines_are_not_shuffled_to_meet_their_sample(spark, configure):
     found = []
     assert shuffled_rows(spark, lambda: found.extend(sales.audit_sample(lines).collect())) < 5000
     assert len(found) == 20 * 50
+
+
+def test_arrivals_are_dated_without_holding_a_file_in_memory(spark, small_dir, capsys):
+    assert_read_without_hashing(arrivals(ORDERS, read_raw_tables(spark, small_dir).orders), capsys)

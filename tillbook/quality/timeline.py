@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.entities import LINEAGE, Entity, SalesTables
 from tillbook.functions.dates import utc_date
 from tillbook.operators.days import fill_days, with_span, with_weekday_median
-from tillbook.operators.keys import rows_sharing_a_key
+from tillbook.operators.history import recurring
 from tillbook.operators.ordered import first_per_group
 from tillbook.operators.shaping import stack, stack_labelled
 from tillbook.plans.integrity import (
@@ -85,7 +85,7 @@ def _first_days(entity: Entity, raw: DataFrame) -> DataFrame:
 
 def _conflicts(entity: Entity, rows: DataFrame) -> DataFrame:
     """A key is in conflict from the day of its second version on."""
-    versions = rows_sharing_a_key(rows, entity.key)
+    versions = recurring(rows, entity.key)
     first_two = first_per_group(versions, entity.key, [F.col("day")], 2, "version")
     return first_two.where("version = 2").select(_change(F.col("day"), F.lit(1)))
 
