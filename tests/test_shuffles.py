@@ -162,3 +162,18 @@ def test_lines_are_not_shuffled_to_meet_their_sample(spark, configure):
 
 def test_arrivals_are_dated_without_holding_a_file_in_memory(spark, small_dir, capsys):
     assert_read_without_hashing(arrivals(ORDERS, read_raw_tables(spark, small_dir).orders), capsys)
+
+
+def test_order_rates_parse_each_record_once(spark, folder, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    for name in ("O1", "O2"):
+        made_up.Shop([], [], [made_up.order(name, "C1")], []).save(tmp_path / "in" / name)
+    stream = stream_raw(spark, f"{folder.path}/in/*/raw_orders.*", ORDERS, 1)
+    monitors.monitor_order_rates(stream.mapInArrow(counted, stream.schema), folder / "out")
+    assert reads.value == 2

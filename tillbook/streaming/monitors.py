@@ -122,7 +122,10 @@ def monitor_order_rates(
     seen = order_table(rates.folder / "_orders")
 
     def add(batch: DataFrame, number: int) -> None:
-        rates.upsert(_plus_stored(count(seen.add_unseen(batch, number)), rates), number)
+        # The search for repeats reads a batch several times, and would parse it each time.
+        orders = materialize(batch)
+        rates.upsert(_plus_stored(count(seen.add_unseen(orders, number)), rates), number)
+        release(orders)
 
     run_available(valid, rates, add)
     return rates
