@@ -64,7 +64,8 @@ def long_orders(spark, tmp_path):
     return read_raw_tables(spark, shop.save(tmp_path))
 
 
-def test_only_the_rows_of_missing_parents_are_shuffled(spark, tmp_path):
+def test_only_the_rows_of_missing_parents_are_shuffled(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
     raw, found = long_orders(spark, tmp_path), []
     assert shuffled_rows(spark, lambda: found.extend(records.missing_parents(raw).collect())) < 4000
     assert [row[:3] for row in found] == [("lines_without_orders", "o1", 1)]
