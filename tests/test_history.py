@@ -12,8 +12,10 @@ from tests.test_merges import MERGES
 from tests.test_refresh import Deployment
 from tillbook.entities import ENTITIES, SalesTables
 from tillbook.operators import history
+from tillbook.plans.integrity import rows_around
 from tillbook.session import literal_rows
 from tillbook.sources.raw import read_raw_tables, stream_raw
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import AppendTable, DatedTable
 from tillbook.streaming.jobs import STREAM_JOBS
 
@@ -123,3 +125,20 @@ def test_repeats_are_sought_only_in_the_commits_that_share_an_id(spark, folder):
     for start in (0, 10, 20):
         table.commit(spark.range(start, start + 10))
     assert rows_of(table.read_near(spark.range(15, 16))) == [(n,) for n in range(10, 20)]
+
+
+def test_a_large_load_is_not_joined_to_find_the_rows_around_it(spark, tmp_path, configure):
+    tables = read_raw_tables(spark, YEAR.save(tmp_path)).map(lambda e, rows: e.clean(rows))
+    configure(NO_BROADCASTS)
+    found = []
+    assert shuffled_rows(spark, lambda: found.extend(rows_around(tables, tables))) < 3 * ORDERS
+    assert [rows.count() for rows in found] == [rows.count() for rows in tables]
+
+
+def test_a_hot_id_does_not_bring_its_history_into_the_search_for_repeats(spark, assert_cheap):
+    def rows(*ends: int):
+        return materialize(spark.range(*ends).select(F.lit("hot").alias("order_id"), "id"))
+
+    old, load, found = rows(ORDERS), rows(ORDERS - 1, ORDERS + 1), []
+    assert_cheap(lambda: found.extend(history.unseen(load, old).collect()))
+    assert found == [("hot", ORDERS)]
