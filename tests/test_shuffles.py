@@ -7,6 +7,7 @@ from tests.test_history import shuffled_rows
 from tests.test_scaling import executed_plan
 from tillbook.analytics import sales
 from tillbook.entities import ORDERS
+from tillbook.merges.customer_sales import CustomerSales
 from tillbook.models.recommendations import recommend_products
 from tillbook.operators.centrality import item_centrality
 from tillbook.operators.history import unseen
@@ -178,3 +179,18 @@ def test_order_rates_parse_each_record_once(spark, folder, tmp_path):
     stream = stream_raw(spark, f"{folder.path}/in/*/raw_orders.*", ORDERS, 1)
     monitors.monitor_order_rates(stream.mapInArrow(counted, stream.schema), folder / "out")
     assert reads.value == 2
+
+
+def test_a_large_load_is_merged_with_few_shuffles(spark, folder, tmp_path, configure):
+    def load(first: int) -> made_up.Shop:
+        ids = [f"O{n}" for n in range(first, first + 10_000)]
+        orders, lines = (list(map(record, ids)) for record in (made_up.order, made_up.line))
+        return made_up.Shop([made_up.customer()], [made_up.product()], orders, lines)
+
+    merged = CustomerSales(folder / "out")
+    old, new = (read_raw_tables(spark, load(n).save(tmp_path / str(n))) for n in (0, 10_000))
+    merged.apply(old)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    assert shuffled_rows(spark, lambda: merged.apply(new)) < 100_000
+    totals = merged.summary.read().select("order_count", "net_sales_amount")
+    assert totals.collect() == [(20_000, 200_000)]

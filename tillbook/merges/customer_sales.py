@@ -36,7 +36,7 @@ class CustomerSales:
         if covered := self.summary.last_note():
             self._catch_up(covered)
         else:
-            self._store(gold.summarise(_SUMMARY, self.silver.read()))
+            self._store(gold.summarise(_SUMMARY, self.silver.read(), stored=True))
 
     def _catch_up(self, covered: State) -> None:
         added = self.silver.read_after(covered)
@@ -46,8 +46,8 @@ class CustomerSales:
         negated = {name: F.col(name) * -1 for name in ("order_count", "net_sales_amount")}
         parts = [
             self.summary.lookup("customer_id", after.orders),
-            gold.summarise(_SUMMARY, before).withColumns(negated),
-            gold.summarise(_SUMMARY, after),
+            gold.summarise(_SUMMARY, before, stored=True).withColumns(negated),
+            gold.summarise(_SUMMARY, after, stored=True),
         ]
         self._store(gold.combined(parts))
         release(*before)

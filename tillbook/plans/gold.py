@@ -16,6 +16,8 @@ from tillbook.functions.dates import utc_date
 from tillbook.operators.history import lookup, narrow, sieve
 from tillbook.operators.keys import join_on
 from tillbook.operators.shaping import stack
+from tillbook.operators.sizing import spread
+from tillbook.plans.integrity import whole_orders
 from tillbook.plans.silver import SilverTables, State, trusted_rows
 from tillbook.session import in_parallel
 from tillbook.sources.folders import Folder
@@ -64,6 +66,8 @@ _COMBINED_BY = {
 _MULTIPLIED = ("units_sold", "net_sales_amount")
 # Over how many tasks the lines of a best seller are spread.
 _LOTS_PER_PRODUCT = 32
+# How many line numbers of a giant order are summed in one task.
+_LINES_PER_LOT = 4096
 
 
 def fact_table(parent: Folder) -> DatedTable:
@@ -115,8 +119,11 @@ def sales_by_order(tables: SalesTables, **amounts: Column) -> DataFrame:
     return sold.withColumns(_copied({name: F.col(name) for name in amounts}))
 
 
-def summarise(name: str, tables: SalesTables) -> DataFrame:
-    """One of the ``SUMMARIES`` of the fact, at a cost that conflicts do not multiply."""
+def summarise(name: str, tables: SalesTables, *, stored: bool = False) -> DataFrame:
+    """One of the ``SUMMARIES`` of the fact, at a cost that conflicts do not multiply.
+
+    ``stored`` tables are cheap to read twice, which spares the customer summary a shuffle of lines.
+    """
 
     def described(sums: DataFrame, parents: DataFrame, columns: Sequence[str]) -> DataFrame:
         rows = join_on(_versions(parents, *columns), sums, columns[0])
@@ -127,7 +134,8 @@ def summarise(name: str, tables: SalesTables) -> DataFrame:
     if SUMMARIES[name] is daily_sales:
         return daily_sales(sales_by_order(tables))
     if SUMMARIES[name] is customer_sales:
-        sold = join_on(completed_orders(tables.orders), _line_sums(tables, _sold()), "order_id")
+        amounts = _lot_sums(tables) if stored else _line_sums(tables, _sold())
+        sold = join_on(completed_orders(tables.orders), amounts, "order_id")
         sums = customer_sales(sold, ["customer_id", "currency"])
         return described(sums, tables.customers, _CUSTOMER)
     headers = _with_customer_copies(tables).groupBy("order_id", "currency")
@@ -158,6 +166,29 @@ def _line_sums(tables: SalesTables, amounts: Mapping[str, Column]) -> DataFrame:
     return lines.groupBy("order_id").agg(*(F.sum(v).alias(n) for n, v in _copied(amounts).items()))
 
 
+def _lot_sums(tables: SalesTables) -> DataFrame:
+    """The revenue of :func:`_line_sums`, on several rows for a giant order.
+
+    Only a product that is missing or has several versions changes a sum. Those are few enough to
+    broadcast however large the catalog is, so the lines are shuffled by order alone.
+    """
+    lines = _priced_lines(tables).where(F.isnotnull("product_id"))
+    mentions = [
+        lines.select("product_id", F.lit(0).alias("copies")),
+        tables.products.select("product_id", F.lit(1).alias("copies")),
+    ]
+    products = stack(mentions).groupBy("product_id").agg(F.sum("copies").alias("copies"))
+    weighted = join_on(lines, materialize(products.where("copies != 1")), "product_id", "left")
+    copies = F.coalesce("copies", F.lit(1))
+    amounts = weighted.where(copies > 0).select(
+        "order_id",
+        F.expr(f"line_number div {_LINES_PER_LOT} AS _lot"),
+        (F.col("net_sales_amount") * copies).alias("amount"),
+    )
+    lots = spread(amounts, "order_id", "_lot").groupBy("order_id", "_lot")
+    return lots.agg(F.sum("amount").alias("net_sales_amount")).drop("_lot")
+
+
 def _with_customer_copies(tables: SalesTables) -> DataFrame:
     customers = _versions(tables.customers, "customer_id")
     return join_on(completed_orders(tables.orders), customers, "customer_id")
@@ -200,20 +231,14 @@ def _partners(old: SalesTables, added: SalesTables) -> SalesTables:
 
 
 def touched_orders(old: SalesTables, added: SalesTables) -> SalesTables:
-    """All old rows of the orders whose sales an added row may change, and their parents. Stored."""
-
-    def fetch(*searches: tuple) -> list[DataFrame]:
-        return in_parallel(old.orders.sparkSession, lambda s: materialize(lookup(*s)), searches)
-
-    ids = stack([_orders_with_new_parents(old, added), added.order_items.select("order_id")])
-    ids = materialize(ids.distinct())
-    orders, lines = fetch((old.orders, "order_id", ids), (old.order_items, "order_id", ids))
-    release(ids)
-    customers, products = fetch(
-        (old.customers, "customer_id", added.orders, orders),
-        (old.products, "product_id", added.order_items, lines),
-    )
-    return SalesTables(customers, products, orders, lines)
+    """All old rows of the orders whose sales an added row may change, and their parents. Stored.
+
+    A few more whole orders may come along.
+    """
+    awaited = materialize(_orders_with_new_parents(old, added))
+    touched = whole_orders(old, [awaited, added.order_items], added.orders, added.order_items)
+    release(awaited)
+    return touched
 
 
 def _orders_with_new_parents(old: SalesTables, added: SalesTables) -> DataFrame:
