@@ -7,7 +7,7 @@ is one aggregate and no join, so a hot id shrinks to one row per task before it
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillbook.entities import (
@@ -51,6 +51,8 @@ DUPLICATE_CHECKS = {
     ORDERS: "duplicate_order_keys",
     ORDER_ITEMS: "duplicate_order_line_keys",
 }
+# All that the checks read of any table.
+CHECKED_COLUMNS = {*ORDER_ITEMS.key, "customer_id", "product_id", "order_timestamp", "created_at"}
 
 INTEGRITY_DATASET = "silver_integrity_checks"
 INTEGRITY_SCHEMA = "check_name string, violation_count bigint"
@@ -79,9 +81,18 @@ def cleaned_for_checks(raw: SalesTables) -> SalesTables:
 
 def violations_by_check(silver: SalesTables) -> dict[str, int]:
     """The nine counts of :func:`integrity_checks`, by name."""
+    return dict(violations_by_part(silver))
+
+
+def violations_by_part(silver: SalesTables, *parts: str) -> list[Row]:
+    """The rows of :func:`integrity_checks`, sorted, with one more count for each of the ``parts``.
+
+    A part is a boolean column of all four tables. Its count is what the check would give if only
+    the rows on which it is true were there. All counts come from the same pass.
+    """
     spark, checks = silver.orders.sparkSession, (_key_checks, _chronology_check)
-    keys, chronology = in_parallel(spark, lambda check: check(silver).collect(), checks)
-    return dict(sorted(keys + chronology))
+    keys, chronology = in_parallel(spark, lambda check: check(silver, *parts).collect(), checks)
+    return sorted(keys + chronology)
 
 
 def check_and_store(
@@ -138,17 +149,29 @@ def premature_orders(orders: DataFrame, customers: DataFrame) -> Precedence:
     return precedence(orders, customers, "customer_id", "order_timestamp", "created_at")
 
 
-def _chronology_check(silver: SalesTables) -> DataFrame:
-    premature = premature_orders(silver.orders, silver.customers).counts()
-    return _report(premature, {CHRONOLOGY_CHECK: F.sum("pairs")})
+def _chronology_check(silver: SalesTables, *parts: str) -> DataFrame:
+    renamed = {part: f"customer_{part}" for part in parts}
+    premature = premature_orders(silver.orders, silver.customers.withColumnsRenamed(renamed))
+    pairs = {"violation_count": F.col("pairs")} | {
+        part: F.when(F.col(part) & F.col(other), F.col("pairs")) for part, other in renamed.items()
+    }
+    counts = {scope: {CHRONOLOGY_CHECK: F.sum(count)} for scope, count in pairs.items()}
+    return _report(premature.counts(parts, list(renamed.values())), counts)
 
 
-def _key_checks(silver: SalesTables) -> DataFrame:
-    mentions = stack(_mentions(entity, rows) for entity, rows in silver.items())
+def _key_checks(silver: SalesTables, *parts: str) -> DataFrame:
+    mentions = stack(_mentions(entity, rows, *parts) for entity, rows in silver.items())
+    scopes = {"violation_count": F.lit(True)} | {part: F.col(part) for part in parts}
+    roles = {"owners": F.col("is_own"), "referrers": ~F.col("is_own")}
     keys = mentions.groupBy("kind", "key_id", "line_number").agg(
-        F.count_if("is_own").alias("owners"), F.count_if(~F.col("is_own")).alias("referrers")
+        *(F.count_if(scopes[s] & roles[r]).alias(f"{s}_{r}") for s in scopes for r in roles)
     )
-    owners, referrers, no_id = F.col("owners"), F.col("referrers"), F.isnull("key_id")
+    counts = {s: _key_violations(*(F.col(f"{s}_{r}") for r in roles)) for s in scopes}
+    return _report(keys, counts)
+
+
+def _key_violations(owners: Column, referrers: Column) -> dict[str, Column]:
+    no_id = F.isnull("key_id")
     orphans = F.when((owners == 0) | no_id, referrers)
     childless = F.when((referrers == 0) | no_id, owners)
     conflict = F.when(owners > 1, 1)
@@ -156,15 +179,14 @@ def _key_checks(silver: SalesTables) -> DataFrame:
     def total(entity: Entity, violations: Column) -> Column:
         return F.sum(F.when(F.col("kind") == ENTITIES.index(entity), violations))
 
-    counts = {
+    return {
         **{name: total(entity, conflict) for entity, name in DUPLICATE_CHECKS.items()},
         **{link.check_name: total(link.parent, orphans) for link in FOREIGN_KEYS},
         COMPLETENESS.check_name: total(ORDERS, childless),
     }
-    return _report(keys, counts)
 
 
-def _mentions(entity: Entity, rows: DataFrame) -> DataFrame:
+def _mentions(entity: Entity, rows: DataFrame, *carried: str) -> DataFrame:
     """Each row's own key and each key that it refers to, with the ``kind`` of entity it names."""
 
     def mention(owner: Entity) -> Column:
@@ -172,9 +194,15 @@ def _mentions(entity: Entity, rows: DataFrame) -> DataFrame:
         return F.struct(kind.alias("kind"), *owner.uniform_key, is_own.alias("is_own"))
 
     owners = [entity, *(link.parent for link in FOREIGN_KEYS if link.child is entity)]
-    return rows.select(F.inline(F.array(*map(mention, owners))))
+    return rows.select(F.inline(F.array(*map(mention, owners))), *carried)
+
+
+def _report(rows: DataFrame, counts: Mapping[str, Mapping[str, Column]]) -> DataFrame:
+    """A row per check from aggregates, given by the column that they go to and by check name."""
 
+    def check(name: str) -> Column:
+        found = (F.coalesce(counts[scope][name], F.lit(0)).alias(scope) for scope in counts)
+        return F.struct(F.lit(name).alias("check_name"), *found)
 
-def _report(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    wide = rows.agg(*(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()))
-    return wide.unpivot([], list(counts), "check_name", "violation_count")
+    checks = F.array(*map(check, counts["violation_count"]))
+    return rows.agg(checks.alias("checks")).select(F.inline("checks"))

@@ -3,18 +3,21 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillbook.entities import ENTITIES, SalesTables
+from tillbook.entities import ENTITIES, Entity, SalesTables
 from tillbook.operators.shaping import stack
-from tillbook.plans.integrity import INTEGRITY_DATASET, cleaned_for_checks, violations_by_check
-from tillbook.plans.silver import rule_report
+from tillbook.operators.sizing import spread
+from tillbook.plans.integrity import CHECKED_COLUMNS, INTEGRITY_DATASET, violations_by_part
 from tillbook.plans.warehouse import Warehouse
 from tillbook.session import in_parallel, literal_rows
 from tillbook.sources.catalog import Namespace
 from tillbook.sources.csv_files import landing_folder
 from tillbook.sources.folders import Folder
 from tillbook.sources.generations import generations
+from tillbook.sources.scratch import materialize_measuring, release
 
+_STORED = "is_stored"
 _SCHEMA = (
     "dataset string, check_name string, current_count bigint, projected_count bigint,"
     " passes boolean"
@@ -41,13 +44,41 @@ def preflight(
     bronze = Warehouse(next(iter(generations(root)), root), namespace).bronze
     stored = SalesTables.build(lambda entity: bronze[entity].read())
     pending = in_parallel(spark, lambda entity: bronze[entity].pending(landing), ENTITIES)
-    together = SalesTables(*map(stack, zip(stored, pending)))
-    current, projected = in_parallel(spark, _violations, [stored, together])
-    rows = [(*check, current[check], count, not count) for check, count in projected.items()]
-    return Preflight(literal_rows(spark, rows, _SCHEMA), not any(projected.values()))
+    rows = _violations(stored, SalesTables(*pending))
+    release(*pending)
+    checks = literal_rows(spark, [(*row, not row[-1]) for row in rows], _SCHEMA)
+    return Preflight(checks, not any(projected for *_, projected in rows))
 
 
-def _violations(raw: SalesTables) -> dict[tuple[str, str], int]:
-    rules = {(dataset, rule): count for dataset, rule, count in rule_report(raw).collect()}
-    checks = violations_by_check(cleaned_for_checks(raw))
-    return rules | {(INTEGRITY_DATASET, name): count for name, count in checks.items()}
+def _violations(stored: SalesTables, pending: SalesTables) -> list[tuple[str, str, int, int]]:
+    """Each dataset's rules and checks, with their counts without and with the pending records."""
+    judged = in_parallel(
+        stored.orders.sparkSession, lambda e: _judge(e, stored.of(e), pending.of(e)), ENTITIES
+    )
+    tables = SalesTables(*(records for records, _ in judged))
+    checks = violations_by_part(tables, _STORED)
+    release(*tables)
+    return [
+        *(row for _, rules in judged for row in rules),
+        *((INTEGRITY_DATASET, name, current, projected) for name, projected, current in checks),
+    ]
+
+
+def _judge(entity: Entity, stored: DataFrame, pending: DataFrame) -> tuple[DataFrame, list[tuple]]:
+    """What the checks need of an entity's distinct records, and both counts of each of its rules.
+
+    Every record is cleaned once, and is marked if one of its copies is stored.
+    """
+    columns, is_stored = entity.silver_columns, F.col(_STORED)
+    sightings = stack(
+        entity.clean(raw, F.lit(raw is stored).alias(_STORED)) for raw in (stored, pending)
+    )
+    records = spread(sightings, *columns).groupBy(*columns).agg(F.bool_or(is_stored).alias(_STORED))
+    checked = [name for name in columns if name in CHECKED_COLUMNS]
+    rules = {rule.name: rule.broken for rule in entity.rules}
+    kept, counts = materialize_measuring(
+        records.withColumns(rules).select(*checked, _STORED, *rules),
+        **{f"stored_{name}": F.count_if(is_stored & F.col(name)) for name in rules},
+        **{name: F.count_if(name) for name in rules},
+    )
+    return kept, [(entity.silver_name, n, counts[f"stored_{n}"], counts[n]) for n in rules]
