@@ -278,7 +278,7 @@ def product_sales(lines: DataFrame, key: Sequence[str] = PRODUCT_KEY) -> DataFra
     shuffle. A product's orders are dealt into a few lots, whose counts add up.
     """
     dealt = lines.withColumn("_lot", F.pmod(F.xxhash64("order_id"), F.lit(_LOTS_PER_PRODUCT)))
-    lots = dealt.repartition(key[0], "_lot").groupBy(*key, "_lot")
+    lots = spread(dealt, key[0], "_lot").groupBy(*key, "_lot")
     return combined([lots.agg(order_count(), units_sold(), revenue()).drop("_lot")])
 
 
