@@ -5,9 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_as_defined, rows_of
 from tests.test_scaling import executed_plan
+from tests.test_shuffles import long_orders
+from tillbook.entities import ORDER_ITEMS
 from tillbook.operators import sizing
-from tillbook.plans import gold
+from tillbook.operators.keys import sole_versions
+from tillbook.plans import gold, silver
+from tillbook.sources.raw import read_raw_tables
 from tillbook.sources.scratch import materialize
 
 ROWS_PER_TASK = 1000
@@ -25,3 +30,32 @@ def test_a_rebuilt_product_summary_is_summed_in_tasks_of_bounded_size(spark, cap
     sums = gold.product_sales(lines, ["product_id"])
     assert int(re.search(r"_lot#\w+, (\d+)\)", executed_plan(sums, capsys))[1]) >= 40
     assert sums.agg(F.count("*"), F.sum("units_sold")).first() == (999, 40_000)
+
+
+def test_only_the_recurring_keys_of_a_large_table_are_sorted(spark, tmp_path, monkeypatch):
+    def compare(records, *arguments):
+        compared.append(records.count())
+        return sole_versions(records, *arguments)
+
+    compared, lines = [], long_orders(spark, tmp_path).order_items
+    rival = lines.where("line_number = '7'").withColumn("quantity", F.lit("2"))
+    raw = materialize(lines.union(rival).union(lines.where("line_number = '8'")))
+    monkeypatch.setattr(silver, "sole_versions", compare)
+    assert silver.trusted_rows(ORDER_ITEMS, raw).count() == 9_999
+    assert compared == [4]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_large_and_small_tables_trust_the_same_rows(
+    spark, awkward_dir, monkeypatch, configure, broadcast_limit
+):
+    def trusted() -> list:
+        tables = raw.map(lambda entity, rows: silver.trusted_rows(entity, rows, "arrived_at"))
+        return [(rows.dtypes, rows_of(rows)) for rows in tables]
+
+    raw = read_raw_tables(spark, awkward_dir)
+    wanted = trusted()
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    assert trusted() == wanted
+    assert_as_defined(gold.trusted_sales_lines(raw), "trusted_sales_lines", awkward_dir)

@@ -23,11 +23,14 @@ def segment_customers(measures: DataFrame, segments: int = 5, starts: int = 4) -
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
 
-    def badness(model: KMeansModel) -> tuple[int, float]:
-        used = sum(size > 0 for size in model.summary.clusterSizes)
-        return -used, model.summary.trainingCost
-
-    best = min(in_parallel(measures.sparkSession, fit, range(starts)), key=badness)
+    def used(model: KMeansModel) -> int:
+        return sum(size > 0 for size in model.summary.clusterSizes)
+
+    models = in_parallel(measures.sparkSession, fit, range(starts))
+    models.sort(key=lambda model: model.summary.trainingCost)
+    # Counting the segments in use takes a pass over all customers, so the tightest is asked first.
+    best = next((model for model in models if used(model) == segments), None)
+    best = best or max(models, key=used)
     return best.transform(points).drop("features")
 
 
