@@ -1,17 +1,20 @@
 """A larger input gets more tasks, not larger ones, however few partitions the session has."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_as_defined, rows_of
+from tests.made_up import Shop, line
 from tests.test_scaling import executed_plan
 from tests.test_shuffles import long_orders
 from tillbook.entities import ORDER_ITEMS
 from tillbook.operators import sizing
 from tillbook.operators.keys import sole_versions
-from tillbook.plans import gold, silver
+from tillbook.plans import gold, queries, silver
 from tillbook.sources.raw import read_raw_tables
 from tillbook.sources.scratch import materialize
 
@@ -59,3 +62,20 @@ def test_large_and_small_tables_trust_the_same_rows(
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     assert trusted() == wanted
     assert_as_defined(gold.trusted_sales_lines(raw), "trusted_sales_lines", awkward_dir)
+
+
+def many_lines(folder: Path, count: int) -> str:
+    """Raw tables with that many different lines, of which the first is sent twice."""
+    return Shop(order_items=[line(f"O{n}", 1, f"P{n}") for n in (0, *range(count))]).save(folder)
+
+
+def assert_written_by_small_tasks(folder: Path, count: int) -> None:
+    sizes = [pyarrow.parquet.read_metadata(file).num_rows for file in folder.rglob("part-*")]
+    assert sum(sizes) == count and max(sizes) <= ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, tmp_path, count):
+    rows = queries.silver_order_items(spark, many_lines(tmp_path / "50% more+", count))
+    rows.write.parquet(str(tmp_path / "out"))
+    assert_written_by_small_tasks(tmp_path / "out", count)

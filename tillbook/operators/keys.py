@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillbook.operators.sizing import spread
+
 
 def join_on(
     left: DataFrame,
@@ -56,8 +58,11 @@ def small_groups(rows: DataFrame, *columns: str) -> GroupedData:
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
-    """``distinct`` for rows that are mostly distinct already; see :func:`small_groups`."""
-    return rows.repartition(*rows.columns).distinct()
+    """``distinct`` for rows that are mostly distinct already; see :func:`small_groups`.
+
+    The number of tasks follows the size of the input, so the share that each holds is bounded.
+    """
+    return spread(rows, *rows.columns).distinct()
 
 
 def shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
