@@ -37,7 +37,7 @@ def spread(rows: DataFrame, *columns: str, count: int | None = None) -> DataFram
 
 
 def _stored_bytes(rows: DataFrame) -> int:
-    uris = sorted(rows.inputFiles())
+    uris = [] if rows.isStreaming else sorted(rows.inputFiles())
     if not uris:
         return 0
     weighed = uris[:: ceil(len(uris) / _FILES_WEIGHED)]
