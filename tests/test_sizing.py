@@ -79,3 +79,11 @@ def test_repeats_are_dropped_in_tasks_of_bounded_size(spark, tmp_path, count):
     rows = queries.silver_order_items(spark, many_lines(tmp_path / "50% more+", count))
     rows.write.parquet(str(tmp_path / "out"))
     assert_written_by_small_tasks(tmp_path / "out", count)
+
+
+@pytest.mark.parametrize("count", [10_000, 40_000])
+def test_the_gate_judges_and_stores_in_tasks_of_bounded_size(spark, tmp_path, count):
+    data_dir, output = many_lines(tmp_path / "in", count), tmp_path / "out"
+    verdicts = queries.silver_publish_gate(spark, data_dir, str(output))
+    assert ("silver_order_items", count, 0, "", True) in rows_of(verdicts)
+    assert_written_by_small_tasks(output / "silver_order_items", count)
