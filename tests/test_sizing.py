@@ -11,12 +11,13 @@ from tests.comparing import assert_as_defined, rows_of
 from tests.made_up import Shop, line
 from tests.test_scaling import executed_plan
 from tests.test_shuffles import long_orders
-from tillbook.entities import ORDER_ITEMS
+from tillbook.entities import ENTITIES, ORDER_ITEMS
 from tillbook.operators import sizing
 from tillbook.operators.keys import sole_versions
 from tillbook.plans import gold, queries, silver
-from tillbook.sources.raw import read_raw_tables
+from tillbook.sources.raw import read_raw, read_raw_tables
 from tillbook.sources.scratch import materialize
+from tillbook.sources.tables import SnapshotTable
 
 ROWS_PER_TASK = 1000
 
@@ -87,3 +88,55 @@ def test_the_gate_judges_and_stores_in_tasks_of_bounded_size(spark, tmp_path, co
     verdicts = queries.silver_publish_gate(spark, data_dir, str(output))
     assert ("silver_order_items", count, 0, "", True) in rows_of(verdicts)
     assert_written_by_small_tasks(output / "silver_order_items", count)
+
+
+def test_a_backfill_among_many_small_loads_is_judged_in_tasks_of_bounded_size(spark, tmp_path):
+    loads = [[line(f"N{night}")] for night in range(65)]
+    loads[1] = [line(f"O{n}", 1, f"P{n}") for n in range(60_000)]
+    data_dir, output = tmp_path / "in", tmp_path / "out"
+    for entity in ENTITIES:
+        table = data_dir / f"raw_{entity.name}.parquet"
+        table.mkdir(parents=True)
+        for night, lines in enumerate(loads if entity is ORDER_ITEMS else [[]]):
+            records = Shop(order_items=lines).table(entity)
+            pyarrow.parquet.write_table(records, table / f"{night:02d}.parquet")
+    verdicts = queries.silver_publish_gate(spark, str(data_dir), str(output))
+    assert ("silver_order_items", 60_064, 0, "", True) in rows_of(verdicts)
+    assert_written_by_small_tasks(output / "silver_order_items", 60_064)
+
+
+@pytest.mark.parametrize("unread", [0, 1, 69])
+def test_every_file_that_is_read_is_weighed_and_no_other(spark, tmp_path, monkeypatch, unread):
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(sizing, "_BYTES_PER_ROW", 1)
+    files = [tmp_path / f"{n % 2}0% more+" / f"load {n}.parquet" for n in range(70)]
+    for n, file in enumerate(files):
+        file.parent.mkdir(exist_ok=True)
+        pyarrow.parquet.write_table(pyarrow.table({"id": range(n * n + 1)}), file)
+    rows = spark.read.parquet(*map(str, files[unread:]))
+    assert sizing.tasks_for(rows) == sum(file.stat().st_size for file in files[unread:])
+
+
+@pytest.mark.parametrize(("chosen", "tasks"), [(None, 3), ("16m", 5)])
+def test_the_gate_reads_in_small_splits_unless_told_otherwise(
+    spark, tmp_path, monkeypatch, configure, chosen, tasks
+):
+    def commit_if_valid(table, rows, rules):
+        splits.add(read_raw(spark, data_dir, ORDER_ITEMS).rdd.getNumPartitions())
+        return commit(table, rows, rules)
+
+    splits, commit = set(), SnapshotTable.commit_if_valid
+    monkeypatch.setattr(SnapshotTable, "commit_if_valid", commit_if_valid)
+    monkeypatch.setattr(sizing, "_ROWS_PER_TASK", 500_000)
+    data_dir, file = Shop().save(tmp_path), tmp_path / "raw_order_items.parquet"
+    wide = Shop(order_items=[line(f"O{n}", source_file="f" * 70_000) for n in range(1100)])
+    pyarrow.parquet.write_table(
+        wide.table(ORDER_ITEMS), file, 100, compression="none", use_dictionary=False
+    )
+    setting = "spark.sql.files.maxPartitionBytes"
+    configure({"spark.sql.files.minPartitionNum": "1", setting: chosen or "128m"})
+    if not chosen:
+        spark.conf.unset(setting)
+    verdicts = queries.silver_publish_gate(spark, data_dir)
+    assert ("silver_order_items", 1100, 0, "", True) in rows_of(verdicts)
+    assert splits == {tasks} and spark.conf.get(setting, None) == chosen

@@ -3,8 +3,8 @@
 Sizes are estimates. They choose how the work is divided, and no result depends on them.
 """
 
+from collections import defaultdict
 from math import ceil
-from statistics import mean
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,6 @@ from tillbook.sources.folders import Folder
 _ROWS_PER_TASK = 500_000
 # What a narrow record takes in Parquet. A wider one counts as several, as it does in memory.
 _BYTES_PER_ROW = 8
-_FILES_WEIGHED = 64
 
 
 def tasks_for(rows: DataFrame, count: int | None = None) -> int:
@@ -37,9 +36,9 @@ def spread(rows: DataFrame, *columns: str, count: int | None = None) -> DataFram
 
 
 def _stored_bytes(rows: DataFrame) -> int:
-    uris = [] if rows.isStreaming else sorted(rows.inputFiles())
-    if not uris:
-        return 0
-    weighed = uris[:: ceil(len(uris) / _FILES_WEIGHED)]
-    files = (Folder(rows.sparkSession, unquote(uri)) for uri in weighed)
-    return int(len(uris) * mean(f.file_system.getFileStatus(f.hadoop_path).getLen() for f in files))
+    """Every file is weighed, since any one of them, such as a backfill, may hold most rows."""
+    by_folder = defaultdict(set)
+    for uri in [] if rows.isStreaming else rows.inputFiles():
+        path, _, name = unquote(uri).rpartition("/")
+        by_folder[f"{path}/"].add(name)
+    return sum(Folder(rows.sparkSession, path).size_of(names) for path, names in by_folder.items())

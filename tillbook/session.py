@@ -14,9 +14,14 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A task that feeds over 200 shuffle partitions holds all that it reads, and sales records take
+# some twenty times their stored size in memory.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "32m"}
+
 # These settings make the jobs faster, and no result depends on them. ``build_session`` applies
 # them. A session of your own gets them only if you ask, with ``fill_in(spark, TUNING)``.
 TUNING = {
+    **SMALL_SPLITS,
     # Hash instead of sorting when every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Sales data compresses very well, so file sizes alone make large tables look broadcastable.

@@ -56,6 +56,15 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_of(self, names: set[str]) -> int:
+        """The bytes that these entries take.
+
+        A folder in which Spark sees no others is weighed in one call, hidden entries included.
+        """
+        whole = len(names) > 1 and names == set(self.names())
+        parts = [self] if whole else (self / name for name in names)
+        return sum(self.file_system.getContentSummary(p.hadoop_path).getLength() for p in parts)
+
     def hidden_paths(self) -> list[str]:
         """The entries at any depth whose name makes Spark pass them by, relative to the folder."""
 
